@@ -28,8 +28,17 @@ def units() -> Column:
 
 
 def amount() -> Column:
-    """The unrounded sum of line totals, net of refunds; null if no line has one."""
-    return F.sum("line_total").alias("amount")
+    """The unrounded sum of line totals, net of refunds; null if no line has one.
+
+    Spark adds wide decimals as big numbers, which nearly doubles the cost of aggregating the
+    fact. Split into whole tens and a narrow remainder, the same exact sum runs on 64-bit integers.
+    """
+    total = F.col("line_total")
+    under_ten = total.try_cast("decimal(5,4)")
+    tens = F.when(under_ten.isNull(), F.call_function("div", total, F.lit(10)))
+    remainder = F.coalesce(under_ten, (total % 10).cast("decimal(5,4)")).cast("decimal(8,4)")
+    exact = F.zeroifnull(F.sum(tens)).cast("decimal(20,0)") * 10 + F.sum(remainder)
+    return exact.cast(EXACT_MONEY).alias("amount")
 
 
 def is_purchase() -> Column:

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.sources.scratch import materialize
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union frames by column name; a column that one of them lacks is null there."""
@@ -21,6 +23,14 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def key_set(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct keys of ``rows``, stored as the right side of a semi or anti join.
+
+    Spark can split a hot key only on the left of such a join, and only if the right is stored.
+    """
+    return materialize(rows.select(*keys).distinct())
+
+
 def as_of_join(probes: DataFrame, events: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give each probe the other columns of its key's latest event on or before its day.
 

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.functions import measures
 from starledger.functions.measures import EXACT_MONEY, is_purchase, or_zero, ratio
 from starledger.operators.quantiles import exact_quantiles
 from starledger.plans.reports.definitions import GENRE
@@ -45,7 +46,7 @@ def customer_rfm(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.max(F.when(is_purchase(), F.col("date"))).alias("last_purchase"),
             F.count_distinct(F.when(is_purchase(), F.col("invoice_id"))).alias("invoices"),
-            or_zero(F.sum("line_total")).alias("amount"),
+            or_zero(measures.amount()).alias("amount"),
         )
         .where(last_purchase.isNotNull())
     )

@@ -76,7 +76,7 @@ def customer_revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
         .dated_lines()
         .where(F.col("customer_key").isNotNull())
         .groupBy("customer_key", year)
-        .agg(or_zero(F.sum("line_total")).alias("spend"))
+        .agg(or_zero(measures.amount()).alias("spend"))
         .select(F.when(stays, F.array(this_year)).otherwise(F.array(this_year, lapse)).alias("all"))
         .select(F.inline("all"))
         .groupBy(year, "movement")

@@ -1,8 +1,8 @@
 """What customers spent in a range of days, alone or beside their all-time totals."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from starledger.functions import measures
 from starledger.functions.periods import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, Day, in_range
 from starledger.operators.ranking import highest_first
 from starledger.plans.reports.customer_ids import with_customer_key
@@ -18,7 +18,7 @@ def period_spend_per_customer(
 ) -> DataFrame:
     """One row per customer key with lines in a range of days, with its unrounded spend there."""
     lines = open_warehouse(spark, source).dated_lines(in_range(first_day, last_day))
-    return lines.groupBy("customer_key").agg(F.sum("line_total").alias("period_amount"))
+    return lines.groupBy("customer_key").agg(measures.amount().alias("period_amount"))
 
 
 def customer_report_with_period_spend(

@@ -8,7 +8,7 @@ from starledger.operators.ranking import with_position
 from starledger.operators.windows import SlicedWindow, following, previous, running_sum
 from starledger.sources.schema import PROFILE_COLUMNS
 from starledger.sources.scratch import Target, materialize, output_folder
-from starledger.sources.tables import KeyedTable, store
+from starledger.sources.tables import KeyedTable, StoredTable, store
 from starledger.sources.warehouse import Source, open_warehouse
 
 # Keys from here up are taken for markers, such as "unknown"; new keys are handed out below.
@@ -37,6 +37,13 @@ def _with_fresh_keys(newcomers: DataFrame, *tables: DataFrame) -> DataFrame:
     return numbered.withColumn("customer_key", checked).drop("position")
 
 
+def _quarantine_anonymous(updates: DataFrame, quarantine: StoredTable) -> None:
+    anonymous = updates.where(F.col("customer_id").isNull()).distinct()
+    if quarantine.exists():
+        anonymous = anonymous.join(quarantine.read(), "update_id", "anti")
+    quarantine.append(anonymous)
+
+
 def merge_edits(dimension: KeyedTable, updates: DataFrame, lines: DataFrame) -> None:
     """Apply each customer's latest edit to a stored dimension, in one commit.
 
@@ -51,7 +58,7 @@ def merge_edits(dimension: KeyedTable, updates: DataFrame, lines: DataFrame) ->
         .where(F.col("applied_edit").isNull() | (F.col("edit") > F.col("applied_edit")))
         .withColumn("action", F.when(differs, "updated").otherwise("unchanged"))
     )
-    newcomers = winners.join(stored, "customer_id", "anti")
+    newcomers = winners.join(stored.select("customer_id").distinct(), "customer_id", "anti")
     inserted = _with_fresh_keys(newcomers, stored, lines).withColumn("action", F.lit("inserted"))
     applied_edit = F.col("edit").alias("applied_edit")
     dimension.merge(
@@ -80,7 +87,7 @@ def upsert_customers(spark: SparkSession, source: Source, target: Target = None)
                 {"action": F.lit("unchanged"), "applied_edit": no_edit}
             )
         )
-    store(updates.where(F.col("customer_id").isNull()).distinct(), f"{folder}/quarantine")
+    _quarantine_anonymous(updates, StoredTable(spark, f"{folder}/quarantine"))
     merge_edits(dimension, updates, warehouse.fact_sales)
     return dimension.read().drop("applied_edit")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.periods import key_between
+from starledger.functions.periods import DEFAULT_FIRST_KEY, DEFAULT_LAST_KEY, key_between
 from starledger.operators.totals import roll_up
 from starledger.plans.reports.definitions import (
     ARTIST,
@@ -30,6 +30,11 @@ def daily_totals(warehouse: Warehouse) -> DataFrame:
     return totals.select("report", "label", "date_key", "lines", "units", "amount")
 
 
+def _summary_table(spark: SparkSession, target: Target) -> KeyedTable:
+    folder = output_folder(spark, target, "daily-summary")
+    return KeyedTable(spark, f"{folder}/daily_summary", ["date_key"])
+
+
 def build_daily_summary(
     spark: SparkSession,
     source: Source,
@@ -43,8 +48,7 @@ def build_daily_summary(
     one that has lost all its lines is removed.
     """
     totals = daily_totals(open_warehouse(spark, source).between(first_key, last_key))
-    folder = output_folder(spark, target, "daily-summary")
-    summary = KeyedTable(spark, f"{folder}/daily_summary", ["date_key"])
+    summary = _summary_table(spark, target)
     if (first_key, last_key) == (None, None) or not summary.exists():
         summary.write(totals)
     else:
@@ -61,3 +65,26 @@ def report_from_summary(
         raise ValueError(f"the daily summary cannot answer the {report.name} report")
     days = summary.where((F.col("report") == report.name) & key_between(first_key, last_key))
     return report.present(roll_up(days, F.col("label").alias(report.label)))
+
+
+def period_reports_from_summary(
+    spark: SparkSession,
+    source: Source,
+    first_key: int | None = DEFAULT_FIRST_KEY,
+    last_key: int | None = DEFAULT_LAST_KEY,
+    target: Target = None,
+) -> DataFrame:
+    """The genre, artist and country reports of a period, stacked, from the stored daily summary.
+
+    The fact is read only if there is no ``daily_summary`` under ``target`` yet, to build it.
+    """
+    summary = _summary_table(spark, target)
+    if not summary.exists():
+        summary.write(daily_totals(open_warehouse(spark, source)))
+    days = summary.read()
+    return stack_reports(
+        {
+            report.name: report_from_summary(days, report, first_key, last_key)
+            for report in SUMMARIZED_REPORTS
+        }
+    )

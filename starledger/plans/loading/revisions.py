@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.operators.joins import null_safe_join, stack
+from starledger.functions.measures import or_zero
+from starledger.operators.joins import key_set, null_safe_join, stack
+from starledger.operators.totals import totals_by
 from starledger.plans.reports.definitions import CUSTOMER
 from starledger.sources.schema import FACT_COLUMNS
 from starledger.sources.scratch import Target, materialize, output_folder
@@ -29,7 +31,8 @@ def merge_revisions(fact: KeyedTable, revisions: DataFrame) -> None:
     Revisions that are already stored compete with the delivered ones, so deliveries may repeat,
     come out of order or split one revision between them.
     """
-    stored = fact.read().where(F.col("revision").isNotNull()).join(revisions, "invoice_id", "semi")
+    delivered = key_set(revisions, "invoice_id")
+    stored = fact.read().where(F.col("revision").isNotNull()).join(delivered, "invoice_id", "semi")
     known = stack([revisions.select(*_STORED_COLUMNS), stored])
     fact.merge(_rows_of(known, _highest_revisions(known)))
 
@@ -70,7 +73,7 @@ def refresh_revised_customers(report: KeyedTable, warehouse: Warehouse) -> None:
         rows.select("customer_key")
         for rows in (lines.join(revised, "invoice_id", "semi"), revisions)
     ).distinct()
-    touched_groups = customers.join(touched_keys, "customer_key", "semi").drop("customer_key")
+    touched_groups = key_set(customers.join(touched_keys, "customer_key"), *CUSTOMER.columns)
     touched = materialize(null_safe_join(customers, touched_groups, CUSTOMER.columns, "semi"))
 
     kept = lines.join(touched, "customer_key", "semi").join(revised, "invoice_id", "anti")
@@ -95,3 +98,28 @@ def refresh_customer_report(
         report.write(CUSTOMER.run(warehouse))
     refresh_revised_customers(report, warehouse)
     return report.read()
+
+
+def revision_impact_by_year(spark: SparkSession, source: Source) -> DataFrame:
+    """How much the pending revisions would change each year's amount, before they are merged.
+
+    A restatement can reopen a year whose figures are already published. Undated lines count under
+    a null year, and an invoice that moves between years counts in both.
+    """
+    warehouse = open_warehouse(spark, source)
+    revisions = warehouse.table("invoice_revisions")
+    revised = _highest_revisions(revisions)
+    removed = warehouse.fact_sales.join(revised, "invoice_id", "semi")
+    added = _rows_of(revisions, revised).where(~F.col("voided"))
+    lines = stack([removed, added]).join(warehouse.dim_date, "date_key", "left")
+    is_new = F.col("revision").isNotNull()
+    return (
+        totals_by(lines, "year", "invoice_id", "revision")
+        .groupBy("year")
+        .agg(
+            F.count_distinct("invoice_id").alias("invoices"),
+            or_zero(F.sum(F.when(~is_new, F.col("amount")))).alias("removed_amount"),
+            or_zero(F.sum(F.when(is_new, F.col("amount")))).alias("added_amount"),
+        )
+        .withColumn("change", or_zero(F.col("added_amount") - F.col("removed_amount")))
+    )

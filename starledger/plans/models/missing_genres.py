@@ -44,7 +44,7 @@ def _artist_votes(tracks: DataFrame, labels: DataFrame) -> DataFrame:
         .join(labels, "track_key")
     )
     return (
-        credits.join(_genre_counts(credits, "artist"), "artist")
+        credits.join(materialize(_genre_counts(credits, "artist")), "artist")
         .select("track_key", "genre", _without_own_label("tracks").cast("double").alias("votes"))
         .where(F.col("votes") > 0)
     )

@@ -121,7 +121,7 @@ def recommend_artists(
     bought = first_purchases.where(~F.col("later"))
 
     owned = F.count("*").alias("owned")
-    customers = bought.groupBy("customer_key").agg(owned)
+    customers = materialize(bought.groupBy("customer_key").agg(owned))
     general = prior_weight * F.col("store_share")
     personal = general + F.col("owned") * F.col("genre_share")
     best_sellers = (
@@ -138,7 +138,7 @@ def recommend_artists(
 
     def assess(stored: DataFrame) -> DataFrame:
         return _hit_shares(
-            first_purchases.where("later").join(bought, "customer_key", "semi"),
+            first_purchases.where("later").join(customers, "customer_key", "semi"),
             model_hit_share=stored.join(artists, "artist_name"),
             popularity_hit_share=_best_unbought(best_sellers, bought, size),
         )

@@ -5,6 +5,7 @@ from starledger.plans.quality.artist_names import (
     artist_name_near_matches,
     sales_by_artist_case_insensitive,
 )
+from starledger.plans.quality.feed_files import feed_file_audit
 from starledger.plans.quality.keys import (
     dimension_key_conflicts,
     orphan_key_audit,
@@ -23,6 +24,7 @@ __all__ = [
     "daily_sales_anomalies",
     "dimension_key_conflicts",
     "duplicate_fact_lines",
+    "feed_file_audit",
     "invoice_totals",
     "match_refunds_to_sales",
     "orphan_key_audit",

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.functions import measures
 from starledger.functions.measures import or_zero
 from starledger.sources.scratch import materialize
 from starledger.sources.warehouse import Source, open_warehouse
@@ -33,7 +34,7 @@ def daily_sales_anomalies(spark: SparkSession, source: Source, factor: float = 3
     """
     warehouse = open_warehouse(spark, source)
     daily = materialize(
-        warehouse.dated_lines().groupBy("date").agg(or_zero(F.sum("line_total")).alias("amount"))
+        warehouse.dated_lines().groupBy("date").agg(or_zero(measures.amount()).alias("amount"))
     )
     amount, baseline, limit = F.col("amount"), F.col("baseline"), Fraction(str(factor))
     spike = amount * limit.denominator > baseline * limit.numerator

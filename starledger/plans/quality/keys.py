@@ -36,7 +36,7 @@ def _grand_totals(warehouse: Warehouse, report: Report) -> DataFrame:
 def report_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Explain each report's grand total from the fact's: dropped, multiplied and rounded money."""
     warehouse = open_warehouse(spark, source)
-    fact_amount = warehouse.fact_sales.agg(or_zero(F.sum("line_total"))).scalar()
+    fact_amount = warehouse.fact_sales.agg(or_zero(measures.amount())).scalar()
     multiplied = F.col("joined_amount") - (F.col("fact_amount") - F.col("dropped_amount"))
     rounding = F.col("report_amount") - F.col("joined_amount")
     return (

@@ -49,15 +49,16 @@ def rank_active_customers(
     are to be set aside.
     """
     customers = warehouse.dim_customer
+    repeated = customer_directory(customers).where(F.col("matches") > 1).drop("customer_key")
     buyers = materialize(
-        customers.join(customer_directory(customers).drop("customer_key"), "customer_id").join(
-            _totals_per_key(warehouse, first_day, last_day), "customer_key"
-        )
+        customers.dropna(subset="customer_id")
+        .join(materialize(repeated), "customer_id", "left")
+        .join(_totals_per_key(warehouse, first_day, last_day), "customer_key")
     )
-    ambiguous = buyers.where(F.col("matches") > 1).select("customer_id", "matches").distinct()
+    ambiguous = buyers.select("customer_id", "matches").dropna().distinct()
     if not set_aside_ambiguous:
         fail_on_ambiguous(ambiguous)
-    active = buyers.where(F.col("active") & (F.col("matches") == 1)).select(
+    active = buyers.where(F.col("active") & F.col("matches").isNull()).select(
         *CUSTOMER.columns, "invoices", "units", "amount", "period_amount"
     )
     ranking = with_position(CUSTOMER.present(active), highest_first("period_amount", "customer_id"))

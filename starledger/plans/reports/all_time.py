@@ -8,8 +8,11 @@ from starledger.plans.reports.definitions import (
     CUSTOMER,
     CUSTOMER_COUNTRY,
     GENRE,
+    run_together,
     stack_reports,
 )
+from starledger.sources.scratch import Target
+from starledger.sources.tables import store
 from starledger.sources.warehouse import Source, open_warehouse
 
 
@@ -48,10 +51,15 @@ def run_reports(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     All three tables are checked first, so a broken one yields no report rather than some.
     """
     warehouse = open_warehouse(spark, source).require("fact_sales", "dim_customer", "dim_track")
-    reports = (CUSTOMER, GENRE, ARTIST, CUSTOMER_COUNTRY)
-    return {report.name: report.run(warehouse) for report in reports}
+    return run_together(warehouse, (CUSTOMER, GENRE, ARTIST, CUSTOMER_COUNTRY))
 
 
-def sales_report_run(spark: SparkSession, source: Source) -> DataFrame:
-    """The customer, genre, artist and customer-country reports in one stacked result."""
-    return stack_reports(run_reports(spark, source))
+def sales_report_run(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """The customer, genre, artist and customer-country reports in one stacked result.
+
+    Given a ``target``, each report is also stored there as a table of its own, under its name.
+    """
+    reports = run_reports(spark, source)
+    if target is not None:
+        reports = {name: store(rows, f"{target}/{name}") for name, rows in reports.items()}
+    return stack_reports(reports)

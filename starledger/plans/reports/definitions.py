@@ -1,6 +1,6 @@
 """What the five standard sales reports group by, and how one is computed."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from starledger.functions.measures import money
 from starledger.operators.joins import stack
-from starledger.operators.totals import roll_up, totals_by
+from starledger.operators.totals import add_up, roll_up, totals_by
 from starledger.sources.schema import DIMENSION_KEYS, PROFILE_COLUMNS
+from starledger.sources.scratch import materialize
 from starledger.sources.warehouse import Warehouse
 
 
@@ -69,6 +70,29 @@ REPORTS = {
 }
 
 
+def run_together(warehouse: Warehouse, reports: Collection[Report]) -> dict[str, DataFrame]:
+    """Several reports by name, reading the fact once per dimension rather than once per report.
+
+    Reports on the same dimension are rolled up from one stored table of their finest grouping.
+    """
+    results = {}
+    for dimension in {report.dimension for report in reports}:
+        first, *others = family = [report for report in reports if report.dimension == dimension]
+        if not others:
+            results[first.name] = first.run(warehouse)
+            continue
+        columns = tuple(dict.fromkeys(name for report in family for name in report.columns))
+        counts_invoices = any(report.counts_invoices for report in family)
+        finest = Report(dimension, dimension, columns, counts_invoices)
+        totals = materialize(finest.totals(warehouse, warehouse.fact_sales))
+        for report in family:
+            # A report that counts invoices groups by every attribute, so no counts are added up.
+            sums = ["invoices", "units", "amount"] if report.counts_invoices else ["units", "amount"]
+            rows = add_up(totals.select(*report.columns, *sums), *report.columns)
+            results[report.name] = report.present(rows)
+    return {report.name: results[report.name] for report in reports}
+
+
 def stack_reports(results: Mapping[str, DataFrame]) -> DataFrame:
     """Put named reports into one frame, with the genre, artist or country in ``label``."""
     return stack(

@@ -19,6 +19,7 @@ from starledger.plans.reports.definitions import (
     GENRE,
     REPORTS,
     Report,
+    run_together,
     stack_reports,
 )
 from starledger.sources.warehouse import Source, Warehouse, open_warehouse
@@ -63,7 +64,7 @@ def sales_in_period(
     leaves that end open, so with neither bound these are the all-time reports.
     """
     period = open_warehouse(spark, source).between(first_key, last_key)
-    return stack_reports({name: report.run(period) for name, report in REPORTS.items()})
+    return stack_reports(run_together(period, REPORTS.values()))
 
 
 def sales_detail_in_range(

@@ -1,11 +1,12 @@
 """Numbered commit files, through which finished output becomes visible in one step."""
 
 import json
-import uuid
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
+from starledger.sources import files
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -14,39 +15,33 @@ class Commit:
     version: int = 0
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
+    merged_rows: list[str] = field(default_factory=list)
+    merged_keys: list[str] = field(default_factory=list)
     last_batch: int | None = None
 
 
 class CommitLog:
-    """The ``_commits`` folder of a table, on any file system that Spark can reach."""
+    """The ``_commits`` folder of a table."""
 
     def __init__(self, spark: SparkSession, table_path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(f"{table_path}/_commits")
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._folder = f"{table_path}/_commits"
+        self._seen: Commit | None = None
 
     def latest(self) -> Commit | None:
         """The newest commit, or None if nothing has been finished here."""
-        if not self._files.exists(self._folder):
-            return None
-        commits = self._files.globStatus(self._path(self._folder, "*.json"))
-        if not commits:
-            return None
-        stream = self._files.open(commits[-1].getPath())
-        try:
-            return Commit(**json.loads(bytes(stream.readAllBytes())))
-        finally:
-            stream.close()
+        if self._seen is None or files.exists(self._spark, self._file(self._seen.version + 1)):
+            names = [n for n in files.list_names(self._spark, self._folder) if n.endswith(".json")]
+            if names:
+                text = files.read_text(self._spark, f"{self._folder}/{names[-1]}")
+                self._seen = Commit(**json.loads(text))
+        return self._seen
 
     def add(self, commit: Commit) -> None:
-        """Publish a commit by renaming a complete draft; fails if its version is taken."""
-        draft = self._path(self._folder, f"{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(asdict(commit), indent=1).encode())
-        finally:
-            stream.close()
-        final = self._path(self._folder, f"{commit.version:012d}.json")
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"another writer has committed {final.toString()}")
+        """Publish a commit; raises ``FileExistsError`` if its version is taken."""
+        text = json.dumps(asdict(commit), indent=1)
+        files.publish_text(self._spark, self._file(commit.version), text)
+        self._seen = commit
+
+    def _file(self, version: int) -> str:
+        return f"{self._folder}/{version:012d}.json"

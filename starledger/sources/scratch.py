@@ -3,11 +3,18 @@
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.sources.files import locate
+
 Target = str | os.PathLike | None
 
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -42,9 +49,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
+    _written_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that :func:`materialize` created inside it.
+
+    Results that depend on them must be stored or consumed within the block.
+    """
+    created: list[str] = []
+    token = _written_in_scope.set(created)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(token)
+        for folder in created:
+            files, path = locate(spark, folder)
+            files.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut lineage through the shared folder, keeping the partitions and their row order."""
     spark = rows.sparkSession

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from starledger.operators.joins import null_safe_join
 from starledger.sources.commits import Commit, CommitLog
+from starledger.sources.files import list_names
 
 logger = logging.getLogger(__name__)
 
@@ -45,20 +46,20 @@ class StoredTable:
     def live_folders(self) -> list[str]:
         """The folders in use. Others under ``data/`` can go once no reader has them open."""
         commit = self._latest()
-        return [self._absolute(folder) for folder in commit.folders + commit.changes]
+        folders = commit.folders + commit.merged_rows + commit.merged_keys
+        return [self._absolute(folder) for folder in folders]
 
     def read(self) -> DataFrame:
         """The table as it stands now; later changes do not affect the returned rows."""
         commit = self._latest()
+        if commit.merged_keys:
+            raise TypeError(f"{self.path} has pending merges and must be read as a KeyedTable")
         return self._scan(commit.folders, StructType.fromJson(commit.schema))
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        previous = self._latest_or_empty()
-        folders = self._save(rows)
-        self._commit(
-            previous, batch_id, schema=rows.schema.jsonValue(), folders=folders, changes=[]
-        )
+        previous = replace(self._latest_or_empty(), merged_rows=[], merged_keys=[])
+        self._commit(previous, batch_id, schema=rows.schema.jsonValue(), folders=self._save(rows))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``, creating the table if need be."""
@@ -68,6 +69,10 @@ class StoredTable:
         else:
             self._commit(previous, batch_id, folders=previous.folders + self._save(rows))
 
+    def compact(self) -> None:
+        """Rewrite the table as one load, so that it is quicker to read."""
+        self.write(self.read())
+
     def _latest(self) -> Commit:
         commit = self._log.latest()
         if commit is None:
@@ -121,9 +126,8 @@ class YearlyTable(StoredTable):
 
     def _save(self, rows: DataFrame) -> list[str]:
         (load,) = super()._save(rows)
-        years = self.spark._jvm.org.apache.hadoop.fs.Path(self._absolute(f"{load}/year=*"))
-        files = years.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return [f"{load}/{status.getPath().getName()}" for status in files.globStatus(years)]
+        names = list_names(self.spark, self._absolute(load))
+        return [f"{load}/{name}" for name in names if name.startswith("year=")]
 
 
 class YearlyCsvTable(YearlyTable):
@@ -178,33 +182,32 @@ class KeyedTable(StoredTable):
         if previous is None:
             self.write(rows, batch_id)
             return
-        change = rows.to(StructType.fromJson(previous.schema).toNullable())
-        change = change.withColumn("_deleted", F.lit(False))
+        version = F.lit(previous.version + 1).cast("long").alias("_version")
+        rows = rows.to(StructType.fromJson(previous.schema).toNullable()).select("*", version)
+        written = self._save(rows)
+        keys = self._scan(written, rows.schema).select(*self.keys)
         if delete is not None:
-            markers = delete.select(*self.keys, F.lit(True).alias("_deleted"))
-            change = change.unionByName(markers, allowMissingColumns=True)
-        change = change.withColumn("_version", F.lit(previous.version + 1).cast("long"))
-        pending = previous.changes + self._save(change)
-        self._commit(previous, batch_id, changes=pending)
-        if len(pending) > self.max_pending:
+            keys = keys.unionByName(delete.select(*self.keys))
+        merged_keys = previous.merged_keys + self._save(keys.distinct().select("*", version))
+        self._commit(
+            previous, batch_id, merged_rows=previous.merged_rows + written, merged_keys=merged_keys
+        )
+        if len(merged_keys) > self.max_pending:
             self.compact()
 
-    def compact(self) -> None:
-        """Fold the pending merges into the main data."""
-        self.write(self.read())
-
     def read(self) -> DataFrame:
         commit = self._latest()
         main = self._scan(commit.folders, StructType.fromJson(commit.schema))
-        if not commit.changes:
+        if not commit.merged_keys:
             return main
-        marked = StructType.fromJson(commit.schema).add("_deleted", "boolean")
-        changes = self._scan(commit.changes, marked.add("_version", "long"))
-        untouched = null_safe_join(main, changes.select(*self.keys), self.keys, "anti")
-        if len(commit.changes) > 1:
-            newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-            changes = null_safe_join(changes, newest, [*self.keys, "_version"], "semi")
-        return untouched.unionByName(changes.where(~F.col("_deleted")).select(*main.columns))
+        versioned = StructType.fromJson(commit.schema).add("_version", "long")
+        stamp = [*self.keys, "_version"]
+        rows = self._scan(commit.merged_rows, versioned)
+        keys = self._scan(commit.merged_keys, StructType([versioned[name] for name in stamp]))
+        if len(commit.merged_keys) > 1:
+            newest = keys.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
+            rows = null_safe_join(rows, newest, stamp, "semi")
+        return null_safe_join(main, keys, self.keys, "anti").unionByName(rows.drop("_version"))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

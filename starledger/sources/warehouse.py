@@ -113,19 +113,16 @@ class Warehouse:
     def dated_lines(self, days: Column | None = None) -> DataFrame:
         """The lines that the calendar knows, with ``date`` and ``year``, on the chosen days.
 
-        The lowest and highest key of those days are handed to the fact's scan, which can then
-        skip every Parquet row group outside the period.
+        The lowest and highest key of those days are looked up first and handed to the fact's
+        scan as constants, so that it skips the row groups and year folders outside the period.
         """
         lines, calendar = self._open("fact_sales"), self.dim_date
+        keys = ["date_key", "year"] if self._fact_has_year else ["date_key"]
         if days is not None:
             calendar = calendar.where(days)
-            lines = lines.where(
-                F.col("date_key").between(
-                    calendar.agg(F.min("date_key")).scalar(),
-                    calendar.agg(F.max("date_key")).scalar(),
-                )
-            )
-        keys = ["date_key", "year"] if self._fact_has_year else ["date_key"]
+            bounds = calendar.select([F.array(F.min(key), F.max(key)) for key in keys]).first()
+            for key, (lowest, highest) in zip(keys, bounds, strict=True):
+                lines = lines.where(F.col(key).between(lowest, highest))
         return lines.join(calendar, keys).select(*FACT_COLUMNS, "date", "year")
 
     def _open(self, name: str) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starledger.operators.joins import null_safe_join, stack
 from starledger.sources.schema import SCHEMAS
-from starledger.sources.scratch import materialize
+from starledger.sources.scratch import materialize, scratch_scope
 from starledger.sources.tables import KeyedTable
-from starledger.sources.warehouse import table_path
+from starledger.sources.warehouse import Warehouse, table_path
 
 Folder = str | os.PathLike
 
@@ -35,7 +35,8 @@ _STATE_SETTINGS = {
 def read_stream(
     spark: SparkSession, folder: Folder, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Follow the Parquet files of one warehouse table, with its declared schema."""
+    """Follow the Parquet files of one warehouse table, after checking its declared schema."""
+    Warehouse.from_folder(spark, folder).require(table)
     # Written as a pattern, the path may be a single file as well as a folder.
     pattern = table_path(folder, f"{{{table}}}")
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
@@ -82,7 +83,7 @@ class LiveTable(ABC):
         writer = (
             self._stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(self._apply_and_tidy)
         )
         conf = self._stream.sparkSession.conf
         unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
@@ -97,10 +98,12 @@ class LiveTable(ABC):
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
-        if not self.table.exists():
-            self.apply_batch(self.table.spark.createDataFrame([], self._stream.schema), -1)
         return self.read()
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.table.spark):
+            self.apply_batch(batch, batch_id)
+
     def _accumulate(
         self, contribution: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
     ) -> None:

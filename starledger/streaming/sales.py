@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starledger.operators.joins import null_safe_join, stack
+from starledger.operators.joins import key_set, null_safe_join, stack
 from starledger.operators.ranking import highest_first
 from starledger.operators.totals import add_up, roll_up, totals_by
 from starledger.plans.reports.definitions import ARTIST, BILLING_COUNTRY, CUSTOMER
@@ -66,7 +66,8 @@ class CustomerSales(LiveTable):
         per_invoice = materialize(CUSTOMER.totals(self._warehouse, batch, "invoice_id"))
         uncounted = per_invoice.select("invoice_id", *CUSTOMER.columns).dropna(subset="invoice_id")
         if self._counted.exists():
-            earlier = self._counted.read().join(uncounted, "invoice_id", "semi")
+            arrived = key_set(uncounted, "invoice_id")
+            earlier = self._counted.read().join(arrived, "invoice_id", "semi")
             uncounted = materialize(null_safe_join(uncounted, earlier, uncounted.columns, "anti"))
 
         def per_customer(rows: DataFrame) -> DataFrame:
@@ -76,6 +77,8 @@ class CustomerSales(LiveTable):
         sums = per_invoice.select(*CUSTOMER.columns, F.lit(0).alias("invoices"), "units", "amount")
         self._accumulate(per_customer(stack([counts, sums])), per_customer, batch_id)
         self._counted.append(uncounted, batch_id)
+        if len(self._counted.live_folders()) > self.table.max_pending:
+            self._counted.compact()
 
     def read(self) -> DataFrame:
         return CUSTOMER.present(super().read())

@@ -3,8 +3,10 @@
 import datetime
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from starledger import Warehouse
 from starledger.jobs import Job, equivalent_sql
+from starledger.sources.commits import CommitLog
 from starledger.sources.schema import SCHEMAS
 from starledger.sources.warehouse import table_path
 
@@ -70,7 +73,9 @@ def deliver(folder: Path, **tables: Iterable[Sequence]) -> Path:
         files = Path(table_path(folder, name))
         files.mkdir(parents=True, exist_ok=True)
         number = len(list(files.iterdir()))
-        pq.write_table(_arrow_table(rows, SCHEMAS[name]), files / f"part-{number}.parquet")
+        # Renamed into place, so that a running stream never sees half a file.
+        pq.write_table(_arrow_table(rows, SCHEMAS[name]), files / "_draft")
+        (files / "_draft").rename(files / f"part-{number}.parquet")
     return folder
 
 
@@ -84,6 +89,11 @@ def connect(folder: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: Path, sql: str) -> list[tuple]:
+    with connect(folder) as connection:
+        return connection.execute(sql).fetchall()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
@@ -116,3 +126,21 @@ def assert_matches_sql(job: Job, result: DataFrame, folder: Path) -> int:
     assert result.dtypes == columns, f"found {result.dtypes}, expected {columns}"
     assert_rows(result, expected, ordered="\nORDER BY" in sql)
     return len(expected)
+
+
+class Stopped(Exception):
+    pass
+
+
+@contextmanager
+def stopped_after(commits: int):
+    """Let the job make that many commits, then end it just before the next one."""
+    add, allowed = CommitLog.add, iter(range(commits))
+
+    def add_or_stop(log, commit):
+        if next(allowed, None) is None:
+            raise Stopped
+        add(log, commit)
+
+    with mock.patch.object(CommitLog, "add", add_or_stop), pytest.raises(Stopped):
+        yield
