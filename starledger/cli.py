@@ -28,15 +28,16 @@ def _add_job(commands: argparse.Action, name: str, job: Job) -> None:
     description = inspect.getdoc(job)
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
     parser.add_argument("source", help="the warehouse: a Parquet folder, or catalog:SCHEMA")
-    parser.add_argument("--output", help="a new folder for the whole result; else 20 rows are shown")
+    parser.add_argument("--output", help="a new folder for the result; else 20 rows are shown")
     parser.add_argument("--format", default="parquet", choices=["parquet", "orc", "json"])
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type=_converter(parameter),
-            default=parameter.default,
-            help="default: %(default)s",
-        )
+        option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+        if default is False:
+            parser.add_argument(option, action="store_true")
+        else:
+            parser.add_argument(
+                option, type=_converter(parameter), default=default, help=f"default: {default}"
+            )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -13,18 +13,23 @@ _BASE_LETTERS = {
 }
 
 
+def lower_case(name: Column | str) -> Column:
+    """Unicode lower case. Plain ``lower`` would follow the locale of each executor's JVM."""
+    return F.collate(F.lower(F.collate(name, "UNICODE")), "UTF8_BINARY")
+
+
 def case_insensitive(name: Column | str) -> Column:
     """A name as a case-insensitive database compares it: lower case, no trailing spaces."""
-    return F.rtrim(F.lower(name))
+    return F.rtrim(lower_case(name))
 
 
 def tidy(name: Column | str) -> Column:
     """A name in lower case and without outer spaces; accents and Unicode form stay."""
-    return F.trim(F.lower(name))
+    return F.trim(lower_case(name))
 
 
 def plain(name: Column | str) -> Column:
     """A name in lower case, without accents in either Unicode form, and with single spaces."""
-    bases = F.translate(F.lower(name), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    unmarked = F.regexp_replace(bases, r"[̀-゙゚ͯ]", "")
+    bases = F.translate(lower_case(name), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    unmarked = F.regexp_replace(bases, r"[\u0300-\u036f\u3099\u309a]", "")
     return F.trim(F.regexp_replace(unmarked, r"\s+", " "))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.operators.pairs import name_pairs, with_ids
-from starledger.session import shuffle_partitions
 from starledger.sources.scratch import materialize
 
 
@@ -16,7 +15,8 @@ def _hole_patterns(numbered: DataFrame, text: str) -> DataFrame:
     all patterns in time linear in the length of the text.
     """
     with_end = F.array_append(F.filter(F.split(text, ""), lambda char: char != ""), "")
-    characters = numbered.repartition(shuffle_partitions(numbered.sparkSession), "item").select(
+    # Partitioned before they are taken apart, so that the window needs no shuffle of characters.
+    characters = numbered.repartition("item").select(
         "item", F.length(text).alias("length"), F.posexplode(with_end).alias("at", "char")
     )
     at, inside = F.col("at"), F.col("at") < F.col("length")

@@ -7,7 +7,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.session import shuffle_partitions
 from starledger.sources.scratch import materialize
 from starledger.sources.warehouse import Source, open_warehouse
 
@@ -31,8 +30,7 @@ def frequent_genre_sets(
     if total:
         # Half a basket below the exact threshold, so that floating point cannot move it.
         needed = max(math.ceil(Fraction(str(min_support)) * total), 1)
-        miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=shuffle_partitions(spark))
-        sets = miner.fit(baskets).freqItemsets
+        sets = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets
     else:
         sets = baskets.withColumn("freq", F.lit(0).cast("long"))
     return sets.select(

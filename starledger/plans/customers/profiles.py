@@ -68,7 +68,7 @@ def customer_favorite_genre(spark: SparkSession, source: Source) -> DataFrame:
     purchases = warehouse.fact_sales.where(is_purchase())
     units = -F.col("best.descending")
     return (
-        GENRE.totals(warehouse, purchases, "customer_key")
+        GENRE.fine_totals(warehouse, purchases, "customer_key")
         .where(F.col("genre_name").isNotNull())
         .groupBy("customer_key")
         .agg(

@@ -14,6 +14,8 @@ from starledger.sources.warehouse import Source, Warehouse, open_warehouse
 _BUYER_SKETCH_BITS = 14
 # The rank error of a quantile is at most one in this many invoices.
 _QUANTILE_ACCURACY = 2000
+# Each partition yields one sketch per year, and a single task merges those of a year.
+_MAX_QUANTILE_SKETCHES = 8192
 _PERCENTILES = (10, 25, 50, 75, 90, 99)
 # A frequent-items sketch that tracks m of N lines miscounts a track by less than 3.5 N / m.
 _TRACKED_PER_REPORTED = 24
@@ -76,7 +78,8 @@ def approx_invoice_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     ).withColumn("estimate", F.col("amount").cast("double"))
     shares = [percentile / 100 for percentile in _PERCENTILES]
     estimates = materialize(
-        values.groupBy("year")
+        values.coalesce(_MAX_QUANTILE_SKETCHES)
+        .groupBy("year")
         .agg(
             F.count("*").alias("invoices"),
             F.percentile_approx("estimate", shares, _QUANTILE_ACCURACY).alias("estimates"),
@@ -110,8 +113,9 @@ def approx_best_selling_tracks(
         .select("track_key", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(accumulate.alias("sketch"), measures.lines())
+        # A constant group yields no row without sales, where combining no sketches would fail.
+        .groupBy(F.lit("all"))
         .agg(combine.alias("sketch"), F.sum("lines").alias("total_lines"))
-        .where(F.col("total_lines") > 0)
         .select(F.inline(estimate).alias("track_key", "estimated_lines"), "total_lines")
         .where(F.col("estimated_lines") * reported >= F.col("total_lines"))
     )

@@ -23,11 +23,12 @@ SUMMARIZED_REPORTS = (GENRE, ARTIST, CUSTOMER_COUNTRY, BILLING_COUNTRY)
 
 def daily_totals(warehouse: Warehouse) -> DataFrame:
     """Unrounded totals per report, label and date key, whether or not that is a real day."""
-    lines = warehouse.fact_sales
-    totals = stack_reports(
-        {report.name: report.totals(warehouse, lines, "date_key") for report in SUMMARIZED_REPORTS}
-    )
-    return totals.select("report", "label", "date_key", "lines", "units", "amount")
+    totals = {}
+    for report in SUMMARIZED_REPORTS:
+        # An invoice's lines share customer, address and day, but not the track.
+        aggregate = report.fine_totals if report.dimension == "dim_track" else report.totals
+        totals[report.name] = aggregate(warehouse, warehouse.fact_sales, "date_key")
+    return stack_reports(totals).select("report", "label", "date_key", "lines", "units", "amount")
 
 
 def _summary_table(spark: SparkSession, target: Target) -> KeyedTable:

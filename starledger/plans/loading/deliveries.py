@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.feed import ACCEPTED
 from starledger.operators.joins import key_set, stack
+from starledger.plans.loading.calendar import extend_calendar
 from starledger.plans.loading.customer_edits import upsert_customers
 from starledger.plans.loading.feed import ingest_sales_feed
 from starledger.plans.loading.revisions import apply_invoice_revisions
@@ -16,7 +17,7 @@ from starledger.sources.warehouse import Source, Warehouse, open_warehouse
 
 
 def load_deliveries(spark: SparkSession, source: Source, target: Target = None) -> Warehouse:
-    """Apply feed, revisions and customer edits, repair the catalogue, and return the result.
+    """Apply feed, revisions and customer edits, and complete the catalogue and the calendar.
 
     Each step keeps its tables in its own folder under ``target`` and can be repeated safely, so
     after a failure the whole load is simply run again. Any job can read the returned warehouse.
@@ -34,6 +35,7 @@ def load_deliveries(spark: SparkSession, source: Source, target: Target = None)
     return current.replace(
         dim_customer=upsert_customers(spark, current, f"{folder}/customers"),
         dim_track=repair_track_dimension(spark, current, f"{folder}/tracks"),
+        dim_date=extend_calendar(spark, current, target=f"{folder}/calendar"),
     )
 
 

@@ -10,16 +10,20 @@ from starledger.sources.tables import YearlyTable
 from starledger.sources.warehouse import Source, Warehouse, open_warehouse
 
 
+def _laid_out(lines: DataFrame) -> DataFrame:
+    """Sort each file by day, so that a period within a year skips row groups as well."""
+    return lines.select(*FACT_COLUMNS, "year").sortWithinPartitions("year", "date_key")
+
+
 def lines_with_year(warehouse: Warehouse) -> DataFrame:
     """Every line with its calendar year, which is null for a null or unknown date key."""
-    lines = warehouse.fact_sales.join(warehouse.dim_date, "date_key", "left")
-    return lines.select(*FACT_COLUMNS, "year")
+    return warehouse.fact_sales.join(warehouse.dim_date, "date_key", "left")
 
 
 def reload_year(warehouse: Warehouse, table: YearlyTable, year: int | None) -> None:
     """Replace one stored year, or the undated lines for None, from the warehouse."""
     lines = lines_with_year(warehouse) if year is None else warehouse.dated_lines(in_year(year))
-    table.replace_year(year, lines.select(*FACT_COLUMNS, "year"))
+    table.replace_year(year, _laid_out(lines))
 
 
 def store_fact_by_year(
@@ -34,7 +38,7 @@ def store_fact_by_year(
     warehouse = open_warehouse(spark, source)
     table = YearlyTable(spark, f"{output_folder(spark, target, 'yearly-fact')}/fact_sales")
     if not table.exists():
-        table.write(lines_with_year(warehouse))
+        table.write(_laid_out(lines_with_year(warehouse)))
     reload_year(warehouse, table, year)
     return (
         table.read()

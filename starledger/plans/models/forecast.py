@@ -86,7 +86,7 @@ def genre_sales_forecast(
     # Months are numbered from January of the forecast year, so history is negative.
     lines = warehouse.dated_lines().withColumn("month", month_number("date") - year * 12)
     monthly = materialize(
-        GENRE.totals(warehouse, lines, "month")
+        GENRE.fine_totals(warehouse, lines, "month")
         .dropna(subset="genre_name")
         .select("genre_name", "month", "units")
     )

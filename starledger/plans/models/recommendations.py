@@ -16,7 +16,6 @@ from starledger.operators.joins import stack
 from starledger.operators.ranking import highest_first, top_per_group
 from starledger.operators.windows import SlicedWindow, group_sum, running_sum
 from starledger.plans.models.results import store_with_quality
-from starledger.session import shuffle_partitions
 from starledger.sources.scratch import Target, materialize, output_folder
 from starledger.sources.warehouse import Source, open_warehouse
 
@@ -60,8 +59,7 @@ def _front_of_shelf(owned: DataFrame, rank: str, size: int) -> DataFrame:
     depth = F.col("owned") + size
     pages = owned.withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE_SIZE))))
     ranks = F.sequence("page", F.least(F.col("page") + _PAGE_SIZE - 1, depth))
-    partitions = shuffle_partitions(owned.sparkSession)
-    return pages.repartition(partitions, "customer_key", "page").withColumn(rank, F.explode(ranks))
+    return pages.repartition("customer_key", "page").withColumn(rank, F.explode(ranks))
 
 
 def _best_unbought(candidates: DataFrame, bought: DataFrame, size: int) -> DataFrame:

@@ -27,7 +27,8 @@ def _genres(warehouse: Warehouse) -> DataFrame:
 
 
 def _profiles(warehouse: Warehouse, genres: DataFrame) -> DataFrame:
-    per_genre = GENRE.totals(warehouse, warehouse.fact_sales.where(is_purchase()), "customer_key")
+    purchases = warehouse.fact_sales.where(is_purchase())
+    per_genre = GENRE.fine_totals(warehouse, purchases, "customer_key")
     shares = F.transform(
         "genres", lambda genre: F.zeroifnull(F.try_element_at("counts", genre)) / F.col("lines")
     )

@@ -37,18 +37,18 @@ def invoice_totals(spark: SparkSession, source: Source) -> DataFrame:
     Customer, day and address are null unless the invoice's lines hold exactly one value for them.
     """
     conflicts = F.array(*(has_several_values(name) for name in _HEADER_COLUMNS))
-    return (
-        open_warehouse(spark, source)
-        .fact_sales.where(F.col("invoice_id").isNotNull())
-        .groupBy("invoice_id")
-        .agg(
-            *(sole_value(name).alias(name) for name in _HEADER_COLUMNS),
-            F.array_contains(conflicts, True).alias("conflicting"),
-            measures.lines(),
-            F.count_distinct("track_key").alias("tracks"),
-            measures.units(),
-            measures.amount(),
-        )
+    invoices = open_warehouse(spark, source).fact_sales.groupBy("invoice_id")
+    headers = invoices.agg(
+        *(sole_value(name).alias(name) for name in _HEADER_COLUMNS),
+        F.array_contains(conflicts, True).alias("conflicting"),
+        measures.lines(),
+        measures.units(),
+        measures.amount(),
+    )
+    # Counted apart, or all the other aggregates would be shuffled once per track.
+    tracks = invoices.agg(F.count_distinct("track_key").alias("tracks"))
+    return headers.join(tracks, "invoice_id").select(
+        "invoice_id", *_HEADER_COLUMNS, "conflicting", "lines", "tracks", "units", "amount"
     )
 
 
@@ -57,11 +57,14 @@ def unit_price_outliers(spark: SparkSession, source: Source, factor: float = 5)
 
     The median is the exact lower one, with each line counting once whatever its quantity.
     """
+    quantity, total = F.col("quantity"), F.col("line_total")
+    # Most lines are for one unit and can skip the costly decimal division.
+    unit_price = F.when(quantity > 1, (total / quantity).cast("decimal(18,4)")).otherwise(total)
     priced = (
         open_warehouse(spark, source)
         .fact_sales.select("invoice_id", "track_key", "quantity", "line_total")
-        .where(F.col("track_key").isNotNull() & (F.col("quantity") > 0) & (F.col("line_total") > 0))
-        .withColumn("unit_price", F.try_divide("line_total", "quantity").cast("decimal(18,4)"))
+        .where(F.col("track_key").isNotNull() & (quantity > 0) & (total > 0))
+        .withColumn("unit_price", unit_price)
     )
     medians = exact_quantiles(priced, ["track_key"], "unit_price", {"median_price": Fraction(1, 2)})
     limit = Fraction(str(factor))

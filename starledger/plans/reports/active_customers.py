@@ -70,13 +70,15 @@ def customers_active_in_period(
     source: Source,
     first_day: Day = DEFAULT_FIRST_DAY,
     last_day: Day = DEFAULT_LAST_DAY,
+    strict: bool = False,
     target: Target = None,
 ) -> DataFrame:
     """All-time totals of the customers who bought in a range of days, by their spend in it.
 
     Ambiguous customer ids are left out and listed in the table ``set_aside`` under ``target``.
+    A ``strict`` run fails on them instead.
     """
     warehouse = open_warehouse(spark, source)
-    result = rank_active_customers(warehouse, first_day, last_day, set_aside_ambiguous=True)
+    result = rank_active_customers(warehouse, first_day, last_day, set_aside_ambiguous=not strict)
     store(result.set_aside, f"{output_folder(spark, target, 'active-customers')}/set_aside")
     return result.ranking

@@ -52,8 +52,11 @@ def with_customer_key(
     )
 
 
-def lookup_customer_key(spark: SparkSession, source: Source) -> DataFrame:
-    """The surrogate key for every customer edit, with missing and ambiguous ids marked."""
+def lookup_customer_key(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
+    """The surrogate key for every customer edit, with missing and ambiguous ids marked.
+
+    A ``strict`` run fails on an ambiguous id instead.
+    """
     warehouse = open_warehouse(spark, source)
     edits = warehouse.table("customer_updates").select("update_id", "customer_id").distinct()
-    return with_customer_key(edits, warehouse.dim_customer, mark_ambiguous=True)
+    return with_customer_key(edits, warehouse.dim_customer, mark_ambiguous=not strict)

@@ -1,14 +1,15 @@
 """What the five standard sales reports group by, and how one is computed."""
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.measures import money
 from starledger.operators.joins import stack
-from starledger.operators.totals import add_up, roll_up, totals_by
+from starledger.operators.totals import roll_up, totals_by
 from starledger.sources.schema import DIMENSION_KEYS, PROFILE_COLUMNS
 from starledger.sources.scratch import materialize
 from starledger.sources.warehouse import Warehouse
@@ -50,6 +51,15 @@ class Report:
         joined = per_key.join(warehouse.table(self.dimension), self.key)
         return roll_up(joined, *also_by, *self.columns, count_invoices=count_invoices)
 
+    def fine_totals(self, warehouse: Warehouse, lines: DataFrame, *also_by: str) -> DataFrame:
+        """Like :meth:`totals`, without invoices, for a split so fine that keys rarely repeat in it.
+
+        Aggregating before the join would then only add a shuffle, so the lines are joined as they
+        are and adaptive execution splits the hot keys.
+        """
+        joined = lines.join(warehouse.table(self.dimension), self.key)
+        return totals_by(joined, *also_by, *self.columns)
+
     def present(self, totals: DataFrame) -> DataFrame:
         """Turn unrounded totals into report rows, rounding each sum once."""
         return totals.drop("lines").withColumn("amount", money("amount"))
@@ -70,26 +80,29 @@ REPORTS = {
 }
 
 
-def run_together(warehouse: Warehouse, reports: Collection[Report]) -> dict[str, DataFrame]:
-    """Several reports by name, reading the fact once per dimension rather than once per report.
+def _run_on_one_dimension(warehouse: Warehouse, reports: list[Report]) -> dict[str, DataFrame]:
+    """Roll reports up from one stored table that is grouped by all of their columns."""
+    columns = tuple(dict.fromkeys(name for report in reports for name in report.columns))
+    counts_invoices = any(report.counts_invoices for report in reports)
+    finest = replace(reports[0], columns=columns, counts_invoices=counts_invoices)
+    totals = materialize(finest.totals(warehouse, warehouse.fact_sales))
+    # Invoice counts cannot be rolled up; the report that has them groups by every attribute.
+    return {
+        report.name: report.present(
+            totals if report.columns == columns else roll_up(totals, *report.columns)
+        )
+        for report in reports
+    }
 
-    Reports on the same dimension are rolled up from one stored table of their finest grouping.
-    """
+
+def run_together(warehouse: Warehouse, reports: Collection[Report]) -> dict[str, DataFrame]:
+    """Several reports by name, reading the fact once per dimension rather than once per report."""
+    by_dimension = defaultdict(list)
+    for report in sorted(reports, key=lambda report: len(report.columns), reverse=True):
+        by_dimension[report.dimension].append(report)
     results = {}
-    for dimension in {report.dimension for report in reports}:
-        first, *others = family = [report for report in reports if report.dimension == dimension]
-        if not others:
-            results[first.name] = first.run(warehouse)
-            continue
-        columns = tuple(dict.fromkeys(name for report in family for name in report.columns))
-        counts_invoices = any(report.counts_invoices for report in family)
-        finest = Report(dimension, dimension, columns, counts_invoices)
-        totals = materialize(finest.totals(warehouse, warehouse.fact_sales))
-        for report in family:
-            # A report that counts invoices groups by every attribute, so no counts are added up.
-            sums = ["invoices", "units", "amount"] if report.counts_invoices else ["units", "amount"]
-            rows = add_up(totals.select(*report.columns, *sums), *report.columns)
-            results[report.name] = report.present(rows)
+    for related in by_dimension.values():
+        results |= _run_on_one_dimension(warehouse, related)
     return {report.name: results[report.name] for report in reports}
 
 

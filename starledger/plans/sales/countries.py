@@ -91,7 +91,7 @@ def top_artists_by_country_year(spark: SparkSession, source: Source, size: int =
     """The best-earning named artists in each billing country and year."""
     warehouse = open_warehouse(spark, source)
     lines = warehouse.dated_lines().join(warehouse.dim_billing_location, "billing_location_key")
-    totals = ARTIST.totals(warehouse, lines, "country", "year").dropna(subset="artist_name")
+    totals = ARTIST.fine_totals(warehouse, lines, "country", "year").dropna(subset="artist_name")
     best = top_per_group(totals, ["country", "year"], highest_first("amount", "artist_name"), size)
     return best.select("country", "year", "position", "artist_name", "units", "amount")
 

@@ -24,8 +24,3 @@ def build_session(
     """Start a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives to a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    ByteType,
     DataType,
     DateType,
     DecimalType,
     IntegerType,
     LongType,
+    ShortType,
     StringType,
     StructField,
     StructType,
@@ -66,26 +68,40 @@ STAR_TABLES = ("fact_sales", *DIMENSION_KEYS)
 FACT_COLUMNS = tuple(SCHEMAS["fact_sales"].names)
 PROFILE_COLUMNS = tuple(_PROFILE)
 
+_INTEGERS = (ByteType(), ShortType(), IntegerType(), LongType())
+
+
+def _spelling(name: str) -> str:
+    return name.replace("_", "").lower()
+
+
+def _widens_to(actual: DataType, declared: DataType) -> bool:
+    """Whether every value of one numeric type is also a value of the other."""
+    if isinstance(actual, DecimalType) and isinstance(declared, DecimalType):
+        return 0 <= declared.scale - actual.scale <= declared.precision - actual.precision
+    return declared in _INTEGERS and actual in _INTEGERS[: _INTEGERS.index(declared)]
+
 
 def conform(table: str, rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Check ``rows`` against the declared schema and select its columns, plus ``extra``.
 
-    A 32-bit key is widened, since that loses nothing. Any other difference raises a
-    :class:`SchemaError` that names every offending column.
+    Tables copied from a SQL database need no rewriting: ``InvoiceId`` stands for ``invoice_id``,
+    and a narrower number is widened. Any other difference raises a :class:`SchemaError` that
+    names every offending column.
     """
-    found = {field.name: field.dataType for field in rows.schema}
+    found = {_spelling(field.name): field for field in rows.schema}
     columns, problems = [], []
     for field in SCHEMAS[table]:
-        actual = found.get(field.name)
+        actual = found.get(_spelling(field.name))
         if actual is None:
             problems.append(f"column {field.name} is missing")
-        elif actual == field.dataType:
+        elif (actual.name, actual.dataType) == (field.name, field.dataType):
             columns.append(field.name)
-        elif (actual, field.dataType) == (IntegerType(), LongType()):
-            columns.append(F.col(field.name).cast(field.dataType))
+        elif actual.dataType == field.dataType or _widens_to(actual.dataType, field.dataType):
+            columns.append(F.col(actual.name).cast(field.dataType).alias(field.name))
         else:
             problems.append(
-                f"column {field.name} is {actual.simpleString()}, "
+                f"column {field.name} is {actual.dataType.simpleString()}, "
                 f"expected {field.dataType.simpleString()}"
             )
     if problems:

@@ -50,8 +50,8 @@ def _header(chance: random.Random) -> tuple:
 def _line(chance: random.Random, header: tuple) -> tuple:
     customer, day, location = _header(chance) if chance.random() < 0.03 else header
     quantity = chance.choices([1, 2, 3, 0, -1], [75, 8, 5, 2, 10])[0]
-    price = Decimal(chance.choices(["0.9900", "1.0050", "2.0250", "99", "0.01"], [9, 9, 9, 1, 1])[0])
-    total = price * quantity + chance.choice([0, 0, Decimal("0.0001")])
+    price = chance.choices(["0.9900", "1.0050", "2.0250", "99", "0.01"], [9, 9, 9, 1, 1])[0]
+    total = Decimal(price) * quantity + chance.choice([0, 0, Decimal("0.0001")])
     track = chance.choice([1, chance.randrange(70), chance.randrange(70)])
     values = (customer, track, day, location, quantity, None if track == 13 else total)
     return tuple(None if chance.random() < 0.02 else value for value in values)

@@ -102,6 +102,11 @@ def test_best_sellers_survive_a_sketch_that_overflows(spark):
         assert exact <= estimate <= exact + 0.0002 * total
 
 
+def test_no_sales_give_no_best_sellers(spark):
+    warehouse = warehouse_of(spark, fact_sales=[line(quantity=-1)])
+    assert_rows(estimates.approx_best_selling_tracks(spark, warehouse), [])
+
+
 def test_sample_holds_whole_invoices_and_estimates_each_genre(spark, folder, tmp_path):
     preview = estimates.sampled_genre_sales(spark, folder, target=tmp_path)
     sample = rows_of(StoredTable(spark, tmp_path / "sampled_sales").read())

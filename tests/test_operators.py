@@ -85,8 +85,9 @@ def test_sliced_window_splits_a_hot_group_and_stitches_it(spark, many_partitions
         after=following("step"),
     )
     expected = [
-        (group, n, n * (n + 1) // 2, sizes[group], n - 1 or None, n + 1 if n < sizes[group] else None)
-        for group, n in rows
+        (group, n, n * (n + 1) // 2, size, n - 1 if n > 1 else None, n + 1 if n < size else None)
+        for group, size in sizes.items()
+        for n in range(1, size + 1)
     ]
     assert_rows(result.select("group", "step", "so_far", "size", "before", "after"), expected)
 

@@ -17,7 +17,7 @@ from tests.support import assert_rows, frame
 AWKWARD_TEXT = [
     *(None, "", " ", "  padded  ", "\t", "a,b", '"', '""', 'say "hi"', '"quoted"', "\\", '\\"'),
     *("ends\\", "\\N", "null", "NULL", "#comment", "a\nb", "a\rb", "a\r\nb", "\n", "\r", "x\r"),
-    *("nul\0char", "\0", "﻿mark", "Ñandú 🎸", "é", " ", "long " * 5000, "=1+1", '",'),
+    *("nul\0char", "\0", "\ufeffmark", "Ñandú 🎸", "é", " ", "long " * 5000, "=1+1", '",'),
 ]
 
 

@@ -30,7 +30,7 @@ def test_missing_table_fails_before_any_report_is_stored(spark, tmp_path):
 
 def test_every_missing_or_mistyped_column_is_named(spark):
     warehouse = Warehouse.from_frames(dim_track=frame(spark, [], "track_key string, x int"))
-    problems = "dim_track: column track_key is string, expected bigint; column genre_name is missing"
+    problems = "dim_track: column track_key is string, expected bigint; .* genre_name is missing"
     with pytest.raises(SchemaError, match=problems):
         warehouse.require("dim_track")
 
@@ -41,6 +41,19 @@ def test_narrow_keys_are_widened_and_extra_columns_dropped(spark):
     assert locations.dtypes == [("billing_location_key", "bigint"), ("country", "string")]
 
 
+def test_database_style_columns_are_accepted_unless_digits_would_be_lost(spark):
+    def lines(money_type):
+        keys = "InvoiceId int, CustomerKey int, TrackKey int, DateKey int, BillingLocationKey int"
+        rows = frame(spark, [line()], f"{keys}, Quantity smallint, LineTotal {money_type}")
+        return Warehouse.from_frames(fact_sales=rows).fact_sales
+
+    assert lines("decimal(10,2)").dtypes == frame(spark, [], "fact_sales").dtypes
+    assert_rows(lines("decimal(10,2)"), [line()])
+    for too_wide in ("decimal(18,2)", "decimal(12,6)"):
+        with pytest.raises(SchemaError, match="column line_total"):
+            lines(too_wide)
+
+
 def test_jobs_read_a_catalog_schema(spark, catalog_schema, messy_folder):
     result = reports.sales_by_genre(spark, f"catalog:{catalog_schema}")
     assert_matches_sql(reports.sales_by_genre, result, messy_folder)
