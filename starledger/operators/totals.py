@@ -5,12 +5,22 @@ third of the fact to one row per task, so the join that follows has no hot key a
 aggregation's partitioning. The joined subtotals are then rolled up by dimension attribute.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions import measures
 
 
+def _summed_totals() -> list[Column]:
+    return [
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"),
+        measures.exact_sum("amount").alias("amount"),
+    ]
+
+
 def totals_by(lines: DataFrame, *keys: Column | str) -> DataFrame:
     """``lines``, ``units`` and unrounded ``amount`` of invoice lines, per group."""
     return lines.groupBy(*keys).agg(measures.lines(), measures.units(), measures.amount())
@@ -21,11 +31,36 @@ def roll_up(totals: DataFrame, *keys: Column | str, count_invoices: bool = False
 
     Counting invoices needs subtotals that still carry ``invoice_id``.
     """
-    return totals.groupBy(*keys).agg(
-        *([measures.invoices()] if count_invoices else []),
-        F.sum("lines").alias("lines"),
-        F.sum("units").alias("units"),
-        measures.exact_sum("amount").alias("amount"),
+    counts = [measures.invoices()] if count_invoices else []
+    return totals.groupBy(*keys).agg(*counts, *_summed_totals())
+
+
+def totals_with_invoices(
+    lines: DataFrame, members: DataFrame, key: str, identifier: str, columns: Sequence[str]
+) -> DataFrame:
+    """Totals and exact invoice counts by ``columns`` of the lines and of their dimension rows.
+
+    The columns include ``identifier``, which for most dimension rows is theirs alone. Such a row
+    meets each of its invoices once, so a plain count is exact and collapses right after the join.
+    Only rows with a repeated or null identifier carry their invoices into a distinct count, which
+    halves the shuffle.
+    """
+    repeated = (
+        members.groupBy(identifier)
+        .agg((F.count("*") > 1).alias("_repeated"))
+        .where("_repeated")
+        # A shuffle of its own lets adaptive execution see how few these are.
+        .hint("rebalance")
+    )
+    may_repeat = F.col("_repeated").isNotNull() | F.col(identifier).isNull()
+    invoice = F.col("invoice_id")
+    invoices = F.count(F.when(~may_repeat, invoice)) + F.count_distinct(F.when(may_repeat, invoice))
+    from_lines = [name for name in columns if name not in members.columns]
+    return (
+        totals_by(lines, key, invoice, *from_lines)
+        .join(members.join(repeated, identifier, "left"), key)
+        .groupBy(*columns)
+        .agg(invoices.alias("invoices"), *_summed_totals())
     )
 
 

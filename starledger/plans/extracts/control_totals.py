@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starledger.functions import measures
 from starledger.functions.periods import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, Day, in_range
 from starledger.operators.ranking import highest_first
-from starledger.operators.totals import roll_up, totals_by
 from starledger.plans.reports.definitions import CUSTOMER, GENRE
 from starledger.sources.warehouse import Source, open_warehouse
 
@@ -20,9 +19,7 @@ def lines_per_genre(spark: SparkSession, source: Source) -> DataFrame:
 def lines_per_customer(spark: SparkSession, source: Source) -> DataFrame:
     """How many lines stand behind each row of the customer report."""
     warehouse = open_warehouse(spark, source)
-    per_key = totals_by(warehouse.fact_sales, "customer_key")
-    totals = roll_up(per_key.join(warehouse.dim_customer, "customer_key"), *CUSTOMER.columns)
-    return totals.select(*CUSTOMER.columns, "lines")
+    return CUSTOMER.totals(warehouse, warehouse.fact_sales).select(*CUSTOMER.columns, "lines")
 
 
 def units_per_track(spark: SparkSession, source: Source) -> DataFrame:

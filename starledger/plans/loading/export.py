@@ -16,5 +16,5 @@ def export_customer_report(spark: SparkSession, source: Source, target: Target =
     """
     warehouse = open_warehouse(spark, source)
     export = YearlyCsvTable(spark, f"{output_folder(spark, target, 'export')}/customer_report_csv")
-    export.write(CUSTOMER.present(CUSTOMER.totals(warehouse, warehouse.dated_lines(), "year")))
+    export.write(CUSTOMER.present(CUSTOMER.unrounded(warehouse, warehouse.dated_lines(), "year")))
     return export.read()

@@ -4,7 +4,7 @@ The season is learnt from the whole store, where it is least noisy. A genre's le
 two estimates: its own straight trend, and its recent share of the store's trend.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.periods import month_number
@@ -13,6 +13,28 @@ from starledger.plans.reports.definitions import GENRE
 from starledger.sources.scratch import Target, materialize, output_folder
 from starledger.sources.warehouse import Source, open_warehouse
 
+# A promotion or a double load counts for no more than this many of its month's median days.
+_FREAK_DAY_FACTOR = 3
+
+
+def _monthly_units(daily: DataFrame) -> DataFrame:
+    """Per genre and month, the ``units`` sold, and ``usual_units`` with freak days scaled down."""
+    ceiling = _FREAK_DAY_FACTOR * F.median("units").over(Window.partitionBy("month"))
+    weight = F.when((ceiling > 0) & (F.col("units") > ceiling), ceiling / F.col("units"))
+    weights = (
+        daily.groupBy("month", "date")
+        .agg(F.sum("units").alias("units"))
+        .select("date", weight.otherwise(1.0).alias("weight"))
+    )
+    return (
+        daily.join(weights, "date")
+        .groupBy("genre_name", "month")
+        .agg(
+            F.sum("units").alias("units"),
+            F.sum(F.col("units") * F.col("weight")).alias("usual_units"),
+        )
+    )
+
 
 def _every_month(genres: DataFrame, first: Column, last: int) -> DataFrame:
     months = genres.withColumn("first", first).select(
@@ -85,13 +107,10 @@ def genre_sales_forecast(
     warehouse = open_warehouse(spark, source)
     # Months are numbered from January of the forecast year, so history is negative.
     lines = warehouse.dated_lines().withColumn("month", month_number("date") - year * 12)
-    monthly = materialize(
-        GENRE.fine_totals(warehouse, lines, "month")
-        .dropna(subset="genre_name")
-        .select("genre_name", "month", "units")
-    )
-    past = monthly.where(F.col("month") < 0)
+    daily = GENRE.fine_totals(warehouse, lines, "month", "date").dropna(subset="genre_name")
+    monthly = materialize(_monthly_units(materialize(daily.drop("lines", "amount"))))
     cell = ["genre_name", "month"]
+    past = monthly.where(F.col("month") < 0).select(*cell, F.col("usual_units").alias("units"))
     history = materialize(
         _every_month(past.select("genre_name").distinct(), past.agg(F.min("month")).scalar(), -1)
         .join(past, cell, "left")

@@ -14,7 +14,7 @@ from starledger.functions.text import plain
 from starledger.operators.components import connected_components, link_within
 from starledger.operators.joins import stack
 from starledger.operators.pairs import suffixed
-from starledger.operators.totals import roll_up, totals_by
+from starledger.operators.totals import totals_with_invoices
 from starledger.operators.typos import one_edit_pairs
 from starledger.plans.reports.definitions import CUSTOMER
 from starledger.sources.scratch import Target, materialize, output_folder
@@ -105,8 +105,8 @@ def resolve_customer_identities(
             F.count_distinct("customer_key").alias("customer_keys"),
         )
     )
-    per_invoice = totals_by(warehouse.fact_sales, "customer_key", "invoice_id")
-    sales = roll_up(per_invoice.join(people, "customer_key"), "person_key", count_invoices=True)
+    lines = warehouse.fact_sales
+    sales = totals_with_invoices(lines, people, "customer_key", "person_key", ["person_key"])
     return records.join(sales, "person_key", "left").select(
         "person_key",
         *(f"first_record.{name}" for name in CUSTOMER.columns),

@@ -9,24 +9,22 @@ from pyspark.sql import functions as F
 
 from starledger.functions.measures import is_purchase, ratio, sole_value
 from starledger.functions.text import tidy
-from starledger.operators.joins import stack
+from starledger.operators.joins import key_set, stack
 from starledger.plans.models.results import store_with_quality
 from starledger.sources.scratch import Target, materialize, output_folder
 from starledger.sources.warehouse import Source, open_warehouse
 
-# Each other track of the artist casts one vote. All buyers together cast one, and are asked only
-# where the artist has cast few. The catalogue's commonest genre gets a fraction, as a last resort.
-_FEW_ARTIST_VOTES = 2
+# The artist's other tracks share up to one vote. The buyers share another, and are asked only if
+# no genre has a majority of the first. The commonest genre gets a fraction, as a last resort.
+_MAJORITY = 0.5
 _CATALOGUE_WEIGHT = 0.25
 
 
-def _without_own_label(count: str) -> Column:
-    return F.col(count) - F.col("known_genre").eqNullSafe(F.col("genre")).cast("int")
-
-
-def _share_without_own_label() -> Column:
+def _share_without_own_label(doubt: int = 0) -> Column:
+    """A genre's share of the other ``labelled`` tracks, as if ``doubt`` more had no genre."""
+    alike = F.col("tracks") - F.col("known_genre").eqNullSafe(F.col("genre")).cast("int")
     others = F.col("labelled") - F.col("known_genre").isNotNull().cast("int")
-    return F.zeroifnull(ratio(_without_own_label("tracks"), others))
+    return F.zeroifnull(ratio(alike, others + doubt))
 
 
 def _genre_counts(rows: DataFrame, *keys: str) -> DataFrame:
@@ -36,6 +34,12 @@ def _genre_counts(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _genre_mix(rows: DataFrame, key: str) -> DataFrame:
+    """Per artist or customer, its ``tracks`` of each genre and all its ``labelled`` ones."""
+    labelled = F.sum("tracks").over(Window.partitionBy(key))
+    return materialize(_genre_counts(rows, key).withColumn("labelled", labelled))
+
+
 def _artist_votes(tracks: DataFrame, labels: DataFrame) -> DataFrame:
     credits = (
         tracks.select("track_key", tidy("artist_name").alias("artist"))
@@ -44,8 +48,8 @@ def _artist_votes(tracks: DataFrame, labels: DataFrame) -> DataFrame:
         .join(labels, "track_key")
     )
     return (
-        credits.join(materialize(_genre_counts(credits, "artist")), "artist")
-        .select("track_key", "genre", _without_own_label("tracks").cast("double").alias("votes"))
+        credits.join(_genre_mix(credits, "artist"), "artist")
+        .select("track_key", "genre", _share_without_own_label(doubt=1).alias("votes"))
         .where(F.col("votes") > 0)
     )
 
@@ -58,14 +62,9 @@ def _buyer_votes(lines: DataFrame, labels: DataFrame, settled: DataFrame) -> Dat
         .distinct()
         .join(labels, "track_key")
     )
-    tastes = materialize(
-        _genre_counts(owned, "customer_key").withColumn(
-            "labelled", F.sum("tracks").over(Window.partitionBy("customer_key"))
-        )
-    )
     return (
         owned.join(settled, "track_key", "anti")
-        .join(tastes, "customer_key")
+        .join(_genre_mix(owned, "customer_key"), "customer_key")
         .groupBy("track_key", "genre")
         .agg(F.sum(_share_without_own_label()).alias("votes"))
         .where(F.col("votes") > 0)
@@ -104,7 +103,7 @@ def _accuracy(predictions: DataFrame) -> DataFrame:
 def infer_missing_genre(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Predict a genre for every track, so that fewer sales fall into the null genre.
 
-    ``confidence`` is the winner's share of the votes, with one vote held back for doubt.
+    ``confidence`` is the winner's share of the votes, and lower where less than one was cast.
     ``quality`` under ``target`` sets the accuracy on labelled tracks against always naming the
     commonest genre.
     """
@@ -113,11 +112,7 @@ def infer_missing_genre(spark: SparkSession, source: Source, target: Target = No
     known_genre = sole_value(F.nullif("genre_name", F.lit("")))
     labels = materialize(tracks.groupBy("track_key").agg(known_genre.alias("known_genre")))
     by_artist = materialize(_artist_votes(tracks, labels))
-    settled = materialize(
-        by_artist.groupBy("track_key")
-        .agg(F.sum("votes").alias("votes"))
-        .where(F.col("votes") > _FEW_ARTIST_VOTES)
-    )
+    settled = key_set(by_artist.where(F.col("votes") > _MAJORITY), "track_key")
     by_buyers = _buyer_votes(warehouse.fact_sales, labels, settled)
     winners = (
         stack([by_artist, by_buyers, _catalogue_votes(labels)])
@@ -127,7 +122,7 @@ def infer_missing_genre(spark: SparkSession, source: Source, target: Target = No
         .groupBy("track_key")
         .agg(
             F.min(F.struct(-F.col("votes"), "genre"))["genre"].alias("predicted_genre"),
-            (F.max("votes") / (F.sum("votes") + 1)).alias("confidence"),
+            (F.max("votes") / F.greatest(F.sum("votes"), F.lit(1.0))).alias("confidence"),
         )
     )
     return store_with_quality(

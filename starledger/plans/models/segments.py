@@ -48,10 +48,9 @@ def _cluster(profiles: DataFrame, segments: int, starts: int, seed: int) -> Data
     """Assign each profile a ``segment`` by the tightest of several k-means runs."""
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    models = (
-        KMeans(k=segments, seed=seed + start, predictionCol="segment", tol=1e-3).fit(profiles)
-        for start in range(starts)
-    )
+    # The block solver fails when there are fewer distinct profiles than segments.
+    k_means = KMeans(k=segments, predictionCol="segment", tol=1e-3, solver="row")
+    models = (k_means.setSeed(seed + start).fit(profiles) for start in range(starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.measures import money
 from starledger.operators.joins import stack
-from starledger.operators.totals import roll_up, totals_by
+from starledger.operators.totals import roll_up, totals_by, totals_with_invoices
 from starledger.sources.schema import DIMENSION_KEYS, PROFILE_COLUMNS
 from starledger.sources.scratch import materialize
 from starledger.sources.warehouse import Warehouse
@@ -27,13 +27,19 @@ class Report:
     name: str
     dimension: str
     columns: tuple[str, ...]
-    counts_invoices: bool = False
+    # The business id among the columns, for a report that counts invoices.
+    identifier: str | None = None
 
     @property
     def key(self) -> str:
         """The surrogate key that links the fact to the report's dimension."""
         return DIMENSION_KEYS[self.dimension]
 
+    @property
+    def counts_invoices(self) -> bool:
+        """Whether the report shows the number of invoices."""
+        return self.identifier is not None
+
     @property
     def label(self) -> str:
         """The genre, artist or country column."""
@@ -46,13 +52,12 @@ class Report:
 
     def totals(self, warehouse: Warehouse, lines: DataFrame, *also_by: str) -> DataFrame:
         """Unrounded totals of ``lines`` per group, split further by their ``also_by`` columns."""
-        count_invoices = self.counts_invoices and "invoice_id" not in also_by
-        per_key = totals_by(lines, self.key, *also_by, *(["invoice_id"] if count_invoices else []))
+        per_key = totals_by(lines, self.key, *also_by)
         joined = per_key.join(warehouse.table(self.dimension), self.key)
-        return roll_up(joined, *also_by, *self.columns, count_invoices=count_invoices)
+        return roll_up(joined, *also_by, *self.columns)
 
     def fine_totals(self, warehouse: Warehouse, lines: DataFrame, *also_by: str) -> DataFrame:
-        """Like :meth:`totals`, without invoices, for a split so fine that keys rarely repeat in it.
+        """Like :meth:`totals`, for a split so fine that keys rarely repeat in it.
 
         Aggregating before the join would then only add a shuffle, so the lines are joined as they
         are and adaptive execution splits the hot keys.
@@ -60,16 +65,23 @@ class Report:
         joined = lines.join(warehouse.table(self.dimension), self.key)
         return totals_by(joined, *also_by, *self.columns)
 
+    def unrounded(self, warehouse: Warehouse, lines: DataFrame, *also_by: str) -> DataFrame:
+        """Like :meth:`totals`, with the exact number of invoices if the report shows it."""
+        if not self.counts_invoices:
+            return self.totals(warehouse, lines, *also_by)
+        members, columns = warehouse.table(self.dimension), [*also_by, *self.columns]
+        return totals_with_invoices(lines, members, self.key, self.identifier, columns)
+
     def present(self, totals: DataFrame) -> DataFrame:
         """Turn unrounded totals into report rows, rounding each sum once."""
         return totals.drop("lines").withColumn("amount", money("amount"))
 
     def run(self, warehouse: Warehouse) -> DataFrame:
         """The report over all lines of the warehouse, in no particular order."""
-        return self.present(self.totals(warehouse, warehouse.fact_sales))
+        return self.present(self.unrounded(warehouse, warehouse.fact_sales))
 
 
-CUSTOMER = Report("customer", "dim_customer", ("customer_id", *PROFILE_COLUMNS), True)
+CUSTOMER = Report("customer", "dim_customer", ("customer_id", *PROFILE_COLUMNS), "customer_id")
 GENRE = Report("genre", "dim_track", ("genre_name",))
 ARTIST = Report("artist", "dim_track", ("artist_name",))
 CUSTOMER_COUNTRY = Report("customer_country", "dim_customer", ("country",))
@@ -82,10 +94,10 @@ REPORTS = {
 
 def _run_on_one_dimension(warehouse: Warehouse, reports: list[Report]) -> dict[str, DataFrame]:
     """Roll reports up from one stored table that is grouped by all of their columns."""
-    columns = tuple(dict.fromkeys(name for report in reports for name in report.columns))
-    counts_invoices = any(report.counts_invoices for report in reports)
-    finest = replace(reports[0], columns=columns, counts_invoices=counts_invoices)
-    totals = materialize(finest.totals(warehouse, warehouse.fact_sales))
+    finest = max(reports, key=lambda report: len(report.columns))
+    columns = tuple(dict.fromkeys(name for report in (finest, *reports) for name in report.columns))
+    combined = replace(finest, columns=columns)
+    totals = materialize(combined.unrounded(warehouse, warehouse.fact_sales))
     # Invoice counts cannot be rolled up; the report that has them groups by every attribute.
     return {
         report.name: report.present(
@@ -98,7 +110,7 @@ def _run_on_one_dimension(warehouse: Warehouse, reports: list[Report]) -> dict[s
 def run_together(warehouse: Warehouse, reports: Collection[Report]) -> dict[str, DataFrame]:
     """Several reports by name, reading the fact once per dimension rather than once per report."""
     by_dimension = defaultdict(list)
-    for report in sorted(reports, key=lambda report: len(report.columns), reverse=True):
+    for report in reports:
         by_dimension[report.dimension].append(report)
     results = {}
     for related in by_dimension.values():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starledger.functions.measures import MONEY
 from starledger.operators.joins import stack
 from starledger.plans.reports.definitions import REPORTS, Report
-from starledger.sources.warehouse import Source, Warehouse, open_warehouse
+from starledger.sources.warehouse import Source, Warehouse, catalog_schema, open_warehouse
 
 
 def publish_views(warehouse: Warehouse, reports: Iterable[Report] = REPORTS.values()) -> list[str]:
@@ -58,8 +58,17 @@ def read_report_view(spark: SparkSession, source: Source, report: str = "artist"
     return spark.table(view)
 
 
-def publish_report_views(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish the five reports as views and return each view's row count and grand totals."""
+def publish_report_views(spark: SparkSession, source: Source, lasting: bool = False) -> DataFrame:
+    """Publish the five reports as views and return each view's row count and grand totals.
+
+    The views end with the session, unless they are ``lasting``, which takes a catalog source.
+    """
+    if not lasting:
+        views = publish_views(open_warehouse(spark, source))
+    elif schema := catalog_schema(source):
+        views = publish_catalog_views(spark, schema)
+    else:
+        raise ValueError("lasting views need a source of the form catalog:<schema>")
     return stack(
         spark.table(view).agg(
             F.lit(view).alias("view_name"),
@@ -67,5 +76,5 @@ def publish_report_views(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("units").alias("units"),
             F.sum("amount").alias("amount"),
         )
-        for view in publish_views(open_warehouse(spark, source))
+        for view in views
     )

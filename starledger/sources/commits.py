@@ -15,8 +15,11 @@ class Commit:
     version: int = 0
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
+    # Pending merges: for each, a folder of new rows and one of the keys that it replaces.
+    key_columns: list[str] = field(default_factory=list)
     merged_rows: list[str] = field(default_factory=list)
     merged_keys: list[str] = field(default_factory=list)
+    # The last micro-batch included, if a stream feeds the table.
     last_batch: int | None = None
 
 

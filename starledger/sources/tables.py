@@ -52,9 +52,8 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The table as it stands now; later changes do not affect the returned rows."""
         commit = self._latest()
-        if commit.merged_keys:
-            raise TypeError(f"{self.path} has pending merges and must be read as a KeyedTable")
-        return self._scan(commit.folders, StructType.fromJson(commit.schema))
+        main = self._scan(commit.folders, StructType.fromJson(commit.schema))
+        return self._with_merges(main, commit) if commit.merged_keys else main
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -109,6 +108,18 @@ class StoredTable:
         reader = self._reader().schema(schema).option("basePath", self._absolute(""))
         return reader.load([self._absolute(folder) for folder in folders]).select(*schema.names)
 
+    def _with_merges(self, main: DataFrame, commit: Commit) -> DataFrame:
+        """Give every merged key the rows, if any, of the last merge that named it."""
+        versioned = StructType.fromJson(commit.schema).add("_version", "long")
+        stamp = [*commit.key_columns, "_version"]
+        rows = self._scan(commit.merged_rows, versioned)
+        keys = self._scan(commit.merged_keys, StructType([versioned[name] for name in stamp]))
+        if len(commit.merged_keys) > 1:
+            newest = keys.groupBy(*commit.key_columns).agg(F.max("_version").alias("_version"))
+            rows = null_safe_join(rows, newest, stamp, "semi")
+        untouched = null_safe_join(main, keys, commit.key_columns, "anti")
+        return untouched.unionByName(rows.drop("_version"))
+
 
 class YearlyTable(StoredTable):
     """A table with one folder per value of its ``year`` column."""
@@ -182,33 +193,26 @@ class KeyedTable(StoredTable):
         if previous is None:
             self.write(rows, batch_id)
             return
+        if previous.merged_keys and previous.key_columns != self.keys:
+            raise ValueError(f"{self.path} is keyed by {previous.key_columns}, not {self.keys}")
+        schema = StructType.fromJson(previous.schema).toNullable()
         version = F.lit(previous.version + 1).cast("long").alias("_version")
-        rows = rows.to(StructType.fromJson(previous.schema).toNullable()).select("*", version)
+        rows = rows.select(*schema.names).to(schema).select("*", version)
         written = self._save(rows)
         keys = self._scan(written, rows.schema).select(*self.keys)
         if delete is not None:
             keys = keys.unionByName(delete.select(*self.keys))
         merged_keys = previous.merged_keys + self._save(keys.distinct().select("*", version))
         self._commit(
-            previous, batch_id, merged_rows=previous.merged_rows + written, merged_keys=merged_keys
+            previous,
+            batch_id,
+            key_columns=self.keys,
+            merged_rows=previous.merged_rows + written,
+            merged_keys=merged_keys,
         )
         if len(merged_keys) > self.max_pending:
             self.compact()
 
-    def read(self) -> DataFrame:
-        commit = self._latest()
-        main = self._scan(commit.folders, StructType.fromJson(commit.schema))
-        if not commit.merged_keys:
-            return main
-        versioned = StructType.fromJson(commit.schema).add("_version", "long")
-        stamp = [*self.keys, "_version"]
-        rows = self._scan(commit.merged_rows, versioned)
-        keys = self._scan(commit.merged_keys, StructType([versioned[name] for name in stamp]))
-        if len(commit.merged_keys) > 1:
-            newest = keys.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-            rows = null_safe_join(rows, newest, stamp, "semi")
-        return null_safe_join(main, keys, self.keys, "anti").unionByName(rows.drop("_version"))
-
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the table at ``path`` and return them as read back from it."""

@@ -140,11 +140,17 @@ class Warehouse:
 Source = Warehouse | str | os.PathLike
 
 
+def catalog_schema(source: Source) -> str | None:
+    """The schema that a ``catalog:<schema>`` source names; None for any other source."""
+    if isinstance(source, str) and source.startswith(CATALOG_PREFIX):
+        return source.removeprefix(CATALOG_PREFIX)
+    return None
+
+
 def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
     """Open a Parquet folder or ``catalog:<schema>``; an open warehouse is passed through."""
     if isinstance(source, Warehouse):
         return source
-    location = os.fspath(source)
-    if location.startswith(CATALOG_PREFIX):
-        return Warehouse.from_catalog(spark, location.removeprefix(CATALOG_PREFIX))
-    return Warehouse.from_folder(spark, location)
+    if schema := catalog_schema(source):
+        return Warehouse.from_catalog(spark, schema)
+    return Warehouse.from_folder(spark, source)

@@ -30,8 +30,10 @@ class ArtistLeaderboard(LiveTable):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         artists = ARTIST.present(roll_up(batch.join(self._tracks, "track_key"), "artist_name"))
         order = highest_first("amount", "artist_name")
+        leaders = artists.orderBy(*order).limit(self._size)
+        # The one window without groups: it sees the leaders alone.
         position = F.row_number().over(Window.orderBy(*order)).alias("position")
-        self.table.write(artists.orderBy(*order).limit(self._size).select(position, "*"), batch_id)
+        self.table.write(leaders.select(position, "*"), batch_id)
 
 
 class DailyBillingCountrySales(LiveTable):

@@ -129,6 +129,7 @@ def test_few_distinct_tastes_each_get_a_segment(spark):
     sales = [line(customer=key, track=min(key, 2)) for key in range(40)]
     odd = [line(customer=None), line(customer=50, track=9), line(customer=51, quantity=-1)]
     tracks = [(0, "Rock", None), (1, "", None), (2, "rock", None), (9, None, None)]
+    tracks += [(key, f"Unsold {key}", None) for key in range(10, 30)]
     warehouse = warehouse_of(spark, fact_sales=sales + odd, dim_track=tracks)
     rows = models.customer_taste_segments(spark, warehouse, starts=1).collect()
     assert sorted(Counter(row.segment for row in rows).values()) == [1, 1, 38]
@@ -210,6 +211,14 @@ def test_forecast_continues_a_trend_and_ignores_the_forecast_year(spark):
     assert_rows(result, [("Rock", 34.0 + step) for step in range(12)] + [("Jazz", 0.0)] * 12)
 
 
+def test_one_freak_day_barely_moves_the_forecast(spark):
+    days = calendar("2010-01-01", "2011-12-31")
+    sales = [*(line(day=key) for key, _, _ in days), line(day=20110615, quantity=100_000)]
+    warehouse = warehouse_of(spark, fact_sales=sales, dim_track=[(1, "Rock", None)], dim_date=days)
+    forecasts = models.genre_sales_forecast(spark, warehouse).collect()
+    assert all(27 < row.forecast_units < 33 for row in forecasts)
+
+
 def test_inferred_genres_beat_the_commonest_genre(spark, tmp_path):
     rows = rows_of(models.infer_missing_genre(spark, sample_folder("sf0.01"), tmp_path))
     labels = Counter(known for _, known, _, _ in rows if known is not None)

@@ -52,9 +52,9 @@ def test_merges_replace_delete_and_revive_keys_across_compaction(spark, tmp_path
     table.merge(pairs(spark, (1, "f"), (None, "g"), (4, "h")), delete=pairs(spark, (2, None)))
     table.merge(pairs(spark, (1, "i"), (1, "i")), delete=pairs(spark, (4, None), (1, None)))
     expected = [(1, "i"), (1, "i"), (3, "d"), (3, "d"), (None, "g")]
-    assert_rows(table.read(), expected)
-    with pytest.raises(TypeError):
-        StoredTable(spark, tmp_path).read()
+    assert_rows(StoredTable(spark, tmp_path).read(), expected)
+    with pytest.raises(ValueError, match="is keyed by"):
+        KeyedTable(spark, tmp_path, ["value"]).merge(pairs(spark))
 
     table.merge(pairs(spark, (2, "j")))
     assert len(table.live_folders()) == 1

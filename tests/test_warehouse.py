@@ -7,7 +7,6 @@ import pytest
 from starledger import SchemaError, Warehouse
 from starledger.plans import quality, reports
 from starledger.plans.reports.definitions import REPORTS
-from starledger.plans.reports.views import publish_catalog_views
 from starledger.sources.schema import STAR_TABLES
 from starledger.sources.warehouse import table_path
 from tests.support import assert_matches_sql, assert_rows, deliver, frame, line, warehouse_of
@@ -62,9 +61,10 @@ def test_jobs_read_a_catalog_schema(spark, catalog_schema, messy_folder):
 
 
 def test_catalog_views_serve_other_sessions(spark, catalog_schema, messy_folder):
-    views = publish_catalog_views(spark, catalog_schema)
+    reports.publish_report_views(spark, f"catalog:{catalog_schema}", lasting=True)
     other_user = spark.newSession()
-    for name, view in zip(REPORTS, views, strict=True):
+    for name in REPORTS:
+        view = f"{catalog_schema}.vw_sales_by_{name}"
         job = getattr(reports, f"sales_by_{name}")
         assert_matches_sql(job, other_user.table(view), messy_folder)
 
