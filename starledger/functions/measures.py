@@ -27,13 +27,13 @@ def units() -> Column:
     return F.sum("quantity").alias("units")
 
 
-def amount() -> Column:
-    """The unrounded sum of line totals, net of refunds; null if no line has one.
+def amount(where: Column | None = None) -> Column:
+    """The unrounded sum of line totals, optionally of some lines only; null if none has one.
 
     Spark adds wide decimals as big numbers, which nearly doubles the cost of aggregating the
     fact. Split into whole tens and a narrow remainder, the same exact sum runs on 64-bit integers.
     """
-    total = F.col("line_total")
+    total = F.col("line_total") if where is None else F.when(where, F.col("line_total"))
     under_ten = total.try_cast("decimal(5,4)")
     tens = F.when(under_ten.isNull(), F.call_function("div", total, F.lit(10)))
     remainder = F.coalesce(under_ten, (total % 10).cast("decimal(5,4)")).cast("decimal(8,4)")

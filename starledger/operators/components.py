@@ -25,10 +25,14 @@ def _simplified(edges: DataFrame, ends: Sequence[str]) -> DataFrame:
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
-    """Send each node to whichever of itself and its neighbours draws the lowest lot."""
+    """Send each node to whichever of itself and its neighbours draws the lowest lot.
+
+    In the first pass a node's lot is its own number, which collapses each star around its lowest
+    node at once. Later lots are random, because that order would be slow on a sorted chain.
+    """
     ends = F.array("node_a", "node_b")
     choices = edges.withColumn("node", F.explode(ends)).withColumn("parent", F.explode(ends))
-    lot = F.xxhash64(F.lit(seed), "parent")
+    lot = F.xxhash64(F.lit(seed), "parent") if seed else F.col("parent")
     return materialize(choices.groupBy("node").agg(F.min_by("parent", lot).alias("parent")))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions import measures
+from starledger.operators.joins import with_matches
 
 
 def _summed_totals() -> list[Column]:
@@ -45,20 +46,12 @@ def totals_with_invoices(
     Only rows with a repeated or null identifier carry their invoices into a distinct count, which
     halves the shuffle.
     """
-    repeated = (
-        members.groupBy(identifier)
-        .agg((F.count("*") > 1).alias("_repeated"))
-        .where("_repeated")
-        # A shuffle of its own lets adaptive execution see how few these are.
-        .hint("rebalance")
-    )
-    may_repeat = F.col("_repeated").isNotNull() | F.col(identifier).isNull()
-    invoice = F.col("invoice_id")
+    invoice, may_repeat = F.col("invoice_id"), F.col("matches") != 1
     invoices = F.count(F.when(~may_repeat, invoice)) + F.count_distinct(F.when(may_repeat, invoice))
     from_lines = [name for name in columns if name not in members.columns]
     return (
         totals_by(lines, key, invoice, *from_lines)
-        .join(members.join(repeated, identifier, "left"), key)
+        .join(with_matches(members, identifier), key)
         .groupBy(*columns)
         .agg(invoices.alias("invoices"), *_summed_totals())
     )

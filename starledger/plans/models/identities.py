@@ -59,8 +59,8 @@ def _sightings(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def match_people(warehouse: Warehouse, max_namesakes: int) -> DataFrame:
-    """The ``person_key`` of every ``customer_key``: the lowest key of the same person."""
+def identity_links(warehouse: Warehouse, max_namesakes: int) -> DataFrame:
+    """Customer keys ``node_a`` and ``node_b`` of one person, with the ``reason`` and ``place``."""
     sightings = materialize(_sightings(warehouse))
     telling = materialize(
         sightings.groupBy("name", "place")
@@ -77,11 +77,13 @@ def match_people(warehouse: Warehouse, max_namesakes: int) -> DataFrame:
         .join(suffixed(telling, "a", "place"), "name_a")
         .join(suffixed(telling, "b", "place"), ["name_b", "place"])
     )
-    customers = warehouse.dim_customer
-    same_id = link_within(customers, ["customer_id"], "customer_key")
-    links = stack(edges.select("node_a", "node_b") for edges in (same_id, same_name, misspelled))
-    keys = customers.select(F.col("customer_key").alias("node")).distinct()
-    return connected_components(keys, links).drop("size").toDF("customer_key", "person_key")
+    same_id = link_within(warehouse.dim_customer, ["customer_id"], "customer_key")
+    reasons = {"same_id": same_id, "same_name": same_name, "misspelled": misspelled}
+    return (
+        stack(links.withColumn("reason", F.lit(reason)) for reason, links in reasons.items())
+        .where(F.col("node_a") != F.col("node_b"))
+        .select("node_a", "node_b", "reason", "place")
+    )
 
 
 def resolve_customer_identities(
@@ -90,13 +92,18 @@ def resolve_customer_identities(
     """Sales per person, merging records despite new ids, misspelled names and moves.
 
     A person is shown by the record under their lowest key. Each line counts once, also under a
-    repeated key, and people without sales are listed too. The mapping from customer key to person
-    is stored as ``people`` under ``target``. An id known only from edits has no key and no sales,
-    and takes part once it has been loaded into the dimension.
+    repeated key, and people without sales are listed too. An id known only from edits has no key
+    and no sales, and takes part once it has been loaded into the dimension.
+
+    Under ``target``, ``people`` maps each customer key to its person and ``links`` gives the reason
+    for each match. Look those over: true namesakes with a rare name in one country are merged too.
     """
     warehouse = open_warehouse(spark, source)
     folder = output_folder(spark, target, "identities")
-    people = store(match_people(warehouse, max_namesakes), f"{folder}/people")
+    links = store(identity_links(warehouse, max_namesakes), f"{folder}/links")
+    keys = warehouse.dim_customer.select(F.col("customer_key").alias("node")).distinct()
+    components = connected_components(keys, links).drop("size")
+    people = store(components.toDF("customer_key", "person_key"), f"{folder}/people")
     records = (
         warehouse.dim_customer.join(people, "customer_key")
         .groupBy("person_key")

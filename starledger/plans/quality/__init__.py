@@ -18,6 +18,7 @@ from starledger.plans.quality.lines import (
     unit_price_outliers,
 )
 from starledger.plans.quality.profile import warehouse_load_check
+from starledger.plans.quality.spellings import sales_report_case_insensitive
 
 __all__ = [
     "artist_name_near_matches",
@@ -30,6 +31,7 @@ __all__ = [
     "orphan_key_audit",
     "report_reconciliation",
     "sales_by_artist_case_insensitive",
+    "sales_report_case_insensitive",
     "unit_price_outliers",
     "warehouse_load_check",
 ]

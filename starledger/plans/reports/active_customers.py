@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starledger.functions import measures
 from starledger.functions.periods import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, Day, in_range
+from starledger.operators.joins import with_matches
 from starledger.operators.ranking import highest_first, with_position
-from starledger.plans.reports.customer_ids import customer_directory, fail_on_ambiguous
+from starledger.plans.reports.customer_ids import fail_on_ambiguous
 from starledger.plans.reports.definitions import CUSTOMER
 from starledger.sources.scratch import Target, materialize, output_folder
 from starledger.sources.tables import store
@@ -34,7 +35,7 @@ def _totals_per_key(warehouse: Warehouse, first_day: Day, last_day: Day) -> Data
             measures.units(),
             measures.amount(),
             F.bool_or(in_period).alias("active"),
-            F.sum(F.when(in_period, F.col("line_total"))).alias("period_amount"),
+            measures.amount(where=in_period).alias("period_amount"),
         )
     )
 
@@ -48,17 +49,13 @@ def rank_active_customers(
     that has sales and several dimension rows raises ``AmbiguousCustomerError`` unless such ids
     are to be set aside.
     """
-    customers = warehouse.dim_customer
-    repeated = customer_directory(customers).where(F.col("matches") > 1).drop("customer_key")
-    buyers = materialize(
-        customers.dropna(subset="customer_id")
-        .join(materialize(repeated), "customer_id", "left")
-        .join(_totals_per_key(warehouse, first_day, last_day), "customer_key")
-    )
-    ambiguous = buyers.select("customer_id", "matches").dropna().distinct()
+    customers = with_matches(warehouse.dim_customer, "customer_id")
+    totals = _totals_per_key(warehouse, first_day, last_day)
+    buyers = materialize(customers.join(totals, "customer_key"))
+    ambiguous = buyers.where(F.col("matches") > 1).select("customer_id", "matches").distinct()
     if not set_aside_ambiguous:
         fail_on_ambiguous(ambiguous)
-    active = buyers.where(F.col("active") & F.col("matches").isNull()).select(
+    active = buyers.where(F.col("active") & (F.col("matches") == 1)).select(
         *CUSTOMER.columns, "invoices", "units", "amount", "period_amount"
     )
     ranking = with_position(CUSTOMER.present(active), highest_first("period_amount", "customer_id"))

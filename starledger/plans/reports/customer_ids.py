@@ -11,7 +11,7 @@ class AmbiguousCustomerError(LookupError):
     """A customer id that is needed is held by several rows of the customer dimension."""
 
 
-def customer_directory(customers: DataFrame) -> DataFrame:
+def _directory(customers: DataFrame) -> DataFrame:
     """Per customer id: how many rows hold it (``matches``), and its key if only one does."""
     matches = F.count("*")
     return (
@@ -41,7 +41,7 @@ def with_customer_key(
     The status is ``found`` or ``missing``. An id with several dimension rows raises
     :class:`AmbiguousCustomerError`, or gets the status ``ambiguous`` and no key if so asked.
     """
-    directory = materialize(customer_directory(customers))
+    directory = materialize(_directory(customers))
     if not mark_ambiguous:
         repeated = directory.where(F.col("matches") > 1)
         fail_on_ambiguous(records.join(repeated, "customer_id", "semi"))

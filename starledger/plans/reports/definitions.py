@@ -1,8 +1,7 @@
 """What the five standard sales reports group by, and how one is computed."""
 
-from collections import defaultdict
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,31 +90,28 @@ REPORTS = {
     report.name: report for report in (CUSTOMER, GENRE, ARTIST, CUSTOMER_COUNTRY, BILLING_COUNTRY)
 }
 
-
-def _run_on_one_dimension(warehouse: Warehouse, reports: list[Report]) -> dict[str, DataFrame]:
-    """Roll reports up from one stored table that is grouped by all of their columns."""
-    finest = max(reports, key=lambda report: len(report.columns))
-    columns = tuple(dict.fromkeys(name for report in (finest, *reports) for name in report.columns))
-    combined = replace(finest, columns=columns)
-    totals = materialize(combined.unrounded(warehouse, warehouse.fact_sales))
-    # Invoice counts cannot be rolled up; the report that has them groups by every attribute.
-    return {
-        report.name: report.present(
-            totals if report.columns == columns else roll_up(totals, *report.columns)
-        )
-        for report in reports
-    }
+# Per dimension, the grouping from which all of its reports can be rolled up.
+_FINEST = {
+    "dim_customer": CUSTOMER,
+    "dim_track": Report("genre_and_artist", "dim_track", ("genre_name", "artist_name")),
+    "dim_billing_location": BILLING_COUNTRY,
+}
 
 
 def run_together(warehouse: Warehouse, reports: Collection[Report]) -> dict[str, DataFrame]:
     """Several reports by name, reading the fact once per dimension rather than once per report."""
-    by_dimension = defaultdict(list)
-    for report in reports:
-        by_dimension[report.dimension].append(report)
-    results = {}
-    for related in by_dimension.values():
-        results |= _run_on_one_dimension(warehouse, related)
-    return {report.name: results[report.name] for report in reports}
+    dimensions = sorted({report.dimension for report in reports})
+    totals = {name: _FINEST[name].unrounded(warehouse, warehouse.fact_sales) for name in dimensions}
+    stored = materialize(
+        stack(rows.withColumn("dimension", F.lit(name)) for name, rows in totals.items())
+    )
+
+    def derive(report: Report) -> DataFrame:
+        name = report.dimension
+        rows = stored.where(F.col("dimension") == name).select(totals[name].columns)
+        return report.present(rows if report == _FINEST[name] else roll_up(rows, *report.columns))
+
+    return {report.name: derive(report) for report in reports}
 
 
 def stack_reports(results: Mapping[str, DataFrame]) -> DataFrame:

@@ -60,7 +60,7 @@ class RevisedInvoices(LiveTable):
         pieces = batch.groupBy("invoice_id", "revision").agg(
             F.count_if(is_line).alias("lines"),
             F.sum(F.when(is_line, F.col("quantity"))).alias("units"),
-            F.sum(F.when(is_line, F.col("line_total"))).alias("amount"),
+            measures.amount(where=is_line),
         )
         self._accumulate(pieces, _highest_revision, batch_id)
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starledger.plans import models
 from starledger.sources.tables import StoredTable
@@ -136,6 +137,18 @@ def test_few_distinct_tastes_each_get_a_segment(spark):
     assert {row.distance for row in rows} == {0}
 
 
+def test_segments_that_k_means_leaves_empty_are_filled(spark, monkeypatch):
+    def all_in_one(profiles, *settings):
+        return profiles.withColumn("segment", F.lit(1))
+
+    monkeypatch.setattr("starledger.plans.models.segments._cluster", all_in_one)
+    sales = [line(customer=key, track=key % 3) for key in range(7)]
+    tracks = [(0, "Rock", None), (1, "Jazz", None), (2, "Pop", None)]
+    warehouse = warehouse_of(spark, fact_sales=sales, dim_track=tracks)
+    rows = models.customer_taste_segments(spark, warehouse, segments=3).collect()
+    assert {(row.segment, row.distance) for row in rows} == {(0, 0), (1, 0), (2, 0)}
+
+
 def test_repeat_purchase_model_holds_up_after_the_cutoff(spark, tmp_path):
     folder = sample_folder("sf0.01")
     result = models.repeat_purchase_model(spark, folder, target=tmp_path)
@@ -272,3 +285,12 @@ def test_identities_follow_ids_typos_moves_and_addresses(spark, tmp_path):
         StoredTable(spark, tmp_path / "people").read(),
         [(key, 1) for key in range(1, 6)] + [(key, key) for key in (6, *strangers)],
     )
+    assert_rows(
+        StoredTable(spark, tmp_path / "links").read(),
+        [
+            (1, 2, "same_id", None),
+            (1, 3, "misspelled", "country:spain"),
+            (4, 1, "same_name", "country:peru"),
+            (5, 1, "same_name", "address:1"),
+        ],
+    )

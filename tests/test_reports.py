@@ -129,6 +129,23 @@ def test_any_period_bound_drops_undated_lines(shop, bounds, invoices):
     assert {row[0] for row in rows_of(shop.between(*bounds).fact_sales)} == invoices
 
 
+def test_period_without_bounds_is_all_time_however_the_fact_is_split(spark, shop):
+    scattered = shop.replace(fact_sales=shop.fact_sales.repartition(5))
+    stacked = reports.sales_in_period(spark, scattered, None, None)
+    labelled = {
+        "genre": BY_GENRE,
+        "artist": BY_ARTIST,
+        "customer_country": BY_HOME,
+        "billing_country": BY_BILLING,
+    }
+    expected = [("customer", *row) for row in BY_CUSTOMER] + [
+        (report, None, None, None, label, None, *sums)
+        for report, rows in labelled.items()
+        for label, *sums in rows
+    ]
+    assert_rows(stacked, expected)
+
+
 def test_active_customers_show_all_time_totals_in_period_order(spark, shop):
     expected = [(1, *BY_CUSTOMER[2]), (2, *BY_CUSTOMER[0]), (3, *BY_CUSTOMER[3])]
     assert_rows(rank_active_customers(shop, "2009-01-01", "2010-12-31").ranking, expected, True)

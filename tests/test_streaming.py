@@ -65,6 +65,19 @@ def test_stop_between_the_customer_reports_two_commits(spark, tmp_path):
     assert_rows(report.read(), [(*ana, 2, 4, 4)])
 
 
+def test_backlog_is_cut_into_batches_and_compacted(spark, tmp_path):
+    tables = messy_tables()
+    folder = deliver(tmp_path / "star", dim_customer=tables["dim_customer"])
+    for piece in range(4):
+        deliver(folder, fact_sales=tables["fact_sales"][piece::4])
+    lines = read_stream(spark, folder, "fact_sales", max_batch_bytes=1)
+    report = CustomerSales(lines, Warehouse.from_folder(spark, folder), tmp_path / "live")
+    report.table.max_pending = 1
+    assert_matches_sql(streaming.stream_sales_by_customer, report.catch_up(), folder)
+    assert report.table.has_batch(3)
+    assert len(report.table.live_folders()) == 3
+
+
 def test_stream_over_a_missing_table_fails_at_once(spark, tmp_path):
     with pytest.raises(SchemaError, match="table sales_feed is missing"):
         streaming.stream_sales_feed(spark, tmp_path)
