@@ -31,13 +31,13 @@ def key_set(rows: DataFrame, *keys: str) -> DataFrame:
     return materialize(rows.select(*keys).distinct())
 
 
-def with_matches(rows: DataFrame, identifier: str) -> DataFrame:
-    """Add ``matches``: how many rows hold the row's identifier, or 0 where it is null.
+def with_matches(rows: DataFrame, table: DataFrame, identifier: str) -> DataFrame:
+    """Add ``matches`` to rows from ``table``: how often it holds their identifier, 0 for null.
 
     Only the few repeated identifiers are joined back. They get a shuffle of their own, so that
     adaptive execution sees their size and can broadcast them or else split a hot one.
     """
-    counts = rows.groupBy(identifier).agg(F.count("*").alias("matches"))
+    counts = table.groupBy(identifier).agg(F.count("*").alias("matches"))
     repeated = counts.where(F.col("matches") > 1).hint("rebalance")
     matches = F.coalesce("matches", F.col(identifier).isNotNull().cast("long"))
     return rows.join(repeated, identifier, "left").withColumn("matches", matches)

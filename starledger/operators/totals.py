@@ -13,18 +13,61 @@ from pyspark.sql import functions as F
 from starledger.functions import measures
 from starledger.operators.joins import with_matches
 
+# How many times a joined row counts. Rows without this column count once.
+_WEIGHT = "_weight"
 
-def _summed_totals() -> list[Column]:
-    return [
-        F.sum("lines").alias("lines"),
-        F.sum("units").alias("units"),
-        measures.exact_sum("amount").alias("amount"),
-    ]
+
+def _weight(rows: DataFrame) -> Column:
+    return F.col(_WEIGHT) if _WEIGHT in rows.columns else F.lit(1)
+
+
+def _weighted(rows: DataFrame, *names: str) -> DataFrame:
+    if _WEIGHT not in rows.columns:
+        return rows
+    weight = F.col(_WEIGHT)
+    return rows.withColumns(
+        {name: F.when(weight == 1, F.col(name)).otherwise(F.col(name) * weight) for name in names}
+    )
+
+
+def _sum_totals(totals: DataFrame, keys: Sequence[Column | str], *counts: Column) -> DataFrame:
+    return (
+        _weighted(totals, "lines", "units", "amount")
+        .groupBy(*keys)
+        .agg(
+            *counts,
+            F.sum("lines").alias("lines"),
+            F.sum("units").alias("units"),
+            measures.exact_sum("amount").alias("amount"),
+        )
+    )
+
+
+def _count_copies(members: DataFrame) -> DataFrame:
+    return members.groupBy(*members.columns).agg(F.count("*").alias("_copies"))
+
+
+def _join_counted(rows: DataFrame, counted: DataFrame, key: str, how: str) -> DataFrame:
+    weight = _weight(rows) * F.coalesce("_copies", F.lit(1))
+    return rows.join(counted, key, how).withColumn(_WEIGHT, weight).drop("_copies")
+
+
+def weighted_join(rows: DataFrame, members: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join lines or subtotals to dimension rows, to be added up by this module's functions.
+
+    A dimension row that comes several times multiplies its sales. Its copies are counted rather
+    than joined, so a key that is hot on both sides does not yield every pair of their rows.
+    """
+    return _join_counted(rows, _count_copies(members), key, how)
 
 
 def totals_by(lines: DataFrame, *keys: Column | str) -> DataFrame:
     """``lines``, ``units`` and unrounded ``amount`` of invoice lines, per group."""
-    return lines.groupBy(*keys).agg(measures.lines(), measures.units(), measures.amount())
+    return (
+        _weighted(lines, "quantity", "line_total")
+        .groupBy(*keys)
+        .agg(F.sum(_weight(lines)).alias("lines"), measures.units(), measures.amount())
+    )
 
 
 def roll_up(totals: DataFrame, *keys: Column | str, count_invoices: bool = False) -> DataFrame:
@@ -32,8 +75,7 @@ def roll_up(totals: DataFrame, *keys: Column | str, count_invoices: bool = False
 
     Counting invoices needs subtotals that still carry ``invoice_id``.
     """
-    counts = [measures.invoices()] if count_invoices else []
-    return totals.groupBy(*keys).agg(*counts, *_summed_totals())
+    return _sum_totals(totals, keys, *([measures.invoices()] if count_invoices else []))
 
 
 def totals_with_invoices(
@@ -44,21 +86,19 @@ def totals_with_invoices(
     The columns include ``identifier``, which for most dimension rows is theirs alone. Such a row
     meets each of its invoices once, so a plain count is exact and collapses right after the join.
     Only rows with a repeated or null identifier carry their invoices into a distinct count, which
-    halves the shuffle.
+    saves two wide shuffles of all invoices.
     """
     invoice, may_repeat = F.col("invoice_id"), F.col("matches") != 1
     invoices = F.count(F.when(~may_repeat, invoice)) + F.count_distinct(F.when(may_repeat, invoice))
     from_lines = [name for name in columns if name not in members.columns]
-    return (
-        totals_by(lines, key, invoice, *from_lines)
-        .join(with_matches(members, identifier), key)
-        .groupBy(*columns)
-        .agg(invoices.alias("invoices"), *_summed_totals())
-    )
+    per_invoice = totals_by(lines, key, invoice, *from_lines)
+    counted = with_matches(_count_copies(members), members, identifier)
+    joined = _join_counted(per_invoice, counted, key, "inner")
+    return _sum_totals(joined, columns, invoices.alias("invoices"))
 
 
 def add_up(subtotals: DataFrame, *keys: str) -> DataFrame:
-    """Sum every column but ``keys``, each of which must be an additive measure."""
+    """Merge partial results by summing every column but ``keys``."""
     return subtotals.groupBy(*keys).agg(
         *(
             (measures.exact_sum(name) if name == "amount" else F.sum(name)).alias(name)

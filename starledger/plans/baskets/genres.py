@@ -7,6 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.plans.reports.definitions import GENRE
 from starledger.sources.scratch import materialize
 from starledger.sources.warehouse import Source, open_warehouse
 
@@ -21,7 +22,7 @@ def frequent_genre_sets(
     warehouse = open_warehouse(spark, source)
     baskets = materialize(
         warehouse.fact_sales.where(F.col("invoice_id").isNotNull() & (F.col("quantity") > 0))
-        .join(warehouse.dim_track.where(F.col("genre_name").isNotNull()), "track_key")
+        .join(GENRE.members(warehouse).dropna().distinct(), "track_key")
         .groupBy("invoice_id")
         .agg(F.collect_set("genre_name").alias("items"))
         .select("items")

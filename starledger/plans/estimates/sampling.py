@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions import measures
+from starledger.operators.joins import stack
+from starledger.plans.reports.definitions import GENRE
 from starledger.sources.scratch import Target, output_folder
 from starledger.sources.tables import store
 from starledger.sources.warehouse import Source, open_warehouse
@@ -42,11 +44,11 @@ def sampled_genre_sales(
         sample_invoices(warehouse.fact_sales, fraction, seed),
         f"{output_folder(spark, target, 'sample')}/sampled_sales",
     )
-    scaled_up = F.sum("line_total") / F.lit(Decimal(str(fraction)))
+    per_invoice = GENRE.fine_totals(warehouse, sample, "invoice_id")
     every_genre = warehouse.dim_track.select("genre_name")
+    scaled_up = measures.exact_sum("amount") / F.lit(Decimal(str(fraction)))
     return (
-        sample.join(warehouse.dim_track, "track_key")
-        .unionByName(every_genre, allowMissingColumns=True)
+        stack([per_invoice, every_genre])
         .groupBy("genre_name")
         .agg(
             F.count_distinct("invoice_id").alias("sampled_invoices"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions import measures
+from starledger.plans.reports.definitions import GENRE
 from starledger.sources.scratch import Target, materialize, output_folder
 from starledger.sources.tables import store
 from starledger.sources.warehouse import Source, Warehouse, open_warehouse
@@ -28,7 +29,7 @@ def monthly_buyer_sketches(warehouse: Warehouse) -> DataFrame:
     return (
         warehouse.dated_lines()
         .where(measures.is_purchase())
-        .join(warehouse.dim_track, "track_key")
+        .join(GENRE.members(warehouse).distinct(), "track_key")
         .groupBy("genre_name", F.trunc("date", "month").alias("month"))
         .agg(F.hll_sketch_agg("customer_key", _BUYER_SKETCH_BITS).alias("sketch"))
     )

@@ -45,11 +45,12 @@ def _sightings(warehouse: Warehouse) -> DataFrame:
     addresses = warehouse.fact_sales.select("customer_key", "billing_location_key").distinct()
     country = F.concat(F.lit("country:"), F.nullif(plain("country"), F.lit(""))).alias("place")
     address = F.concat(F.lit("address:"), F.col("billing_location_key").cast("string"))
-    billed = registered.select("customer_key", "node", _full_name()).join(addresses, "customer_key")
+    named = materialize(registered.select("customer_key", "node", _full_name(), country).distinct())
+    billed = named.drop("place").distinct().join(addresses, "customer_key")
     return (
         stack(
             [
-                registered.select("node", _full_name(), country),
+                named.drop("customer_key"),
                 edited.select("node", _full_name(), country),
                 billed.select("node", "name", address.alias("place")),
             ]
@@ -105,7 +106,8 @@ def resolve_customer_identities(
     components = connected_components(keys, links).drop("size")
     people = store(components.toDF("customer_key", "person_key"), f"{folder}/people")
     records = (
-        warehouse.dim_customer.join(people, "customer_key")
+        warehouse.dim_customer.distinct()
+        .join(people, "customer_key")
         .groupBy("person_key")
         .agg(
             F.min(F.struct("customer_key", *CUSTOMER.columns)).alias("first_record"),

@@ -105,7 +105,7 @@ def recommend_artists(
     purchases = materialize(
         warehouse.dated_lines()
         .where(is_purchase())
-        .join(warehouse.dim_track.dropna(subset="artist_name"), "track_key")
+        .join(warehouse.dim_track.dropna(subset="artist_name").distinct(), "track_key")
         .withColumn("later", F.col("date") >= as_date(cutoff))
         .select("customer_key", "artist_name", "genre_name", "later")
         .distinct()

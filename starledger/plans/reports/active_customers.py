@@ -49,7 +49,7 @@ def rank_active_customers(
     that has sales and several dimension rows raises ``AmbiguousCustomerError`` unless such ids
     are to be set aside.
     """
-    customers = with_matches(warehouse.dim_customer, "customer_id")
+    customers = with_matches(warehouse.dim_customer, warehouse.dim_customer, "customer_id")
     totals = _totals_per_key(warehouse, first_day, last_day)
     buyers = materialize(customers.join(totals, "customer_key"))
     ambiguous = buyers.where(F.col("matches") > 1).select("customer_id", "matches").distinct()

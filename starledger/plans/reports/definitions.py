@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.measures import money
 from starledger.operators.joins import stack
-from starledger.operators.totals import roll_up, totals_by, totals_with_invoices
+from starledger.operators.totals import roll_up, totals_by, totals_with_invoices, weighted_join
 from starledger.sources.schema import DIMENSION_KEYS, PROFILE_COLUMNS
 from starledger.sources.scratch import materialize
 from starledger.sources.warehouse import Warehouse
@@ -49,11 +49,21 @@ class Report:
         """The name under which SQL users read the report."""
         return f"vw_sales_by_{self.name}"
 
+    def members(self, warehouse: Warehouse) -> DataFrame:
+        """The dimension's rows, narrowed to the key and the columns that the report groups by."""
+        return warehouse.table(self.dimension).select(self.key, *self.columns)
+
+    def attach(self, warehouse: Warehouse, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Give lines or subtotals the report's columns, for ``totals_by`` or ``roll_up``."""
+        return weighted_join(rows, self.members(warehouse), self.key, how)
+
     def totals(self, warehouse: Warehouse, lines: DataFrame, *also_by: str) -> DataFrame:
         """Unrounded totals of ``lines`` per group, split further by their ``also_by`` columns."""
         per_key = totals_by(lines, self.key, *also_by)
-        joined = per_key.join(warehouse.table(self.dimension), self.key)
-        return roll_up(joined, *also_by, *self.columns)
+        if also_by:
+            return roll_up(self.attach(warehouse, per_key), *also_by, *self.columns)
+        # With one row per key, the plain join is no larger than the dimension.
+        return roll_up(per_key.join(self.members(warehouse), self.key), *self.columns)
 
     def fine_totals(self, warehouse: Warehouse, lines: DataFrame, *also_by: str) -> DataFrame:
         """Like :meth:`totals`, for a split so fine that keys rarely repeat in it.
@@ -61,14 +71,13 @@ class Report:
         Aggregating before the join would then only add a shuffle, so the lines are joined as they
         are and adaptive execution splits the hot keys.
         """
-        joined = lines.join(warehouse.table(self.dimension), self.key)
-        return totals_by(joined, *also_by, *self.columns)
+        return totals_by(self.attach(warehouse, lines), *also_by, *self.columns)
 
     def unrounded(self, warehouse: Warehouse, lines: DataFrame, *also_by: str) -> DataFrame:
         """Like :meth:`totals`, with the exact number of invoices if the report shows it."""
         if not self.counts_invoices:
             return self.totals(warehouse, lines, *also_by)
-        members, columns = warehouse.table(self.dimension), [*also_by, *self.columns]
+        members, columns = self.members(warehouse), [*also_by, *self.columns]
         return totals_with_invoices(lines, members, self.key, self.identifier, columns)
 
     def present(self, totals: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from starledger.functions.measures import exact_sum, ratio
 from starledger.operators.joins import as_of_join
 from starledger.operators.quantiles import exact_quantiles
 from starledger.operators.ranking import highest_first, top_per_group
-from starledger.operators.totals import roll_up, totals_by
-from starledger.plans.reports.definitions import ARTIST, BILLING_COUNTRY
+from starledger.operators.totals import roll_up, totals_by, weighted_join
+from starledger.plans.reports.definitions import ARTIST, BILLING_COUNTRY, CUSTOMER_COUNTRY
 from starledger.sources.warehouse import Source, open_warehouse
 
 _INVOICE_QUANTILES = {
@@ -28,14 +28,10 @@ def cross_border_sales(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = open_warehouse(spark, source)
     home, billed = F.col("customer_country"), F.col("billing_country")
-    customers = warehouse.dim_customer.withColumnRenamed("country", "customer_country")
-    addresses = warehouse.dim_billing_location.withColumnRenamed("country", "billing_country")
-    per_invoice = (
-        totals_by(warehouse.fact_sales, "invoice_id", "customer_key", "billing_location_key")
-        .join(customers, "customer_key")
-        .join(addresses, "billing_location_key")
-    )
-    return roll_up(per_invoice, home, billed, count_invoices=True).select(
+    totals = totals_by(warehouse.fact_sales, "invoice_id", "customer_key", "billing_location_key")
+    for report in (CUSTOMER_COUNTRY, BILLING_COUNTRY):
+        totals = report.attach(warehouse, totals).withColumnRenamed("country", report.name)
+    return roll_up(totals, home, billed, count_invoices=True).select(
         home,
         billed,
         (home != billed).alias("abroad"),
@@ -64,8 +60,9 @@ def sales_by_country_at_sale_time(spark: SparkSession, source: Source) -> DataFr
     """
     warehouse = open_warehouse(spark, source)
     per_key = totals_by(warehouse.dated_lines(), "customer_key", "date", "year")
+    customers = warehouse.dim_customer.select("customer_key", "customer_id", "country")
     daily = roll_up(
-        per_key.join(warehouse.dim_customer, "customer_key"),
+        weighted_join(per_key, customers, "customer_key"),
         "customer_id",
         F.col("country").alias("registered"),
         "date",
@@ -90,7 +87,7 @@ def sales_by_country_at_sale_time(spark: SparkSession, source: Source) -> DataFr
 def top_artists_by_country_year(spark: SparkSession, source: Source, size: int = 10) -> DataFrame:
     """The best-earning named artists in each billing country and year."""
     warehouse = open_warehouse(spark, source)
-    lines = warehouse.dated_lines().join(warehouse.dim_billing_location, "billing_location_key")
+    lines = BILLING_COUNTRY.attach(warehouse, warehouse.dated_lines())
     totals = ARTIST.fine_totals(warehouse, lines, "country", "year").dropna(subset="artist_name")
     best = top_per_group(totals, ["country", "year"], highest_first("amount", "artist_name"), size)
     return best.select("country", "year", "position", "artist_name", "units", "amount")

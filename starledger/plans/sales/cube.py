@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.measures import exact_sum
 from starledger.operators.totals import totals_by
+from starledger.plans.reports.definitions import BILLING_COUNTRY, GENRE
 from starledger.sources.warehouse import Source, open_warehouse
 
 # Each axis, and the flag that marks the rows summed over it.
@@ -38,11 +39,9 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     only the small table of cell totals is cubed.
     """
     warehouse = open_warehouse(spark, source)
-    lines = (
-        warehouse.fact_sales.join(warehouse.dim_date, "date_key", "left")
-        .join(warehouse.dim_billing_location, "billing_location_key", "left")
-        .join(warehouse.dim_track, "track_key", "left")
-    )
+    lines = warehouse.fact_sales.join(warehouse.dim_date, "date_key", "left")
+    for report in (BILLING_COUNTRY, GENRE):
+        lines = report.attach(warehouse, lines, "left")
     credits = {
         f"invoices_{level}": (is_first & F.col("invoice_id").isNotNull()).cast("long")
         for level, is_first in _first_cell_flags().items()

@@ -24,11 +24,12 @@ class ArtistLeaderboard(LiveTable):
 
     def __init__(self, lines: DataFrame, warehouse: Warehouse, folder: Folder, size: int = 100):
         super().__init__(totals_by(lines, "track_key"), folder, ["artist_name"])
-        self._tracks = warehouse.dim_track.dropna(subset="artist_name")
+        self._warehouse = warehouse.require("dim_track")
         self._size = size
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        artists = ARTIST.present(roll_up(batch.join(self._tracks, "track_key"), "artist_name"))
+        named = ARTIST.attach(self._warehouse, batch).where(F.col("artist_name").isNotNull())
+        artists = ARTIST.present(roll_up(named, "artist_name"))
         order = highest_first("amount", "artist_name")
         leaders = artists.orderBy(*order).limit(self._size)
         # The one window without groups: it sees the leaders alone.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starledger import Warehouse
 from starledger.plans import customers, loading, quality, reports, sales
 from starledger.sources.tables import YearlyTable
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, calendar, frame, line
 
 
 @pytest.fixture
@@ -89,6 +89,33 @@ def test_hot_keys_are_split_when_nothing_can_be_broadcast(
     assert final_plan.count("Join(skew=true)") == hot_joins
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.sales_by_customer,
+        sales.cross_border_sales,
+        sales.sales_cube,
+        sales.top_artists_by_country_year,
+        customers.customer_favorite_genre,
+    ],
+)
+def test_key_that_is_hot_in_fact_and_dimension_is_not_paired(spark, job):
+    """Joining the rows themselves would yield 5 * 10^10 of them."""
+
+    def copies(row, table, count):
+        numbers = F.explode(F.sequence(F.lit(1), F.lit(count)))
+        return frame(spark, [row], table).withColumn("n", numbers)
+
+    warehouse = Warehouse.from_frames(
+        fact_sales=copies(line(), "fact_sales", 50_000).withColumn("invoice_id", F.col("n")),
+        dim_customer=copies((1, 1, "Guest", None, "Spain"), "dim_customer", 1_000_000),
+        dim_track=copies((1, "Rock", "Alfa"), "dim_track", 1_000_000),
+        dim_billing_location=frame(spark, [(1, "Spain")], "dim_billing_location"),
+        dim_date=frame(spark, calendar("2010-06-15", "2010-06-15"), "dim_date"),
+    )
+    assert {row.units for row in job(spark, warehouse).collect()} == {5 * 10**10}
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, messy_folder, plan_of):
     plan = plan_of(sales.top_artists_by_country_year(spark, messy_folder), "simple")
     assert re.search(r"WindowGroupLimit .* Partial", plan)
