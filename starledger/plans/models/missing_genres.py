@@ -9,35 +9,49 @@ from pyspark.sql import functions as F
 
 from starledger.functions.measures import is_purchase, ratio, sole_value
 from starledger.functions.text import tidy
-from starledger.operators.joins import key_set, stack
+from starledger.operators.joins import stack
 from starledger.plans.models.results import store_with_quality
 from starledger.sources.scratch import Target, materialize, output_folder
 from starledger.sources.warehouse import Source, open_warehouse
 
-# The artist's other tracks share up to one vote. The buyers share another, and are asked only if
-# no genre has a majority of the first. The commonest genre gets a fraction, as a last resort.
+# The artist casts up to one vote. The buyers share another, and are asked only if the artist's
+# genre lacks a majority. The catalogue casts a fraction of a vote, as a last resort.
 _MAJORITY = 0.5
 _CATALOGUE_WEIGHT = 0.25
 
 
-def _share_without_own_label(doubt: int = 0) -> Column:
-    """A genre's share of the other ``labelled`` tracks, as if ``doubt`` more had no genre."""
-    alike = F.col("tracks") - F.col("known_genre").eqNullSafe(F.col("genre")).cast("int")
-    others = F.col("labelled") - F.col("known_genre").isNotNull().cast("int")
-    return F.zeroifnull(ratio(alike, others + doubt))
+def _tastes(tracks: DataFrame, *voter: str) -> DataFrame:
+    """Per voter, a ``taste``: its number of labelled tracks and its two commonest genres.
 
-
-def _genre_counts(rows: DataFrame, *keys: str) -> DataFrame:
-    labelled = rows.dropna(subset="known_genre")
-    return labelled.groupBy(*keys, F.col("known_genre").alias("genre")).agg(
-        F.count("*").alias("tracks")
+    Two are enough, since leaving one label out can promote only the second.
+    """
+    genres = F.collect_list(F.struct((-F.col("count")).alias("descending"), "known_genre"))
+    leaders = F.slice(F.sort_array(genres), 1, 2)
+    return (
+        tracks.dropna(subset="known_genre")
+        .groupBy(*voter, "known_genre")
+        .count()
+        .groupBy(*voter)
+        .agg(F.struct(F.sum("count").alias("labelled"), leaders.alias("leaders")).alias("taste"))
     )
 
 
-def _genre_mix(rows: DataFrame, key: str) -> DataFrame:
-    """Per artist or customer, its ``tracks`` of each genre and all its ``labelled`` ones."""
-    labelled = F.sum("tracks").over(Window.partitionBy(key))
-    return materialize(_genre_counts(rows, key).withColumn("labelled", labelled))
+def _votes(tracks: DataFrame, weight: float = 1.0) -> DataFrame:
+    """Turn each track's ``taste`` into a vote for the commonest genre of the voter's other tracks.
+
+    The vote is that genre's share, counting one more track against it so that few say little.
+    """
+    own = F.col("known_genre")
+
+    def without_own_label(leader: Column) -> Column:
+        descending = leader["descending"] + own.eqNullSafe(leader["known_genre"]).cast("int")
+        return leader.withField("descending", descending)
+
+    best = F.array_min(F.transform("taste.leaders", without_own_label))
+    share = -F.col("best.descending") / (F.col("taste.labelled") + own.isNull().cast("int"))
+    return tracks.withColumn("best", best).select(
+        "track_key", F.col("best.known_genre").alias("genre"), (share * weight).alias("votes")
+    )
 
 
 def _artist_votes(tracks: DataFrame, labels: DataFrame) -> DataFrame:
@@ -47,42 +61,24 @@ def _artist_votes(tracks: DataFrame, labels: DataFrame) -> DataFrame:
         .distinct()
         .join(labels, "track_key")
     )
-    return (
-        credits.join(_genre_mix(credits, "artist"), "artist")
-        .select("track_key", "genre", _share_without_own_label(doubt=1).alias("votes"))
-        .where(F.col("votes") > 0)
-    )
+    return _votes(credits.join(materialize(_tastes(credits, "artist")), "artist"))
 
 
 def _buyer_votes(lines: DataFrame, labels: DataFrame, settled: DataFrame) -> DataFrame:
-    """For tracks that are not settled, the mean genre mix of what else their buyers own."""
     owned = materialize(
         lines.where(is_purchase())
         .select("customer_key", "track_key")
         .distinct()
         .join(labels, "track_key")
     )
+    tastes = materialize(_tastes(owned, "customer_key"))
+    all_buyers = F.sum("buyers").over(Window.partitionBy("track_key"))
     return (
-        owned.join(settled, "track_key", "anti")
-        .join(_genre_mix(owned, "customer_key"), "customer_key")
-        .groupBy("track_key", "genre")
-        .agg(F.sum(_share_without_own_label()).alias("votes"))
+        _votes(owned.join(settled, "track_key", "anti").join(tastes, "customer_key"))
         .where(F.col("votes") > 0)
-        .withColumn("votes", F.col("votes") / F.sum("votes").over(Window.partitionBy("track_key")))
-    )
-
-
-def _catalogue_votes(labels: DataFrame) -> DataFrame:
-    """A small vote for the commonest genre. Leaving a label out can promote only the second."""
-    counts = materialize(_genre_counts(labels))
-    leaders = counts.orderBy(F.desc("tracks"), "genre").limit(2)
-    listed = leaders.agg(F.collect_list(F.struct("genre", "tracks"))).scalar()
-    best = F.min(F.struct((-_share_without_own_label()).alias("descending"), "genre"))
-    return (
-        labels.withColumns({"leaders": listed, "labelled": counts.agg(F.sum("tracks")).scalar()})
-        .select("*", F.inline("leaders"))
-        .groupBy("track_key")
-        .agg(best["genre"].alias("genre"), (-best["descending"] * _CATALOGUE_WEIGHT).alias("votes"))
+        .groupBy("track_key", "genre")
+        .agg(F.sum("votes").alias("votes"), F.count("*").alias("buyers"))
+        .select("track_key", "genre", (F.col("votes") / all_buyers).alias("votes"))
     )
 
 
@@ -112,10 +108,11 @@ def infer_missing_genre(spark: SparkSession, source: Source, target: Target = No
     known_genre = sole_value(F.nullif("genre_name", F.lit("")))
     labels = materialize(tracks.groupBy("track_key").agg(known_genre.alias("known_genre")))
     by_artist = materialize(_artist_votes(tracks, labels))
-    settled = key_set(by_artist.where(F.col("votes") > _MAJORITY), "track_key")
+    settled = by_artist.where(F.col("votes") > _MAJORITY)
     by_buyers = _buyer_votes(warehouse.fact_sales, labels, settled)
+    by_catalogue = _votes(labels.withColumn("taste", _tastes(labels).scalar()), _CATALOGUE_WEIGHT)
     winners = (
-        stack([by_artist, by_buyers, _catalogue_votes(labels)])
+        stack([by_artist, by_buyers, by_catalogue])
         .groupBy("track_key", "genre")
         # Rounded, so that the order of a floating-point sum cannot decide a tie.
         .agg(F.round(F.sum("votes"), 9).alias("votes"))

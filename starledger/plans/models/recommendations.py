@@ -1,10 +1,10 @@
-"""Suggesting artists from each customer's taste in genres.
+"""Suggesting artists from what each customer has bought.
 
-The model is a mixture. A customer picks a genre as often as they have bought artists from it, or
-ignores genres with a fixed prior weight, and then picks an artist by its number of buyers. Each
-artist therefore stands on two shelves, the whole store's and its main genre's, in order of
-popularity. A customer's best unbought artists are always near the front of a shelf they have
-bought from, so the exact top list needs no scoring of every customer against every artist.
+An artist's score adds up three signals: its popularity in the store, its popularity in a genre that
+the customer buys, and how often others discovered it right before or after one of the customer's
+artists. For the first two, each artist stands on two shelves in order of popularity, the store's
+and its main genre's. A customer's best unbought artists are either near the front of a shelf or
+related to one they own, so the exact top list needs no scoring of everyone against every artist.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +14,21 @@ from starledger.functions.measures import is_purchase
 from starledger.functions.periods import Day, as_date
 from starledger.operators.joins import stack
 from starledger.operators.ranking import highest_first, top_per_group
-from starledger.operators.windows import SlicedWindow, group_sum, running_sum
+from starledger.operators.windows import SlicedWindow, group_sum, previous, running_sum
 from starledger.plans.models.results import store_with_quality
 from starledger.sources.scratch import Target, materialize, output_folder
 from starledger.sources.warehouse import Source, open_warehouse
 
+# The weights of the signals, where each bought artist gives its genre a weight of 1.
+_STORE_WEIGHT = 20
+_RELATED_WEIGHT = 5
+# Two artists are related only if it is no accident: at least this many customers, and this share
+# of the first one's buyers, went from one to the other. Shares are whole millionths, so that their
+# sums do not depend on row order.
+_MILLION = 1_000_000
+_MIN_RELATED_CUSTOMERS = 2
+_MIN_RELATED_SHARE = 20_000
+
 _STORE = "store"
 # A long stretch of a shelf is cut into pages, so that a heavy buyer's candidates span tasks.
 _PAGE_SIZE = 1000
@@ -45,7 +55,7 @@ def _shelve(purchases: DataFrame) -> DataFrame:
         window.slice(entries), rank=running_sum(F.lit(1)), shelf_buyers=group_sum("buyers")
     )
     in_store, share = F.col("shelf") == _STORE, F.col("buyers") / F.col("shelf_buyers")
-    return ranked.groupBy("artist_name").agg(
+    return ranked.groupBy("artist_name", "buyers").agg(
         F.max(F.when(in_store, F.col("rank"))).alias("artist"),
         F.max(F.when(in_store, share)).alias("store_share"),
         F.max(F.when(~in_store, F.col("shelf"))).alias("shelf"),
@@ -57,13 +67,66 @@ def _shelve(purchases: DataFrame) -> DataFrame:
 def _front_of_shelf(owned: DataFrame, rank: str, size: int) -> DataFrame:
     """The first ``owned + size`` ranks, among which are at least ``size`` unbought artists."""
     depth = F.col("owned") + size
-    pages = owned.withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE_SIZE))))
+    page_starts = F.sequence(F.lit(1 + _PAGE_SIZE), depth, F.lit(_PAGE_SIZE))
+    later_pages = owned.where(depth > _PAGE_SIZE).withColumn("page", F.explode(page_starts))
+    first_page = owned.withColumn("page", F.lit(1))
+    pages = stack([first_page, later_pages.repartition("customer_key", "page")])
     ranks = F.sequence("page", F.least(F.col("page") + _PAGE_SIZE - 1, depth))
-    return pages.repartition("customer_key", "page").withColumn(rank, F.explode(ranks))
+    return pages.withColumn(rank, F.explode(ranks))
+
+
+def _related_artists(bought: DataFrame, artists: DataFrame) -> DataFrame:
+    """Per ``artist``, the ``share`` of its buyers who discovered a ``related`` one next to it.
+
+    Only neighbours in a customer's order of discovery are paired, one pair per purchase.
+    """
+    timeline = SlicedWindow(["customer_key"], ["date", "artist_name"])
+    steps = timeline.apply(timeline.slice(bought.drop("shelf")), related=previous("artist"))
+    both_ways = F.array(
+        F.struct("artist", "related"),
+        F.struct(F.col("related").alias("artist"), F.col("artist").alias("related")),
+    )
+    share = F.call_function("div", F.col("count") * _MILLION, F.col("buyers"))
+    return (
+        steps.dropna(subset="related")
+        .select(F.inline(both_ways))
+        .groupBy("artist", "related")
+        .count()
+        .where(F.col("count") >= _MIN_RELATED_CUSTOMERS)
+        .join(artists, "artist")
+        .select("artist", "related", share.alias("share"))
+        .where(F.col("share") >= _MIN_RELATED_SHARE)
+    )
+
+
+def _best_sellers(customers: DataFrame, artists: DataFrame, size: int) -> DataFrame:
+    """The front of the store's shelf for each customer, scored by popularity alone."""
+    score = (_STORE_WEIGHT * F.col("store_share")).alias("score")
+    front = _front_of_shelf(customers, "artist", size)
+    return front.join(artists, "artist").select("customer_key", "artist", score)
+
+
+def _personal_candidates(bought: DataFrame, artists: DataFrame, size: int) -> DataFrame:
+    """The fronts of each customer's genre shelves, and the artists related to their own."""
+    shelves = materialize(bought.groupBy("customer_key", "shelf").agg(F.count("*").alias("owned")))
+    from_genres = _front_of_shelf(shelves, "rank", size).join(artists, ["shelf", "rank"])
+    related = (
+        bought.join(materialize(_related_artists(bought, artists)), "artist")
+        .groupBy("customer_key", F.col("related").alias("artist"))
+        .agg((F.sum("share") / _MILLION).alias("related_share"))
+        .join(artists, "artist")
+        .join(shelves, ["customer_key", "shelf"], "left")
+    )
+    score = (
+        _STORE_WEIGHT * F.col("store_share")
+        + F.zeroifnull("owned") * F.col("genre_share")
+        + _RELATED_WEIGHT * F.zeroifnull("related_share")
+    )
+    return stack([from_genres, related]).select("customer_key", "artist", score.alias("score"))
 
 
 def _best_unbought(candidates: DataFrame, bought: DataFrame, size: int) -> DataFrame:
-    """Each customer's top candidates. One that comes from both shelves keeps its full score."""
+    """Each customer's top candidates. One that came several ways keeps its fullest score."""
     is_bought = F.col("score").isNull()
     unbought = (
         stack([candidates, bought.select("customer_key", "artist")])
@@ -92,51 +155,38 @@ def recommend_artists(
     source: Source,
     cutoff: Day = "2012-01-01",
     size: int = 10,
-    prior_weight: float = 20.0,
     target: Target = None,
 ) -> DataFrame:
     """Suggest artists that each customer has not bought, learnt from purchases before ``cutoff``.
 
-    ``prior_weight`` is how many bought artists it takes for a customer's own taste to count as
-    much as general popularity. Later purchases only measure the result: ``quality`` under
-    ``target`` holds the share of lists that hit one, beside that of a plain best-seller list.
+    Later purchases only measure the result: ``quality`` under ``target`` holds the share of lists
+    that hit one, beside that of a plain best-seller list.
     """
     warehouse = open_warehouse(spark, source)
+    known = F.col("date") < as_date(cutoff)
+    first_date = F.min("date").alias("date")
     purchases = materialize(
         warehouse.dated_lines()
         .where(is_purchase())
         .join(warehouse.dim_track.dropna(subset="artist_name").distinct(), "track_key")
-        .withColumn("later", F.col("date") >= as_date(cutoff))
-        .select("customer_key", "artist_name", "genre_name", "later")
-        .distinct()
+        .groupBy("customer_key", "artist_name", "genre_name")
+        .agg(first_date)
     )
-    artists = materialize(_shelve(purchases.where(~F.col("later"))))
-    first_purchases = materialize(
+    artists = materialize(_shelve(purchases.where(known)))
+    discoveries = materialize(
         purchases.join(artists, "artist_name")
-        .groupBy("customer_key", "artist", "shelf")
-        .agg(F.bool_and("later").alias("later"))
-    )
-    bought = first_purchases.where(~F.col("later"))
-
-    owned = F.count("*").alias("owned")
-    customers = materialize(bought.groupBy("customer_key").agg(owned))
-    general = prior_weight * F.col("store_share")
-    personal = general + F.col("owned") * F.col("genre_share")
-    best_sellers = (
-        _front_of_shelf(customers, "artist", size)
-        .join(artists, "artist")
-        .select("customer_key", "artist", general.alias("score"))
-    )
-    from_genres = (
-        _front_of_shelf(bought.groupBy("customer_key", "shelf").agg(owned), "rank", size)
-        .join(artists, ["shelf", "rank"])
-        .select("customer_key", "artist", personal.alias("score"))
+        .groupBy("customer_key", "artist", "artist_name", "shelf")
+        .agg(first_date)
     )
-    suggestions = _best_unbought(stack([best_sellers, from_genres]), bought, size)
+    bought = discoveries.where(known)
+    customers = materialize(bought.groupBy("customer_key").agg(F.count("*").alias("owned")))
+    best_sellers = _best_sellers(customers, artists, size)
+    candidates = stack([best_sellers, _personal_candidates(bought, artists, size)])
+    suggestions = _best_unbought(candidates, bought, size)
 
     def assess(stored: DataFrame) -> DataFrame:
         return _hit_shares(
-            first_purchases.where("later").join(customers, "customer_key", "semi"),
+            discoveries.where(~known).join(customers, "customer_key", "semi"),
             model_hit_share=stored.join(artists, "artist_name"),
             popularity_hit_share=_best_unbought(best_sellers, bought, size),
         )

@@ -82,6 +82,12 @@ def _widens_to(actual: DataType, declared: DataType) -> bool:
     return declared in _INTEGERS and actual in _INTEGERS[: _INTEGERS.index(declared)]
 
 
+def schema_as_stored(table: str, stored_names: list[str]) -> StructType:
+    """The declared schema, with the column names spelled as in the table's files."""
+    names = {_spelling(name): name for name in stored_names}
+    return _struct(**{names[_spelling(field.name)]: field.dataType for field in SCHEMAS[table]})
+
+
 def conform(table: str, rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Check ``rows`` against the declared schema and select its columns, plus ``extra``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger.operators.joins import null_safe_join, stack
-from starledger.sources.schema import SCHEMAS
+from starledger.sources.schema import conform, schema_as_stored
 from starledger.sources.scratch import materialize, scratch_scope
 from starledger.sources.tables import KeyedTable
 from starledger.sources.warehouse import Warehouse, table_path
@@ -37,11 +37,12 @@ def read_stream(
 ) -> DataFrame:
     """Follow the Parquet files of one warehouse table, after checking its declared schema."""
     Warehouse.from_folder(spark, folder).require(table)
+    schema = schema_as_stored(table, spark.read.parquet(table_path(folder, table)).columns)
+    # By default Spark ignores a file that is over a week older than the newest one.
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
     # Written as a pattern, the path may be a single file as well as a folder.
     pattern = table_path(folder, f"{{{table}}}")
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
-    # By default Spark ignores a file that is over a week older than the newest one.
-    return reader.option("maxFileAge", "36500d").parquet(pattern)
+    return conform(table, reader.schema(schema).parquet(pattern))
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

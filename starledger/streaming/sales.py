@@ -28,7 +28,8 @@ class ArtistLeaderboard(LiveTable):
         self._size = size
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        named = ARTIST.attach(self._warehouse, batch).where(F.col("artist_name").isNotNull())
+        # Stored first: the state advances only if all of it is read, and a join may stop early.
+        named = ARTIST.attach(self._warehouse, materialize(batch)).dropna(subset="artist_name")
         artists = ARTIST.present(roll_up(named, "artist_name"))
         order = highest_first("amount", "artist_name")
         leaders = artists.orderBy(*order).limit(self._size)

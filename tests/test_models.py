@@ -4,6 +4,7 @@ All names are made up for the tests.
 """
 
 import datetime
+import itertools
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -39,15 +40,19 @@ class BruteForceRecommender:
         purchases = query(
             folder,
             """
-            SELECT DISTINCT customer_key, artist_name, genre_name, date >= DATE '2012-01-01'
+            SELECT customer_key, artist_name, genre_name, min(date) >= DATE '2012-01-01'
             FROM fact_sales JOIN dim_date USING (date_key) JOIN dim_track USING (track_key)
             WHERE quantity > 0 AND customer_key IS NOT NULL AND artist_name IS NOT NULL
+            GROUP BY customer_key, artist_name, genre_name
+            ORDER BY min(date), artist_name
             """,
         )
-        self.bought, self.later, genres = defaultdict(set), defaultdict(set), defaultdict(Counter)
+        self.bought, self.later, genres = defaultdict(dict), defaultdict(set), defaultdict(Counter)
         for customer, artist, genre, is_later in purchases:
-            (self.later if is_later else self.bought)[customer].add(artist)
-            if not is_later:
+            if is_later:
+                self.later[customer].add(artist)
+            else:
+                self.bought[customer].setdefault(artist)
                 genres[artist].update([] if genre is None else [genre])
         self.genre = {
             artist: min(seen, key=lambda genre: (-seen[genre], genre), default=None)
@@ -56,17 +61,25 @@ class BruteForceRecommender:
         self.buyers = Counter(artist for own in self.bought.values() for artist in own)
         self.popular = sorted(self.buyers, key=lambda artist: (-self.buyers[artist], artist))
         self.genre_buyers = Counter(self.genre[artist] for artist in self.buyers.elements())
+        steps = [step for own in self.bought.values() for step in itertools.pairwise(own)]
+        self.related = defaultdict(Counter)
+        for (artist, other), count in Counter(steps + [step[::-1] for step in steps]).items():
+            if count >= 2 and 50 * count >= self.buyers[artist]:
+                self.related[artist][other] = count * 10**6 // self.buyers[artist]
 
     def unbought(self, customer):
         return [artist for artist in self.popular if artist not in self.bought[customer]]
 
     def best(self, customer):
         owned = Counter(self.genre[artist] for artist in self.bought[customer])
-        everyone = self.buyers.total()
+        everyone, related = self.buyers.total(), Counter()
+        for artist in self.bought[customer]:
+            related.update(self.related[artist])
 
         def score(artist):
             buyers, genre = self.buyers[artist], self.genre[artist]
-            return 20 * (buyers / everyone) + owned[genre] * (buyers / self.genre_buyers[genre])
+            in_genre = owned[genre] * (buyers / self.genre_buyers[genre])
+            return 20 * (buyers / everyone) + in_genre + 5 * (related[artist] / 10**6)
 
         scored = [(artist, score(artist)) for artist in self.unbought(customer)]
         return sorted(scored, key=lambda entry: -entry[1])[:10]
@@ -79,7 +92,8 @@ class BruteForceRecommender:
         ]
 
 
-def test_recommendations_equal_scoring_every_artist(spark, messy_folder):
+def test_recommendations_equal_scoring_every_artist(spark, messy_folder, monkeypatch):
+    monkeypatch.setattr("starledger.plans.models.recommendations._PAGE_SIZE", 4)
     expected = BruteForceRecommender(messy_folder).rows()
     assert_rows(models.recommend_artists(spark, messy_folder), expected)
 
@@ -92,7 +106,7 @@ def test_recommendations_beat_the_best_seller_list(spark, tmp_path):
     model = np.mean([bool(exact.later[key] & set(dict(exact.best(key)))) for key in judged])
     popular = np.mean([bool(exact.later[key] & set(exact.unbought(key)[:10])) for key in judged])
     assert tuple(quality_of(spark, tmp_path)) == pytest.approx((len(judged), model, popular))
-    assert model > popular + 0.05
+    assert model > popular + 0.1
 
 
 def test_segments_are_tight_and_distances_exact(spark, tmp_path):

@@ -142,7 +142,10 @@ def test_a_group_of_everything_is_never_paired(spark):
     members = spark.range(size).select(groups.alias("group"), F.col("id").alias("item"))
     pairs = overlapping_pairs(members, 2, lambda groups: F.lit(2), lambda shared, a, b: shared >= 2)
     assert pairs.count() == size // 2
-    assert_rows(neighbor_counts(members).groupBy("neighbors").count(), [(size - 1, size)])
+
+    hundreds = spark.range(size).select(-1 - F.floor(F.col("id") / 100), "id")
+    neighbors = neighbor_counts(members.union(hundreds))
+    assert_rows(neighbors.groupBy("neighbors").count(), [(size - 1, size)])
 
 
 def test_neighbor_counts_are_exact_when_large_groups_are_set_aside(spark, memberships):

@@ -78,6 +78,14 @@ def test_backlog_is_cut_into_batches_and_compacted(spark, tmp_path):
     assert len(report.table.live_folders()) == 3
 
 
+def test_stream_reads_database_style_columns(spark, tmp_path):
+    keys = "InvoiceId int, CustomerKey int, TrackKey int, DateKey int, BillingLocationKey int"
+    lines = frame(spark, [line(total="2.5")], f"{keys}, Quantity smallint, LineTotal decimal(9,2)")
+    lines.write.parquet(str(tmp_path / "fact_sales.parquet"))
+    deliver(tmp_path, dim_track=[(1, "Rock", "Alfa")])
+    assert_rows(streaming.stream_artist_leaderboard(spark, tmp_path), [(1, "Alfa", 1, 2.5)])
+
+
 def test_stream_over_a_missing_table_fails_at_once(spark, tmp_path):
     with pytest.raises(SchemaError, match="table sales_feed is missing"):
         streaming.stream_sales_feed(spark, tmp_path)
