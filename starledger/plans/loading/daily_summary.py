@@ -46,15 +46,15 @@ def build_daily_summary(
     """Store daily totals per genre, artist and country, and return the whole stored summary.
 
     With ``yyyymmdd`` bounds, only those days of ``daily_summary`` under ``target`` are rebuilt;
-    one that has lost all its lines is removed.
+    one that has lost all its lines is removed. The first run builds every day regardless.
     """
-    totals = daily_totals(open_warehouse(spark, source).between(first_key, last_key))
+    warehouse = open_warehouse(spark, source)
     summary = _summary_table(spark, target)
     if (first_key, last_key) == (None, None) or not summary.exists():
-        summary.write(totals)
+        summary.write(daily_totals(warehouse))
     else:
         stale = summary.read().where(key_between(first_key, last_key)).select("date_key").distinct()
-        summary.merge(totals, delete=stale)
+        summary.merge(daily_totals(warehouse.between(first_key, last_key)), delete=stale)
     return summary.read()
 
 

@@ -21,6 +21,7 @@ def load_deliveries(spark: SparkSession, source: Source, target: Target = None)
 
     Each step keeps its tables in its own folder under ``target`` and can be repeated safely, so
     after a failure the whole load is simply run again. Any job can read the returned warehouse.
+    The source's ``invoice_revisions`` must keep all revisions so far, not only the newest delivery.
     """
     warehouse = open_warehouse(spark, source).require(*SCHEMAS)
     folder = output_folder(spark, target, "deliveries")

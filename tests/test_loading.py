@@ -129,7 +129,7 @@ def test_rebuilding_days_of_the_summary_leaves_the_others(spark, tmp_path):
         dim_customer=[],
         dim_billing_location=[],
     )
-    loading.build_daily_summary(spark, warehouse, target=tmp_path)
+    loading.build_daily_summary(spark, warehouse, 20100103, 20100103, tmp_path)
     corrected = [line(day=20100101, total="9"), line(day=20100102, total="9")]
     warehouse = warehouse.replace(fact_sales=frame(spark, corrected, "fact_sales"))
     summary = loading.build_daily_summary(spark, warehouse, 20100102, 20100103, tmp_path)
