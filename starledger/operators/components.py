@@ -54,8 +54,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     roots = passes.pop().toDF("node", "root")
     for parents in reversed(passes):
         traced = parents.join(roots.withColumnRenamed("node", "parent"), "parent", "left")
-        roots = traced.select("node", F.coalesce("root", "parent").alias("root"))
-    roots = materialize(roots)
+        # Stored at each step, because a giant component makes its parent a hot key.
+        roots = materialize(traced.select("node", F.coalesce("root", "parent").alias("root")))
 
     components = materialize(
         roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))

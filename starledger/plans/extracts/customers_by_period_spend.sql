@@ -5,6 +5,6 @@ WITH in_period AS (
     GROUP BY ALL
 )
 SELECT c.*
-FROM dim_customer c JOIN in_period USING (customer_key)
+FROM (SELECT DISTINCT * FROM dim_customer) c JOIN in_period USING (customer_key)
 ORDER BY spend DESC NULLS LAST, customer_key, customer_id NULLS FIRST, first_name NULLS FIRST,
          last_name NULLS FIRST, country NULLS FIRST

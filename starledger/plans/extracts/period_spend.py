@@ -46,7 +46,7 @@ def customers_by_period_spend(
 ) -> DataFrame:
     """A contact list of a period's buyers, biggest spender first, that discloses no amounts."""
     warehouse = open_warehouse(spark, source)
-    customers = warehouse.dim_customer
+    customers = warehouse.dim_customer.distinct()
     spend = period_spend_per_customer(spark, warehouse, first_day, last_day)
     return (
         customers.join(spend, "customer_key")

@@ -174,9 +174,9 @@ def recommend_artists(
     )
     artists = materialize(_shelve(purchases.where(known)))
     discoveries = materialize(
-        purchases.join(artists, "artist_name")
-        .groupBy("customer_key", "artist", "artist_name", "shelf")
+        purchases.groupBy("customer_key", "artist_name")
         .agg(first_date)
+        .join(artists.select("artist_name", "artist", "shelf"), "artist_name")
     )
     bought = discoveries.where(known)
     customers = materialize(bought.groupBy("customer_key").agg(F.count("*").alias("owned")))
