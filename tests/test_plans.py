@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger import Warehouse
-from starledger.plans import customers, loading, quality, reports, sales
+from starledger.plans import baskets, customers, loading, quality, reports, sales
 from starledger.sources.tables import YearlyTable
 from tests.support import assert_matches_sql, calendar, frame, line
 
@@ -116,6 +116,19 @@ def test_key_that_is_hot_in_fact_and_dimension_is_not_paired(spark, job):
     assert {row.units for row in job(spark, warehouse).collect()} == {5 * 10**10}
 
 
+@pytest.mark.parametrize(
+    "job", [reports.customers_ranked, sales.artist_pareto, baskets.billing_households]
+)
+def test_result_survives_the_loss_of_all_that_executors_hold(spark, messy_folder, job):
+    result = job(spark, messy_folder)
+    result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_matches_sql(job, result, messy_folder)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, messy_folder, plan_of):
     plan = plan_of(sales.top_artists_by_country_year(spark, messy_folder), "simple")
     assert re.search(r"WindowGroupLimit .* Partial", plan)
