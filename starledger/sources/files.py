@@ -36,14 +36,19 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, location: str, text: str) -> None:
+def publish(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a file that appears complete or not at all, by renaming a draft."""
     files, path = locate(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = files.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if files.exists(path) or not files.rename(draft, path):
         raise FileExistsError(f"another writer has created {location}")
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small UTF-8 file that appears complete or not at all."""
+    publish(spark, location, text.encode())

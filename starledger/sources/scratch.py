@@ -3,7 +3,7 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -13,6 +13,8 @@ from starledger.sources.files import locate
 
 Target = str | os.PathLike | None
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 
 
@@ -39,6 +41,17 @@ def output_folder(spark: SparkSession, target: Target, purpose: str) -> str:
     return scratch_path(spark, purpose) if target is None else os.fspath(target).rstrip("/")
 
 
+def _new_rows_path(spark: SparkSession) -> str:
+    path = scratch_path(spark, "rows")
+    _written_in_scope.get([]).append(path)
+    return path
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, in no particular order.
 
@@ -46,11 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     size and broadcasts it only if it is under the threshold. Otherwise both sides are plain
     shuffles, which is the one shape in which adaptive execution splits a hot key.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    _written_in_scope.get([]).append(path)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _new_rows_path(rows.sparkSession))
 
 
 @contextmanager
@@ -70,6 +79,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.delete(path, True)
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``steps``, and free the folders and shuffle files that led to it."""
+    path = _new_rows_path(spark)
+    with scratch_scope(spark), freeing_shuffles(spark):
+        return _written(steps(), path)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, let Spark free each action's shuffle files as soon as the action ends.
+
+    Otherwise they stay until a garbage collection happens, and the steps of a job that stores
+    its intermediate results add up on the executors' disks.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut lineage through the shared folder, keeping the partitions and their row order."""
     spark = rows.sparkSession
