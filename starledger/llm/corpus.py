@@ -30,13 +30,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_text(documents: DataFrame, text: Column) -> DataFrame:
-    """Replace the text, and bring ``n_chars`` up to date if the documents have it."""
-    replaced = documents.withColumn("text", text)
-    if "n_chars" not in documents.columns:
-        return replaced
-    length = F.length("text").cast(documents.schema["n_chars"].dataType)
-    return replaced.withColumn("n_chars", F.coalesce(length, "n_chars"))
+def like_documents(edited: DataFrame, documents: DataFrame) -> DataFrame:
+    """Edited rows with the columns of ``documents``, and ``n_chars`` up to date if it is one."""
+    if "n_chars" in documents.columns:
+        length = F.length("text").cast(documents.schema["n_chars"].dataType)
+        edited = edited.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    return edited.select(*(f"`{name.replace('`', '``')}`" for name in documents.columns))
 
 
 def with_identity(documents: DataFrame, name: str) -> DataFrame:
@@ -61,6 +60,11 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
 
 
+def training_labels(spark: SparkSession, folder: str | os.PathLike) -> DataFrame:
+    """The labels that models may learn from: all but the held-out third."""
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
 def labelled_features(
     documents: DataFrame, labels: DataFrame, label: str, max_examples: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -3,9 +3,10 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starledger.llm.additive_model import AdditiveModel, fit_additive_model
-from starledger.llm.corpus import MAX_EXAMPLES, labelled_features
+from starledger.llm.corpus import MAX_EXAMPLES, labelled_features, unused_name
 from starledger.llm.tasks import with_text_columns
 from starledger.llm.text_statistics import feature_matrix
 
@@ -41,3 +42,10 @@ def score_quality(
         return [model.probability(feature_matrix(texts))]
 
     return with_text_columns(documents, text, score, f"{output} double")
+
+
+def drop_poor_documents(documents: DataFrame, model: AdditiveModel) -> DataFrame:
+    """Keep the rows that score at least ``PASS_MARK``, with exactly their columns."""
+    score = unused_name(documents, "score")
+    scored = score_quality(documents, model, output=score)
+    return scored.where(F.col(score) >= PASS_MARK).drop(score)

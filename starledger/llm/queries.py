@@ -7,12 +7,16 @@ results are small enough to store with every release of a corpus and to compare
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm.corpus import is_held_out, read_table
+from starledger.llm.corpus import is_held_out, read_table, training_labels
 from starledger.llm.guess_cost import GuessModel
+from starledger.llm.jaccard_join import near_duplicate_groups
+from starledger.llm.nearest_neighbours import nearest_neighbours
+from starledger.llm.packing import cut_into_pieces, pack_pieces
 from starledger.llm.piece_encoding import encode_pieces
 from starledger.llm.quality_classifier import PASS_MARK, fit_quality_classifier, score_quality
 from starledger.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from starledger.llm.secret_scan import BASE_KINDS, common_words, scan_secrets
+from starledger.llm.substring_dedup import remove_repeated_passages
 from starledger.llm.text_statistics import COUNTS
 from starledger.llm.token_counts import count_tokens
 
@@ -21,11 +25,6 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
-def training_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """The labels that models may learn from: all but the held-out third."""
-    return read_table(spark, folder, "labels").where(~is_held_out())
-
-
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score, and whether its label was held out from the model."""
     documents = _texts(spark, folder)
@@ -79,3 +78,29 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of unigram tokens, beside its language and source."""
     documents = read_table(spark, folder, "documents").select("doc_id", "lang", "source", "text")
     return count_tokens(documents).drop("text")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of every document's words repeat an earlier passage, and a digest of the rest."""
+    text = F.coalesce("text", F.lit(""))
+    single_spaced = F.trim(F.regexp_replace(text, r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
+    return remove_repeated_passages(_texts(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of shingles, and the lowest id among its near duplicates."""
+    return near_duplicate_groups(_texts(spark, folder))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in the training sequences, with its checksum."""
+    pieces = cut_into_pieces(_texts(spark, folder))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest among all embeddings, for every vector whose id is divisible by 20."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0, count=20).neighbours

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.corpus import unused_name, with_text
+from starledger.llm.corpus import like_documents
 from starledger.llm.guess_cost import GuessModel
 from starledger.llm.tasks import Batches, map_batches, text_slices, with_text_columns
 from starledger.llm.words import Words
@@ -158,6 +158,4 @@ def redact_secrets(
         ]
         return [pc.replace_with_mask(texts, suspects, pa.array(cleaned, texts.type))]
 
-    name = unused_name(documents, "redacted")
-    redacted = with_text_columns(documents, "text", redact, f"{name} string")
-    return with_text(redacted, F.col(name)).drop(name)
+    return like_documents(with_text_columns(documents, "text", redact, "text string"), documents)

@@ -67,25 +67,31 @@ def text_slices(batches: Batches, column: str = "text") -> Iterator[pa.RecordBat
 
 
 def with_text_columns(
-    rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], fields: str
+    rows: DataFrame,
+    column: str,
+    compute: Callable[..., Sequence],
+    fields: str,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns ``fields``, which ``compute`` derives from a slice of the text ``column``.
 
-    Like ``withColumns``, this replaces input columns of the same name and keeps all others.
+    The columns ``also`` are further arguments of ``compute``, and are dropped. Like
+    ``withColumns``, this replaces input columns of the same name and keeps all others.
     """
     added = StructType.fromDDL(fields)
     types = [to_arrow_type(field.dataType) for field in added]
-    kept = [place for place, name in enumerate(rows.columns) if name.lower() not in added.names]
+    gone = {*added.names, *also}
+    kept = [place for place, name in enumerate(rows.columns) if name.lower() not in gone]
     # Columns travel under their positions, so no name of the caller's can get in the way.
-    source = f"_{rows.columns.index(column)}"
+    sources = [f"_{rows.columns.index(name)}" for name in (column, *also)]
     inputs = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
-    inputs = inputs.withColumn(source, F.col(source).cast("string"))
+    inputs = inputs.withColumn(sources[0], F.col(sources[0]).cast("string"))
     schema = StructType([inputs.schema[place] for place in kept] + added.fields)
     names = schema.names
 
     def extend(batches: Batches) -> Batches:
-        for batch in text_slices(batches, source):
-            values = zip(compute(batch[source]), types, strict=True)
+        for batch in text_slices(batches, sources[0]):
+            values = zip(compute(*batch.select(sources).columns), types, strict=True)
             columns = [pa.array(value, data_type) for value, data_type in values]
             yield pa.record_batch([batch[place] for place in kept] + columns, names=names)
 
