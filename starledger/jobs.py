@@ -45,5 +45,7 @@ def equivalent_sql(job: Job) -> str | None:
     The statement lies beside the job's code, as ``<job>.sql``. It is written for plainness, not
     for scale, and serves as an independent check.
     """
-    statement = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    if not (package := inspect.getmodule(job).__package__):
+        return None
+    statement = resources.files(package) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
