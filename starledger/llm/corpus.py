@@ -47,12 +47,13 @@ def with_identity(documents: DataFrame, name: str) -> DataFrame:
     """
     counts = documents.groupBy("doc_id").agg(F.count("*").alias(name))
     ambiguous = materialize(counts.where((F.col(name) > 1) | F.col("doc_id").isNull()))
-    variant = F.when(F.col(name).isNotNull(), F.xxhash64(F.col("text").cast("string"), "doc_id"))
-    identity = F.struct(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("order"),
-        variant.otherwise(0).alias("variant"),
-    )
-    return null_safe_join(documents, ambiguous, ["doc_id"], "left").withColumn(name, identity)
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    variant = F.lit(0).cast("long")
+    if not ambiguous.isEmpty():
+        documents = null_safe_join(documents, ambiguous, ["doc_id"], "left")
+        content = F.xxhash64(F.col("text").cast("string"), order)
+        variant = F.when(F.col(name).isNull(), variant).otherwise(content)
+    return documents.withColumn(name, F.struct(order.alias("order"), variant.alias("variant")))
 
 
 def is_held_out() -> Column:

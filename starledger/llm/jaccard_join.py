@@ -13,6 +13,7 @@ outside its largest component visit every shard in which the list has a possible
 are not yet connected with. After that, no similar pair can lie in two components.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -152,8 +153,10 @@ def _remaining_visits(postings: DataFrame) -> DataFrame:
     return outsiders.join(materialize(places), "signature").where(has_stranger & _may_match())
 
 
-def _links(sets: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
-    """Compare each visiting set with all sets of the shard that it visits."""
+def _meet(
+    sets: DataFrame, visits: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Bring each shard together with the sets that visit it, a bounded number at a time."""
     visits = materialize(visits.select("key", "size", "shard").distinct())
     needed = F.ceil(F.sum(F.col("size") + SET_WEIGHT) / _LANE_WEIGHT)
     lanes = materialize(visits.groupBy("shard").agg(needed.alias("lanes")))
@@ -169,8 +172,11 @@ def _links(sets: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
     )
     columns = ["shard", "lane", "visits", "key", "size", "elements"]
     meetings = visitors.select(columns).union(hosts.select(columns))
-    compare = partial(spanning_links, percent=percent)
-    return map_groups(meetings, ["shard", "lane"], compare, "node_a long, node_b long")
+    return map_groups(meetings, ["shard", "lane"], compare, schema)
+
+
+def _links(sets: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
+    return _meet(sets, visits, partial(spanning_links, percent=percent), "node_a long, node_b long")
 
 
 def _components(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
@@ -179,15 +185,22 @@ def _components(sets: DataFrame, percent: int, boundary: int | None) -> DataFram
     if boundary is None:
         boundary = size_boundary(sets, percent)
 
-    def connect(edges: DataFrame) -> DataFrame:
-        return connected_components(nodes, edges).select(F.col("node").alias("key"), "component")
-
     def first_pass() -> DataFrame:
-        return connect(_links(sets, _first_visits(_postings(sets, boundary, percent)), percent))
+        links = _links(sets, _first_visits(_postings(sets, boundary, percent)), percent)
+        return connected_components(nodes, links).select(F.col("node").alias("key"), "component")
 
     known = materialize_steps(spark, first_pass)
     postings = _postings(sets.join(known, "key"), boundary, percent, "component")
-    return connect(_links(sets, _remaining_visits(postings), percent).union(known))
+    bridges = materialize(
+        _links(sets, _remaining_visits(postings), percent)
+        .join(known.toDF("node_a", "one"), "node_a")
+        .join(known.toDF("node_b", "other"), "node_b")
+        .where(F.col("one") != F.col("other"))
+        .select(F.col("one").alias("node_a"), F.col("other").alias("node_b"))
+    )
+    if bridges.isEmpty():
+        return known
+    return connected_components(nodes, bridges.union(known)).drop("size").toDF(*known.columns)
 
 
 def _keyed_once(documents: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

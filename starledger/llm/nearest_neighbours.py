@@ -254,10 +254,11 @@ def nearest_neighbours(
     spark, keep = embeddings.sparkSession, count + 1
     points, queries = _distinct_points(embeddings, is_query, keep)
     square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    dimensions, max_norm = points.agg(F.max(F.size("vector")), F.sqrt(F.max(square))).first()
-    space = _Space(dimensions or 1, max_norm or 1.0)
+    size, length, norm = points.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
+    space = _Space(length or 1, (norm or 1.0) ** 0.5)
     drawn = points.where("is_query").orderBy(F.xxhash64("point"), "point").limit(max_probes)
-    truth = materialize(_brute_force(points, drawn.select("point", "vector").toArrow(), space, keep))
+    probes = drawn.select("point", "vector").toArrow()
+    truth = materialize(_brute_force(points, probes, space, keep))
 
     def widened(known: DataFrame, turn: int) -> DataFrame:
         new_curves = range(turn * curves, (turn + 1) * curves)
@@ -269,7 +270,7 @@ def nearest_neighbours(
         found = materialize_steps(spark, partial(widened, found, turn))
         recall = _recall(found, truth)
         _log.info("recall %.3f with %d curves", recall, (turn + 1) * curves)
-        if recall >= min_recall:
+        if recall >= min_recall or window << turn >= size:
             break
 
     by_score = [F.desc("score"), "vec_id"]

@@ -149,8 +149,8 @@ def plan_prefixes(texts: DataFrame, window: int, group_words: int) -> PrefixPlan
             windows = _Windows(batch, window)
             order, variant, start = windows.locations(np.arange(len(windows.starts))).values()
             drawn = np.flatnonzero(mix(mix(order ^ variant).view(np.int64) + start) % stride == 0)
-            anchors = windows.anchors
-            sharing = anchors.searchsorted(anchors[drawn] + 1) - anchors.searchsorted(anchors[drawn])
+            anchors, own = windows.anchors, windows.anchors[drawn]
+            sharing = anchors.searchsorted(own + 1) - anchors.searchsorted(own)
             prefixes = np.column_stack([windows.prefixes(drawn, length) for length in lengths])
             bounds = np.arange(len(drawn) + 1) * len(lengths)
             yield pa.record_batch(

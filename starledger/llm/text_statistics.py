@@ -23,7 +23,7 @@ FEATURES = {
     "word_length": "code points per word",
     "longest_word": "bytes of the longest word",
     "short_word_share": "words of up to three bytes",
-    "distinct_word_share": "distinct words per word",
+    "variety": "logarithm of the distinct words over that of all words, which length hardly moves",
     "top_word_share": "occurrences of the most frequent word",
     "stutter_share": "words that equal the word before",
     "repeat_word_share": "words in a repeated three-word window",
@@ -98,7 +98,7 @@ def describe(texts: pa.Array) -> dict[str, np.ndarray]:
         "word_length": word_chars / all_words,
         "longest_word": row_totals(np.maximum, sizes, bounds).astype(float),
         "short_word_share": _count(sizes <= 3, bounds) / all_words,
-        "distinct_word_share": _count(is_new, bounds) / all_words,
+        "variety": np.log1p(_count(is_new, bounds)) / np.log1p(all_words),
         "top_word_share": row_totals(np.maximum, frequencies, bounds) / all_words,
         "stutter_share": _count(np.diff(terms, prepend=-1) == 0, bounds) / all_words,
         "repeat_word_share": n_repeat_words / all_words,
