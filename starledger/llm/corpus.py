@@ -56,6 +56,12 @@ def with_identity(documents: DataFrame, name: str) -> DataFrame:
     return documents.withColumn(name, F.struct(order.alias("order"), variant.alias("variant")))
 
 
+def one_row_each(identified: DataFrame, name: str) -> DataFrame:
+    """Drop the repeats of each document. Only the rows with an ambiguous id are shuffled."""
+    is_unique = F.col(name)["variant"] == 0
+    return identified.where(is_unique).union(identified.where(~is_unique).dropDuplicates([name]))
+
+
 def is_held_out() -> Column:
     """Whether a document is in the third whose labels no model may learn from."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.corpus import like_documents, unused_name, with_identity
+from starledger.llm.corpus import like_documents, one_row_each, unused_name, with_identity
 from starledger.llm.set_overlap import SET_WEIGHT, spanning_links
 from starledger.llm.shingles import ShingleSets, frequency
 from starledger.llm.tasks import Batches, map_batches, map_groups
@@ -206,10 +206,8 @@ def _components(sets: DataFrame, percent: int, boundary: int | None) -> DataFram
 def _keyed_once(documents: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """All rows with a number per document, and one row for each of those numbers."""
     identified = with_identity(documents, key)
-    is_unique = F.col(key)["variant"] == 0
-    once = identified.where(is_unique).union(identified.where(~is_unique).dropDuplicates([key]))
     number = F.col(key)["order"].bitwiseXOR(F.col(key)["variant"])
-    return identified.withColumn(key, number), once.withColumn(key, number)
+    return identified.withColumn(key, number), one_row_each(identified, key).withColumn(key, number)
 
 
 def _groups(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starledger.llm.arrays import as_lists, bounds_of, flat_lists, owners, row_sums
 from starledger.llm.blocks import BLOCKS, BlockShuffle
-from starledger.llm.corpus import like_documents, unused_name, with_identity
+from starledger.llm.corpus import like_documents, one_row_each, unused_name, with_identity
 from starledger.llm.suffix_groups import SUFFIX, plan_prefixes
 from starledger.llm.suffix_tree import SPANS, repeated_spans
 from starledger.llm.tasks import Batches, map_batches, text_slices, with_text_columns
@@ -79,7 +79,7 @@ def _edited(
         raise ValueError("a window needs at least one word")
     identity, spans = unused_name(documents, "identity"), unused_name(documents, "spans")
     identified = with_identity(documents, identity)
-    texts = identified.select(f"{identity}.*", F.col("text").cast("string"))
+    texts = one_row_each(identified, identity).select(f"{identity}.*", F.col("text").cast("string"))
     repeats = materialize_steps(
         documents.sparkSession, lambda: _find_repeats(texts, window, group_words)
     )
