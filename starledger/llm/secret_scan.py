@@ -20,6 +20,7 @@ from starledger.llm.corpus import like_documents
 from starledger.llm.guess_cost import GuessModel
 from starledger.llm.tasks import Batches, map_batches, text_slices, with_text_columns
 from starledger.llm.words import Words
+from starledger.sources.scratch import materialize
 
 # In the order in which spans with the same start are listed.
 BASE_KINDS = ("assign", "access", "hex")
@@ -69,8 +70,11 @@ class Secret(NamedTuple):
     guess_bits: float | None = None
 
 
-def common_words(documents: DataFrame, size: int = 30_000, text: str = "text") -> list[str]:
-    """The ``size`` most frequent words of all documents, lower-cased: an attacker's dictionary."""
+def common_words(documents: DataFrame, rarity: int = 200_000, text: str = "text") -> list[str]:
+    """An attacker's dictionary: the lower-cased words of all documents, most frequent first.
+
+    It has those that make up at least one in ``rarity`` words, so never more than that many.
+    """
 
     def count(batches: Batches) -> Batches:
         for batch in text_slices(batches):
@@ -84,8 +88,10 @@ def common_words(documents: DataFrame, size: int = 30_000, text: str = "text") -
             yield pa.record_batch(counted).filter(usable)
 
     texts = documents.select(F.col(text).cast("string").alias("text"))
-    totals = map_batches(texts, count, "word string, count long").groupBy("word").sum("count")
-    return [row.word for row in totals.orderBy(F.desc("sum(count)"), "word").limit(size).collect()]
+    counts = map_batches(texts, count, "word string, count long")
+    totals = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
+    common = totals.where(F.col("count") >= totals.agg(F.sum("count")).scalar() / rarity)
+    return common.toArrow().sort_by([("count", "descending"), ("word", "ascending")])[0].to_pylist()
 
 
 def _base_spans(text: str, model: GuessModel) -> Iterator[Secret]:
