@@ -1,6 +1,7 @@
 """Piece encoding and unigram counts against the SentencePiece library."""
 
 import random
+import struct
 from hashlib import sha256
 
 import pyarrow as pa
@@ -106,9 +107,11 @@ def test_counts_equal_the_recurrence_over_whole_texts(model):
 
 
 def test_counts_equal_the_library_in_unigram_mode_however_small_the_trie(model):
+    # The library adds scores in single precision, which the lowest rank of all would swamp.
+    model = model.replace(struct.pack("<f", -1e9), struct.pack("<f", -40_000.5))
     vocabulary = read_vocabulary(model)
     unigram = SentencePieceProcessor(model_proto=model + AS_UNIGRAM)
-    trie = ForwardTrie({text: vocabulary.scores[t] for t, text in vocabulary.pieces.items()}, 500)
+    trie = ForwardTrie(unigram_scores(vocabulary), max_nodes=500)
     words = [word for text in sample_texts()[:20] for word in text.split() if word.isascii()]
     words = [word for word in words if word[0].isalpha()]
     assert [trie.insert(f" {word}")[0] for word in words] == list(map(len, unigram.encode(words)))
