@@ -56,6 +56,12 @@ def money(total: Column | str) -> Column:
     return F.when(total.isNotNull(), F.coalesce(total.try_cast(MONEY), F.raise_error(overflow)))
 
 
+def money_sql(total: str) -> str:
+    """:func:`money` of a SQL expression, as SQL."""
+    overflow = f"raise_error(concat('amount overflows {MONEY}: ', CAST({total} AS string)))"
+    return f"if({total} IS NULL, NULL, coalesce(try_cast({total} AS {MONEY}), {overflow}))"
+
+
 def exact_sum(amounts: Column | str) -> Column:
     """Add up subtotals without letting their decimal type grow."""
     return F.sum(amounts).cast(EXACT_MONEY)

@@ -17,7 +17,8 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort all rows and number them from 1 in a leading ``position`` column.
 
     Each partition of a range sort counts its own rows and is shifted by the sizes of the
-    partitions before it. Only those sizes, one per partition, are collected.
+    partitions before it. Only those sizes, one per partition, are collected. The checkpoint keeps
+    the partitions and their order, so the result is in order without a second sort.
     """
     numbered = checkpoint(
         rows.orderBy(*order).withColumns(
@@ -31,7 +32,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         shifts[part] = next_position - first_serial
         next_position += size
     position = F.col("_serial") + F.lit(shifts)[F.col("_part")]
-    return numbered.select(position.alias("position"), *rows.columns).orderBy("position")
+    return numbered.select(position.alias("position"), *rows.columns)
 
 
 def top_per_group(

@@ -12,6 +12,8 @@ from starledger.functions.periods import (
     in_range,
     in_year,
 )
+from starledger.plans.reports.definitions import BILLING_COUNTRY, CUSTOMER_COUNTRY
+from starledger.sources.scratch import materialize
 from starledger.sources.warehouse import Source, open_warehouse
 
 
@@ -75,11 +77,15 @@ def dated_lines_with_track(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def lines_with_countries(spark: SparkSession, source: Source) -> DataFrame:
-    """Each line's amount beside the customer's country and the billing country."""
-    lines = open_warehouse(spark, source).join("dim_customer", "dim_billing_location")
-    return lines.select(
-        "fact_sales.invoice_id",
-        F.col("dim_customer.country").alias("customer_country"),
-        F.col("dim_billing_location.country").alias("billing_country"),
-        F.col("fact_sales.line_total").alias("amount"),
-    )
+    """Each line's amount beside the customer's country and the billing country.
+
+    Every line comes exactly once. A country is null unless the line's key leads to just one.
+    """
+    warehouse = open_warehouse(spark, source)
+    lines = warehouse.fact_sales
+    for report in (CUSTOMER_COUNTRY, BILLING_COUNTRY):
+        by_key = report.members(warehouse).groupBy(report.key)
+        countries = materialize(by_key.agg(measures.sole_value("country").alias(report.name)))
+        lines = lines.join(countries, report.key, "left")
+    amount = F.col("line_total").alias("amount")
+    return lines.select("invoice_id", CUSTOMER_COUNTRY.name, BILLING_COUNTRY.name, amount)

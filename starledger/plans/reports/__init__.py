@@ -1,6 +1,9 @@
 """Sales by customer, genre, artist and country: all-time, ranked, per period and as views."""
 
-from starledger.plans.reports.active_customers import customers_active_in_period
+from starledger.plans.reports.active_customers import (
+    customers_active_in_period,
+    unambiguous_active_customers,
+)
 from starledger.plans.reports.all_time import (
     sales_by_artist,
     sales_by_billing_country,
@@ -9,7 +12,7 @@ from starledger.plans.reports.all_time import (
     sales_by_genre,
     sales_report_run,
 )
-from starledger.plans.reports.customer_ids import lookup_customer_key
+from starledger.plans.reports.customer_ids import customer_key_matches, lookup_customer_key
 from starledger.plans.reports.periods import (
     artist_sales_in_year,
     billing_country_sales_in_range,
@@ -32,6 +35,7 @@ __all__ = [
     "billing_countries_ranked",
     "billing_country_sales_in_range",
     "customer_countries_ranked",
+    "customer_key_matches",
     "customers_active_in_period",
     "customers_ranked",
     "genre_sales_in_year",
@@ -47,4 +51,5 @@ __all__ = [
     "sales_detail_in_range",
     "sales_in_period",
     "sales_report_run",
+    "unambiguous_active_customers",
 ]

@@ -67,15 +67,28 @@ def customers_active_in_period(
     source: Source,
     first_day: Day = DEFAULT_FIRST_DAY,
     last_day: Day = DEFAULT_LAST_DAY,
-    strict: bool = False,
+    set_aside_ambiguous: bool = False,
     target: Target = None,
 ) -> DataFrame:
     """All-time totals of the customers who bought in a range of days, by their spend in it.
 
-    Ambiguous customer ids are left out and listed in the table ``set_aside`` under ``target``.
-    A ``strict`` run fails on them instead.
+    An ambiguous customer id with sales is an error. If asked, such ids are left out instead and
+    listed in the table ``set_aside`` under ``target``.
     """
     warehouse = open_warehouse(spark, source)
-    result = rank_active_customers(warehouse, first_day, last_day, set_aside_ambiguous=not strict)
+    result = rank_active_customers(warehouse, first_day, last_day, set_aside_ambiguous)
     store(result.set_aside, f"{output_folder(spark, target, 'active-customers')}/set_aside")
     return result.ranking
+
+
+def unambiguous_active_customers(
+    spark: SparkSession,
+    source: Source,
+    first_day: Day = DEFAULT_FIRST_DAY,
+    last_day: Day = DEFAULT_LAST_DAY,
+    target: Target = None,
+) -> DataFrame:
+    """The customers active in a period, with the ambiguous ids set aside under ``target``."""
+    return customers_active_in_period(
+        spark, source, first_day, last_day, set_aside_ambiguous=True, target=target
+    )

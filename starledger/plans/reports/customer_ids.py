@@ -52,11 +52,15 @@ def with_customer_key(
     )
 
 
-def lookup_customer_key(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
-    """The surrogate key for every customer edit, with missing and ambiguous ids marked.
-
-    A ``strict`` run fails on an ambiguous id instead.
-    """
+def lookup_customer_key(
+    spark: SparkSession, source: Source, mark_ambiguous: bool = False
+) -> DataFrame:
+    """The surrogate key for every customer edit. An ambiguous id is an error unless marked."""
     warehouse = open_warehouse(spark, source)
     edits = warehouse.table("customer_updates").select("update_id", "customer_id").distinct()
-    return with_customer_key(edits, warehouse.dim_customer, mark_ambiguous=not strict)
+    return with_customer_key(edits, warehouse.dim_customer, mark_ambiguous)
+
+
+def customer_key_matches(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each customer edit's id is found, missing or ambiguous, and its key if found."""
+    return lookup_customer_key(spark, source, mark_ambiguous=True)

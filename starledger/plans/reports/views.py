@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.measures import MONEY
+from starledger.functions.measures import money_sql
 from starledger.operators.joins import stack
 from starledger.plans.reports.definitions import REPORTS, Report
 from starledger.sources.warehouse import Source, Warehouse, catalog_schema, open_warehouse
@@ -41,7 +41,7 @@ def _view_text(report: Report, schema: str) -> str:
     invoices = "count(DISTINCT invoice_id) AS invoices," if report.counts_invoices else ""
     return f"""
         SELECT {columns}, {invoices}
-               sum(totals.units) AS units, CAST(sum(totals.amount) AS {MONEY}) AS amount
+               sum(totals.units) AS units, {money_sql("sum(totals.amount)")} AS amount
         FROM (
             SELECT {grain}, sum(quantity) AS units, sum(line_total) AS amount
             FROM {schema}.fact_sales

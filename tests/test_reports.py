@@ -13,7 +13,8 @@ from starledger.plans import reports
 from starledger.plans.reports.active_customers import rank_active_customers
 from starledger.plans.reports.all_time import run_reports
 from starledger.plans.reports.customer_ids import AmbiguousCustomerError, with_customer_key
-from starledger.plans.reports.views import publish_views
+from starledger.plans.reports.views import publish_catalog_views, publish_views
+from starledger.sources.schema import STAR_TABLES
 from starledger.sources.tables import StoredTable
 from tests.support import assert_rows, calendar, frame, line, rows_of, warehouse_of
 
@@ -155,8 +156,8 @@ def test_ambiguous_id_with_sales_fails_unless_set_aside(spark, tmp_path):
     unsold = [(5, 105, "Sam", "Roe", "Chile")] * 2
     warehouse = store_with(spark, dim_customer=ANA_TWICE + unsold)
     with pytest.raises(AmbiguousCustomerError, match="1 customer id.*101"):
-        rank_active_customers(warehouse, "2009-01-01", "2010-12-31")
-    ranking = reports.customers_active_in_period(spark, warehouse, target=tmp_path)
+        reports.customers_active_in_period(spark, warehouse)
+    ranking = reports.unambiguous_active_customers(spark, warehouse, target=tmp_path)
     assert [row.customer_id for row in ranking.collect()] == [102, 104]
     assert_rows(StoredTable(spark, tmp_path / "set_aside").read(), [(101, 2)])
 
@@ -170,6 +171,14 @@ def test_key_lookup_fails_only_on_an_ambiguous_id_that_is_asked_for(spark):
         with_customer_key(frame(spark, [(101,)], "customer_id long"), customers)
 
 
+def test_key_lookup_job_fails_by_default(spark):
+    edit = (1, *ANA, datetime.datetime(2013, 1, 1))
+    warehouse = warehouse_of(spark, dim_customer=ANA_TWICE, customer_updates=[edit])
+    with pytest.raises(AmbiguousCustomerError):
+        reports.lookup_customer_key(spark, warehouse)
+    assert_rows(reports.customer_key_matches(spark, warehouse), [(1, 101, 2, "ambiguous", None)])
+
+
 def test_keys_of_one_customer_merge_and_count_a_shared_invoice_once(spark):
     warehouse = store_with(spark, dim_customer=ANA_TWICE, fact_sales=[*LINES, line(1, 3)])
     assert (*ANA, 4, 11, Decimal("76.01")) in rows_of(reports.sales_by_customer(spark, warehouse))
@@ -189,6 +198,17 @@ def test_overflow_is_an_error_in_any_session(spark, configure, ansi):
         reports.sales_by_genre(spark, warehouse).collect()
 
 
+def test_overflow_is_an_error_in_a_lasting_view_without_ansi_mode(spark, configure):
+    configure({"spark.sql.ansi.enabled": "false"})
+    warehouse = store_with(spark, fact_sales=[line(track=10, total="999999999999.995")])
+    spark.sql("CREATE SCHEMA overflowing")
+    for table in STAR_TABLES:
+        warehouse.table(table).write.saveAsTable(f"overflowing.{table}")
+    publish_catalog_views(spark, "overflowing")
+    with pytest.raises(PySparkException, match="amount overflows"):
+        spark.table("overflowing.vw_sales_by_genre").collect()
+
+
 def test_no_sales_give_empty_reports(spark):
     warehouse = store_with(spark, fact_sales=[])
     assert all(report.isEmpty() for report in run_reports(spark, warehouse).values())
