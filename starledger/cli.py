@@ -8,6 +8,8 @@ from types import NoneType
 from typing import get_args
 
 from starledger.jobs import JOBS, Job
+from starledger.plans.loading.customer_edits import KeyConflictError
+from starledger.plans.reports.customer_ids import AmbiguousCustomerError
 from starledger.session import build_session
 from starledger.sources.schema import SchemaError
 from starledger.sources.scratch import scratch_scope
@@ -55,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with scratch_scope(spark):
         try:
             result = JOBS[name](spark, **options)
-        except SchemaError as error:
+        except (SchemaError, AmbiguousCustomerError, KeyConflictError) as error:
             parser.exit(1, f"{name}: {error}\n")
         if output is None:
             result.show(truncate=60)

@@ -1,24 +1,30 @@
 """Applying customer edits: overwriting the dimension, and keeping a history of versions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.operators.joins import stack
+from starledger.operators.joins import key_set, stack
 from starledger.operators.ranking import with_position
 from starledger.operators.windows import SlicedWindow, following, previous, running_sum
 from starledger.sources.schema import PROFILE_COLUMNS
 from starledger.sources.scratch import Target, materialize, output_folder
+from starledger.sources.stamps import stamp
 from starledger.sources.tables import KeyedTable, StoredTable, store
 from starledger.sources.warehouse import Source, open_warehouse
 
-# Keys from here up are taken for markers, such as "unknown"; new keys are handed out below.
-_KEY_CEILING = 2**62
+# Free keys are looked for between the 4096 ranges of keys that agree above this bit.
+_KEY_RANGE_BITS = 51
+_KEY_END = 2**63
+
+
+class KeyConflictError(ValueError):
+    """The source has given a key to one customer that a stored copy has assigned to another."""
 
 
 def _last_edit_per(updates: DataFrame, *keys: str) -> DataFrame:
     """The winning ``profile`` per group, with its ``edit`` stamp: latest time, then highest id."""
-    stamp = F.struct("changed_at", "update_id").alias("edit")
-    winner = F.max(F.struct(stamp, F.struct(*PROFILE_COLUMNS).alias("profile")))
+    edit = F.struct("changed_at", "update_id").alias("edit")
+    winner = F.max(F.struct(edit, F.struct(*PROFILE_COLUMNS).alias("profile")))
     return (
         updates.where(F.col("customer_id").isNotNull())
         .groupBy(*keys)
@@ -28,15 +34,25 @@ def _last_edit_per(updates: DataFrame, *keys: str) -> DataFrame:
 
 
 def _with_fresh_keys(newcomers: DataFrame, *tables: DataFrame) -> DataFrame:
-    """Number new customers, in order of id, from above every key that the tables use."""
+    """Number new customers, in order of id, into the widest gap among the positive keys in use."""
     key = F.col("customer_key")
-    used = stack(table.select(key) for table in tables).where(key < _KEY_CEILING)
-    fresh = F.greatest(used.agg(F.max(key)).scalar(), F.lit(0)) + F.col("position")
-    checked = F.when(fresh < _KEY_CEILING, fresh).otherwise(F.raise_error("no customer key left"))
+    used = stack(table.select(key) for table in tables).where(key > 0)
+    ranges = used.groupBy(F.shiftright(key, _KEY_RANGE_BITS)).agg(F.min(key), F.max(key)).collect()
+    edges = [0, *(edge for _, *ends in sorted(ranges) for edge in ends), _KEY_END]
+    below, above = max(zip(edges[::2], edges[1::2]), key=lambda gap: gap[1] - gap[0])
+    position = F.col("position")
+    fresh = F.when(position <= above - below - 1, position + below)
+    checked = fresh.otherwise(F.raise_error("no customer key left"))
     numbered = with_position(newcomers, ["customer_id"])
     return numbered.withColumn("customer_key", checked).drop("position")
 
 
+def _action() -> Column:
+    """What taking on an edit's ``profile`` does to a row."""
+    differs = ~F.col("profile").eqNullSafe(F.struct(*PROFILE_COLUMNS))
+    return F.when(differs, "updated").otherwise("unchanged").alias("action")
+
+
 def _quarantine_anonymous(updates: DataFrame, quarantine: StoredTable) -> None:
     anonymous = updates.where(F.col("customer_id").isNull()).distinct()
     if quarantine.exists():
@@ -52,44 +68,69 @@ def merge_edits(dimension: KeyedTable, updates: DataFrame, lines: DataFrame) ->
     """
     stored = dimension.read()
     winners = materialize(_last_edit_per(updates, "customer_id"))
-    differs = ~F.col("profile").eqNullSafe(F.struct(*PROFILE_COLUMNS))
     overwritten = (
         stored.join(winners, "customer_id")
         .where(F.col("applied_edit").isNull() | (F.col("edit") > F.col("applied_edit")))
-        .withColumn("action", F.when(differs, "updated").otherwise("unchanged"))
+        .withColumn("action", _action())
     )
     newcomers = winners.join(stored.select("customer_id").distinct(), "customer_id", "anti")
-    inserted = _with_fresh_keys(newcomers, stored, lines).withColumn("action", F.lit("inserted"))
+    inserted = _with_fresh_keys(newcomers, stored, lines).withColumns(
+        {"action": F.lit("inserted"), "has_assigned_key": F.lit(True)}
+    )
     applied_edit = F.col("edit").alias("applied_edit")
-    dimension.merge(
-        stack(
-            rows.select("customer_key", "customer_id", "profile.*", "action", applied_edit)
-            for rows in (overwritten, inserted)
+    shown = ["customer_key", "customer_id", "profile.*", "action", applied_edit, "has_assigned_key"]
+    dimension.merge(stack(rows.select(shown) for rows in (overwritten, inserted)))
+
+
+def _under_earlier_edits(customers: DataFrame, stored: DataFrame) -> DataFrame:
+    """The source's rows with the stored edits applied again, and the customers inserted so far."""
+    edited = materialize(stored.dropna(subset="applied_edit"))
+    profile = F.struct(*PROFILE_COLUMNS).alias("profile")
+    edits = materialize(edited.select("customer_id", profile, "applied_edit").distinct())
+    known = key_set(customers, "customer_id")
+    inserted = edited.where("has_assigned_key").join(known, "customer_id", "anti")
+    (taken,) = inserted.join(customers, "customer_key", "semi").agg(F.min("customer_key")).first()
+    if taken is not None:
+        raise KeyConflictError(
+            f"dim_customer now uses the key {taken}, which an earlier run gave to a new customer; "
+            "load the stored dimension back into the warehouse, or start a new target"
         )
+    copied = (
+        customers.join(edits, "customer_id", "left")
+        .withColumn("profile", F.coalesce("profile", profile))
+        .select("customer_key", "customer_id", "profile.*", _action(), "applied_edit")
     )
+    return stack([copied.withColumn("has_assigned_key", F.lit(False)), inserted])
+
+
+def _copy_dimension(dimension: KeyedTable, customers: DataFrame, basis: str) -> None:
+    if dimension.exists():
+        rows = _under_earlier_edits(customers, dimension.read())
+    else:
+        no_edit = F.lit(None).cast("struct<changed_at: timestamp_ntz, update_id: bigint>")
+        untouched = {"action": F.lit("unchanged"), "applied_edit": no_edit}
+        rows = customers.withColumns(untouched | {"has_assigned_key": F.lit(False)})
+    dimension.write(rows, basis=basis)
 
 
 def upsert_customers(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Overwrite customers with their latest edit, and add new ones under fresh surrogate keys.
 
     Maintains ``dim_customer`` under ``target`` and returns it; ``action`` says what the latest
-    edit did to a row. Edits without a customer id go to ``quarantine``.
+    edit did to a row. Edits without a customer id go to ``quarantine``. If the source's dimension
+    has changed, it is copied anew under the edits and keys so far; :class:`KeyConflictError` says
+    that it now uses one of those keys for someone else.
     """
     warehouse = open_warehouse(spark, source)
     warehouse.require("dim_customer", "customer_updates", "fact_sales")
     updates = warehouse.table("customer_updates")
     folder = output_folder(spark, target, "customers")
     dimension = KeyedTable(spark, f"{folder}/dim_customer", ["customer_id"])
-    if not dimension.exists():
-        no_edit = F.lit(None).cast("struct<changed_at: timestamp_ntz, update_id: bigint>")
-        dimension.write(
-            warehouse.dim_customer.withColumns(
-                {"action": F.lit("unchanged"), "applied_edit": no_edit}
-            )
-        )
+    if not dimension.is_based_on(basis := stamp(warehouse.dim_customer)):
+        _copy_dimension(dimension, warehouse.dim_customer, basis)
     _quarantine_anonymous(updates, StoredTable(spark, f"{folder}/quarantine"))
     merge_edits(dimension, updates, warehouse.fact_sales)
-    return dimension.read().drop("applied_edit")
+    return dimension.read().drop("applied_edit", "has_assigned_key")
 
 
 def customer_versions(updates: DataFrame) -> DataFrame:

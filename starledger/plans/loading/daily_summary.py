@@ -1,10 +1,13 @@
 """Daily totals that answer the genre, artist and country reports without reading the fact."""
 
-from pyspark.sql import DataFrame, SparkSession
+from math import inf
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.periods import DEFAULT_FIRST_KEY, DEFAULT_LAST_KEY, key_between
-from starledger.operators.totals import roll_up
+from starledger.operators.joins import stack
+from starledger.operators.totals import roll_up, totals_by, weighted_join
 from starledger.plans.reports.definitions import (
     ARTIST,
     BILLING_COUNTRY,
@@ -13,27 +16,103 @@ from starledger.plans.reports.definitions import (
     Report,
     stack_reports,
 )
+from starledger.sources.folders import PartitionedFolder
 from starledger.sources.scratch import Target, output_folder
-from starledger.sources.tables import KeyedTable
+from starledger.sources.stamps import stamp
 from starledger.sources.warehouse import Source, Warehouse, open_warehouse
 
 # The customer report is absent because its invoice counts do not add up across days.
 SUMMARIZED_REPORTS = (GENRE, ARTIST, CUSTOMER_COUNTRY, BILLING_COUNTRY)
 
+_SOURCES = ("fact_sales", "dim_track", "dim_customer", "dim_billing_location")
+# Keys beyond these share the first or the last month's folder, so junk cannot multiply folders.
+_FIRST_KEY, _LAST_KEY = 19000000, 22000000
+
 
 def daily_totals(warehouse: Warehouse) -> DataFrame:
     """Unrounded totals per report, label and date key, whether or not that is a real day."""
-    totals = {}
-    for report in SUMMARIZED_REPORTS:
-        # An invoice's lines share customer, address and day, but not the track.
-        aggregate = report.fine_totals if report.dimension == "dim_track" else report.totals
-        totals[report.name] = aggregate(warehouse, warehouse.fact_sales, "date_key")
-    return stack_reports(totals).select("report", "label", "date_key", "lines", "units", "amount")
+    lines = warehouse.fact_sales
+    labels = (
+        F.struct(F.lit(report.name).alias("report"), F.col(report.label).alias("label"))
+        for report in (GENRE, ARTIST)
+    )
+    # An invoice's lines share customer, address and day, but not the track. So adding up by track
+    # and day first would gain nothing, and the lines meet the catalogue as they are, once.
+    tracked = weighted_join(lines, warehouse.dim_track, "track_key")
+    labelled = tracked.select("*", F.inline(F.array(*labels)))
+    countries = {
+        report.name: report.totals(warehouse, lines, "date_key")
+        for report in (CUSTOMER_COUNTRY, BILLING_COUNTRY)
+    }
+    return stack([totals_by(labelled, "report", "label", "date_key"), stack_reports(countries)])
+
+
+def _month_of(key: int) -> int:
+    return min(max(key, _FIRST_KEY), _LAST_KEY) // 100
+
+
+def _month() -> Column:
+    key = F.col("date_key")
+    held = F.when(key < _FIRST_KEY, _FIRST_KEY).when(key > _LAST_KEY, _LAST_KEY).otherwise(key)
+    return (held / 100).cast("int")
+
+
+def _closed(first_key: int | None, last_key: int | None) -> tuple[float, float]:
+    return -inf if first_key is None else first_key, inf if last_key is None else last_key
+
 
+class DailySummary:
+    """The stored totals: a folder per month and report, with its files in order of day."""
 
-def _summary_table(spark: SparkSession, target: Target) -> KeyedTable:
-    folder = output_folder(spark, target, "daily-summary")
-    return KeyedTable(spark, f"{folder}/daily_summary", ["date_key"])
+    def __init__(self, spark: SparkSession, target: Target):
+        path = f"{output_folder(spark, target, 'daily-summary')}/daily_summary"
+        self._folder = PartitionedFolder(spark, path, ["month", "report"])
+
+    def _months(self, first_key: int | None, last_key: int | None) -> DataFrame:
+        """The rows of all months that a period touches. No other month's files are opened."""
+        rows = self._folder.read()
+        if (first_key, last_key) != (None, None):
+            rows = rows.where(F.col("month").between(*map(_month_of, _closed(first_key, last_key))))
+        return rows.drop("month")
+
+    def read(self, first_key: int | None = None, last_key: int | None = None) -> DataFrame:
+        """The rows of a period, by default all."""
+        return self._months(first_key, last_key).where(key_between(first_key, last_key))
+
+    def _periods_built_from(self, basis: str) -> list[list[int | None]]:
+        notes = self._folder.notes() if self._folder.exists() else {}
+        return notes["periods"] if notes.get("basis") == basis else []
+
+    def is_current(self, basis: str, first_key: int | None, last_key: int | None) -> bool:
+        """Whether the period was built from the sources with that stamp."""
+        first, last = _closed(first_key, last_key)
+        built = (_closed(*period) for period in self._periods_built_from(basis))
+        return any(low <= first and last <= high for low, high in built)
+
+    def rebuild(
+        self, warehouse: Warehouse, basis: str, first_key: int | None, last_key: int | None
+    ) -> None:
+        """Compute a period's days anew, or all days if there is no finished summary yet."""
+        if not self._folder.resume().exists():
+            first_key = last_key = None
+        is_whole = (first_key, last_key) == (None, None)
+        rows = daily_totals(warehouse.between(first_key, last_key))
+        if not is_whole:
+            other_days = self._months(first_key, last_key).where(~key_between(first_key, last_key))
+            rows = stack([rows, other_days])
+        first_month, last_month = map(_month_of, _closed(first_key, last_key))
+        periods = [*self._periods_built_from(basis), [first_key, last_key]]
+        self._folder.write(
+            rows.withColumn("month", _month())
+            .hint("rebalance", "month", "report")
+            .sortWithinPartitions("month", "report", "date_key"),
+            replaces=lambda month: is_whole or month in range(first_month, last_month + 1),
+            notes={"basis": basis, "periods": periods},
+        )
+
+
+def _basis(warehouse: Warehouse) -> str:
+    return stamp(*map(warehouse.table, _SOURCES))
 
 
 def build_daily_summary(
@@ -45,27 +124,21 @@ def build_daily_summary(
 ) -> DataFrame:
     """Store daily totals per genre, artist and country, and return the whole stored summary.
 
-    With ``yyyymmdd`` bounds, only those days of ``daily_summary`` under ``target`` are rebuilt;
-    one that has lost all its lines is removed. The first run builds every day regardless.
+    With ``yyyymmdd`` bounds, only those days of ``daily_summary`` under ``target`` are rebuilt,
+    and only their months' files are replaced; a day that has lost all its lines is removed. The
+    first run builds every day regardless.
     """
-    warehouse = open_warehouse(spark, source)
-    summary = _summary_table(spark, target)
-    if (first_key, last_key) == (None, None) or not summary.exists():
-        summary.write(daily_totals(warehouse))
-    else:
-        stale = summary.read().where(key_between(first_key, last_key)).select("date_key").distinct()
-        summary.merge(daily_totals(warehouse.between(first_key, last_key)), delete=stale)
+    warehouse, summary = open_warehouse(spark, source), DailySummary(spark, target)
+    summary.rebuild(warehouse, _basis(warehouse), first_key, last_key)
     return summary.read()
 
 
-def report_from_summary(
-    summary: DataFrame, report: Report, first_key: int | None = None, last_key: int | None = None
-) -> DataFrame:
-    """A report for any range of date keys, equal to the one computed from the fact."""
+def report_from_summary(days: DataFrame, report: Report) -> DataFrame:
+    """A report over any rows of the summary, equal to the one computed from their days' lines."""
     if report not in SUMMARIZED_REPORTS:
         raise ValueError(f"the daily summary cannot answer the {report.name} report")
-    days = summary.where((F.col("report") == report.name) & key_between(first_key, last_key))
-    return report.present(roll_up(days, F.col("label").alias(report.label)))
+    own = days.where(F.col("report") == report.name)
+    return report.present(roll_up(own, F.col("label").alias(report.label)))
 
 
 def period_reports_from_summary(
@@ -74,18 +147,18 @@ def period_reports_from_summary(
     first_key: int | None = DEFAULT_FIRST_KEY,
     last_key: int | None = DEFAULT_LAST_KEY,
     target: Target = None,
+    as_stored: bool = False,
 ) -> DataFrame:
     """The genre, artist and country reports of a period, stacked, from the stored daily summary.
 
-    The fact is read only if there is no ``daily_summary`` under ``target`` yet, to build it.
+    The fact's lines are read only if ``daily_summary`` under ``target`` is missing, or if the
+    warehouse has changed since the period was built. With ``as_stored``, the warehouse is not
+    even opened.
     """
-    summary = _summary_table(spark, target)
-    if not summary.exists():
-        summary.write(daily_totals(open_warehouse(spark, source)))
-    days = summary.read()
-    return stack_reports(
-        {
-            report.name: report_from_summary(days, report, first_key, last_key)
-            for report in SUMMARIZED_REPORTS
-        }
-    )
+    summary = DailySummary(spark, target)
+    if not as_stored:
+        warehouse = open_warehouse(spark, source)
+        if not summary.is_current(basis := _basis(warehouse), first_key, last_key):
+            summary.rebuild(warehouse, basis, first_key, last_key)
+    days = summary.read(first_key, last_key)
+    return stack_reports({own.name: report_from_summary(days, own) for own in SUMMARIZED_REPORTS})

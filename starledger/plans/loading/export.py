@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.plans.reports.definitions import CUSTOMER
+from starledger.sources.folders import CsvFolder
 from starledger.sources.scratch import Target, output_folder
-from starledger.sources.tables import YearlyCsvTable
 from starledger.sources.warehouse import Source, open_warehouse
 
 
 def export_customer_report(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Export the yearly customer report as CSV, and return it as read back from the files.
 
-    The files go to ``customer_report_csv`` under ``target``, one folder per year. An export is
-    finished once the newest file in ``_commits`` names its folders, which replaces the one before.
+    The files go to ``customer_report_csv`` under ``target``, one folder per year, for any CSV
+    reader. A rerun replaces them all. The export is finished while ``_SUCCESS`` lies beside them.
     """
     warehouse = open_warehouse(spark, source)
-    export = YearlyCsvTable(spark, f"{output_folder(spark, target, 'export')}/customer_report_csv")
+    folder = output_folder(spark, target, "export")
+    export = CsvFolder(spark, f"{folder}/customer_report_csv", ["year"])
     export.write(CUSTOMER.present(CUSTOMER.unrounded(warehouse, warehouse.dated_lines(), "year")))
     return export.read()

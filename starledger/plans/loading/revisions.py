@@ -9,6 +9,7 @@ from starledger.operators.totals import totals_by
 from starledger.plans.reports.definitions import CUSTOMER
 from starledger.sources.schema import FACT_COLUMNS
 from starledger.sources.scratch import Target, materialize, output_folder
+from starledger.sources.stamps import checksum, stamp
 from starledger.sources.tables import KeyedTable
 from starledger.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -37,49 +38,70 @@ def merge_revisions(fact: KeyedTable, revisions: DataFrame) -> None:
     fact.merge(_rows_of(known, _highest_revisions(known)))
 
 
+def _copy_fact(fact: KeyedTable, lines: DataFrame, basis: str) -> None:
+    """Store ``lines``, but for the invoices of which the table already holds a revision."""
+    unrevised = F.lit(None).cast("int")
+    rows = lines.withColumns({"revision": unrevised, "line_no": unrevised, "voided": F.lit(False)})
+    if fact.exists():
+        revised = materialize(fact.read().where(F.col("revision").isNotNull()))
+        rows = stack([rows.join(key_set(revised, "invoice_id"), "invoice_id", "anti"), revised])
+    fact.write(rows, basis=basis)
+
+
 def apply_invoice_revisions(
     spark: SparkSession, source: Source, target: Target = None
 ) -> DataFrame:
     """Merge restated, cancelled and late invoices into a stored copy of the fact, and return it.
 
     The first run copies the fact to ``fact_sales`` under ``target``; a merge writes only the
-    revised invoices. ``revision`` is null on lines that no revision has touched.
+    revised invoices. If the source's fact has changed since, it is copied anew, and all revisions
+    merged so far stay in force. ``revision`` is null on lines that no revision has touched.
     """
     warehouse = open_warehouse(spark, source).require("fact_sales", "invoice_revisions")
     folder = output_folder(spark, target, "revised-fact")
     fact = KeyedTable(spark, f"{folder}/fact_sales", ["invoice_id"])
-    if not fact.exists():
-        unrevised = F.lit(None).cast("int")
-        fact.write(
-            warehouse.fact_sales.withColumns(
-                {"revision": unrevised, "line_no": unrevised, "voided": F.lit(False)}
-            )
-        )
+    if not fact.is_based_on(basis := stamp(warehouse.fact_sales)):
+        _copy_fact(fact, warehouse.fact_sales, basis)
     merge_revisions(fact, warehouse.table("invoice_revisions"))
     return fact.read().where(~F.col("voided")).select(*FACT_COLUMNS, "revision")
 
 
-def refresh_revised_customers(report: KeyedTable, warehouse: Warehouse) -> None:
-    """Recompute the report rows of customers who had, or have, a line on a revised invoice.
-
-    Distinct invoice counts cannot be patched by differences, so those rows are rebuilt from all
-    lines of all the keys that they group. All other rows are neither computed nor written.
-    """
-    lines, customers = warehouse.fact_sales, warehouse.dim_customer
+def _revised(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as it would be with all its revisions merged."""
     revisions = warehouse.table("invoice_revisions")
     revised = _highest_revisions(revisions)
+    kept = warehouse.fact_sales.join(revised, "invoice_id", "anti")
+    restated = _rows_of(revisions, revised).where(~F.col("voided")).select(*FACT_COLUMNS)
+    return warehouse.replace(fact_sales=stack([kept, restated]))
 
-    touched_keys = stack(
-        rows.select("customer_key")
-        for rows in (lines.join(revised, "invoice_id", "semi"), revisions)
-    ).distinct()
-    touched_groups = key_set(customers.join(touched_keys, "customer_key"), *CUSTOMER.columns)
-    touched = materialize(null_safe_join(customers, touched_groups, CUSTOMER.columns, "semi"))
 
-    kept = lines.join(touched, "customer_key", "semi").join(revised, "invoice_id", "anti")
-    restated = _rows_of(revisions, revised).where(~F.col("voided")).select(*FACT_COLUMNS)
-    affected = warehouse.replace(fact_sales=stack([kept, restated]), dim_customer=touched)
-    report.merge(CUSTOMER.run(affected), delete=touched)
+def _checksums(warehouse: Warehouse) -> DataFrame:
+    """Per row of the customer report, a ``checksum`` of the lines behind it.
+
+    It adds up like a plain sum, so it costs far less than the report's distinct invoice counts.
+    """
+    return (
+        warehouse.fact_sales.groupBy("customer_key")
+        .agg(checksum("invoice_id", "quantity", "line_total"))
+        .join(warehouse.dim_customer, "customer_key")
+        .groupBy(*CUSTOMER.columns)
+        .agg(F.sum("checksum").alias("checksum"))
+    )
+
+
+def refresh_changed_customers(report: KeyedTable, warehouse: Warehouse) -> None:
+    """Recompute the stored rows whose lines are no longer those that they were made from.
+
+    Distinct invoice counts cannot be patched by differences, so those rows are rebuilt from all
+    lines of all the keys that they group. All other rows are neither rebuilt nor written.
+    """
+    current = materialize(_checksums(warehouse))
+    both = stack([current, report.read().select(current.columns)]).groupBy(current.columns).count()
+    changed = key_set(both.where(F.col("count") == 1), *CUSTOMER.columns)
+    touched = materialize(null_safe_join(warehouse.dim_customer, changed, CUSTOMER.columns, "semi"))
+    lines = warehouse.fact_sales.join(touched, "customer_key", "semi")
+    rows = CUSTOMER.run(warehouse.replace(fact_sales=lines, dim_customer=touched))
+    report.merge(null_safe_join(rows, current, CUSTOMER.columns), delete=changed)
 
 
 def refresh_customer_report(
@@ -87,17 +109,19 @@ def refresh_customer_report(
 ) -> DataFrame:
     """Bring a stored customer report up to date with all invoice revisions, and return it.
 
-    The first run stores the unrevised report as ``customer_report`` under ``target``. A customer
-    who has lost every line disappears from it.
+    The first run stores the unrevised report as ``customer_report`` under ``target``. Every run
+    then rewrites the customers whose lines have changed, by a revision or by a change of the fact
+    or the dimension. A customer who has lost every line disappears.
     """
     warehouse = open_warehouse(spark, source)
     warehouse.require("fact_sales", "dim_customer", "invoice_revisions")
     folder = output_folder(spark, target, "customer-report")
     report = KeyedTable(spark, f"{folder}/customer_report", CUSTOMER.columns)
     if not report.exists():
-        report.write(CUSTOMER.run(warehouse))
-    refresh_revised_customers(report, warehouse)
-    return report.read()
+        unrevised = CUSTOMER.run(warehouse)
+        report.write(null_safe_join(unrevised, _checksums(warehouse), CUSTOMER.columns))
+    refresh_changed_customers(report, _revised(warehouse))
+    return report.read().drop("checksum")
 
 
 def revision_impact_by_year(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,12 +1,13 @@
 """The fact table stored by calendar year."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.functions import measures
 from starledger.functions.periods import DEFAULT_YEAR, in_year
+from starledger.sources.folders import PartitionedFolder
 from starledger.sources.schema import FACT_COLUMNS
 from starledger.sources.scratch import Target, output_folder
-from starledger.sources.tables import YearlyTable
 from starledger.sources.warehouse import Source, Warehouse, open_warehouse
 
 
@@ -20,10 +21,11 @@ def lines_with_year(warehouse: Warehouse) -> DataFrame:
     return warehouse.fact_sales.join(warehouse.dim_date, "date_key", "left")
 
 
-def reload_year(warehouse: Warehouse, table: YearlyTable, year: int | None) -> None:
+def reload_year(warehouse: Warehouse, table: PartitionedFolder, year: int | None) -> None:
     """Replace one stored year, or the undated lines for None, from the warehouse."""
     lines = lines_with_year(warehouse) if year is None else warehouse.dated_lines(in_year(year))
-    table.replace_year(year, _laid_out(lines))
+    of_year = lines.where(F.col("year").eqNullSafe(year))
+    table.write(_laid_out(of_year), replaces=lambda stored_year: stored_year == year)
 
 
 def store_fact_by_year(
@@ -31,12 +33,14 @@ def store_fact_by_year(
 ) -> DataFrame:
     """Store the fact with one folder per year, reload one year, and total each stored year.
 
-    The first run fills ``fact_sales`` under ``target``; later runs only reload ``year``. Nothing
-    is shuffled, since each task writes its own file for each year that it meets. Hand the table
-    to ``Warehouse.with_fact_by_year`` to make period reports read only their years.
+    The first run fills ``fact_sales`` under ``target``, which any Parquet reader can open; later
+    runs only reload ``year``. Nothing is shuffled, since each task writes its own file for each
+    year that it meets. Hand the table to ``Warehouse.with_fact_by_year`` to make period reports
+    read only their years.
     """
     warehouse = open_warehouse(spark, source)
-    table = YearlyTable(spark, f"{output_folder(spark, target, 'yearly-fact')}/fact_sales")
+    folder = output_folder(spark, target, "yearly-fact")
+    table = PartitionedFolder(spark, f"{folder}/fact_sales", ["year"]).resume()
     if not table.exists():
         table.write(_laid_out(lines_with_year(warehouse)))
     reload_year(warehouse, table, year)

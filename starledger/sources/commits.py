@@ -21,6 +21,8 @@ class Commit:
     merged_keys: list[str] = field(default_factory=list)
     # The last micro-batch included, if a stream feeds the table.
     last_batch: int | None = None
+    # The stamp of the sources that the main data was made from, if its job keeps track.
+    basis: str | None = None
 
 
 class CommitLog:

@@ -26,6 +26,21 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file or below a folder."""
+    files, path = locate(spark, location)
+    return files.getContentSummary(path).getLength()
+
+
+def move(spark: SparkSession, location: str, destination: str) -> None:
+    """Rename a file or folder to a place where there is none yet."""
+    files, path = locate(spark, location)
+    _, new_path = locate(spark, destination)
+    files.mkdirs(new_path.getParent())
+    if files.exists(new_path) or not files.rename(path, new_path):
+        raise OSError(f"cannot move {location} to {destination}")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     files, path = locate(spark, location)

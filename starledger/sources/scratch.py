@@ -9,11 +9,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.session import configured
 from starledger.sources.files import locate
 
 Target = str | os.PathLike | None
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 
@@ -80,25 +81,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """Store the result of ``steps``, and free the folders and shuffle files that led to it."""
-    path = _new_rows_path(spark)
-    with scratch_scope(spark), freeing_shuffles(spark):
-        return _written(steps(), path)
-
-
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, let Spark free each action's shuffle files as soon as the action ends.
+    """Store the result of ``steps``, and free the folders and shuffle files that led to it.
 
-    Otherwise they stay until a garbage collection happens, and the steps of a job that stores
-    its intermediate results add up on the executors' disks.
+    Spark would keep shuffle files until a garbage collection happens, so that the steps of a long
+    job would add up on the executors' disks.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    path = _new_rows_path(spark)
+    with scratch_scope(spark), configured(spark, _FREE_SHUFFLES):
+        return _written(steps(), path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -12,19 +12,16 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starledger.operators.joins import null_safe_join
 from starledger.sources.commits import Commit, CommitLog
-from starledger.sources.files import list_names
+from starledger.sources.files import size_of
 
 logger = logging.getLogger(__name__)
 
-# Spark's name for the partition folder of a null value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class StoredTable:
     """A Parquet table that is replaced as a whole or appended to."""
@@ -53,11 +50,19 @@ class StoredTable:
         """The table as it stands now; later changes do not affect the returned rows."""
         commit = self._latest()
         main = self._scan(commit.folders, StructType.fromJson(commit.schema))
-        return self._with_merges(main, commit) if commit.merged_keys else main
+        if not commit.merged_keys:
+            return main
+        rows, keys = self._merges(commit)
+        untouched = null_safe_join(main, keys, commit.key_columns, "anti")
+        return untouched.unionByName(rows.drop("_version"))
+
+    def is_based_on(self, basis: str) -> bool:
+        """Whether the table was last written with that stamp of its sources."""
+        return self._latest_or_empty().basis == basis
 
-    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        previous = replace(self._latest_or_empty(), merged_rows=[], merged_keys=[])
+    def write(self, rows: DataFrame, batch_id: int | None = None, basis: str | None = None) -> None:
+        """Make ``rows`` the whole table, noting the stamp of the sources that they come from."""
+        previous = replace(self._latest_or_empty(), merged_rows=[], merged_keys=[], basis=basis)
         self._commit(previous, batch_id, schema=rows.schema.jsonValue(), folders=self._save(rows))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -70,7 +75,7 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table as one load, so that it is quicker to read."""
-        self.write(self.read())
+        self.write(self.read(), basis=self._latest().basis)
 
     def _latest(self) -> Commit:
         commit = self._log.latest()
@@ -90,88 +95,36 @@ class StoredTable:
     def _absolute(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("parquet")
-
     def _save(self, rows: DataFrame) -> list[str]:
         folder = f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        self._writer(rows).save(self._absolute(folder))
+        rows.write.parquet(self._absolute(folder))
         return [folder]
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(*columns).limit(0)
-        reader = self._reader().schema(schema).option("basePath", self._absolute(""))
-        return reader.load([self._absolute(folder) for folder in folders]).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self._absolute(""))
+        return reader.parquet(*map(self._absolute, folders)).select(*schema.names)
 
-    def _with_merges(self, main: DataFrame, commit: Commit) -> DataFrame:
-        """Give every merged key the rows, if any, of the last merge that named it."""
+    def _merges(self, commit: Commit, first: int = 0) -> tuple[DataFrame, DataFrame]:
+        """From the merge ``first`` on: each key's rows in its last merge, and all the keys."""
         versioned = StructType.fromJson(commit.schema).add("_version", "long")
         stamp = [*commit.key_columns, "_version"]
-        rows = self._scan(commit.merged_rows, versioned)
-        keys = self._scan(commit.merged_keys, StructType([versioned[name] for name in stamp]))
+        rows = self._scan(commit.merged_rows[first:], versioned)
+        keys = self._scan(commit.merged_keys[first:], StructType([versioned[n] for n in stamp]))
         if len(commit.merged_keys) > 1:
             newest = keys.groupBy(*commit.key_columns).agg(F.max("_version").alias("_version"))
             rows = null_safe_join(rows, newest, stamp, "semi")
-        untouched = null_safe_join(main, keys, commit.key_columns, "anti")
-        return untouched.unionByName(rows.drop("_version"))
-
-
-class YearlyTable(StoredTable):
-    """A table with one folder per value of its ``year`` column."""
-
-    def replace_year(self, year: int | None, rows: DataFrame) -> None:
-        """Swap one year for that year's part of ``rows``; the other folders stay as they are."""
-        previous = self._latest()
-        suffix = f"/year={_NULL_PARTITION if year is None else year}"
-        kept = [folder for folder in previous.folders if not folder.endswith(suffix)]
-        added = self._save(rows.where(F.col("year").eqNullSafe(year)))
-        self._commit(previous, None, folders=kept + added)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows).partitionBy("year")
-
-    def _save(self, rows: DataFrame) -> list[str]:
-        (load,) = super()._save(rows)
-        names = list_names(self.spark, self._absolute(load))
-        return [f"{load}/{name}" for name in names if name.startswith("year=")]
-
-
-class YearlyCsvTable(YearlyTable):
-    """A yearly table as UTF-8 CSV with headers, from which every value reads back unchanged.
-
-    Quotes inside a value are doubled. Null is an empty field and the empty string is ``""``.
-    """
-
-    _DIALECT = {
-        "header": True,
-        "encoding": "UTF-8",
-        "escape": '"',
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    }
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows).format("csv").options(**self._DIALECT)
-
-    def _reader(self) -> DataFrameReader:
-        # Spark reads a quoted empty string as null unless the null marker is some other text.
-        unused_text = uuid.uuid4().hex
-        return self.spark.read.format("csv").options(
-            **self._DIALECT, multiLine=True, nullValue=unused_text, mode="FAILFAST"
-        )
+        return rows, keys
 
 
 class KeyedTable(StoredTable):
     """A table whose rows are replaced by key, at the cost of writing only those rows.
 
     A key may have any number of rows, and null is a key like any other. Merges are kept beside
-    the main data and applied on reading, until more than ``max_pending`` have piled up.
+    the main data and applied on reading. When more than ``max_pending`` have piled up, the newest
+    are folded into one. The main data is rewritten only once the merges have grown as large.
     """
 
     def __init__(
@@ -211,7 +164,27 @@ class KeyedTable(StoredTable):
             merged_keys=merged_keys,
         )
         if len(merged_keys) > self.max_pending:
+            self._fold_newest()
+
+    def _fold_newest(self) -> None:
+        """Rewrite the newest merges as one, stopping at any part that is larger than all newer."""
+        commit = self._latest()
+        parts = [commit.folders, *zip(commit.merged_rows, commit.merged_keys)]
+        sizes = [sum(size_of(self.spark, self._absolute(name)) for name in part) for part in parts]
+        kept = len(commit.merged_keys) - 2
+        while kept >= 0 and sizes[kept] <= sum(sizes[kept + 1 :]):
+            kept -= 1
+        if kept < 0:
             self.compact()
+            return
+        rows, keys = self._merges(commit, kept)
+        keys = keys.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
+        self._commit(
+            commit,
+            None,
+            merged_rows=commit.merged_rows[:kept] + self._save(rows),
+            merged_keys=commit.merged_keys[:kept] + self._save(keys),
+        )
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

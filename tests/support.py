@@ -12,13 +12,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starledger import Warehouse
 from starledger.jobs import Job, equivalent_sql
-from starledger.sources.commits import CommitLog
+from starledger.sources import files as small_files
 from starledger.sources.schema import SCHEMAS
 from starledger.sources.warehouse import table_path
 
@@ -32,6 +33,8 @@ _SPARK_TYPE_NAMES = {
 
 def sample_folder(scale: str) -> Path:
     """One of the generated sample warehouses."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 
@@ -135,12 +138,21 @@ class Stopped(Exception):
 @contextmanager
 def stopped_after(commits: int):
     """Let the job make that many commits, then end it just before the next one."""
-    add, allowed = CommitLog.add, iter(range(commits))
+    publish, allowed = small_files.publish_text, iter(range(commits))
 
-    def add_or_stop(log, commit):
+    def publish_or_stop(*arguments):
         if next(allowed, None) is None:
             raise Stopped
-        add(log, commit)
+        publish(*arguments)
 
-    with mock.patch.object(CommitLog, "add", add_or_stop), pytest.raises(Stopped):
+    stops = pytest.raises((Stopped, StreamingQueryException))
+    with mock.patch.object(small_files, "publish_text", publish_or_stop), stops:
         yield
+
+
+def corrupt(paths: Iterable[Path]) -> None:
+    """Make files unreadable, to prove that a job does not open them."""
+    paths = list(paths)
+    assert paths
+    for path in paths:
+        path.write_text("deliberately corrupted for the test")

@@ -34,6 +34,16 @@ def test_broken_warehouse_ends_with_a_message(folder, capsys):
     assert "table dim_customer is missing" in capsys.readouterr().err
 
 
+def test_ambiguous_id_ends_with_a_message_unless_set_aside(folder, capsys):
+    # The customers are made up for the test.
+    deliver(folder, dim_customer=[(1, 101, "Ana", None, None), (2, 101, "Ana", None, None)])
+    with pytest.raises(SystemExit, match="1"):
+        main(["customers_active_in_period", str(folder)])
+    assert "held by several rows" in capsys.readouterr().err
+    main(["customers_active_in_period", str(folder), "--set-aside-ambiguous"])
+    assert "position" in capsys.readouterr().out
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit, match="0"):
         main(["--help"])

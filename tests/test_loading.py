@@ -4,12 +4,24 @@ The customers and the damaged records are made up for the tests.
 """
 
 import datetime
-from pathlib import Path
+
+import pytest
 
 from starledger.plans import loading
+from starledger.plans.loading.customer_edits import KeyConflictError
 from starledger.plans.reports.definitions import CUSTOMER
-from starledger.sources.tables import KeyedTable, StoredTable, YearlyCsvTable, YearlyTable
-from tests.support import assert_rows, calendar, frame, line, rows_of, stopped_after, warehouse_of
+from starledger.sources.tables import KeyedTable, StoredTable
+from tests.support import (
+    assert_rows,
+    calendar,
+    corrupt,
+    deliver,
+    frame,
+    line,
+    rows_of,
+    stopped_after,
+    warehouse_of,
+)
 
 NOON = datetime.datetime(2013, 1, 1, 12)
 ANA = (101, "Ana", "Pérez", "Spain")
@@ -51,13 +63,16 @@ def test_reloading_a_year_leaves_the_other_folders_alone(spark, tmp_path):
     warehouse = warehouse_of(spark, fact_sales=sales, dim_date=calendar("2009-12-31", "2010-01-01"))
     with stopped_after(1):
         loading.store_fact_by_year(spark, warehouse, target=tmp_path)
-    table = YearlyTable(spark, tmp_path / "fact_sales")
-    before = set(table.live_folders())
+    table = tmp_path / "fact_sales"
+    before = set(table.rglob("*.parquet"))
 
     doubled = warehouse.replace(fact_sales=frame(spark, sales * 2, "fact_sales"))
     totals = loading.store_fact_by_year(spark, doubled, 2010, tmp_path)
     assert_rows(totals.select("year", "lines"), [(2009, 1), (2010, 2), (None, 1)])
-    assert {Path(folder).name for folder in before ^ set(table.live_folders())} == {"year=2010"}
+    assert {file.parent.name for file in before ^ set(table.rglob("*.parquet"))} == {"year=2010"}
+    assert list(tmp_path.rglob("year=2010")) == [table / "year=2010"]
+    plain = spark.read.parquet(str(table))
+    assert_rows(plain.groupBy("year").count(), [(2009, 1), (2010, 2), (None, 1)])
 
 
 def test_revisions_may_come_repeated_late_and_in_pieces(spark, tmp_path):
@@ -137,7 +152,9 @@ def test_rebuilding_days_of_the_summary_leaves_the_others(spark, tmp_path):
     assert_rows(genre_days, [(None, 1), (20100101, 1), (20100102, 9)])
 
     no_tables = warehouse_of(spark)
-    answers = loading.period_reports_from_summary(spark, no_tables, 20100101, None, tmp_path)
+    answers = loading.period_reports_from_summary(
+        spark, no_tables, 20100101, None, tmp_path, as_stored=True
+    )
     assert_rows(answers, [("genre", "Rock", 2, 10), ("artist", "Alfa", 2, 10)])
 
 
@@ -151,10 +168,93 @@ def test_export_counts_only_once_finished_and_replaces_the_last(spark, tmp_path)
         )
         return loading.export_customer_report(spark, warehouse, tmp_path)
 
-    files = YearlyCsvTable(spark, tmp_path / "customer_report_csv")
+    files = tmp_path / "customer_report_csv"
     with stopped_after(0):
         export(line(day=20091231))
-    assert not files.exists()
+    assert not (files / "_SUCCESS").exists()
     export(line(day=20091231), line(day=20100101))
-    assert [Path(folder).name for folder in files.live_folders()] == ["year=2009", "year=2010"]
+    assert sorted(tmp_path.rglob("year=*")) == [files / "year=2009", files / "year=2010"]
     assert rows_of(export(line(day=20100101, total="2"))) == [(2010, *ANA, 1, 1, 2)]
+    assert list(tmp_path.rglob("year=*")) == [files / "year=2010"]
+    assert (files / "_SUCCESS").exists()
+    assert_rows(spark.read.csv(str(files), header=True).select("year", "amount"), [(2010, "2.00")])
+
+
+def test_a_period_of_the_summary_is_read_and_rebuilt_without_the_others(spark, tmp_path):
+    days = (None, -1, 20091231, 20100101, 20100115, 20100201, 99991231)
+    star = deliver(
+        tmp_path / "star",
+        fact_sales=[line(day=key) for key in days],
+        dim_track=[(1, "Rock", "Alfa")],
+        dim_customer=[],
+        dim_billing_location=[],
+    )
+    loading.build_daily_summary(spark, star, target=tmp_path)
+    files = list((tmp_path / "daily_summary").rglob("*.parquet"))
+    others = [file for file in files if "month=201001" not in file.parts]
+    corrupt(others)
+
+    def january():
+        answers = loading.period_reports_from_summary(spark, star, 20100101, 20100131, tmp_path)
+        return answers.where("report = 'genre'")
+
+    assert_rows(january(), [("genre", "Rock", 2, 2)])
+    assert all(file.exists() for file in files)
+    deliver(star, fact_sales=[line(day=20100115, total="5")])
+    assert_rows(january(), [("genre", "Rock", 3, 7)])
+    assert all("corrupted" in file.read_text() for file in others)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        loading.apply_invoice_revisions,
+        loading.refresh_customer_report,
+        loading.upsert_customers,
+        loading.period_reports_from_summary,
+        loading.sales_report_after_deliveries,
+    ],
+)
+def test_rerun_on_a_grown_warehouse_equals_a_fresh_run(spark, tmp_path, job):
+    moved, sam = (101, "Ana", "Pérez", "Peru"), (100, "Sam", "Roe", "Chile")
+    star = deliver(
+        tmp_path / "star",
+        fact_sales=[line(1, 1), line(2, 2), line(3, 9)],
+        dim_customer=[(1, *ANA), (2, *LUIS)],
+        dim_track=[(1, "Rock", "Alfa")],
+        dim_billing_location=[(1, "Spain")],
+        dim_date=calendar("2010-06-15", "2010-06-15"),
+        sales_feed=[(1, "a.csv", NOON, "8,1,1,20100615,1,1,1")],
+        invoice_revisions=[revision(1, 1, total="5")],
+        customer_updates=[(1, *moved, NOON), (2, *sam, NOON)],
+    )
+    before = rows_of(job(spark, star, target=tmp_path / "kept"))
+    more_lines = [line(invoice, key, total="100") for invoice, key in ((1, 1), (5, 2), (6, 3))]
+    deliver(star, fact_sales=more_lines, dim_customer=[(3, *KIM), (4, *ANA)])
+    fresh = rows_of(job(spark, star))
+    assert set(fresh) != set(before)
+    assert_rows(job(spark, star, target=tmp_path / "kept"), fresh)
+
+
+def test_upsert_fails_if_the_source_takes_an_assigned_key(spark, tmp_path):
+    def upsert(*customers):
+        warehouse = warehouse_of(
+            spark, dim_customer=customers, fact_sales=[], customer_updates=[(1, *LUIS, NOON)]
+        )
+        return loading.upsert_customers(spark, warehouse, tmp_path)
+
+    assert_rows(upsert((1, *ANA)), [(1, *ANA, "unchanged"), (2, *LUIS, "inserted")])
+    with pytest.raises(KeyConflictError, match="now uses the key 2"):
+        upsert((1, *ANA), (2, *KIM))
+
+
+def test_new_keys_are_found_whatever_keys_are_in_use(spark):
+    used = [-(2**63), 1, 2**62 - 1, 2**62, 2**63 - 1]
+    warehouse = warehouse_of(
+        spark,
+        dim_customer=[],
+        fact_sales=[line(customer=key) for key in used],
+        customer_updates=[(1, *ANA, NOON), (2, *LUIS, NOON)],
+    )
+    keys = {row.customer_key for row in loading.upsert_customers(spark, warehouse).collect()}
+    assert len(keys - {None, *used}) == 2

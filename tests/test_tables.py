@@ -2,16 +2,21 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starledger import open_warehouse
+from starledger.sources import files
 from starledger.sources.commits import Commit, CommitLog
-from starledger.sources.scratch import materialize, scratch_scope, shared_folder
-from starledger.sources.tables import KeyedTable, StoredTable, YearlyCsvTable, YearlyTable
-from tests.support import assert_rows, frame
+from starledger.sources.folders import CsvFolder, PartitionedFolder
+from starledger.sources.scratch import materialize, materialize_steps, scratch_scope, shared_folder
+from starledger.sources.stamps import stamp
+from starledger.sources.tables import KeyedTable, StoredTable
+from tests.support import assert_rows, deliver, frame, line
 
 # Made up to be as awkward for CSV as possible.
 AWKWARD_TEXT = [
@@ -61,23 +66,50 @@ def test_merges_replace_delete_and_revive_keys_across_compaction(spark, tmp_path
     assert_rows(table.read(), [*expected, (2, "j")])
 
 
+def test_small_merges_are_folded_without_rewriting_the_main_data(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], max_pending=2)
+    table.write(pairs(spark, *((key, "old") for key in range(50_000))))
+    (main,) = table.live_folders()
+    for key in range(5):
+        table.merge(pairs(spark, (key, "new"), (9, f"last {key}")), delete=pairs(spark, (8, None)))
+    assert table.live_folders()[0] == main
+    assert len(table.live_folders()) <= 5
+    expected = [*((key, "new") for key in range(5)), (5, "old"), (9, "last 4")]
+    assert_rows(table.read().where("key < 6 OR key IN (8, 9)"), expected)
+
+
 def test_a_year_can_be_emptied_and_the_null_year_replaced(spark, tmp_path):
-    table, schema = YearlyTable(spark, tmp_path), "year int, value string"
+    table, schema = PartitionedFolder(spark, tmp_path / "years", ["year"]), "year int, value string"
     table.write(frame(spark, [(2010, "a"), (None, "b")], schema))
-    table.replace_year(2010, frame(spark, [(2011, "another year")], schema))
-    table.replace_year(None, frame(spark, [(None, "c")], schema))
+    table.write(frame(spark, [], schema), replaces=lambda year: year == 2010)
+    table.write(frame(spark, [(None, "c")], schema), replaces=lambda year: year is None)
     assert_rows(table.read(), [(None, "c")])
-    table.replace_year(None, frame(spark, [], schema))
+    table.write(frame(spark, [], schema), replaces=lambda year: year is None)
     assert_rows(table.read(), [])
 
 
+def test_change_that_stopped_while_renaming_is_recognised_and_finished(spark, tmp_path):
+    table, schema = PartitionedFolder(spark, tmp_path / "years", ["year"]), "year int, value string"
+    table.write(frame(spark, [(2009, "a"), (2010, "b"), (2011, "c")], schema))
+    move, allowed = files.move, iter(range(4))
+
+    def move_or_stop(*arguments):
+        next(allowed)
+        move(*arguments)
+
+    with mock.patch.object(files, "move", move_or_stop), pytest.raises(StopIteration):
+        table.write(frame(spark, [(2010, "d"), (2011, "e")], schema), lambda year: year > 2009)
+    assert not table.exists()
+    assert_rows(table.resume().read(), [(2009, "a"), (2010, "d"), (2011, "e")])
+
+
 def test_csv_round_trip_is_exact(spark, tmp_path):
     rows = [(2010, text, index, text) for index, text in enumerate(AWKWARD_TEXT)]
     rows.append((2011, None, None, None))
-    table = YearlyCsvTable(spark, tmp_path)
+    table = CsvFolder(spark, tmp_path / "export", ["year"])
     table.write(frame(spark, rows, "year int, first string, number int, last string"))
     assert_rows(table.read(), rows)
-    (only_nulls,) = Path(table.live_folders()[1]).glob("*.csv")
+    (only_nulls,) = Path(table.path, "year=2011").glob("*.csv")
     assert only_nulls.read_text() == "first,number,last\n,,\n"
 
 
@@ -93,6 +125,31 @@ def test_scratch_scope_removes_only_what_was_written_inside_it(spark):
     assert not inside.exists()
 
 
+def test_steps_leave_only_their_result(spark):
+    between = []
+
+    def steps():
+        rows = materialize(pairs(spark, (1, "a")))
+        between.extend(rows.inputFiles())
+        return rows.distinct()
+
+    assert_rows(materialize_steps(spark, steps), [(1, "a")])
+    assert between and not any(Path(urlparse(file).path).exists() for file in between)
+
+
+def test_stamp_follows_files_filters_and_content(spark, tmp_path):
+    def lines():
+        return open_warehouse(spark, tmp_path).fact_sales
+
+    deliver(tmp_path, fact_sales=[line(1), line(2)])
+    first = stamp(lines())
+    assert first == stamp(lines()) != stamp(lines().where("invoice_id = 1"))
+    deliver(tmp_path, fact_sales=[line(3)])
+    assert stamp(lines()) != first
+    assert stamp(pairs(spark, (1, "a"), (2, None))) == stamp(pairs(spark, (2, None), (1, "a")))
+    assert stamp(pairs(spark, (1, "a"))) != stamp(pairs(spark, (1, "b")))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///c/"})
