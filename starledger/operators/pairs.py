@@ -16,24 +16,20 @@ def suffixed(rows: DataFrame, side: str, *keep: str) -> DataFrame:
     return rows.toDF(*(name if name in keep else f"{name}_{side}" for name in rows.columns))
 
 
-def name_pairs(pairs: DataFrame, items: DataFrame, order: str) -> DataFrame:
-    """Replace ``item_a`` and ``item_b`` by the columns of those items.
-
-    All ``*_a`` and ``*_b`` columns change sides where needed to put the lower ``order`` first.
-    """
-    named = (
-        pairs.join(suffixed(items, "a"), "item_a")
-        .join(suffixed(items, "b"), "item_b")
-        .drop("item_a", "item_b")
-    )
-    in_order = F.col(f"{order}_a") < F.col(f"{order}_b")
-    sided = [name.removesuffix("_a") for name in named.columns if name.endswith("_a")]
-    return named.withColumns(
+def in_order(pairs: DataFrame, order: str) -> DataFrame:
+    """Let the ``*_a`` and ``*_b`` columns change sides to put the lower ``order`` first."""
+    stays = F.col(f"{order}_a") < F.col(f"{order}_b")
+    sided = [name.removesuffix("_a") for name in pairs.columns if name.endswith("_a")]
+    return pairs.withColumns(
         {
-            f"{name}_{own}": F.when(in_order, F.col(f"{name}_{own}")).otherwise(
-                F.col(f"{name}_{other}")
-            )
+            name + own: F.when(stays, F.col(name + own)).otherwise(F.col(name + other))
             for name in sided
-            for own, other in ("ab", "ba")
+            for own, other in (("_a", "_b"), ("_b", "_a"))
         }
     )
+
+
+def name_pairs(pairs: DataFrame, items: DataFrame, order: str) -> DataFrame:
+    """Replace ``item_a`` and ``item_b`` by the columns of those items, lower ``order`` first."""
+    named = pairs.join(suffixed(items, "a"), "item_a").join(suffixed(items, "b"), "item_b")
+    return in_order(named.drop("item_a", "item_b"), order)

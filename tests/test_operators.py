@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from starledger.operators import overlap
 from starledger.operators.components import connected_components
 from starledger.operators.overlap import neighbor_counts, overlapping_pairs
 from starledger.operators.pagerank import shared_group_pagerank
@@ -148,6 +149,45 @@ def test_a_group_of_everything_is_never_paired(spark):
     assert_rows(neighbors.groupBy("neighbors").count(), [(size - 1, size)])
 
 
+def test_fifty_groups_of_everything_take_linear_work(spark, monkeypatch):
+    join, joined = overlap._tiled_join, []
+
+    def counting(*arguments):
+        rows = join(*arguments)
+        joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(overlap, "_tiled_join", counting)
+    size = 2000
+    # Each item is in the 50 common groups and 60 more, which it shares with its twin alone.
+    own = F.transform(F.sequence(F.lit(1), F.lit(60)), lambda n: -n - 60 * F.floor(F.col("id") / 2))
+    groups = F.explode(F.concat(F.sequence(F.lit(1), F.lit(50)), own)).alias("group")
+    members = spark.range(size).select(groups, F.col("id").alias("item"))
+    pairs = overlapping_pairs(
+        members, 1, lambda n: F.ceil(n * 3 / 10), lambda both, a, b: 10 * both >= 3 * (a + b - both)
+    )
+    assert_rows(pairs, [(item, item + 1, 110, 110, 110) for item in range(0, size, 2)])
+    assert_rows(neighbor_counts(members).groupBy("neighbors").count(), [(size - 1, size)])
+    assert sum(joined) < 2 * members.count()
+
+
+def test_similarity_is_exact_when_the_smaller_item_sets_more_aside(spark, memberships):
+    pairs = overlapping_pairs(
+        frame(spark, memberships, MEMBERS),
+        min_groups=2,
+        least_shared=lambda groups: F.ceil(groups / 4),
+        qualifies=lambda shared, groups_a, groups_b: 5 * shared >= groups_a + groups_b,
+        tile_size=2,
+    )
+    groups = {item: own for item, own in groups_of(memberships).items() if len(own) >= 2}
+    expected = [
+        (a, b, len(groups[a]), len(groups[b]), len(groups[a] & groups[b]))
+        for a, b in itertools.combinations(sorted(groups), 2)
+        if 4 * len(groups[a] & groups[b]) >= len(groups[a] | groups[b])
+    ]
+    assert_rows(pairs, expected)
+
+
 def test_neighbor_counts_are_exact_when_large_groups_are_set_aside(spark, memberships):
     expected = [
         (item, sum(map(bool, row.values()))) for item, row in pair_weights(memberships).items()
