@@ -1,9 +1,13 @@
 """Recognising customer records that are one person.
 
 An account is all the keys under one customer id. Two accounts are one person if they were seen at
-the same place, a home country or a billing address, under the same name or names one typo apart.
-Every edit counts as a sighting, so a move or a change of name does not hide a match. A name that
-many accounts bear at one place is common there and is evidence of nothing.
+the same place, a home country or a billing address, under the same name or names one typo apart,
+and chance is a poor explanation for that. Every edit counts as a sighting, so a move or a change of
+name does not hide a match.
+
+The ``chance`` of a name at a place is how many unrelated people there are expected to bear it: the
+people at the place, times the shares of the first and of the last name. It is low for any name at
+a private address, and in a country only for a name that the data shows to be rare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,13 +25,17 @@ from starledger.sources.scratch import Target, materialize, output_folder
 from starledger.sources.tables import store
 from starledger.sources.warehouse import Source, Warehouse, open_warehouse
 
-# Shorter full names are one letter apart too often for that to suggest a typo.
-_MIN_LENGTH_FOR_TYPOS = 10
+# Shares are taken as if there were so many more people, so that little data proves no name rare.
+_UNSEEN_PEOPLE = 100
+# A country is never private, however few of its people are customers.
+_UNSEEN_COMPATRIOTS = 1000
+_COUNTRY = "country:"
 
 
 def _full_name() -> Column:
+    """First and last name with a tab between, which a plain name never holds."""
     first, last = (F.nullif(plain(part), F.lit("")) for part in ("first_name", "last_name"))
-    return F.concat(first, F.lit(" "), last).alias("name")
+    return F.concat(first, F.lit("\t"), last).alias("name")
 
 
 def _sightings(warehouse: Warehouse) -> DataFrame:
@@ -43,7 +51,7 @@ def _sightings(warehouse: Warehouse) -> DataFrame:
     )
     edited = warehouse.table("customer_updates").join(accounts, "customer_id")
     addresses = warehouse.fact_sales.select("customer_key", "billing_location_key").distinct()
-    country = F.concat(F.lit("country:"), F.nullif(plain("country"), F.lit(""))).alias("place")
+    country = F.concat(F.lit(_COUNTRY), F.nullif(plain("country"), F.lit(""))).alias("place")
     address = F.concat(F.lit("address:"), F.col("billing_location_key").cast("string"))
     named = materialize(registered.select("customer_key", "node", _full_name(), country).distinct())
     billed = named.drop("place").distinct().join(addresses, "customer_key")
@@ -60,21 +68,48 @@ def _sightings(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def identity_links(warehouse: Warehouse, max_namesakes: int) -> DataFrame:
-    """Customer keys ``node_a`` and ``node_b`` of one person, with the ``reason`` and ``place``."""
-    sightings = materialize(_sightings(warehouse))
-    telling = materialize(
-        sightings.groupBy("name", "place")
-        .agg(F.min("node").alias("node"), F.count("*").alias("accounts"))
-        .where(F.col("accounts") <= max_namesakes)
-        .drop("accounts")
+def _chances(sightings: DataFrame) -> DataFrame:
+    """Per ``name`` and ``place``: the lowest ``node`` there, and the ``chance`` of a namesake."""
+    in_country, people = F.col("place").startswith(_COUNTRY), F.col("people")
+    # Accounts of one name at one address are presumed one person, and in one country as many.
+    blocks = materialize(
+        sightings.groupBy("name", "place").agg(
+            F.min("node").alias("node"),
+            F.when(in_country, F.count("*")).otherwise(1).alias("people"),
+        )
+    )
+    parts = blocks.select("*", F.posexplode(F.split("name", "\t")).alias("part", "spelling"))
+    counted = parts.withColumn("anywhere", blocks.agg(F.sum(people)).scalar())
+    for name, rows, keys in (
+        ("here", blocks, ["place"]),
+        ("bearers_here", parts, ["place", "part", "spelling"]),
+        ("bearers_anywhere", parts, ["part", "spelling"]),
+    ):
+        counted = counted.join(materialize(rows.groupBy(keys).agg(F.sum(people).alias(name))), keys)
+
+    def others(count: str) -> Column:
+        """Without the two accounts in question, which say nothing about chance."""
+        return F.col(count) - F.least(people, F.lit(2))
+
+    shares = (
+        (others(f"bearers_{scope}") + 1) / (others(scope) + _UNSEEN_PEOPLE)
+        for scope in ("here", "anywhere")
+    )
+    strangers = others("here") + F.when(in_country, _UNSEEN_COMPATRIOTS).otherwise(1)
+    return counted.groupBy("name", "place", "node").agg(
+        (F.max(strangers) * F.product(F.greatest(*shares))).alias("chance")
     )
+
+
+def identity_links(warehouse: Warehouse, max_chance: float) -> DataFrame:
+    """Keys ``node_a`` and ``node_b`` of one person, with ``reason``, ``place`` and ``chance``."""
+    sightings = materialize(_sightings(warehouse))
+    telling = materialize(_chances(sightings).where(F.col("chance") <= max_chance))
     same_name = suffixed(sightings, "a", "name", "place").join(
         suffixed(telling, "b", "name", "place"), ["name", "place"]
     )
-    names = telling.select("name").where(F.length("name") >= _MIN_LENGTH_FOR_TYPOS).distinct()
     misspelled = (
-        one_edit_pairs(names, "name")
+        one_edit_pairs(telling.select("name").distinct(), "name")
         .join(suffixed(telling, "a", "place"), "name_a")
         .join(suffixed(telling, "b", "place"), ["name_b", "place"])
     )
@@ -83,12 +118,13 @@ def identity_links(warehouse: Warehouse, max_namesakes: int) -> DataFrame:
     return (
         stack(links.withColumn("reason", F.lit(reason)) for reason, links in reasons.items())
         .where(F.col("node_a") != F.col("node_b"))
-        .select("node_a", "node_b", "reason", "place")
+        .withColumn("chance", F.greatest("chance_a", "chance_b"))
+        .select("node_a", "node_b", "reason", "place", "chance")
     )
 
 
 def resolve_customer_identities(
-    spark: SparkSession, source: Source, max_namesakes: int = 3, target: Target = None
+    spark: SparkSession, source: Source, max_chance: float = 0.05, target: Target = None
 ) -> DataFrame:
     """Sales per person, merging records despite new ids, misspelled names and moves.
 
@@ -97,11 +133,11 @@ def resolve_customer_identities(
     and no sales, and takes part once it has been loaded into the dimension.
 
     Under ``target``, ``people`` maps each customer key to its person and ``links`` gives the reason
-    for each match. Look those over: true namesakes with a rare name in one country are merged too.
+    for each match, with the chance that it is a coincidence. None has more than ``max_chance``.
     """
     warehouse = open_warehouse(spark, source)
     folder = output_folder(spark, target, "identities")
-    links = store(identity_links(warehouse, max_namesakes), f"{folder}/links")
+    links = store(identity_links(warehouse, max_chance), f"{folder}/links")
     keys = warehouse.dim_customer.select(F.col("customer_key").alias("node")).distinct()
     components = connected_components(keys, links).drop("size")
     people = store(components.toDF("customer_key", "person_key"), f"{folder}/people")

@@ -10,29 +10,29 @@ from pyspark.sql import functions as F
 from starledger.functions.measures import is_purchase, ratio, sole_value
 from starledger.functions.text import tidy
 from starledger.operators.joins import stack
+from starledger.operators.ranking import top_per_group
 from starledger.plans.models.results import store_with_quality
 from starledger.sources.scratch import Target, materialize, output_folder
 from starledger.sources.warehouse import Source, open_warehouse
 
-# The artist casts up to one vote. The buyers share another, and are asked only if the artist's
-# genre lacks a majority. The catalogue casts a fraction of a vote, as a last resort.
-_MAJORITY = 0.5
+# The artist casts up to one vote, and all buyers share another. The catalogue casts a fraction of
+# a vote, as a last resort.
 _CATALOGUE_WEIGHT = 0.25
 
 
-def _tastes(tracks: DataFrame, *voter: str) -> DataFrame:
+def _tastes(tracks: DataFrame, voter: str) -> DataFrame:
     """Per voter, a ``taste``: its number of labelled tracks and its two commonest genres.
 
     Two are enough, since leaving one label out can promote only the second.
     """
-    genres = F.collect_list(F.struct((-F.col("count")).alias("descending"), "known_genre"))
-    leaders = F.slice(F.sort_array(genres), 1, 2)
+    counts = tracks.dropna(subset="known_genre").groupBy(voter, "known_genre").count()
+    leader = F.struct((-F.col("count")).alias("descending"), "known_genre")
     return (
-        tracks.dropna(subset="known_genre")
-        .groupBy(*voter, "known_genre")
-        .count()
-        .groupBy(*voter)
-        .agg(F.struct(F.sum("count").alias("labelled"), leaders.alias("leaders")).alias("taste"))
+        top_per_group(counts, [voter], [F.desc("count"), "known_genre"], 2)
+        .groupBy(voter)
+        .agg(F.collect_list(leader).alias("leaders"))
+        .join(counts.groupBy(voter).agg(F.sum("count").alias("labelled")), voter)
+        .select(voter, F.struct("labelled", "leaders").alias("taste"))
     )
 
 
@@ -64,7 +64,7 @@ def _artist_votes(tracks: DataFrame, labels: DataFrame) -> DataFrame:
     return _votes(credits.join(materialize(_tastes(credits, "artist")), "artist"))
 
 
-def _buyer_votes(lines: DataFrame, labels: DataFrame, settled: DataFrame) -> DataFrame:
+def _buyer_votes(lines: DataFrame, labels: DataFrame) -> DataFrame:
     owned = materialize(
         lines.where(is_purchase())
         .select("customer_key", "track_key")
@@ -74,7 +74,7 @@ def _buyer_votes(lines: DataFrame, labels: DataFrame, settled: DataFrame) -> Dat
     tastes = materialize(_tastes(owned, "customer_key"))
     all_buyers = F.sum("buyers").over(Window.partitionBy("track_key"))
     return (
-        _votes(owned.join(settled, "track_key", "anti").join(tastes, "customer_key"))
+        _votes(owned.join(tastes, "customer_key"))
         .where(F.col("votes") > 0)
         .groupBy("track_key", "genre")
         .agg(F.sum("votes").alias("votes"), F.count("*").alias("buyers"))
@@ -107,10 +107,10 @@ def infer_missing_genre(spark: SparkSession, source: Source, target: Target = No
     tracks = warehouse.dim_track
     known_genre = sole_value(F.nullif("genre_name", F.lit("")))
     labels = materialize(tracks.groupBy("track_key").agg(known_genre.alias("known_genre")))
-    by_artist = materialize(_artist_votes(tracks, labels))
-    settled = by_artist.where(F.col("votes") > _MAJORITY)
-    by_buyers = _buyer_votes(warehouse.fact_sales, labels, settled)
-    by_catalogue = _votes(labels.withColumn("taste", _tastes(labels).scalar()), _CATALOGUE_WEIGHT)
+    by_artist = _artist_votes(tracks, labels)
+    by_buyers = _buyer_votes(warehouse.fact_sales, labels)
+    overall = materialize(_tastes(labels.withColumn("store", F.lit(0)), "store").select("taste"))
+    by_catalogue = _votes(labels.withColumn("taste", overall.scalar()), _CATALOGUE_WEIGHT)
     winners = (
         stack([by_artist, by_buyers, by_catalogue])
         .groupBy("track_key", "genre")

@@ -1,7 +1,7 @@
 """Suggesting artists from what each customer has bought.
 
 An artist's score adds up three signals: its popularity in the store, its popularity in a genre that
-the customer buys, and how often others discovered it right before or after one of the customer's
+the customer buys, and how often others discovered it together with one of the customer's own
 artists. For the first two, each artist stands on two shelves in order of popularity, the store's
 and its main genre's. A customer's best unbought artists are either near the front of a shelf or
 related to one they own, so the exact top list needs no scoring of everyone against every artist.
@@ -14,20 +14,18 @@ from starledger.functions.measures import is_purchase
 from starledger.functions.periods import Day, as_date
 from starledger.operators.joins import stack
 from starledger.operators.ranking import highest_first, top_per_group
-from starledger.operators.windows import SlicedWindow, group_sum, previous, running_sum
+from starledger.operators.windows import SlicedWindow, group_sum, running_sum
 from starledger.plans.models.results import store_with_quality
 from starledger.sources.scratch import Target, materialize, output_folder
 from starledger.sources.warehouse import Source, open_warehouse
 
 # The weights of the signals, where each bought artist gives its genre a weight of 1.
 _STORE_WEIGHT = 20
-_RELATED_WEIGHT = 5
-# Two artists are related only if it is no accident: at least this many customers, and this share
-# of the first one's buyers, went from one to the other. Shares are whole millionths, so that their
-# sums do not depend on row order.
+_RELATED_WEIGHT = 10
+# An artist counts as having so many more buyers, so that a few of them say little.
+_SILENT_BUYERS = 10
+# Votes and shares are whole millionths, so that their sums do not depend on row order.
 _MILLION = 1_000_000
-_MIN_RELATED_CUSTOMERS = 2
-_MIN_RELATED_SHARE = 20_000
 
 _STORE = "store"
 # A long stretch of a shelf is cut into pages, so that a heavy buyer's candidates span tasks.
@@ -75,27 +73,34 @@ def _front_of_shelf(owned: DataFrame, rank: str, size: int) -> DataFrame:
     return pages.withColumn(rank, F.explode(ranks))
 
 
-def _related_artists(bought: DataFrame, artists: DataFrame) -> DataFrame:
-    """Per ``artist``, the ``share`` of its buyers who discovered a ``related`` one next to it.
+def _related_artists(bought: DataFrame, artists: DataFrame, min_share: float) -> DataFrame:
+    """Per ``artist``, the ``share`` of its company that each ``related`` one has.
 
-    Only neighbours in a customer's order of discovery are paired, one pair per purchase.
+    A basket is all artists that a customer discovered on one day. Each of them has one vote there,
+    which the others split evenly. A pair that only meets in baskets whose votes are each below
+    ``min_share`` cannot reach that share. So those large baskets are never paired; their votes are
+    looked up for the pairs that the others have brought together.
     """
-    timeline = SlicedWindow(["customer_key"], ["date", "artist_name"])
-    steps = timeline.apply(timeline.slice(bought.drop("shelf")), related=previous("artist"))
-    both_ways = F.array(
-        F.struct("artist", "related"),
-        F.struct(F.col("related").alias("artist"), F.col("artist").alias("related")),
-    )
-    share = F.call_function("div", F.col("count") * _MILLION, F.col("buyers"))
+    basket, least = ["customer_key", "date"], round(min_share * _MILLION)
+    sizes = bought.groupBy(basket).count().where(F.col("count") > 1)
+    votes = materialize(sizes.select(*basket, F.expr(f"{_MILLION} div (count - 1)").alias("vote")))
+    members = materialize(bought.select(*basket, "artist").join(votes, basket))
+    small, large = members.where(F.col("vote") >= least), members.where(F.col("vote") < least)
+
+    def company(rows: DataFrame) -> DataFrame:
+        return rows.select(*basket, F.col("artist").alias("related"))
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("artist", "related").agg(F.sum("vote").alias("vote"))
+
+    pairs = materialize(added_up(small.join(company(small), basket).where("artist != related")))
+    in_large = pairs.drop("vote").join(large, "artist").join(company(large), [*basket, "related"])
+    share = F.expr(f"vote div (buyers + {_SILENT_BUYERS})").alias("share")
     return (
-        steps.dropna(subset="related")
-        .select(F.inline(both_ways))
-        .groupBy("artist", "related")
-        .count()
-        .where(F.col("count") >= _MIN_RELATED_CUSTOMERS)
+        added_up(stack([pairs, in_large]))
         .join(artists, "artist")
-        .select("artist", "related", share.alias("share"))
-        .where(F.col("share") >= _MIN_RELATED_SHARE)
+        .select("artist", "related", share)
+        .where(F.col("share") >= least)
     )
 
 
@@ -106,12 +111,14 @@ def _best_sellers(customers: DataFrame, artists: DataFrame, size: int) -> DataFr
     return front.join(artists, "artist").select("customer_key", "artist", score)
 
 
-def _personal_candidates(bought: DataFrame, artists: DataFrame, size: int) -> DataFrame:
+def _personal_candidates(
+    bought: DataFrame, artists: DataFrame, size: int, min_related_share: float
+) -> DataFrame:
     """The fronts of each customer's genre shelves, and the artists related to their own."""
     shelves = materialize(bought.groupBy("customer_key", "shelf").agg(F.count("*").alias("owned")))
     from_genres = _front_of_shelf(shelves, "rank", size).join(artists, ["shelf", "rank"])
     related = (
-        bought.join(materialize(_related_artists(bought, artists)), "artist")
+        bought.join(materialize(_related_artists(bought, artists, min_related_share)), "artist")
         .groupBy("customer_key", F.col("related").alias("artist"))
         .agg((F.sum("share") / _MILLION).alias("related_share"))
         .join(artists, "artist")
@@ -155,10 +162,14 @@ def recommend_artists(
     source: Source,
     cutoff: Day = "2012-01-01",
     size: int = 10,
+    min_related_share: float = 0.01,
     target: Target = None,
 ) -> DataFrame:
     """Suggest artists that each customer has not bought, learnt from purchases before ``cutoff``.
 
+    An artist is related to another if it gets at least ``min_related_share`` of the other's
+    company, over all baskets of any size. No score depends on how a name is spelled.
+
     Later purchases only measure the result: ``quality`` under ``target`` holds the share of lists
     that hit one, beside that of a plain best-seller list.
     """
@@ -181,8 +192,8 @@ def recommend_artists(
     bought = discoveries.where(known)
     customers = materialize(bought.groupBy("customer_key").agg(F.count("*").alias("owned")))
     best_sellers = _best_sellers(customers, artists, size)
-    candidates = stack([best_sellers, _personal_candidates(bought, artists, size)])
-    suggestions = _best_unbought(candidates, bought, size)
+    personal = _personal_candidates(bought, artists, size, min_related_share)
+    suggestions = _best_unbought(stack([best_sellers, personal]), bought, size)
 
     def assess(stored: DataFrame) -> DataFrame:
         return _hit_shares(

@@ -1,88 +1,112 @@
-"""Clustering customers by the mix of genres they buy."""
+"""Clustering customers by the mix of genres they buy.
+
+Profiles are sparse: the work follows the genres that each customer has bought, however many the
+catalogue has.
+"""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starledger.functions.measures import is_purchase
+from starledger.operators.ranking import with_position
 from starledger.plans.reports.definitions import GENRE
 from starledger.sources.scratch import Target, materialize, output_folder
 from starledger.sources.tables import store
-from starledger.sources.warehouse import Source, Warehouse, open_warehouse
-
-# A profile is a dense vector with one entry per genre.
-MAX_GENRES = 20_000
-# Squared distances below this are rounding noise around a mean of identical profiles.
-_SAME_PROFILE = 1e-20
-
+from starledger.sources.warehouse import Source, open_warehouse
 
-def _genres(warehouse: Warehouse) -> DataFrame:
-    """One row that lists the catalogue's genres in the order of the profiles' entries."""
-    genres = warehouse.dim_track.select("genre_name").dropna().distinct()
-    if genres.count() > MAX_GENRES:
-        raise ValueError(f"cannot build taste profiles over more than {MAX_GENRES} genres")
-    return materialize(genres.agg(F.sort_array(F.collect_list("genre_name")).alias("genres")))
 
-
-def _profiles(warehouse: Warehouse, genres: DataFrame) -> DataFrame:
-    purchases = warehouse.fact_sales.where(is_purchase())
-    per_genre = GENRE.fine_totals(warehouse, purchases, "customer_key")
-    shares = F.transform(
-        "genres", lambda genre: F.zeroifnull(F.try_element_at("counts", genre)) / F.col("lines")
-    )
+def _profiles(per_genre: DataFrame) -> DataFrame:
+    """Per customer, the ascending numbers of their ``genres`` and the ``shares`` of those."""
+    entries = F.sort_array(F.collect_list(F.struct("genre", "lines"))).alias("entries")
+    shares = F.transform("entries.lines", lambda own: own / F.col("lines")).alias("shares")
     return (
-        per_genre.dropna(subset="genre_name")
-        .groupBy("customer_key")
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.map_from_entries(F.collect_list(F.struct("genre_name", "lines"))).alias("counts"),
-        )
-        .withColumn("genres", genres.scalar())
-        .select("customer_key", "lines", array_to_vector(shares).alias("features"))
+        per_genre.groupBy("customer_key")
+        .agg(F.sum("lines").alias("lines"), entries)
+        .select("customer_key", "lines", F.col("entries.genre").alias("genres"), shares)
     )
 
 
-def _cluster(profiles: DataFrame, segments: int, starts: int, seed: int) -> DataFrame:
+def _sparse_vector(size: int) -> Column:
+    """A profile as an MLlib vector. Parsing is the one built-in way to make a sparse one."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": "genres", "values": "shares"}
+    vector = F.named_struct(*(part for name, own in fields.items() for part in (F.lit(name), own)))
+    as_json = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _cluster(profiles: DataFrame, genres: int, segments: int, starts: int, seed: int) -> DataFrame:
     """Assign each profile a ``segment`` by the tightest of several k-means runs."""
-    if profiles.isEmpty():
+    if not genres:
         return profiles.withColumn("segment", F.lit(0))
+    vectors = materialize(profiles.withColumn("features", _sparse_vector(genres)))
     # The block solver fails when there are fewer distinct profiles than segments.
     k_means = KMeans(k=segments, predictionCol="segment", tol=1e-3, solver="row")
-    models = (k_means.setSeed(seed + start).fit(profiles) for start in range(starts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
+    models = (k_means.setSeed(seed + start).fit(vectors) for start in range(starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return materialize(best.transform(vectors).drop("features"))
 
 
-def _centres(assigned: DataFrame) -> DataFrame:
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    return materialize(
-        assigned.groupBy("segment").agg(F.count("*").alias("customers"), mean.alias("mean"))
-    )
+def _entries(assigned: DataFrame) -> DataFrame:
+    entry = F.inline(F.arrays_zip("genres", "shares")).alias("genre", "share")
+    return assigned.select("customer_key", "lines", "segment", entry)
 
 
-def _with_distance(assigned: DataFrame, centres: DataFrame) -> DataFrame:
-    gaps = F.zip_with(vector_to_array("features"), "mean", lambda share, mean: share - mean)
-    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-    return assigned.join(centres, "segment").withColumn("distance", distance)
+def _centres(assigned: DataFrame) -> DataFrame:
+    """Each segment's ``customers``, and the ``mean_share`` of every genre that any of them buys."""
+    sizes = assigned.groupBy("segment").agg(F.count("*").alias("customers"))
+    sums = _entries(assigned).groupBy("segment", "genre").agg(F.sum("share").alias("total"))
+    mean = (F.col("total") / F.col("customers")).alias("mean_share")
+    return materialize(sums.join(sizes, "segment").select("segment", "customers", "genre", mean))
+
+
+def _distances(assigned: DataFrame, centres: DataFrame) -> DataFrame:
+    """The squared distance to the centre: that of an empty profile, corrected genre by genre."""
+    share, mean = F.col("share"), F.col("mean_share")
+    from_empty = centres.groupBy("segment").agg(F.sum(mean * mean).alias("from_empty"))
+    distance = F.greatest(F.col("from_empty") + F.col("correction"), F.lit(0.0))
+    return (
+        _entries(assigned)
+        .join(centres, ["segment", "genre"])
+        .groupBy("customer_key", "lines", "segment")
+        .agg(F.sum(share * (share - 2 * mean)).alias("correction"))
+        .join(F.broadcast(from_empty), "segment")
+        .select("customer_key", "lines", "segment", distance.alias("distance"))
+    )
 
 
 def _fill_empty_segments(assigned: DataFrame, segments: int) -> tuple[DataFrame, DataFrame]:
     """Give each unused segment the worst-fitting profile; return assignment and centres."""
     centres = _centres(assigned)
-    used = {segment for (segment,) in centres.select("segment").collect()}
-    profile = vector_to_array("features")
+    used = {segment for (segment,) in centres.select("segment").distinct().collect()}
+    profile = F.xxhash64("genres", "shares")
     for unused in sorted(set(range(segments)) - used):
-        misfits = _with_distance(assigned, centres).where(F.col("distance") > _SAME_PROFILE)
-        (worst,) = misfits.agg(F.max_by(profile, "distance")).first()
+        is_mixed = (F.min(profile) < F.max(profile)).alias("is_mixed")
+        mixed = assigned.groupBy("segment").agg(is_mixed).where("is_mixed")
+        misfits = _distances(assigned, centres).join(mixed, "segment")
+        (worst,) = misfits.join(assigned, "customer_key").agg(F.max_by(profile, "distance")).first()
         if worst is None:
             break
-        moved = F.when(profile == F.lit(worst), unused).otherwise(F.col("segment"))
+        moved = F.when(profile == worst, unused).otherwise(F.col("segment"))
         assigned = assigned.withColumn("segment", moved)
         centres = _centres(assigned)
     return assigned, centres
 
 
+def _described(centres: DataFrame, genres: DataFrame, segments: int) -> DataFrame:
+    """Each segment's size and its mean share of every sold genre, zeros included."""
+    every_segment = F.explode(F.sequence(F.lit(0), F.lit(segments - 1)))
+    return (
+        genres.withColumn("segment", every_segment)
+        .join(F.broadcast(centres.select("segment", "customers").distinct()), "segment")
+        .join(centres.drop("customers"), ["segment", "genre"], "left")
+        .select("segment", "customers", "genre_name", "mean_share")
+        .fillna(0.0, "mean_share")
+    )
+
+
 def customer_taste_segments(
     spark: SparkSession,
     source: Source,
@@ -97,12 +121,13 @@ def customer_taste_segments(
     segment's size and mean share per genre are stored as ``segments`` under ``target``.
     """
     warehouse = open_warehouse(spark, source)
-    genres = _genres(warehouse)
-    profiles = materialize(_profiles(warehouse, genres))
-    assigned, centres = _fill_empty_segments(_cluster(profiles, segments, starts, seed), segments)
-    shares = F.explode(F.map_from_arrays("genres", "mean")).alias("genre_name", "mean_share")
-    store(
-        centres.withColumn("genres", genres.scalar()).select("segment", "customers", shares),
-        f"{output_folder(spark, target, 'taste')}/segments",
-    )
-    return _with_distance(assigned, centres).select("customer_key", "lines", "segment", "distance")
+    totals = GENRE.fine_totals(warehouse, warehouse.fact_sales.where(is_purchase()), "customer_key")
+    per_genre = materialize(totals.select("customer_key", "genre_name", "lines").dropna())
+    genres = with_position(per_genre.select("genre_name").distinct(), ["genre_name"])
+    genres = genres.select("genre_name", (F.col("position") - 1).cast("int").alias("genre"))
+    profiles = _profiles(per_genre.join(genres, "genre_name"))
+    clustered = _cluster(profiles, genres.count(), segments, starts, seed)
+    assigned, centres = _fill_empty_segments(clustered, segments)
+    folder = output_folder(spark, target, "taste")
+    store(_described(centres, genres, segments), f"{folder}/segments")
+    return _distances(assigned, centres)

@@ -4,6 +4,7 @@ All names are made up for the tests.
 """
 
 import datetime
+import hashlib
 import itertools
 from collections import Counter, defaultdict
 
@@ -11,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starledger import open_warehouse
 from starledger.plans import models
 from starledger.sources.tables import StoredTable
 from tests.support import (
@@ -40,7 +42,7 @@ class BruteForceRecommender:
         purchases = query(
             folder,
             """
-            SELECT customer_key, artist_name, genre_name, min(date) >= DATE '2012-01-01'
+            SELECT customer_key, artist_name, genre_name, min(date)
             FROM fact_sales JOIN dim_date USING (date_key) JOIN dim_track USING (track_key)
             WHERE quantity > 0 AND customer_key IS NOT NULL AND artist_name IS NOT NULL
             GROUP BY customer_key, artist_name, genre_name
@@ -48,11 +50,11 @@ class BruteForceRecommender:
             """,
         )
         self.bought, self.later, genres = defaultdict(dict), defaultdict(set), defaultdict(Counter)
-        for customer, artist, genre, is_later in purchases:
-            if is_later:
+        for customer, artist, genre, day in purchases:
+            if day.year >= 2012:
                 self.later[customer].add(artist)
             else:
-                self.bought[customer].setdefault(artist)
+                self.bought[customer].setdefault(artist, day)
                 genres[artist].update([] if genre is None else [genre])
         self.genre = {
             artist: min(seen, key=lambda genre: (-seen[genre], genre), default=None)
@@ -61,11 +63,15 @@ class BruteForceRecommender:
         self.buyers = Counter(artist for own in self.bought.values() for artist in own)
         self.popular = sorted(self.buyers, key=lambda artist: (-self.buyers[artist], artist))
         self.genre_buyers = Counter(self.genre[artist] for artist in self.buyers.elements())
-        steps = [step for own in self.bought.values() for step in itertools.pairwise(own)]
-        self.related = defaultdict(Counter)
-        for (artist, other), count in Counter(steps + [step[::-1] for step in steps]).items():
-            if count >= 2 and 50 * count >= self.buyers[artist]:
-                self.related[artist][other] = count * 10**6 // self.buyers[artist]
+        votes, self.related = Counter(), defaultdict(Counter)
+        for own in self.bought.values():
+            for _, same_day in itertools.groupby(own, own.get):
+                basket = list(same_day)
+                for pair in itertools.permutations(basket, 2):
+                    votes[pair] += 10**6 // (len(basket) - 1)
+        for (artist, other), vote in votes.items():
+            if (share := vote // (self.buyers[artist] + 10)) >= 10_000:
+                self.related[artist][other] = share
 
     def unbought(self, customer):
         return [artist for artist in self.popular if artist not in self.bought[customer]]
@@ -79,7 +85,7 @@ class BruteForceRecommender:
         def score(artist):
             buyers, genre = self.buyers[artist], self.genre[artist]
             in_genre = owned[genre] * (buyers / self.genre_buyers[genre])
-            return 20 * (buyers / everyone) + in_genre + 5 * (related[artist] / 10**6)
+            return 20 * (buyers / everyone) + in_genre + 10 * (related[artist] / 10**6)
 
         scored = [(artist, score(artist)) for artist in self.unbought(customer)]
         return sorted(scored, key=lambda entry: -entry[1])[:10]
@@ -98,6 +104,14 @@ def test_recommendations_equal_scoring_every_artist(spark, messy_folder, monkeyp
     assert_rows(models.recommend_artists(spark, messy_folder), expected)
 
 
+def test_renaming_artists_changes_no_score(spark, messy_folder):
+    warehouse = open_warehouse(spark, messy_folder)
+    renamed = warehouse.dim_track.withColumn("artist_name", F.md5("artist_name"))
+    result = models.recommend_artists(spark, warehouse.replace(dim_track=renamed))
+    expected = [(*row[:2], row[3]) for row in BruteForceRecommender(messy_folder).rows()]
+    assert_rows(result.drop("artist_name"), expected)
+
+
 def test_recommendations_beat_the_best_seller_list(spark, tmp_path):
     folder = sample_folder("sf0.01")
     exact = BruteForceRecommender(folder)
@@ -151,6 +165,16 @@ def test_few_distinct_tastes_each_get_a_segment(spark):
     assert {row.distance for row in rows} == {0}
 
 
+def test_segments_over_tens_of_thousands_of_genres(spark):
+    tracks = [(key, f"Genre {key}", None) for key in range(25_002)]
+    sales = [line(customer=key, track=key) for key in range(2, 25_002)]
+    sales += [line(customer=key, track=key % 2) for key in range(2, 25_002)] * 3
+    warehouse = warehouse_of(spark, fact_sales=sales, dim_track=tracks)
+    result = models.customer_taste_segments(spark, warehouse, segments=2)
+    sizes = result.groupBy("segment", F.col("customer_key") % 2, F.round("distance", 3)).count()
+    assert_rows(sizes.drop("segment"), [(0, 0.062, 12_500), (1, 0.062, 12_500)])
+
+
 def test_segments_that_k_means_leaves_empty_are_filled(spark, monkeypatch):
     def all_in_one(profiles, *settings):
         return profiles.withColumn("segment", F.lit(1))
@@ -270,6 +294,12 @@ def test_a_tracks_own_label_does_not_move_its_prediction(spark):
     assert as_rock[5][:2] == [None, "Rock"]
 
 
+def population(country, first_key, size):
+    """Unrelated customers whose names are all different."""
+    names = (hashlib.sha256(b"%d" % key).hexdigest() for key in range(first_key, first_key + size))
+    return [(key, key, n[:6], n[6:14], country) for key, n in enumerate(names, start=first_key)]
+
+
 def test_identities_follow_ids_typos_moves_and_addresses(spark, tmp_path):
     customers = [
         (1, 101, "Marta", "Ibáñez", "Spain"),
@@ -282,6 +312,8 @@ def test_identities_follow_ids_typos_moves_and_addresses(spark, tmp_path):
         (7, None, "", "", "Spain"),
         (8, None, "", "", "Spain"),
         *((key, 100 + key, "John", "Smithson", "Wales") for key in range(10, 14)),
+        *population("Spain", 1000, 1000),
+        *population("Peru", 2000, 1000),
     ]
     warehouse = warehouse_of(
         spark,
@@ -292,15 +324,15 @@ def test_identities_follow_ids_typos_moves_and_addresses(spark, tmp_path):
     people = models.resolve_customer_identities(spark, warehouse, target=tmp_path)
     strangers = [7, 8, 10, 11, 12, 13]
     assert_rows(
-        people.select("person_key", "customer_keys", "invoices", "amount"),
+        people.where("person_key < 99").select("person_key", "customer_keys", "invoices", "amount"),
         [(1, 5, 2, 3), (6, 1, 1, 1), *((key, 1, 0, None) for key in strangers)],
     )
     assert_rows(
-        StoredTable(spark, tmp_path / "people").read(),
+        StoredTable(spark, tmp_path / "people").read().where("person_key < 99"),
         [(key, 1) for key in range(1, 6)] + [(key, key) for key in (6, *strangers)],
     )
     assert_rows(
-        StoredTable(spark, tmp_path / "links").read(),
+        StoredTable(spark, tmp_path / "links").read().drop("chance"),
         [
             (1, 2, "same_id", None),
             (1, 3, "misspelled", "country:spain"),
@@ -308,3 +340,27 @@ def test_identities_follow_ids_typos_moves_and_addresses(spark, tmp_path):
             (5, 1, "same_name", "address:1"),
         ],
     )
+
+
+def test_identities_go_by_the_rarity_of_name_and_place(spark, tmp_path):
+    def registered(keys, first_name, last_name, address):
+        return [((key, key, first_name, last_name, "Spain"), address or key) for key in keys]
+
+    shop_counter = 9
+    accounts = [
+        *registered(range(10, 14), "Iker", "Zubiri", 1),
+        *registered(range(100, 150), "Ana", "Perez", 2),
+        *registered([150], "Ana", "Peres", 2),
+        *registered(range(200, 400), "John", "Smith", None),
+        *registered([400, 401], "John", "Smith", shop_counter),
+        *((customer, shop_counter) for customer in population("Spain", 1000, 300)),
+    ]
+    warehouse = warehouse_of(
+        spark,
+        dim_customer=[customer for customer, _ in accounts],
+        customer_updates=[],
+        fact_sales=[line(customer=own[0], location=address) for own, address in accounts],
+    )
+    people = models.resolve_customer_identities(spark, warehouse, target=tmp_path)
+    merged = people.where("customer_keys > 1").select("person_key", "customer_keys")
+    assert_rows(merged, [(10, 4), (100, 51)])
