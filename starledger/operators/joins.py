@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.sources.scratch import materialize
@@ -31,6 +31,13 @@ def key_set(rows: DataFrame, *keys: str) -> DataFrame:
     return materialize(rows.select(*keys).distinct())
 
 
+def within_range(rows: DataFrame, key: str) -> Column:
+    """A filter that all keys of ``rows`` pass, in constants by which a scan can skip row groups."""
+    lowest, highest, has_null = rows.agg(F.min(key), F.max(key), F.max(F.isnull(key))).first()
+    in_range = F.col(key).between(lowest, highest)
+    return in_range | F.isnull(key) if has_null else in_range
+
+
 def with_matches(rows: DataFrame, table: DataFrame, identifier: str) -> DataFrame:
     """Add ``matches`` to rows from ``table``: how often it holds their identifier, 0 for null.
 

@@ -61,12 +61,12 @@ def weighted_join(rows: DataFrame, members: DataFrame, key: str, how: str = "inn
     return _join_counted(rows, _count_copies(members), key, how)
 
 
-def totals_by(lines: DataFrame, *keys: Column | str) -> DataFrame:
-    """``lines``, ``units`` and unrounded ``amount`` of invoice lines, per group."""
+def totals_by(lines: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) -> DataFrame:
+    """Per group, the aggregates ``also``, then ``lines``, ``units`` and unrounded ``amount``."""
     return (
         _weighted(lines, "quantity", "line_total")
         .groupBy(*keys)
-        .agg(F.sum(_weight(lines)).alias("lines"), measures.units(), measures.amount())
+        .agg(*also, F.sum(_weight(lines)).alias("lines"), measures.units(), measures.amount())
     )
 
 

@@ -35,17 +35,6 @@ class HourlyFeedTotals(LiveTable):
         self._accumulate(hourly, lambda rows: add_up(rows, "hour_start"), batch_id)
 
 
-def _highest_revision(pieces: DataFrame) -> DataFrame:
-    """Add up the pieces of each revision and keep each invoice's highest one."""
-    highest = F.max_by(F.struct("revision", "lines", "units", "amount"), "revision")
-    return (
-        add_up(pieces, "invoice_id", "revision")
-        .groupBy("invoice_id")
-        .agg(highest.alias("highest"))
-        .select("invoice_id", "highest.*")
-    )
-
-
 class RevisedInvoices(LiveTable):
     """The totals of every restated invoice at its highest revision so far."""
 
@@ -53,21 +42,25 @@ class RevisedInvoices(LiveTable):
         rows = revisions.select(
             "invoice_id", "revision", "line_no", "voided", "quantity", "line_total"
         )
-        super().__init__(first_deliveries(rows), folder, ["invoice_id"])
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_line = ~F.col("voided")
-        pieces = batch.groupBy("invoice_id", "revision").agg(
-            F.count_if(is_line).alias("lines"),
-            F.sum(F.when(is_line, F.col("quantity"))).alias("units"),
-            measures.amount(where=is_line),
-        )
-        self._accumulate(pieces, _highest_revision, batch_id)
-
-    def read(self) -> DataFrame:
+        # A revision's totals come again with each further piece, and then have more rows.
+        newest = F.max(F.struct("revision", "rows", "lines", "units", "amount")).alias("newest")
         cancelled = (F.col("lines") == 0).alias("cancelled")
-        stored = super().read()
-        return stored.select("invoice_id", "revision", cancelled, "lines", "units", "amount")
+        invoices = (
+            first_deliveries(rows)
+            .groupBy("invoice_id", "revision")
+            .agg(
+                F.count("*").alias("rows"),
+                F.count_if(is_line).alias("lines"),
+                F.sum(F.when(is_line, F.col("quantity"))).alias("units"),
+                measures.amount(where=is_line),
+            )
+            .groupBy("invoice_id")
+            .agg(newest)
+            .select("invoice_id", "newest.*")
+            .select("invoice_id", "revision", cancelled, "lines", "units", "amount")
+        )
+        super().__init__(invoices, folder, ["invoice_id"])
 
 
 def stream_sales_feed(spark: SparkSession, source: Folder, target: Target = None) -> DataFrame:

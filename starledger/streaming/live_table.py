@@ -1,19 +1,20 @@
 """Stored totals that a stream keeps current, exactly once and however late a row arrives.
 
-Sales can be years late, so there are no watermarks and no row is ever dropped. Each micro-batch
-is reduced to its contribution and added to the stored rows that it touches. The table's commit
-records the batch's number, so a batch that is replayed after a stop is not added again.
+Sales can be years late, so there are no watermarks and no row is ever dropped. Totals that grow
+with the invoices or customers live in the stream's state, and a micro-batch only writes those that
+it changed. Smaller ones are added to the stored rows that the batch touches. The table's commit
+records the batch's number, so a batch that is replayed after a stop is not applied again.
 """
 
 import os
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starledger.operators.joins import null_safe_join, stack
+from starledger.operators.joins import null_safe_join, stack, within_range
+from starledger.session import configured
 from starledger.sources.schema import conform, schema_as_stored
 from starledger.sources.scratch import materialize, scratch_scope
 from starledger.sources.tables import KeyedTable
@@ -30,6 +31,9 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark distrusts an aggregation over another's updates, which could count a row twice. Here the
+# later one sees each row once or keeps only the newest, and no watermark drops any.
+_CHAINED_AGGREGATIONS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
 def read_stream(
@@ -61,19 +65,20 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     )
 
 
-class LiveTable(ABC):
+class LiveTable:
     """A streaming job that keeps ``table`` and its own ``checkpoint`` under one folder."""
 
-    output_mode = "update"
-
     def __init__(self, stream: DataFrame, folder: Folder, keys: Sequence[str]):
         self._stream = stream
         self.folder = os.fspath(folder)
         self.table = KeyedTable(stream.sparkSession, f"{self.folder}/table", keys)
 
-    @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the table up to date with one micro-batch; repeating a batch changes nothing."""
+        """Bring the table up to date with one micro-batch; repeating a batch changes nothing.
+
+        By default the batch holds the new state of the changed keys, so the table is not read.
+        """
+        self.table.merge(batch, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The result as of the last finished micro-batch."""
@@ -82,19 +87,14 @@ class LiveTable(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
         writer = (
-            self._stream.writeStream.outputMode(self.output_mode)
+            self._stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._apply_and_tidy)
         )
         conf = self._stream.sparkSession.conf
-        unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
-        try:
-            for name in unset:
-                conf.set(name, _STATE_SETTINGS[name])
+        unset = {name: own for name, own in _STATE_SETTINGS.items() if conf.get(name, None) is None}
+        with configured(self._stream.sparkSession, unset | _CHAINED_AGGREGATIONS):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for name in unset:
-                conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
@@ -114,5 +114,10 @@ class LiveTable(ABC):
         if self.table.has_batch(batch_id):
             return
         if self.table.exists():
-            rows = stack([rows, null_safe_join(self.table.read(), rows, self.table.keys, "semi")])
+            rows = stack([rows, self._stored_under(rows)])
         self.table.merge(combine(rows), batch_id=batch_id)
+
+    def _stored_under(self, rows: DataFrame) -> DataFrame:
+        """What the table holds under the keys of ``rows``."""
+        near = self.table.read().where(within_range(rows, self.table.keys[0]))
+        return null_safe_join(near, rows, self.table.keys, "semi")

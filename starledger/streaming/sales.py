@@ -1,41 +1,67 @@
 """Reports that follow the invoice lines as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starledger.operators.joins import key_set, null_safe_join, stack
+from starledger.operators.joins import stack, within_range
 from starledger.operators.ranking import highest_first
-from starledger.operators.totals import add_up, roll_up, totals_by
+from starledger.operators.totals import add_up, roll_up, totals_by, weighted_join
 from starledger.plans.reports.definitions import ARTIST, BILLING_COUNTRY, CUSTOMER
 from starledger.sources.scratch import Target, materialize, output_folder
 from starledger.sources.tables import StoredTable
 from starledger.sources.warehouse import Warehouse
-from starledger.streaming.live_table import Folder, LiveTable, read_stream
+from starledger.streaming.live_table import Folder, LiveTable, first_deliveries, read_stream
+
+# A stateful stream has no adaptive execution, so a customer with this share of the first so many
+# lines is spread over tasks by hand. Which customers those are does not change any result.
+_HOT_SHARE = 0.01
+_PROBED_LINES = 1_000_000
+_SALTS = 256
 
 
 class ArtistLeaderboard(LiveTable):
     """The best-earning named artists.
 
-    The stream's state holds every track's totals, since a refund can let any artist back in. They
-    are kept by key and meet the catalogue afterwards, so a hot track never reaches a join.
+    ``table`` holds every artist's totals, since a refund can let any of them back in. A batch adds
+    to the artists that it sold, who then compete with the leaders so far. All artists are ranked
+    again only if a leader has lost money.
     """
 
-    output_mode = "complete"
-
     def __init__(self, lines: DataFrame, warehouse: Warehouse, folder: Folder, size: int = 100):
-        super().__init__(totals_by(lines, "track_key"), folder, ["artist_name"])
-        self._warehouse = warehouse.require("dim_track")
+        super().__init__(lines, folder, ["artist_name"])
+        self._leaders = StoredTable(lines.sparkSession, f"{self.folder}/leaders")
+        self._tracks = ARTIST.members(warehouse).dropna(subset="artist_name")
         self._size = size
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Stored first: the state advances only if all of it is read, and a join may stop early.
-        named = ARTIST.attach(self._warehouse, materialize(batch)).dropna(subset="artist_name")
-        artists = ARTIST.present(roll_up(named, "artist_name"))
+        # The leaders are committed last, so a batch that they include is complete.
+        if self._leaders.has_batch(batch_id):
+            return
+        sold = materialize(totals_by(batch, "track_key"))
+        tracks = self._tracks.where(within_range(sold, "track_key"))
+        changes = materialize(roll_up(sold.join(tracks, "track_key"), "artist_name"))
+        self._accumulate(changes, self._sorted_totals, batch_id)
+
         order = highest_first("amount", "artist_name")
-        leaders = artists.orderBy(*order).limit(self._size)
+        leaders = ARTIST.present(self._contenders(changes)).orderBy(*order).limit(self._size)
         # The one window without groups: it sees the leaders alone.
         position = F.row_number().over(Window.orderBy(*order)).alias("position")
-        self.table.write(leaders.select(position, "*"), batch_id)
+        self._leaders.write(leaders.select(position, "*"), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._leaders.read()
+
+    @staticmethod
+    def _sorted_totals(rows: DataFrame) -> DataFrame:
+        return add_up(rows, "artist_name").sortWithinPartitions("artist_name")
+
+    def _contenders(self, changes: DataFrame) -> DataFrame:
+        if not self._leaders.exists():
+            return self.table.read()
+        leaders = self._leaders.read().drop("position")
+        if not changes.where(F.col("amount") < 0).join(leaders, "artist_name", "semi").isEmpty():
+            return self.table.read()
+        return stack([self._stored_under(changes), leaders.join(changes, "artist_name", "anti")])
 
 
 class DailyBillingCountrySales(LiveTable):
@@ -51,38 +77,38 @@ class DailyBillingCountrySales(LiveTable):
         self._accumulate(totals, lambda rows: add_up(rows, *self.table.keys), batch_id)
 
 
+def _with_customers(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Join a stream to the customers, with the lines of the busiest keys salted."""
+    probed = warehouse.fact_sales.select("customer_key").dropna().limit(_PROBED_LINES)
+    busiest = probed.groupBy("customer_key").count().where(f"count >= {_HOT_SHARE * _PROBED_LINES}")
+    is_hot = F.col("customer_key").isin([key for key, _ in busiest.collect()])
+    salts = F.when(is_hot, _SALTS).otherwise(1)
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        key = F.struct("customer_key", "salt")
+        return rows.withColumn("salt", salt).withColumn("customer_key", key).drop("salt")
+
+    return weighted_join(
+        salted(lines.dropna(subset="customer_key"), F.pmod(F.hash(*lines.columns), salts)),
+        salted(CUSTOMER.members(warehouse), F.explode(F.sequence(F.lit(0), salts - 1))),
+        "customer_key",
+    )
+
+
 class CustomerSales(LiveTable):
     """The customer report, with exact invoice counts.
 
-    The table ``counted_invoices`` has a row for each invoice already counted for a customer, so
-    that its late lines add to the sums alone. No customer's invoices are ever held together.
+    The stream's state has an entry for each invoice already counted for a customer, so that its
+    late lines add to the sums alone. No customer's invoices are ever held together.
     """
 
     def __init__(self, lines: DataFrame, warehouse: Warehouse, folder: Folder):
-        super().__init__(lines, folder, CUSTOMER.columns)
-        self._warehouse = warehouse.require("dim_customer")
-        self._counted = StoredTable(lines.sparkSession, f"{self.folder}/counted_invoices")
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The invoices are committed last, so a batch that they include is complete.
-        if self._counted.has_batch(batch_id):
-            return
-        per_invoice = materialize(CUSTOMER.totals(self._warehouse, batch, "invoice_id"))
-        uncounted = per_invoice.select("invoice_id", *CUSTOMER.columns).dropna(subset="invoice_id")
-        if self._counted.exists():
-            arrived = key_set(uncounted, "invoice_id")
-            earlier = self._counted.read().join(arrived, "invoice_id", "semi")
-            uncounted = materialize(null_safe_join(uncounted, earlier, uncounted.columns, "anti"))
-
-        def per_customer(rows: DataFrame) -> DataFrame:
-            return add_up(rows, *CUSTOMER.columns)
-
-        counts = uncounted.select(*CUSTOMER.columns, F.lit(1).alias("invoices"))
-        sums = per_invoice.select(*CUSTOMER.columns, F.lit(0).alias("invoices"), "units", "amount")
-        self._accumulate(per_customer(stack([counts, sums])), per_customer, batch_id)
-        self._counted.append(uncounted, batch_id)
-        if len(self._counted.live_folders()) > self.table.max_pending:
-            self._counted.compact()
+        joined = _with_customers(lines, warehouse)
+        invoices = joined.select(*CUSTOMER.columns, "invoice_id").dropna(subset="invoice_id")
+        events = stack([joined.drop("invoice_id"), first_deliveries(invoices)])
+        counted = F.count("invoice_id").alias("invoices")
+        totals = totals_by(events, *CUSTOMER.columns, also=[counted])
+        super().__init__(totals.drop("lines"), folder, CUSTOMER.columns)
 
     def read(self) -> DataFrame:
         return CUSTOMER.present(super().read())

@@ -1,12 +1,24 @@
 """Streams fed in shuffled pieces, stopped and resumed, end where a batch over all rows does."""
 
+import datetime
+from pathlib import Path
+
 import pytest
 
 from starledger import SchemaError, Warehouse, streaming
+from starledger.sources.tables import StoredTable
 from starledger.streaming.live_table import read_stream
 from starledger.streaming.sales import ArtistLeaderboard, CustomerSales
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, assert_rows, deliver, frame, line, stopped_after
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    corrupt,
+    deliver,
+    frame,
+    line,
+    stopped_after,
+)
 
 STREAMED_TABLES = {
     "stream_artist_leaderboard": "fact_sales",
@@ -48,24 +60,77 @@ def test_refund_lets_another_artist_back_onto_a_running_leaderboard(spark, confi
         assert_rows(board.read(), [(1, "Beta", 1, 3)])
     finally:
         query.stop()
-    assert any((tmp_path / "live").rglob("*.changelog")), "state should be kept in RocksDB"
 
 
-def test_stop_between_the_customer_reports_two_commits(spark, tmp_path):
+def test_stop_before_the_customer_reports_commit(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "2"})
     # The customer is made up for the test.
-    ana = (101, "Ana", None, "Spain")
-    folder = deliver(tmp_path / "star", fact_sales=[], dim_customer=[(1, *ana), (2, *ana)])
+    ana, target = (101, "Ana", None, "Spain"), tmp_path / "live"
+    busy = [line(1, 1)] * 20_000
+    folder = deliver(tmp_path / "star", fact_sales=busy, dim_customer=[(1, *ana), (2, *ana)])
+    with stopped_after(0):
+        streaming.stream_sales_by_customer(spark, folder, target)
+    streaming.stream_sales_by_customer(spark, folder, target)
+    deliver(folder, fact_sales=[line(1, 2), line(None, 1), line(2, 1)])
+    report = streaming.stream_sales_by_customer(spark, folder, target)
+    assert_rows(report, [(*ana, 2, 20_003, 20_003)])
+    assert any(target.rglob("*.changelog")), "state should be kept in RocksDB"
+
+
+def test_stop_between_the_leaderboards_two_commits(spark, tmp_path):
+    tracks = [(1, "Rock", "Alfa"), (2, "Rock", "Beta"), (3, "Rock", "Gamma")]
+    folder = deliver(tmp_path / "star", fact_sales=[], dim_track=tracks)
     lines = read_stream(spark, folder, "fact_sales")
-    report = CustomerSales(lines, Warehouse.from_folder(spark, folder), tmp_path / "live")
-    first = frame(spark, [line(1, 1)], "fact_sales")
+    board = ArtistLeaderboard(lines, Warehouse.from_folder(spark, folder), tmp_path / "live", 2)
+    board.apply_batch(frame(spark, [line(track=n, total=n) for n in (1, 2, 3)], "fact_sales"), 0)
+    second = frame(spark, [line(track=1, total="1.5")], "fact_sales")
     with stopped_after(1):
-        report.apply_batch(first, 0)
-    report.apply_batch(first, 0)
-    report.apply_batch(frame(spark, [line(1, 2), line(None, 1), line(2, 1)], "fact_sales"), 1)
-    assert_rows(report.read(), [(*ana, 2, 4, 4)])
+        board.apply_batch(second, 1)
+    board.apply_batch(second, 1)
+    assert_rows(board.read(), [(1, "Gamma", 1, 3), (2, "Alfa", 2, 2.5)])
 
 
-def test_backlog_is_cut_into_batches_and_compacted(spark, tmp_path):
+@pytest.mark.parametrize("name", ["stream_sales_by_customer", "stream_invoice_revisions"])
+def test_one_row_batch_neither_reads_nor_rewrites_the_table(spark, configure, tmp_path, name):
+    def rows(invoices, line_no):
+        when = datetime.datetime(2013, 1, 1)
+        return {
+            "fact_sales": [line(n, n) for n in invoices],
+            "invoice_revisions": [(n, 1, line_no, when, False, *line()[1:]) for n in invoices],
+        }
+
+    configure({"spark.sql.shuffle.partitions": "2"})
+    job, target = getattr(streaming, name), tmp_path / "live"
+    customers = [(key, key, None, None, None) for key in range(500)]
+    folder = deliver(tmp_path / "star", dim_customer=customers, **rows(range(500), 1))
+    job(spark, folder, target)
+    corrupt(target.rglob("*.parquet"))
+    job(spark, deliver(folder, **rows([7], 2)), target)
+    _, merged, _ = StoredTable(spark, target / "table").live_folders()
+    assert_rows(spark.read.parquet(merged).select("units", "amount"), [(2, 2)])
+
+
+def test_one_line_batch_reads_only_its_part_of_the_catalogue(spark, tmp_path):
+    folder, target = tmp_path / "star", tmp_path / "live"
+    for first in (0, 1000):
+        deliver(folder, dim_track=[(n, "Rock", f"Artist {n}") for n in range(first, first + 1000)])
+    deliver(folder, fact_sales=[line(track=n, total=n) for n in range(2000)])
+    streaming.stream_artist_leaderboard(spark, folder, 2, target)
+
+    # Deliberately blanked for the test: all of the second file's rows, but not its statistics.
+    second = Path(folder, "dim_track.parquet", "part-1.parquet")
+    content = second.read_bytes()
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    second.write_bytes(content[:4].ljust(len(content) - footer, b"\0") + content[-footer:])
+    deliver(folder, fact_sales=[line(track=5, total="3000")])
+    board = streaming.stream_artist_leaderboard(spark, folder, 2, target)
+    assert_rows(board, [(1, "Artist 5", 2, 3005), (2, "Artist 1999", 1, 1999)])
+    _, merged, _ = StoredTable(spark, target / "table").live_folders()
+    assert spark.read.parquet(merged).count() == 1
+
+
+def test_backlog_is_cut_into_batches_and_compacted(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "2"})
     tables = messy_tables()
     folder = deliver(tmp_path / "star", dim_customer=tables["dim_customer"])
     for piece in range(4):
