@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from starledger.functions import measures
 from starledger.functions.measures import EXACT_MONEY, or_zero
-from starledger.operators.joins import stack
+from starledger.operators.joins import null_safe_join, stack
 from starledger.operators.totals import roll_up, totals_by
 from starledger.plans.reports.definitions import REPORTS, Report
 from starledger.sources.schema import DIMENSION_KEYS
+from starledger.sources.scratch import materialize
 from starledger.sources.warehouse import Source, Warehouse, open_warehouse
 
 # The columns that should identify a dimension row, and the tables that hold them.
@@ -20,10 +21,10 @@ _IDENTIFIERS = {
 }
 
 
-def _grand_totals(warehouse: Warehouse, report: Report) -> DataFrame:
-    """What a report's join drops, and what it keeps before and after rounding."""
-    members = warehouse.table(report.dimension).withColumn("known", F.lit(True))
-    per_key = totals_by(warehouse.fact_sales, report.key).join(members, report.key, "left")
+def _grand_totals(warehouse: Warehouse, report: Report, totals: DataFrame) -> DataFrame:
+    """What a report's join drops from per-key totals, and what it keeps, unrounded and rounded."""
+    members = report.members(warehouse).withColumn("known", F.lit(True))
+    per_key = totals.join(members, report.key, "left")
     known, amount = F.col("known").isNotNull(), F.col("amount")
     return roll_up(per_key, "known", *report.columns).agg(
         F.lit(report.name).alias("report"),
@@ -36,11 +37,13 @@ def _grand_totals(warehouse: Warehouse, report: Report) -> DataFrame:
 def report_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Explain each report's grand total from the fact's: dropped, multiplied and rounded money."""
     warehouse = open_warehouse(spark, source)
-    fact_amount = warehouse.fact_sales.agg(or_zero(measures.amount())).scalar()
+    keys = {report.key for report in REPORTS.values()}
+    totals = {key: materialize(totals_by(warehouse.fact_sales, key)) for key in keys}
+    fact_amount = totals["track_key"].agg(or_zero(F.sum("amount"))).scalar()
     multiplied = F.col("joined_amount") - (F.col("fact_amount") - F.col("dropped_amount"))
     rounding = F.col("report_amount") - F.col("joined_amount")
     return (
-        stack(_grand_totals(warehouse, report) for report in REPORTS.values())
+        stack(_grand_totals(warehouse, report, totals[report.key]) for report in REPORTS.values())
         .withColumn("fact_amount", fact_amount)
         .select(
             "report",
@@ -53,19 +56,30 @@ def report_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def orphan_keys(warehouse: Warehouse, dimension: str) -> DataFrame:
+    """The fact's distinct keys that a dimension lacks. Only those keys meet the dimension."""
+    key = DIMENSION_KEYS[dimension]
+    return warehouse.fact_sales.select(key).distinct().join(warehouse.table(dimension), key, "anti")
+
+
 def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Every fact key that finds no dimension row, null included, with the sales lost through it."""
+    """Every fact key that finds no dimension row, null included, with the sales lost through it.
+
+    The orphans are stored first. While they are few, Spark picks their lines without a shuffle.
+    """
     warehouse = open_warehouse(spark, source)
-    orphans = stack(
-        warehouse.fact_sales.join(warehouse.table(dimension), key, "anti").select(
+
+    def orphaned_lines(dimension: str, key: str) -> DataFrame:
+        keys = materialize(orphan_keys(warehouse, dimension))
+        return null_safe_join(warehouse.fact_sales, keys, [key], "semi").select(
             F.lit(dimension).alias("dimension"),
             F.col(key).alias("key_value"),
             "invoice_id",
             "quantity",
             "line_total",
         )
-        for dimension, key in DIMENSION_KEYS.items()
-    )
+
+    orphans = stack(orphaned_lines(dimension, key) for dimension, key in DIMENSION_KEYS.items())
     return orphans.groupBy("dimension", "key_value").agg(
         measures.lines(), measures.invoices(), measures.units(), measures.amount()
     )

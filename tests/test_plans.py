@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starledger import Warehouse
 from starledger.plans import baskets, customers, loading, quality, reports, sales
-from starledger.sources.tables import YearlyTable
-from tests.support import assert_matches_sql, calendar, frame, line
+from starledger.plans.quality.keys import orphan_keys
+from tests.support import assert_matches_sql, calendar, corrupt, frame, line
 
 
 @pytest.fixture
@@ -51,12 +51,21 @@ def test_fact_is_aggregated_before_it_meets_a_large_dimension(
     assert below_join.count("Exchange") == 2
 
 
+def test_only_distinct_keys_meet_a_large_dimension_in_the_orphan_audit(
+    spark, messy_folder, configure, plan_of
+):
+    lines_plan = plan_of(quality.orphan_key_audit(spark, messy_folder), "simple")
+    assert lines_plan.count("BroadcastHashJoin") == 4
+    assert "dim_track.parquet" not in lines_plan
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(orphan_keys(Warehouse.from_folder(spark, messy_folder), "dim_track"), "simple")
+    assert re.search(r"MergeJoin.*HashAggregate.*Exchange.*HashAggregate.*Scan", plan, re.DOTALL)
+
+
 def test_yearly_report_never_opens_other_years(spark, messy_folder, tmp_path):
     loading.store_fact_by_year(spark, messy_folder, target=tmp_path)
-    stored = YearlyTable(spark, tmp_path / "fact_sales").read()
-    for file in tmp_path.rglob("*.parquet"):
-        if file.parent.name != "year=2010":
-            file.write_text("deliberately corrupted for the test")
+    stored = spark.read.parquet(str(tmp_path / "fact_sales"))
+    corrupt(file for file in tmp_path.rglob("*.parquet") if file.parent.name != "year=2010")
     warehouse = Warehouse.from_folder(spark, messy_folder).with_fact_by_year(stored)
     result = reports.genre_sales_in_year(spark, warehouse, 2010)
     assert_matches_sql(reports.genre_sales_in_year, result, messy_folder)
