@@ -17,6 +17,13 @@ Target = str | os.PathLike | None
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+_temporary_folders: dict[tuple[str, str], str] = {}
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    files, path = locate(spark, own_folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starledger-"))
+    own = tempfile.mkdtemp(prefix="starledger-")
+    _remove_at_exit(spark, own)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -42,8 +51,17 @@ def output_folder(spark: SparkSession, target: Target, purpose: str) -> str:
     return scratch_path(spark, purpose) if target is None else os.fspath(target).rstrip("/")
 
 
+def temporary_path(spark: SparkSession) -> str:
+    """An unused path in a scratch folder that goes when the application ends."""
+    owner = (spark.sparkContext.applicationId, shared_folder(spark))
+    if owner not in _temporary_folders:
+        _temporary_folders[owner] = scratch_path(spark, "temporary")
+        _remove_at_exit(spark, _temporary_folders[owner])
+    return f"{_temporary_folders[owner]}/{uuid.uuid4().hex}"
+
+
 def _new_rows_path(spark: SparkSession) -> str:
-    path = scratch_path(spark, "rows")
+    path = temporary_path(spark)
     _written_in_scope.get([]).append(path)
     return path
 

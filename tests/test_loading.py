@@ -70,7 +70,7 @@ def test_reloading_a_year_leaves_the_other_folders_alone(spark, tmp_path):
     totals = loading.store_fact_by_year(spark, doubled, 2010, tmp_path)
     assert_rows(totals.select("year", "lines"), [(2009, 1), (2010, 2), (None, 1)])
     assert {file.parent.name for file in before ^ set(table.rglob("*.parquet"))} == {"year=2010"}
-    assert list(tmp_path.rglob("year=2010")) == [table / "year=2010"]
+    assert list(table.rglob("year=2010")) == [table / "year=2010"]
     plain = spark.read.parquet(str(table))
     assert_rows(plain.groupBy("year").count(), [(2009, 1), (2010, 2), (None, 1)])
 
@@ -173,9 +173,9 @@ def test_export_counts_only_once_finished_and_replaces_the_last(spark, tmp_path)
         export(line(day=20091231))
     assert not (files / "_SUCCESS").exists()
     export(line(day=20091231), line(day=20100101))
-    assert sorted(tmp_path.rglob("year=*")) == [files / "year=2009", files / "year=2010"]
+    assert sorted(files.rglob("year=*")) == [files / "year=2009", files / "year=2010"]
     assert rows_of(export(line(day=20100101, total="2"))) == [(2010, *ANA, 1, 1, 2)]
-    assert list(tmp_path.rglob("year=*")) == [files / "year=2010"]
+    assert list(files.rglob("year=*")) == [files / "year=2010"]
     assert (files / "_SUCCESS").exists()
     assert_rows(spark.read.csv(str(files), header=True).select("year", "amount"), [(2010, "2.00")])
 

@@ -28,10 +28,9 @@ def test_history_skips_edits_without_a_change_and_lets_the_highest_id_win_a_tie(
     nowhere, peru = (*ANA[:3], None), (*ANA[:3], "Peru")
     edits = [(9, *nowhere, first), (2, *nowhere, second), (3, *ANA, third), (4, *peru, third)]
     edits += [(1, *nowhere, fourth), (1, *nowhere, fourth), (7, None, *ANA[1:], first)]
-    assert_rows(
-        run(loading.customer_history, customer_updates=edits).drop("first_name", "last_name"),
-        [(101, 1, None, first, third), (101, 2, "Peru", third, fourth), (101, 3, None, fourth, None)],
-    )
+    history = run(loading.customer_history, customer_updates=edits).drop("first_name", "last_name")
+    versions = [(1, None, first, third), (2, "Peru", third, fourth), (3, None, fourth, None)]
+    assert_rows(history, [(101, *version) for version in versions])
 
 
 def test_reconciliation_tells_dropped_multiplied_and_rounded_money_apart(run):
@@ -78,8 +77,8 @@ def test_key_conflicts_count_each_line_once_and_ignore_null_ids(run):
         dim_track=[(7, None, "Alfa"), (7, None, "Alfa"), (7, None, "alfa")],
         dim_billing_location=[(1, "Spain")],
     )
-    expected = [("customer_key", 1, 2, 1, 2), ("customer_id", 101, 3, 2, 3), ("track_key", 7, 3, 2, 0)]
-    assert_rows(result, expected)
+    of_customers = [("customer_key", 1, 2, 1, 2), ("customer_id", 101, 3, 2, 3)]
+    assert_rows(result, [*of_customers, ("track_key", 7, 3, 2, 0)])
 
 
 def test_refund_matches_the_latest_sale_up_to_its_own_day(run):
@@ -154,7 +153,7 @@ def test_cohort_starts_with_the_first_real_purchase(run):
 
 
 def test_bridge_names_every_movement_and_ends_with_the_last_year(run):
-    spend = {1: {2009: "2", 2010: "2", 2011: "3"}, 2: {2009: None, 2011: "1"}, 3: {2009: 5, 2010: 4}}
+    spend = {1: {2009: 2, 2010: 2, 2011: 3}, 2: {2009: None, 2011: 1}, 3: {2009: 5, 2010: 4}}
     lines = [
         line(customer=key, day=year * 10000 + 101, total=total)
         for key, years in spend.items()
@@ -221,7 +220,7 @@ def test_case_insensitive_report_merges_case_and_trailing_spaces_only(run):
 def test_every_line_gets_its_countries_exactly_once(run):
     result = run(
         extracts.lines_with_countries,
-        fact_sales=[line(1), line(2, customer=None, location=2), line(3, customer=9, location=None)],
+        fact_sales=[line(1), line(2, None, location=2), line(3, 9, location=None)],
         dim_customer=[(1, *ANA), (1, *ANA)],
         dim_billing_location=[(1, "Peru"), (2, "Peru"), (2, "Chile")],
     )
