@@ -5,9 +5,9 @@ tables are learnt by boosting: the terms take turns, and each turn adds a shallo
 only that term's features. A tree over bins is itself a table, so the trees are never kept.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import combinations, islice
 
 import numpy as np
 
@@ -16,10 +16,11 @@ _PAIR_BINS = 16
 _TREE_DEPTH = 2
 _LEARNING_RATE = 0.1
 # Added to every leaf's curvature, so that a leaf with few examples barely moves.
-_RIDGE = 5.0
-# Every n-th example of each label decides when to stop: after so many cycles without improvement.
+_RIDGE = 1.0
+# Every n-th example of each label decides when to stop: once their loss has risen by so many
+# standard deviations. A handful of examples thus cannot end the training by accident.
 _VALIDATION_STEP = 5
-_PATIENCE = 10
+_HARM_DEVIATIONS = 2
 
 
 @dataclass(frozen=True)
@@ -119,28 +120,44 @@ def _boosting_step(
     return step, float((step * slopes).sum())
 
 
-def _boost(
-    model: AdditiveModel, terms: Sequence[Term], values: np.ndarray, labels: np.ndarray, cycles: int
-) -> AdditiveModel:
-    """Add ``terms`` to the model, boosted in turn for as long as the validation loss falls."""
-    checks = np.where(labels, labels.cumsum(), (~labels).cumsum()) % _VALIDATION_STEP == 2
+def _cycles(
+    model: AdditiveModel, terms: Sequence[Term], values: np.ndarray, labels: np.ndarray
+) -> Iterator[list[Term]]:
+    """Boost the terms in turn on top of the model, and yield them before every cycle."""
+    terms, log_odds = list(terms), model.log_odds(values)
     cells = [term.cells(values) for term in terms]
-    fit_cells, fit_labels = [own[~checks] for own in cells], labels[~checks]
-    signs = np.where(labels[checks], -1, 1)
-    log_odds = model.log_odds(values)
-    tables = [term.table for term in terms]
-    best_loss, best_cycle, best_tables = np.inf, 0, tables
-    for cycle in range(cycles + 1):
-        loss = np.logaddexp(0, signs * log_odds[checks]).sum()
-        if loss < best_loss:
-            best_loss, best_cycle, best_tables = loss, cycle, list(tables)
-        if cycle in (cycles, best_cycle + _PATIENCE):
-            break
+    while True:
+        yield list(terms)
         for place, term in enumerate(terms):
-            step, _ = _boosting_step(term, fit_cells[place], fit_labels, log_odds[~checks])
-            tables[place] = tables[place] + _LEARNING_RATE * step
-            log_odds += _LEARNING_RATE * step.ravel()[cells[place]]
-    learnt = [Term(t.features, t.edges, table) for t, table in zip(terms, best_tables)]
+            step = _LEARNING_RATE * _boosting_step(term, cells[place], labels, log_odds)[0]
+            terms[place] = replace(term, table=term.table + step)
+            log_odds += step.ravel()[cells[place]]
+
+
+def _useful_cycles(
+    model: AdditiveModel, terms: Sequence[Term], values: np.ndarray, labels: np.ndarray, most: int
+) -> int:
+    """The best number of cycles on validation examples, if those show that more do harm."""
+    checks = np.where(labels, labels.cumsum(), (~labels).cumsum()) % _VALIDATION_STEP == 1
+    cells, start = [term.cells(values[checks]) for term in terms], model.log_odds(values[checks])
+    trials = _cycles(model, terms, values[~checks], labels[~checks])
+    best, best_losses = 0, None
+    for cycle, learnt in enumerate(islice(trials, most + 1)):
+        log_odds = start + sum(term.table.ravel()[own] for term, own in zip(learnt, cells))
+        losses = np.logaddexp(0, np.where(labels[checks], -log_odds, log_odds))
+        if best_losses is None or losses.sum() < best_losses.sum():
+            best, best_losses = cycle, losses
+        elif (losses - best_losses).sum() > _HARM_DEVIATIONS * np.linalg.norm(losses - best_losses):
+            return best
+    return most
+
+
+def _boost(
+    model: AdditiveModel, terms: Sequence[Term], values: np.ndarray, labels: np.ndarray, most: int
+) -> AdditiveModel:
+    """Add ``terms`` to the model, boosted on all examples."""
+    cycles = _useful_cycles(model, terms, values, labels, most)
+    learnt = next(islice(_cycles(model, terms, values, labels), cycles, None))
     return AdditiveModel(model.intercept, (*model.terms, *learnt))
 
 
@@ -153,7 +170,7 @@ def _blank_terms(values: np.ndarray, order: int, bins: int) -> list[Term]:
 
 
 def fit_additive_model(
-    values: np.ndarray, labels: np.ndarray, pairs: int = 8, max_cycles: int = 200
+    values: np.ndarray, labels: np.ndarray, pairs: int = 8, max_cycles: int = 60
 ) -> AdditiveModel:
     """Fit a table per feature, then one for each of the ``pairs`` that interact most.
 
