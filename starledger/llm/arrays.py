@@ -58,7 +58,7 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 
 
 def pair_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Number the distinct pairs of two arrays of natural numbers densely, in order of appearance."""
+    """Number the distinct pairs of natural numbers densely, in order of appearance."""
     packed = (first.astype(np.int64) << 32) | second
     return pa.array(packed).dictionary_encode().indices.to_numpy()
 

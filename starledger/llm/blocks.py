@@ -8,6 +8,7 @@ a block for each, the records take several hops, each of which narrows the range
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from math import ceil
 from typing import NamedTuple
 
@@ -66,10 +67,9 @@ class BlockShuffle:
 
     def _widths(self) -> list[int]:
         """How many groups share a destination on each hop."""
-        widths = [1]
-        while widths[0] * self.fan_out < self.groups:
-            widths.insert(0, widths[0] * self.fan_out)
-        return widths
+        hops = next(hops for hops in count(1) if self.fan_out**hops >= self.groups)
+        ways = next(ways for ways in count(1) if ways**hops >= self.groups)
+        return [ways**left for left in reversed(range(hops))]
 
     def _blocks(self, parts: Sequence[Records], width: int) -> pa.RecordBatch:
         destinations = np.concatenate([part.fields["group"] for part in parts]) // width
@@ -119,7 +119,8 @@ class BlockShuffle:
         widths = self._widths()
         for width, narrower in zip(widths, widths[1:]):
             # As many lanes as the destination has groups, so a lane is about as large as a group.
-            lanes = blocks.withColumn("lane", F.crc32("fields") % width)
+            # It goes by the sending task, since a retry may cut the same records into other blocks.
+            lanes = blocks.withColumn("lane", F.spark_partition_id() % width)
             forward = partial(self._forward, narrower)
             blocks = map_groups(lanes, ["destination", "lane"], forward, BLOCKS)
         return map_groups(blocks, ["destination"], lambda own: function(self._unpack(own)), schema)

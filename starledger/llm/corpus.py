@@ -83,7 +83,10 @@ def labelled_features(
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
     present = known.groupBy("doc_id").agg(F.min("label").alias("label"))
     present = present.join(documents.select("doc_id").distinct(), "doc_id")
-    drawn = F.broadcast(present.orderBy(*lot).limit(max_examples))
+    # Lots that are far too high to be drawn are dropped early, not gathered from every task.
+    share = (2 * max_examples + 100) / max(present.count(), 1)
+    likely = present.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
+    drawn = F.broadcast(likely.orderBy(*lot).limit(max_examples))
     examples = with_statistics(documents.select("doc_id", "text").join(drawn, "doc_id"))
     table = examples.orderBy(*lot, *FEATURES).select("label", *FEATURES).limit(max_examples)
     label_values, *features = (column.to_numpy() for column in table.toArrow().columns)

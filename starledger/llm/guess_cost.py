@@ -8,9 +8,11 @@ cheapest segmentation in time linear in the length.
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from math import comb, inf, log2
+from math import comb, log2
 from typing import NamedTuple
 
+import ahocorasick
+
 # Widely used passwords, and the placeholders of documentation and sample configuration.
 COMMON_WORDS = """
     password 123456 secret admin test example changeme qwerty token key api your my the here pass
@@ -134,23 +136,23 @@ class GuessModel:
     """An attacker who tries ``COMMON_WORDS`` and ``words``, each from the most frequent down."""
 
     def __init__(self, words: Iterable[str] = ()):
-        self._word_bits: dict[str, float] = {}
+        self._dictionary = ahocorasick.Automaton()
         for ranking in (words, COMMON_WORDS):
             for rank, word in enumerate(ranking, 2):
-                self._word_bits[word] = min(log2(rank), self._word_bits.get(word, inf))
-        self._longest_word = max(map(len, self._word_bits))
+                entry = (log2(rank), word)
+                self._dictionary.add_word(word, min(entry, self._dictionary.get(word, entry)))
+        self._dictionary.make_automaton()
 
     def _words(self, value: str) -> Iterator[Segment]:
         lowered = "".join(character.lower()[0] for character in value)
         for spelling in dict.fromkeys([lowered, lowered.translate(_LOOKALIKES)]):
-            for start in range(len(value)):
-                for end in range(start + 2, min(start + self._longest_word, len(value)) + 1):
-                    if (bits := self._word_bits.get(word := spelling[start:end])) is None:
-                        continue
-                    typed = value[start:end]
-                    capitals = _variation_bits(sum(map(str.isupper, typed)), len(word))
-                    swapped = sum(a != b for a, b in zip(word, lowered[start:end]))
-                    bits += min(capitals, 1) if typed.istitle() else capitals
+            for last, (bits, word) in self._dictionary.iter(spelling):
+                start, end = last + 1 - len(word), last + 1
+                typed = value[start:end]
+                capitals = _variation_bits(sum(map(str.isupper, typed)), len(word))
+                swapped = sum(a != b for a, b in zip(word, lowered[start:end]))
+                bits += min(capitals, 1) if typed.istitle() else capitals
+                if len(word) > 1:
                     yield Segment("word", start, end, bits + _variation_bits(swapped, len(word)))
 
     def _repeats(self, value: str) -> Iterator[Segment]:

@@ -40,6 +40,8 @@ _PROBES_PER_GROUP = 1024
 _MIN_PROBES = 4
 # The plan names the most crowded prefixes only, in 28 MB at most. Any others just stay whole.
 _MAX_CROWDED = 1 << 20
+# Text with longer words than this, as in scripts without spaces, is weighed by its bytes.
+_WORD_BYTES = 12
 _SUFFIXES_AT_ONCE = 50_000
 
 
@@ -74,6 +76,11 @@ class _Windows:
         first = np.minimum(self.anchors[chosen], self.starts[chosen] + self.window - length)
         return self.words.fingerprints(first, length).view(np.int64)
 
+    def byte_ranges(self, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the text of each run of windows begins and ends."""
+        last_words = self.starts[lasts] + self.window - 1
+        return self.words.starts[self.starts[firsts]], self.words.ends[last_words]
+
     def locations(self, chosen: np.ndarray) -> dict[str, np.ndarray]:
         """The documents of the chosen windows, and their first words there."""
         rows = self.rows[chosen]
@@ -116,15 +123,15 @@ class PrefixPlan:
     def deal(self, batch: pa.RecordBatch) -> Iterator[Records]:
         """The anchored suffixes of a slice of documents, each with its group."""
         windows = _Windows(batch, self.window)
-        words, groups = windows.words, self._route(windows)
-        anchors = np.where(groups < 0, windows.starts - np.arange(len(groups)), windows.anchors)
+        groups = self._route(windows)
+        # Known repeats need no anchor, so all that follow each other form one run.
+        anchors = np.where(groups < 0, -1, windows.anchors)
         all_firsts, all_ends = runs(groups, anchors, windows.rows)
-        data = words.data.tobytes()
+        data = windows.words.data.tobytes()
         for part in range(0, len(all_firsts), _SUFFIXES_AT_ONCE):
             firsts, ends = (run[part : part + _SUFFIXES_AT_ONCE] for run in (all_firsts, all_ends))
             locations, is_open = windows.locations(firsts), groups[firsts] >= 0
-            byte_starts = words.starts[windows.starts[firsts]]
-            byte_ends = words.ends[windows.starts[ends - 1] + self.window - 1]
+            byte_starts, byte_ends = windows.byte_ranges(firsts, ends - 1)
             byte_ends = np.where(is_open, byte_ends, byte_starts)
             by_document = (locations["order"] ^ locations["variant"]) + locations["start"]
             fields = structured(
@@ -151,11 +158,13 @@ def plan_prefixes(texts: DataFrame, window: int, group_words: int) -> PrefixPlan
             drawn = np.flatnonzero(mix(mix(order ^ variant).view(np.int64) + start) % stride == 0)
             anchors, own = windows.anchors, windows.anchors[drawn]
             sharing = anchors.searchsorted(own + 1) - anchors.searchsorted(own)
+            first_bytes, last_bytes = windows.byte_ranges(drawn, drawn)
+            bulk = np.maximum(1, (last_bytes - first_bytes) / (window * _WORD_BYTES))
             prefixes = np.column_stack([windows.prefixes(drawn, length) for length in lengths])
             bounds = np.arange(len(drawn) + 1) * len(lengths)
             yield pa.record_batch(
                 windows.locations(drawn)
-                | {"words": 1 + (window - 1) / sharing}
+                | {"words": bulk * (1 + (window - 1) / sharing)}
                 | {"prefixes": as_lists(prefixes.ravel(), bounds)}
             )
 

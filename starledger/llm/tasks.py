@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from starledger.llm.arrays import runs
 from starledger.sources.files import publish
-from starledger.sources.scratch import scratch_path
+from starledger.sources.scratch import temporary_path
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -36,7 +36,7 @@ def supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in _LIBRARY.rglob("*.py"):
             archive.write(module, module.relative_to(_LIBRARY.parent))
-    location = f"{scratch_path(spark, 'library')}.zip"
+    location = f"{temporary_path(spark)}.zip"
     publish(spark, location, content.getvalue())
     context.addPyFile(location)
     _supplied_contexts.add(context)

@@ -15,8 +15,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "  Two  words \n",
-    "a b   c\u0085 d\x1c e\x00f 　 \n g",
-    "Ünïcödé 🎸🎸 字 ▁ ▁▁x � é́ İß",
+    "a\u00a0b \u2003 c\u0085 d\x1c e\x00f \u3000 \n g",
+    "Ünïcödé 🎸🎸 字 ▁ ▁▁x \ufffd é\u0301 İß",
     "same line\nsame line\n\n \nsame line\r\nsame line",
     "<s> </s> <unk> <0x41> <|endoftext|>  <|endoftext|> it's 12345 ### <a|b>",
     "x" * 30_000,
@@ -45,7 +45,7 @@ def prose(chance: random.Random, length: int, vocabulary: int = 5000) -> list[st
 
 def noise(chance: random.Random, count: int) -> list[str]:
     """Short strings of the characters that tokenizers find hardest."""
-    parts = [*"aet in.'s1▁é字🎸\n\t\r  \x00-=", " ", "  ", "the", "ing", "aaa", "===="]
+    parts = [*"aet in.'s1▁é字🎸\n\t\r\u00a0\u2003\x00-=", " ", "  ", "the", "ing", "aaa", "===="]
     return ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(count)]
 
 

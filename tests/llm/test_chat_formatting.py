@@ -12,7 +12,7 @@ from tests.llm.samples import ODD_TEXTS
 from tests.support import assert_rows, frame
 
 TURNS = "conv_id long, turn long, role string, text string"
-EXCHANGES = [Turn("user", "x"), Turn("assistant", "so | y"), Turn("user", ""), Turn("assistant", "x")]
+EXCHANGES = list(map(Turn, ["user", "assistant"] * 2, ["x", "so | y", "", "x"]))
 
 
 def digests(conv_id, turns):
@@ -65,8 +65,8 @@ def test_text_that_is_hidden_or_shown_twice_has_no_span():
 
 def test_rewritten_turn_gets_no_loss(spark):
     def last_answer_only(turns):
-        *earlier, last = turns
-        return "".join([*(f"[{t.text if t.role == 'user' else ''}]" for t in earlier), f"[{last.text}]"])
+        earlier = [text if role == "user" else "" for role, text in turns[:-1]]
+        return "".join(f"[{text}]" for text in [*earlier, turns[-1].text])
 
     rows = frame(spark, [(1, number, *turn) for number, turn in enumerate(EXCHANGES)], TURNS)
     (part,) = format_conversations(rows, last_answer_only).collect()

@@ -46,7 +46,8 @@ def drifting_copies(chance, lengths, vocabulary):
         family = [prose(chance, length, vocabulary)]
         for _ in range(14):
             words, place = list(chance.choice(family)), chance.randrange(length)
-            words[place : place + chance.randrange(3)] = prose(chance, chance.randrange(3), vocabulary)
+            dropped, added = chance.randrange(3), chance.randrange(3)
+            words[place : place + dropped] = prose(chance, added, vocabulary)
             family.append(words)
         texts += [" ".join(words) for words in family[1:]]
     chance.shuffle(texts)

@@ -15,7 +15,7 @@ from tests.support import frame
 
 
 def test_every_stage_acts_and_clean_documents_come_through_whole(spark, tmp_path):
-    texts, labels = sample_texts(), sample_rows("sf0.001", "labels")
+    texts, labels = sample_texts("sf0.01"), sample_rows("sf0.01", "labels")
     good = [texts[row["doc_id"]] for row in labels if row["quality"]]
     # Read backwards, good texts keep their statistics and share no passage with the corpus.
     fresh = [text.split(" ")[::-1] for text in dict.fromkeys(good) if len(text) > 1500]

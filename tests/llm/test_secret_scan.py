@@ -48,7 +48,7 @@ def test_segmentation_is_the_cheapest_of_all():
         @cache
         def cheapest(start, value=value, patterns=tuple(patterns)):
             options = [(end, (end - start) * log2(36)) for end in range(start + 1, len(value) + 1)]
-            options += [(pattern.end, pattern.bits) for pattern in patterns if pattern.start == start]
+            options += [(found.end, found.bits) for found in patterns if found.start == start]
             return min((bits + 3 + cheapest(end) for end, bits in options), default=-3)
 
         assert MODEL.estimate(value).bits == pytest.approx(cheapest(0))
@@ -62,10 +62,11 @@ def test_segmentation_is_the_cheapest_of_all():
         (f"{HEX[1:]} {HEX.upper()} {ACCESS[:-1]} password=1234567", []),
         ("password=changeme", [("assign", "changeme")]),
         ("token=secret: changeme", []),
-        ("toKen=changeme", []),
+        ("to\N{KELVIN SIGN}en=changeme", []),
         ("pwd = 'k#9 zQ!r7'", [("credential", "k#9 zQ!r7")]),
         ("The password is Zq8!vLx2.", [("credential", "Zq8!vLx2")]),
-        ("db://ana:u7$Kp2wq@host --token jX4-pq9Zt", [("credential", "u7$Kp2wq"), ("credential", "jX4-pq9Zt")]),
+        ("db://ana:u7$Kp2wq@host", [("credential", "u7$Kp2wq")]),
+        ("run --token jX4-pq9Zt now", [("credential", "jX4-pq9Zt")]),
         ("password=Zq8vLx2k!9#", [("assign", "Zq8vLx2k"), ("credential", "Zq8vLx2k!9#")]),
         ("pwd=qwertyuiop pwd=********* pwd=${DB_PASSWORD} pwd=<your key>", []),
         ("The secret is garden. Zq8!vLx2 stands in no context.", []),

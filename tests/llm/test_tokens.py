@@ -131,7 +131,8 @@ def test_counts_are_close_to_the_merge_models_own(spark, library):
 
 def test_odd_rows_and_clashing_columns(spark, awkward, no_documents, library, model):
     texts = [row[1] for row in awkward_rows()]
-    expected = [("key", ids, library.decode(ids)) for ids in library.encode([t or "" for t in texts])]
+    encoded = library.encode([text or "" for text in texts])
+    expected = [("key", ids, library.decode(ids)) for ids in encoded]
     assert_rows(decode_pieces(encode_pieces(awkward)).select("key", "ids", "decoded"), expected)
     counts, _ = counter_for(model).count(pa.array(texts))
     assert_rows(count_tokens(awkward).select("text", "n_tokens"), zip(texts, counts))
