@@ -1,18 +1,20 @@
 """From raw documents to packed training sequences.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder. All but
-the last return rows with the columns of ``docs``, so any of them can be run or left out alone.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder. All
+but the last return rows with the columns of ``docs``, so any of them can be run or left out alone.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger import build_session
 from starledger.llm.corpus import read_table, training_labels
 from starledger.llm.guess_cost import GuessModel
 from starledger.llm.jaccard_join import drop_near_duplicates
-from starledger.llm.packing import cut_into_pieces, pack_pieces
+from starledger.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from starledger.llm.quality_classifier import drop_poor_documents, fit_quality_classifier
 from starledger.llm.secret_scan import common_words, redact_secrets
 from starledger.llm.substring_dedup import drop_repeated_passages
@@ -54,8 +56,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder and read again. Only the last is kept.
+    """
+    *cleaning, packing = (stage for _, stage in STAGES)
+
+    def steps() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        for stage in cleaning:
+            docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
+        return packing(spark, docs, sf_dir)
+
+    return materialize_steps(spark, steps)
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), arguments.corpus)
+    assemble_sequences(pieces).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
