@@ -7,7 +7,6 @@ piece finds its place from its number among the pieces of its length.
 
 import os
 from collections import Counter
-from functools import lru_cache
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -20,7 +19,7 @@ from starledger.llm.arrays import as_lists, bounds_of, flat_lists, owners, range
 from starledger.llm.corpus import unused_name
 from starledger.llm.packing_plan import plan_sequences
 from starledger.llm.pretokens import PretokenMemo, tokenizer_file
-from starledger.llm.tasks import Batches, map_batches, text_slices
+from starledger.llm.tasks import Batches, map_batches, per_worker, text_slices
 from starledger.llm.words import as_binary
 from starledger.sources.scratch import materialize
 
@@ -63,7 +62,7 @@ class ColumnTokenizer:
         return ids, bounds[pretoken_bounds]
 
 
-@lru_cache(maxsize=1)
+@per_worker
 def tokenizer_for(content: bytes) -> ColumnTokenizer:
     """The tokenizer of a file's content, built once per Python worker."""
     return ColumnTokenizer(content)
@@ -104,7 +103,8 @@ def cut_into_pieces(
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_batches(texts, cut, schema, uses=tokenizer_for)
 
 
 def _slots(spark: SparkSession, plan: Counter) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starledger.llm.arrays import as_lists, flat_lists
 from starledger.llm.piece_vocabulary import PieceVocabulary, read_vocabulary
 from starledger.llm.pretokens import PretokenMemo, tokenizer_file
-from starledger.llm.tasks import supply_library, with_text_columns
+from starledger.llm.tasks import per_worker, prepare_session, with_text_columns
 from starledger.llm.words import as_binary, text_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -148,7 +148,7 @@ def _mended(surfaces: list[bytes]) -> str:
     return re.sub("[\udc80-\udcff]", "\ufffd", text)
 
 
-@lru_cache(maxsize=1)
+@per_worker
 def codec_for(model: bytes) -> PieceCodec:
     """The codec of a model file's content, built once per Python worker."""
     return PieceCodec(read_vocabulary(model))
@@ -174,7 +174,7 @@ def encode_pieces(
         return [ids, codec.decode(ids)] if round_trip else [ids]
 
     fields = "ids array<int>, decoded string" if round_trip else "ids array<int>"
-    return with_text_columns(documents, text, encode, fields)
+    return with_text_columns(documents, text, encode, fields, uses=codec_for)
 
 
 def decode_pieces(
@@ -185,7 +185,7 @@ def decode_pieces(
     An id that is null or outside the vocabulary is an error.
     """
     content = tokenizer_file(model)
-    supply_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
 
     @F.arrow_udf("string")
     def decode(encoded: pa.Array) -> pa.Array:

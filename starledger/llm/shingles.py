@@ -124,10 +124,11 @@ def _count(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of all postings of some shingles, the keys and elements of those that are shared."""
     elements = postings["element"].copy()
     order = np.argsort(elements)
+    is_repeat = np.diff(elements[order], prepend=-1, append=-1) == 0
+    order = order[is_repeat[:-1] | is_repeat[1:]]
+    order = order[elements[order] >> _BITS == 0]
     firsts, ends = runs(elements[order])
-    counts = np.repeat(ends - firsts, ends - firsts)
-    is_shared = (counts > 1) & (elements[order] >> _BITS == 0)
-    elements[order[is_shared]] = _ranked(elements[order[is_shared]], counts[is_shared])
+    elements[order] = _ranked(elements[order], np.repeat(ends - firsts, ends - firsts))
     has_rank = elements >> _BITS > 0
     return postings["key"][has_rank], elements[has_rank]
 

@@ -1,9 +1,11 @@
 """Running vectorised Python on the executors, over slices of bounded size."""
 
+import gc
 import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -25,10 +27,16 @@ SLICE_BYTES = 2 << 20
 
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied_contexts = weakref.WeakSet()
+_worker_caches = []
 
+# Spark's own 64 MB would be held several times over, in the JVM and in each Python worker.
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 
-def supply_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
+
+def prepare_session(spark: SparkSession) -> None:
+    """Make this library importable on the executors, and limit Arrow batches unless set."""
+    if spark.conf.get(_BATCH_BYTES[0], None) is None:
+        spark.conf.set(*_BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied_contexts or not _LIBRARY.is_dir():
         return
@@ -42,20 +50,49 @@ def supply_library(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def per_worker(build: Callable) -> Callable:
+    """Let a Python worker keep the last result of ``build``, until it runs another kind of task."""
+    _worker_caches.append(lru_cache(maxsize=1)(build))
+    return _worker_caches[-1]
+
+
+def _free_worker_memory(still_used: Callable | None = None) -> None:
+    """Workers outlive their tasks, so what one stage leaves behind would add to the next's peak."""
+    for cache in _worker_caches:
+        if cache is not still_used and cache.cache_info().currsize:
+            cache.cache_clear()
+            gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
-    rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType
+    rows: DataFrame,
+    function: Callable[[Batches], Batches],
+    schema: str | StructType,
+    uses: Callable | None = None,
 ) -> DataFrame:
-    """``mapInArrow`` for a function that needs this library."""
-    supply_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    """``mapInArrow`` for a function of this library, and the :func:`per_worker` one it ``uses``."""
+
+    def run(batches: Batches) -> Batches:
+        _free_worker_memory(uses)
+        yield from function(batches)
+
+    prepare_session(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """``applyInArrow`` for a function that needs this library. The caller bounds the groups."""
-    supply_library(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda table: function(table), schema)
+    """``applyInArrow`` for a function of this library. The caller bounds the groups."""
+
+    def run(group: pa.Table) -> pa.Table:
+        _free_worker_memory()
+        return function(group)
+
+    prepare_session(rows.sparkSession)
+    return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
 def text_slices(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -72,6 +109,7 @@ def with_text_columns(
     compute: Callable[..., Sequence],
     fields: str,
     also: Sequence[str] = (),
+    uses: Callable | None = None,
 ) -> DataFrame:
     """Add the columns ``fields``, which ``compute`` derives from a slice of the text ``column``.
 
@@ -95,5 +133,5 @@ def with_text_columns(
             columns = [pa.array(value, data_type) for value, data_type in values]
             yield pa.record_batch([batch[place] for place in kept] + columns, names=names)
 
-    extended = map_batches(inputs, extend, schema)
+    extended = map_batches(inputs, extend, schema, uses)
     return extended.toDF(*(rows.columns[place] for place in kept), *added.names)

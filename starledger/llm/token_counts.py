@@ -7,7 +7,6 @@ for the characters after its longest known prefix, and its count is that of its
 
 import os
 from array import array
-from functools import lru_cache
 from math import log
 
 import numpy as np
@@ -18,7 +17,7 @@ from starledger.llm.arrays import row_sums
 from starledger.llm.piece_encoding import DEFAULT_MODEL
 from starledger.llm.piece_vocabulary import PieceVocabulary, read_vocabulary
 from starledger.llm.pretokens import PretokenMemo, tokenizer_file
-from starledger.llm.tasks import with_text_columns
+from starledger.llm.tasks import per_worker, with_text_columns
 
 # How far below the rarest piece SentencePiece scores a character that no piece covers.
 _UNKNOWN_PENALTY = 10.0
@@ -113,7 +112,7 @@ class TokenCounter:
         return [row_sums(values.to_numpy(), bounds) for values in terminals.flatten()]
 
 
-@lru_cache(maxsize=1)
+@per_worker
 def counter_for(model: bytes) -> TokenCounter:
     """The counter of a model file's content, built once per Python worker."""
     return TokenCounter(read_vocabulary(model))
@@ -134,4 +133,5 @@ def count_tokens(
         text,
         lambda texts: counter_for(content).count(texts),
         "n_tokens long, log_probability double",
+        uses=counter_for,
     )
