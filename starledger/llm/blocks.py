@@ -5,7 +5,7 @@ destination and sends each destination one block. Where the groups are too many
 a block for each, the records take several hops, each of which narrows the range of groups.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -71,7 +71,8 @@ class BlockShuffle:
         ways = next(ways for ways in count(1) if ways**hops >= self.groups)
         return [ways**left for left in reversed(range(hops))]
 
-    def _blocks(self, parts: Sequence[Records], width: int) -> pa.RecordBatch:
+    def _blocks(self, parts: list[Records], width: int) -> pa.RecordBatch:
+        """One block per destination. ``parts`` is emptied as soon as it has been copied."""
         destinations = np.concatenate([part.fields["group"] for part in parts]) // width
         order = np.argsort((destinations % self.fan_out).astype(np.uint16), kind="stable")
         starts, ends = runs(destinations[order])
@@ -80,9 +81,11 @@ class BlockShuffle:
         raw = raw.reshape(-1, self.dtype.itemsize).take(order, axis=0)
         # Byte by byte rather than record by record: the high bytes of numbers then cost nothing.
         fields = [compress(raw[start:end].T.tobytes()) for start, end in zip(starts, ends)]
+        joined = None if parts[0].texts is None else pa.concat_arrays([p.texts for p in parts])
+        parts.clear()
         texts = [None] * len(fields)
-        if parts[0].texts is not None:
-            data, bounds = text_bytes(pa.concat_arrays([part.texts for part in parts]).take(order))
+        if joined is not None:
+            data, bounds = text_bytes(joined.take(order))
             texts = [compress(data[start:end]) for start, end in zip(bounds[starts], bounds[ends])]
         return pa.record_batch([destinations[order[starts]], fields, texts], _SCHEMA)
 
@@ -93,7 +96,7 @@ class BlockShuffle:
             buffered.append(part)
             if (size := size + part.nbytes) >= _BUFFER_BYTES:
                 yield self._blocks(buffered, self._widths()[0])
-                buffered, size = [], 0
+                size = 0
         if buffered:
             yield self._blocks(buffered, self._widths()[0])
 

@@ -14,7 +14,7 @@ from starledger.llm.blocks import BLOCKS, BlockShuffle
 from starledger.llm.corpus import like_documents, one_row_each, unused_name, with_identity
 from starledger.llm.suffix_groups import SUFFIX, plan_prefixes
 from starledger.llm.suffix_tree import SPANS, repeated_spans
-from starledger.llm.tasks import Batches, map_batches, text_slices, with_text_columns
+from starledger.llm.tasks import map_batches, with_text_columns
 from starledger.llm.words import Words, as_binary, excerpts, text_bytes
 from starledger.sources.scratch import materialize_steps
 
@@ -25,11 +25,7 @@ def _find_repeats(texts: DataFrame, window: int, group_words: int) -> DataFrame:
     """For each document with repeats, the starts and ends of word spans that cover them."""
     plan = plan_prefixes(texts, window, group_words)
     shuffle = BlockShuffle(SUFFIX, plan.groups)
-
-    def deal(batches: Batches) -> Batches:
-        return shuffle.pack(part for batch in text_slices(batches) for part in plan.deal(batch))
-
-    blocks = map_batches(texts, deal, BLOCKS)
+    blocks = map_batches(texts, lambda batches: shuffle.pack(plan.deal(batches)), BLOCKS)
     spans = shuffle.reduce(blocks, partial(repeated_spans, window=window), SPANS)
     per_document = spans.groupBy("order", "variant").agg(
         F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("spans")

@@ -42,7 +42,9 @@ _MIN_PROBES = 4
 _MAX_CROWDED = 1 << 20
 # Text with longer words than this, as in scripts without spaces, is weighed by its bytes.
 _WORD_BYTES = 12
-_SUFFIXES_AT_ONCE = 50_000
+# Dealing holds a few dozen numbers per word, so it takes less text at a time than other tasks.
+_SLICE_BYTES = 1 << 19
+_SUFFIXES_AT_ONCE = 10_000
 
 
 def prefix_lengths(window: int) -> list[int]:
@@ -120,9 +122,12 @@ class PrefixPlan:
         groups[crowded[is_later]] = -1
         return groups
 
-    def deal(self, batch: pa.RecordBatch) -> Iterator[Records]:
-        """The anchored suffixes of a slice of documents, each with its group."""
-        windows = _Windows(batch, self.window)
+    def deal(self, batches: Batches) -> Iterator[Records]:
+        """The anchored suffixes of the documents, each with its group."""
+        for batch in text_slices(batches, size=_SLICE_BYTES):
+            yield from self._suffixes(_Windows(batch, self.window))
+
+    def _suffixes(self, windows: _Windows) -> Iterator[Records]:
         groups = self._route(windows)
         # Known repeats need no anchor, so all that follow each other form one run.
         anchors = np.where(groups < 0, -1, windows.anchors)
@@ -152,7 +157,7 @@ def plan_prefixes(texts: DataFrame, window: int, group_words: int) -> PrefixPlan
     stride = max(1, group_words // _PROBES_PER_GROUP)
 
     def probe(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=_SLICE_BYTES):
             windows = _Windows(batch, window)
             order, variant, start = windows.locations(np.arange(len(windows.starts))).values()
             drawn = np.flatnonzero(mix(mix(order ^ variant).view(np.int64) + start) % stride == 0)

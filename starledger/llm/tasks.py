@@ -4,7 +4,7 @@ import gc
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -62,7 +62,8 @@ def _free_worker_memory(still_used: Callable | None = None) -> None:
         if cache is not still_used and cache.cache_info().currsize:
             cache.cache_clear()
             gc.collect()
-    pa.default_memory_pool().release_unused()
+    # With one allocator for Arrow and NumPy, each can reuse what the other has freed.
+    pa.set_memory_pool(pa.system_memory_pool())
     pa.system_memory_pool().release_unused()
 
 
@@ -95,11 +96,11 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
-def text_slices(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``SLICE_BYTES`` of text each."""
+def text_slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> Batches:
+    """Cut batches into runs of whole rows with about ``size`` bytes of text each."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in zip(*runs(np.cumsum(sizes) // SLICE_BYTES)):
+        for start, end in zip(*runs(np.cumsum(sizes) // size)):
             yield batch.slice(start, end - start)
 
 

@@ -55,7 +55,7 @@ def test_trees_find_exactly_the_repeated_windows(window, vocabulary):
     texts = patchwork(random.Random(window), 40, vocabulary) * 2
     nothing = np.zeros(0, np.int64)
     plan = PrefixPlan(window, 1, nothing, dict.fromkeys(["order", "variant", "start"], nothing))
-    (records,) = plan.deal(as_batch(texts))
+    (records,) = plan.deal([as_batch(texts)])
     found = [set() for _ in texts]
     for span in repeated_spans(records, window).to_pylist():
         found[span["order"]].update(range(span["start"], span["end"]))
@@ -71,7 +71,7 @@ def test_crowded_prefixes_are_lengthened_and_the_result_stays_exact(spark):
 
     batch = as_batch(texts)
     plan = plan_prefixes(spark.createDataFrame(pa.table(batch)), 20, group_words=10_000)
-    fields = np.concatenate([records.fields for records in plan.deal(batch)])
+    fields = np.concatenate([records.fields for records in plan.deal([batch])])
     words = np.bincount(fields["group"], (fields["windows"] + 19) * (fields["size"] > 0))
     assert len(plan.crowded) > 40
     assert words.max() < 15_000
