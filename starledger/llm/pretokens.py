@@ -12,6 +12,9 @@ from starledger.llm.words import as_binary, text_bytes
 # A pre-token begins at each of these characters that follows anything but white space.
 BREAKS = " \n"
 
+# A tokenizer's own objects take about a kilobyte per pre-token.
+_NEW_AT_ONCE = 2048
+
 
 def tokenizer_file(path: str | os.PathLike) -> bytes:
     """The content of a vocabulary file. A relative path starts at ``$TOKENIZER_DIR``, if set."""
@@ -50,8 +53,9 @@ class PretokenMemo:
         remembered = len(self._known)
         encoded = pa.concat_arrays([self._known, pretokens]).dictionary_encode()
         new = encoded.dictionary[remembered:].cast(pa.large_string())
-        computed = self._compute(new.to_numpy(zero_copy_only=False).tolist())
-        self._known, self._values = encoded.dictionary, pa.concat_arrays([self._values, computed])
+        parts = (new.slice(first, _NEW_AT_ONCE) for first in range(0, len(new), _NEW_AT_ONCE))
+        computed = [self._compute(part.to_numpy(zero_copy_only=False).tolist()) for part in parts]
+        self._known, self._values = encoded.dictionary, pa.concat_arrays([self._values, *computed])
         results = self._values.take(encoded.indices[remembered:])
         while self._known.nbytes + self._values.nbytes > self._max_bytes:
             half = len(self._known) // 2
