@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starledger.llm.chat_templates import read_role, unescape
+from starledger.llm.chat_templates import read_turns, unescape
 from starledger.llm.tasks import Batches, map_batches, text_slices
 
 _DIGESTS = """
@@ -26,12 +26,12 @@ def _digests(parts: Iterable[dict]) -> dict:
     for part in parts:
         output = part["text"]
         totals["formatted_chars"] += len(output)
-        totals["n_turns"] += len(part["turns"])
-        for span in part["turns"]:
-            role = read_role(output[span["start"] : span["text_start"]])
-            text = unescape(output[span["text_start"] : span["text_end"]])
+        for role, text in read_turns(output):
             turns.update(f"{role}\n{text}\n".encode())
+            totals["n_turns"] += 1
+        for span in part["turns"]:
             if span["loss"]:
+                text = unescape(output[span["text_start"] : span["text_end"]])
                 loss.update(text.encode())
                 totals["loss_chars"] += len(text)
     return totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
@@ -40,9 +40,10 @@ def _digests(parts: Iterable[dict]) -> dict:
 def read_back_conversations(formatted: DataFrame) -> DataFrame:
     """Digest what the default template's output says, per conversation.
 
-    ``turns_sha256`` covers each turn's role and text, each followed by a line break, and
-    ``loss_sha256`` all text under the loss mask. Both are read from the output and unescaped. A
-    digest is sequential, so a conversation's parts stream through one task, a few at a time.
+    ``turns_sha256`` covers each turn's role and text, each followed by a line break. The turns are
+    parsed from the output without the help of their spans. ``loss_sha256`` covers all text under
+    the loss mask. Texts are unescaped. A digest is sequential, so a conversation's parts stream
+    through one task, a few at a time.
     """
     schema = StructType.fromDDL(_DIGESTS)
     arrow_schema = to_arrow_schema(schema)

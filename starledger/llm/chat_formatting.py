@@ -13,7 +13,7 @@ from starledger.llm.chat_templates import (
     Turn,
     TurnSpan,
     instruction_template,
-    locate_turns,
+    locate_part,
 )
 from starledger.llm.tasks import Batches, map_batches
 from starledger.operators.joins import null_safe_join
@@ -24,17 +24,17 @@ _PARTS = """
     conv_id long, part long, text string,
     turns array<struct<
         role string, start long, text_start long, text_end long, end long, loss boolean>>,
-    rewrites_history boolean
+    rewrites_history boolean, breaks_seam boolean
 """
 
-# A later part is rendered after the last exchange of the part before, which is then cut off. So the
-# template sees that the conversation is under way, and whose turn it is.
-_LEAD_IN = 2
+# A part is rendered between the exchange before it and the one after it, which are then cut off. So
+# the template sees that the conversation is under way, whose turn it is, and that more will follow.
+_CONTEXT = 2
 _PARTS_AT_ONCE = 128
 
 
 def _in_parts(conversations: DataFrame, part_turns: int) -> DataFrame:
-    """Each part's turns in order, and how many of them only lead in."""
+    """Each part's turns in order, and how many of them only lead in or out."""
 
     def filled(name: str) -> Column:
         return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
@@ -50,7 +50,7 @@ def _in_parts(conversations: DataFrame, part_turns: int) -> DataFrame:
     sizes = turns.groupBy("conv_id").count()
     long_ones = materialize(sizes.where(F.col("count") > part_turns))
     parts = null_safe_join(turns, long_ones, ["conv_id"], "left_anti").withColumns(
-        {"part": F.lit(0).cast("long"), "leads_in": F.lit(False)}
+        dict.fromkeys(["part", "own_part"], F.lit(0).cast("long"))
     )
     if not long_ones.isEmpty():
         # Numbered slice by slice, since one conversation may not fit into a task.
@@ -59,27 +59,38 @@ def _in_parts(conversations: DataFrame, part_turns: int) -> DataFrame:
         many = materialize(many.withColumn("serial", F.monotonically_increasing_id()))
         numbered = window.apply(window.slice(many), number=running_sum(F.lit(1)))
         own = F.expr(f"(number - 1) div {part_turns}")
-        last = F.expr(f"(least(number + {_LEAD_IN}, count) - 1) div {part_turns}")
-        dealt = numbered.withColumn("part", F.explode(F.sequence(own, last)))
-        parts = parts.union(dealt.withColumn("leads_in", F.col("part") > own).select(parts.columns))
+        first = F.expr(f"(greatest(number - {_CONTEXT}, 1) - 1) div {part_turns}")
+        last = F.expr(f"(least(number + {_CONTEXT}, count) - 1) div {part_turns}")
+        dealt = numbered.withColumn("part", F.explode(F.sequence(first, last)))
+        parts = parts.union(dealt.withColumn("own_part", own).select(parts.columns))
     return parts.groupBy("conv_id", "part").agg(
-        F.count_if("leads_in").alias("lead_in"),
+        F.count_if(F.col("own_part") < F.col("part")).alias("lead_in"),
+        F.count_if(F.col("own_part") > F.col("part")).alias("lead_out"),
         F.sort_array(F.collect_list(F.struct(*order))).alias("turns"),
     )
 
 
-def _render_part(
-    template: Template, turns: Sequence[Turn], lead_in: int, loss_roles: Collection[str]
-) -> dict:
-    text, spans, rewrites_history = locate_turns(template, turns)
-    spans = spans[lead_in:]
-    cut = next((span.start for span in spans if span), 0) if lead_in else 0
+def _opening_of_next(template: Template, turns: Sequence[Turn], end: int) -> str:
+    """How the part that begins at the turn ``end`` will render the turns from there on."""
+    seen = turns[end - _CONTEXT :]
+    return locate_part(template, seen, _CONTEXT, len(seen))[0].text
+
+
+def _rendered(part: dict, template: Template, loss_roles: Collection[str]) -> dict:
+    turns = [Turn(turn["role"], turn["text"]) for turn in part["turns"]]
+    first, end = part["lead_in"], len(turns) - part["lead_out"]
+    rendering, following = locate_part(template, turns, first, end)
     located = [
         {"role": turn.role, "loss": span is not None and turn.role in loss_roles}
-        | {name: place - cut for name, place in zip(TurnSpan._fields, span or ())}
-        for turn, span in zip(turns[lead_in:], spans)
+        | dict(zip(TurnSpan._fields, span or ()))
+        for turn, span in zip(turns[first:end], rendering.spans)
     ]
-    return {"text": text[cut:], "turns": located, "rewrites_history": rewrites_history}
+    return part | {
+        "text": rendering.text,
+        "turns": located,
+        "rewrites_history": rendering.rewrites_history,
+        "breaks_seam": end < len(turns) and following != _opening_of_next(template, turns, end),
+    }
 
 
 def format_conversations(
@@ -92,17 +103,20 @@ def format_conversations(
 
     A result row is one ``part`` (from 0) of at most ``part_turns`` turns, so most conversations are
     one row and none has to fit into a task. The parts' ``text`` joined in order is the whole
-    output, for a template that looks back at most one exchange. ``turns`` has each turn's role and
-    :class:`TurnSpan` within its part. The loss mask is the texts of the turns with ``loss``.
+    output, for a template that looks at most one exchange back and ahead. ``turns`` has each turn's
+    role and :class:`TurnSpan` within its part. The loss mask is the texts of turns with ``loss``.
+
     ``rewrites_history`` warns that the template changed earlier output; a turn whose place that
-    makes uncertain has a null span and no loss.
+    makes uncertain has a null span and no loss. ``breaks_seam`` warns that the next part does not
+    continue this one, because the template looks further back, as one that numbers the turns does.
+    Such a template needs ``part_turns`` to cover its conversations.
 
     A null text or role is empty. Rows go by turn, null last, then by role and text, and every row
     is a turn, also a repeated one. Rows with a null id are one conversation. Other columns are
     ignored.
     """
-    if part_turns < _LEAD_IN:
-        raise ValueError(f"a part must hold at least {_LEAD_IN} turns")
+    if part_turns < _CONTEXT:
+        raise ValueError(f"a part must hold at least {_CONTEXT} turns")
     schema = StructType.fromDDL(_PARTS)
     arrow_schema = to_arrow_schema(schema)
 
@@ -110,9 +124,7 @@ def format_conversations(
         for batch in batches:
             for first in range(0, len(batch), _PARTS_AT_ONCE):
                 parts = batch.slice(first, _PARTS_AT_ONCE).to_pylist()
-                for part in parts:
-                    turns = [Turn(turn["role"], turn["text"]) for turn in part["turns"]]
-                    part |= _render_part(template, turns, part["lead_in"], loss_roles)
-                yield pa.RecordBatch.from_pylist(parts, arrow_schema)
+                rendered = [_rendered(part, template, loss_roles) for part in parts]
+                yield pa.RecordBatch.from_pylist(rendered, arrow_schema)
 
     return map_batches(_in_parts(conversations, part_turns), render, schema)

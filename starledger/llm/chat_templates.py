@@ -7,7 +7,7 @@ history*: spans found earlier no longer hold, and the turn says so instead of ge
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -27,6 +27,7 @@ _FRAMES = {
     "assistant": (" ", "</s>"),
 }
 _ROLES = {opening: role for role, (opening, _) in _FRAMES.items()}
+_OPENING = re.compile("|".join([*map(re.escape, _ROLES), r"\[ROLE\](.*?)\[/ROLE\]"]), re.DOTALL)
 _ESCAPABLE = re.compile(
     "|".join([r"\\", *(f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in _CONTROLS)])
 )
@@ -42,19 +43,35 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(\\?)", r"\1", text)
 
 
+def _frame(role: str) -> tuple[str, str]:
+    return _FRAMES.get(role) or (f"[ROLE]{escape(role)}[/ROLE]", "</s>")
+
+
 def instruction_template(turns: Sequence[Turn]) -> str:
     """The default template. No text or role can put one of its control strings into the output."""
     parts = ["<s>"]
     for role, text in turns:
-        opening, closing = _FRAMES.get(role) or (f"[ROLE]{escape(role)}[/ROLE]", "</s>")
+        opening, closing = _frame(role)
         parts += [opening, escape(text), closing]
     return "".join(parts)
 
 
-def read_role(opening: str) -> str:
-    """The role that :func:`instruction_template` announces by what it puts before a text."""
-    opening = opening.removeprefix("<s>")
-    return _ROLES.get(opening) or unescape(opening.removeprefix("[ROLE]").removesuffix("[/ROLE]"))
+def read_turns(output: str) -> Iterator[Turn]:
+    """The inverse of :func:`instruction_template`, for its output or any whole turns of it.
+
+    It goes by the control strings alone, as a model would, so a forged turn would be read as one.
+    Raise ``ValueError`` for an output that is not a sequence of complete turns.
+    """
+    output, place = output.removeprefix("<s>"), 0
+    while opening := _OPENING.match(output, place):
+        role = _ROLES.get(opening[0]) or unescape(opening[1])
+        _, closing = _frame(role)
+        if (end := output.find(closing, opening.end())) < 0:
+            break
+        yield Turn(role, unescape(output[opening.end() : end]))
+        place = end + len(closing)
+    if place < len(output):
+        raise ValueError(f"the last {len(output) - place} characters do not begin a complete turn")
 
 
 class TurnSpan(NamedTuple):
@@ -114,3 +131,22 @@ def locate_turns(template: Template, turns: Sequence[Turn]) -> Rendering:
         text = _last_text(template, turns[:count], output)
         spans.append(text and TurnSpan(min(start, text[0]), *text, len(output)))
     return Rendering(output, spans, rewrites_history)
+
+
+def locate_part(
+    template: Template, turns: Sequence[Turn], first: int, end: int
+) -> tuple[Rendering, str]:
+    """Render all turns, and cut out what belongs to ``turns[first:end]``; also give what follows.
+
+    The turns around the part let the template open, close and revise it as in the whole output.
+    """
+    text, spans, rewrites_history = locate_turns(template, turns)
+
+    def seam(turn: int) -> int:
+        unchanged = _common_length(template(turns[:turn]), text)
+        return min([unchanged, *(span.start for span in spans[turn:] if span)])
+
+    start = seam(first) if first else 0
+    stop = seam(end) if end < len(turns) else len(text)
+    own = [span and TurnSpan(*(place - start for place in span)) for span in spans[first:end]]
+    return Rendering(text[start:stop], own, rewrites_history), text[stop:]

@@ -3,16 +3,45 @@
 import random
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from starledger.llm.chat_audit import read_back_conversations
 from starledger.llm.chat_formatting import format_conversations
-from starledger.llm.chat_templates import Turn, escape, instruction_template, locate_turns, unescape
+from starledger.llm.chat_templates import (
+    Turn,
+    escape,
+    instruction_template,
+    locate_turns,
+    read_turns,
+    unescape,
+)
 from tests.llm.samples import ODD_TEXTS
 from tests.support import assert_rows, frame
 
 TURNS = "conv_id long, turn long, role string, text string"
 EXCHANGES = list(map(Turn, ["user", "assistant"] * 2, ["x", "so | y", "", "x"]))
+CONTROLS = ["<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "[ROLE]", "[/ROLE]"]
+LONG_TALK = [Turn(("user", "assistant")[n % 2], f"hm | {n}") for n in range(13)]
+
+
+def forgetting(turns):
+    earlier = [Turn(role, text.split("| ")[-1]) for role, text in turns[:-1]]
+    return instruction_template([*earlier, turns[-1]])
+
+
+def with_end_mark(turns):
+    return instruction_template(turns) + "END"
+
+
+def last_answer_only(turns):
+    earlier = [text if role == "user" else "" for role, text in turns[:-1]]
+    return "".join(f"[{text}]" for text in [*earlier, turns[-1].text])
+
+
+def parts_of(spark, turns, template, **options):
+    rows = frame(spark, [(1, number, *turn) for number, turn in enumerate(turns)], TURNS)
+    return sorted(format_conversations(rows, template, **options).collect())
 
 
 def digests(conv_id, turns):
@@ -29,11 +58,30 @@ def located_texts(template):
 
 def test_escaping_is_reversible_and_leaves_no_control_string():
     chance = random.Random(0)
-    controls = ["<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "[ROLE]", "[/ROLE]"]
     for _ in range(3000):
-        text = "".join(chance.choices([*controls, *"\\\\<[/\n", "s>", "INST]", "SYS>>"], k=6))
+        text = "".join(chance.choices([*CONTROLS, *"\\\\<[/\n", "s>", "INST]", "SYS>>"], k=6))
         assert unescape(escape(text)) == text
-        assert not any(control in escape(text) for control in controls)
+        assert not any(control in escape(text) for control in CONTROLS)
+
+
+def test_hostile_roles_and_texts_are_parsed_back_from_the_output_alone():
+    chance = random.Random(0)
+
+    def hostile():
+        return "".join(chance.choices([*CONTROLS, *" \\<[/\n", "s>", "<</SYS>", "", ""], k=3))
+
+    for _ in range(2000):
+        roles = chance.choices(["system", "user", "assistant", "", hostile()], k=4)
+        turns = [Turn(role, hostile()) for role in roles]
+        assert list(read_turns(instruction_template(turns))) == turns
+
+
+def test_parsing_exposes_a_forged_or_unfinished_turn():
+    unescaped = "<s> fine</s>[INST] ok [/INST] yes</s>"
+    assert [turn.text for turn in read_turns(unescaped)] == ["fine", "ok", "yes"]
+    for broken in ("<s>[INST] ok", "<s> fine</s></s>"):
+        with pytest.raises(ValueError, match="complete turn"):
+            list(read_turns(broken))
 
 
 def test_spans_of_an_unknown_template_that_changes_the_texts():
@@ -44,15 +92,11 @@ def test_spans_of_an_unknown_template_that_changes_the_texts():
 
 
 def test_template_that_rewrites_earlier_turns_is_detected():
-    def forgetting(turns):
-        earlier = [Turn(role, text.split("| ")[-1]) for role, text in turns[:-1]]
-        return instruction_template([*earlier, turns[-1]])
-
     assert located_texts(forgetting) == (["x", None, "", "x"], True)
 
 
 def test_moving_end_mark_is_reported_but_costs_no_span():
-    texts, rewrites_history = located_texts(lambda turns: instruction_template(turns) + "END")
+    texts, rewrites_history = located_texts(with_end_mark)
     assert (texts, rewrites_history) == ([text for _, text in EXCHANGES], True)
 
 
@@ -64,16 +108,33 @@ def test_text_that_is_hidden_or_shown_twice_has_no_span():
 
 
 def test_rewritten_turn_gets_no_loss(spark):
-    def last_answer_only(turns):
-        earlier = [text if role == "user" else "" for role, text in turns[:-1]]
-        return "".join(f"[{text}]" for text in [*earlier, turns[-1].text])
-
-    rows = frame(spark, [(1, number, *turn) for number, turn in enumerate(EXCHANGES)], TURNS)
-    (part,) = format_conversations(rows, last_answer_only).collect()
+    (part,) = parts_of(spark, EXCHANGES, last_answer_only)
     assert (part.text, part.rewrites_history) == ("[x][][][x]", True)
     assert [turn.loss for turn in part.turns] == [False, False, False, True]
 
 
+@pytest.mark.parametrize(
+    ("template", "part_turns"), [(with_end_mark, 2), (forgetting, 4), (last_answer_only, 3)]
+)
+def test_parts_of_a_rewriting_template_equal_its_whole_output(spark, template, part_turns):
+    parts = parts_of(spark, LONG_TALK, template, part_turns=part_turns)
+    text, spans, _ = locate_turns(template, LONG_TALK)
+    assert "".join(part.text for part in parts) == text
+    assert not any(part.breaks_seam for part in parts)
+    masked = [p.text[t.text_start : t.text_end] for p in parts for t in p.turns if t.loss]
+    assert masked == [text[span.text_start : span.text_end] for span in spans[1::2] if span]
+
+
+def test_template_that_looks_beyond_the_last_exchange_breaks_the_seams(spark):
+    def numbering(turns):
+        return "".join(f"{number}. {text}\n" for number, (_, text) in enumerate(turns))
+
+    parts = parts_of(spark, LONG_TALK, numbering, part_turns=5)
+    assert [part.breaks_seam for part in parts] == [True, True, False]
+    (whole,) = parts_of(spark, LONG_TALK, numbering, part_turns=len(LONG_TALK))
+    assert (whole.text, whole.breaks_seam) == (numbering(LONG_TALK), False)
+
+
 def test_long_conversations_come_in_parts_that_add_up(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     conversations = {
@@ -85,6 +146,7 @@ def test_long_conversations_come_in_parts_that_add_up(spark, configure):
     formatted = format_conversations(frame(spark, rows, TURNS), part_turns=4)
     parts = sorted(formatted.collect())
     assert max(len(part.turns) for part in parts) == 4
+    assert not any(part.breaks_seam or part.rewrites_history for part in parts)
     for key, turns in conversations.items():
         assert "".join(p.text for p in parts if p.conv_id == key) == instruction_template(turns)
     expected = [digests(*conversation) for conversation in conversations.items()]
