@@ -11,6 +11,9 @@ is compared exactly with all sets there. First, each set visits the most promisi
 of its lists, which connects a group of copies in linear time. Then the members of a list that are
 outside its largest component visit every shard in which the list has a possible partner that they
 are not yet connected with. After that, no similar pair can lie in two components.
+
+To count links as well, one set of each kind visits every shard with a possible partner, and brings
+back one number from each.
 """
 
 from collections.abc import Callable
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.corpus import like_documents, one_row_each, unused_name, with_identity
-from starledger.llm.set_overlap import SET_WEIGHT, spanning_links
+from starledger.llm.set_overlap import SET_WEIGHT, link_counts, spanning_links
 from starledger.llm.shingles import ShingleSets, frequency
 from starledger.llm.tasks import Batches, map_batches, map_groups
 from starledger.operators.components import connected_components
@@ -136,6 +139,17 @@ def _first_visits(postings: DataFrame) -> DataFrame:
     return postings.drop("shard").join(shared, "signature").where(_may_match())
 
 
+def _visits_to_strangers(visitors: DataFrame, postings: DataFrame) -> DataFrame:
+    """Send each visiting posting to the shards in which its list has another ``component``."""
+    places = postings.groupBy("signature", "shard").agg(
+        F.min("component").alias("lowest"), F.max("component").alias("highest"), *_extremes()
+    )
+    component = F.col("component")
+    has_stranger = (component != F.col("lowest")) | (component != F.col("highest"))
+    visits = visitors.drop("shard").join(materialize(places), "signature")
+    return visits.where(has_stranger & _may_match())
+
+
 def _remaining_visits(postings: DataFrame) -> DataFrame:
     """Send those outside a list's largest component wherever the list has another component."""
     parts = postings.groupBy("signature", "component").count()
@@ -144,17 +158,15 @@ def _remaining_visits(postings: DataFrame) -> DataFrame:
         F.max_by("component", F.struct("count", "component")).alias("largest"),
     )
     mixed = materialize(postings.join(materialize(lists.where("components > 1")), "signature"))
-    places = mixed.groupBy("signature", "shard").agg(
-        F.min("component").alias("lowest"), F.max("component").alias("highest"), *_extremes()
-    )
-    component = F.col("component")
-    outsiders = mixed.where(component != F.col("largest")).drop("shard")
-    has_stranger = (component != F.col("lowest")) | (component != F.col("highest"))
-    return outsiders.join(materialize(places), "signature").where(has_stranger & _may_match())
+    return _visits_to_strangers(mixed.where(F.col("component") != F.col("largest")), mixed)
 
 
 def _meet(
-    sets: DataFrame, visits: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str
+    sets: DataFrame,
+    visits: DataFrame,
+    compare: Callable[[pa.Table], pa.Table],
+    schema: str,
+    *carried: str,
 ) -> DataFrame:
     """Bring each shard together with the sets that visit it, a bounded number at a time."""
     visits = materialize(visits.select("key", "size", "shard").distinct())
@@ -163,14 +175,14 @@ def _meet(
     visitors = (
         visits.join(lanes, "shard")
         .withColumns({"lane": F.pmod(F.xxhash64("key"), "lanes"), "visits": F.lit(True)})
-        .join(sets.select("key", "elements"), "key")
+        .join(sets.select("key", "elements", *carried), "key")
     )
     hosts = (
         sets.join(lanes, "shard")
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
         .withColumn("visits", F.lit(False))
     )
-    columns = ["shard", "lane", "visits", "key", "size", "elements"]
+    columns = ["shard", "lane", "visits", "key", "size", "elements", *carried]
     meetings = visitors.select(columns).union(hosts.select(columns))
     return map_groups(meetings, ["shard", "lane"], compare, schema)
 
@@ -179,11 +191,9 @@ def _links(sets: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
     return _meet(sets, visits, partial(spanning_links, percent=percent), "node_a long, node_b long")
 
 
-def _components(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
+def _components(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
     """The ``key`` and ``component`` of each stored set."""
     spark, nodes = sets.sparkSession, sets.select(F.col("key").alias("node"))
-    if boundary is None:
-        boundary = size_boundary(sets, percent)
 
     def first_pass() -> DataFrame:
         links = _links(sets, _first_visits(_postings(sets, boundary, percent)), percent)
@@ -203,6 +213,28 @@ def _components(sets: DataFrame, percent: int, boundary: int | None) -> DataFram
     return connected_components(nodes, bridges.union(known)).drop("size").toDF(*known.columns)
 
 
+def _link_counts(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
+    """The ``key`` and ``n_links`` of the stored sets that have a possible partner.
+
+    Sets of one size with the same shared elements are of one *kind*: they have the same overlap
+    with every other set, so one of them is compared for all.
+    """
+    kind = F.struct("size", F.xxhash64("elements"), F.hash("elements")).alias("kind")
+    members = materialize(sets.select("key", kind))
+    kinds = materialize(
+        members.groupBy("kind").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
+    )
+    distinct = materialize(sets.join(kinds.drop("kind"), "key"))
+    alone = distinct.withColumn("component", F.col("key"))
+    postings = _postings(alone, boundary, percent, "component")
+    at_home = distinct.where(F.col("copies") > 1).select("key", "size", "shard")
+    visits = at_home.union(_visits_to_strangers(postings, postings).select(at_home.columns))
+    count = partial(link_counts, percent=percent)
+    per_shard = _meet(distinct, visits, count, "key long, links long", "copies")
+    totals = per_shard.groupBy("key").agg(F.sum("links").alias("n_links")).join(kinds, "key")
+    return members.join(materialize(totals.select("kind", "n_links")), "kind").drop("kind")
+
+
 def _keyed_once(documents: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """All rows with a number per document, and one row for each of those numbers."""
     identified = with_identity(documents, key)
@@ -211,9 +243,14 @@ def _keyed_once(documents: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _groups(
-    texts: DataFrame, shingle_words: int, percent: int, boundary: int | None, group_size: int
+    texts: DataFrame,
+    shingle_words: int,
+    percent: int,
+    boundary: int | None,
+    group_size: int,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Each ``key`` with its ``size`` and the ``first`` id and key of its group, stored."""
+    """Per ``key``: its ``size``, its group's ``first`` id and key, and perhaps ``n_links``."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs a word, and the similarity must be from 1 to 100 percent")
     spark = texts.sparkSession
@@ -225,7 +262,9 @@ def _groups(
             shared = materialize(shingles.shared_elements())
             return _in_shards(shared.join(shingles.sizes.select("key", "size"), "key"), percent)
 
-        components = _components(materialize_steps(spark, shards), percent, boundary)
+        sets = materialize_steps(spark, shards)
+        least_large = size_boundary(sets, percent) if boundary is None else boundary
+        components = _components(sets, percent, least_large)
         members = materialize(
             shingles.sizes.join(components, "key", "left").withColumn(
                 "component", F.coalesce("component", "key")
@@ -233,7 +272,11 @@ def _groups(
         )
         rank = F.struct(F.col("doc_id").isNull().alias("is_nameless"), "doc_id", "key")
         firsts = materialize(members.groupBy("component").agg(F.min(rank).alias("first")))
-        return members.join(firsts, "component").select("key", "size", "first")
+        groups = members.join(firsts, "component").select("key", "size", "first")
+        if not count_links:
+            return groups
+        links = _link_counts(sets, percent, least_large)
+        return groups.join(links, "key", "left").fillna({"n_links": 0})
 
     return materialize_steps(spark, steps)
 
@@ -248,8 +291,9 @@ def near_duplicate_groups(
     percent: int = 80,
     boundary: int | None = None,
     group_size: int = 2_000_000,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Give each row its ``doc_id``, ``n_shingles`` and ``component_id``, and nothing else.
+    """Give each row its ``doc_id``, ``n_shingles`` and ``component_id``, without other columns.
 
     A document's set is the distinct runs of ``shingle_words`` words of its whole text, with A to Z
     lower-cased; a shorter text is one shingle. Two documents link if their intersection is at least
@@ -257,19 +301,21 @@ def near_duplicate_groups(
     the size ``boundary`` on count as large; by default it is chosen by cost. A task counts about
     ``group_size`` shingles at a time. Neither setting changes the result.
 
+    ``count_links`` adds ``n_links``, the exact number of other documents that each links with.
+    Exact copies are compared once. Near copies that differ are all compared with each other, in
+    bounded blocks, so that work is quadratic in their group, unlike finding the group.
+
     A text that is null or has no words has no shingles and links with nothing. Repeated rows each
     get their row, and texts that only share an id are different documents. A null id takes part,
     and ``component_id`` is null only where a whole group has no id.
     """
     key = unused_name(documents, "key")
     keyed, once = _keyed_once(documents.select("doc_id", "text"), key)
-    groups = _groups(_texts(once, key), shingle_words, percent, boundary, group_size)
-    return (
-        _texts(keyed, key)
-        .join(groups, "key")
-        .select("doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id"))
-        .toDF("doc_id", "n_shingles", "component_id")
+    groups = _groups(_texts(once, key), shingle_words, percent, boundary, group_size, count_links)
+    named = groups.withColumn("first", F.col("first.doc_id")).withColumnsRenamed(
+        {"size": "n_shingles", "first": "component_id"}
     )
+    return _texts(keyed, key).join(named, "key").drop("key", "text")
 
 
 def drop_near_duplicates(

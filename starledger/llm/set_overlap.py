@@ -86,3 +86,14 @@ def spanning_links(meeting: pa.Table, percent: int) -> pa.Table:
     node_a = np.concatenate([roots, roots[partners[partners >= 0]]])
     node_b = np.concatenate([keys, visitors["key"].to_numpy()[partners >= 0]])
     return pa.table({"node_a": node_a, "node_b": node_b}).filter(node_a != node_b)
+
+
+def link_counts(meeting: pa.Table, percent: int) -> pa.Table:
+    """How many others in the shard each visitor is similar to, where a set counts ``copies``."""
+    visitors, shard = meeting.filter(pc.field("visits")), meeting.filter(~pc.field("visits"))
+    keys, shard_keys = visitors["key"].to_numpy(), shard["key"].to_numpy()
+    copies, links = shard["copies"].to_numpy(), np.zeros(len(keys), np.int64)
+    for first, similar in _similar(visitors, shard, percent):
+        own = slice(first, first + len(similar))
+        links[own] = similar @ copies - (similar & (keys[own, None] == shard_keys)).sum(1)
+    return pa.table({"key": keys, "links": links})

@@ -11,6 +11,7 @@ from starledger.llm.jaccard_join import drop_near_duplicates, near_duplicate_gro
 from tests.llm.samples import (
     AWKWARD_COLUMNS,
     CLASHING,
+    ODD_TEXTS,
     assert_matches_sql,
     awkward_rows,
     documents_of,
@@ -94,6 +95,24 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert visited == [5000, 0]
 
 
+def test_link_counts_are_exact_on_both_sides_of_the_boundary(spark, tiny_shards):
+    texts = drifting_copies(random.Random(7), [1, 2, 3, 5, 7, 8, 9, 10, 12, 20], 60)
+    result = near_duplicate_groups(documents_of(spark, texts), 1, 60, 9, count_links=True)
+    assert_rows(result, plain_groups(texts, 1, 60))
+
+
+def test_link_counts_of_hot_copies_and_odd_texts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_SHARD_WEIGHT", 20_000)
+    chance = random.Random(8)
+    boilerplate = " ".join(prose(chance, 40))
+    texts = drifting_copies(chance, [4, 50, 100], 5000)
+    texts += [texts[0]] * 150 + ODD_TEXTS * 2
+    texts += [f"{boilerplate} {' '.join(prose(chance, n % 12))}" for n in range(100)]
+    result = near_duplicate_groups(documents_of(spark, texts), group_size=2000, count_links=True)
+    assert result.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert_rows(result, plain_groups(texts, 5, 80))
+
+
 def test_boundary_rises_with_the_length_of_the_lists(spark):
     def boundary(rank):
         sizes = [5, 10, 40, 2000]
@@ -110,7 +129,7 @@ def test_odd_rows_and_clashing_columns(spark, no_documents):
     expected = [(key, len(shingles_of(text)), key) for key, text, *_ in awkward_rows()]
     assert_rows(near_duplicate_groups(documents), [*expected, (20, 1, 4), (None, 1, 3)])
     assert_rows(drop_near_duplicates(documents), set(awkward_rows()))
-    assert near_duplicate_groups(no_documents).isEmpty()
+    assert near_duplicate_groups(no_documents, count_links=True).isEmpty()
 
 
 def test_sample_corpus_matches_sql(spark):
