@@ -115,14 +115,15 @@ def with_text_columns(
     """Add the columns ``fields``, which ``compute`` derives from a slice of the text ``column``.
 
     The columns ``also`` are further arguments of ``compute``, and are dropped. Like
-    ``withColumns``, this replaces input columns of the same name and keeps all others.
+    ``withColumns``, this replaces input columns of the same name, in any case, and keeps the rest.
     """
     added = StructType.fromDDL(fields)
     types = [to_arrow_type(field.dataType) for field in added]
-    gone = {*added.names, *also}
-    kept = [place for place, name in enumerate(rows.columns) if name.lower() not in gone]
+    given = [name.lower() for name in rows.columns]
+    gone = {name.lower() for name in (*added.names, *also)}
+    kept = [place for place, name in enumerate(given) if name not in gone]
     # Columns travel under their positions, so no name of the caller's can get in the way.
-    sources = [f"_{rows.columns.index(name)}" for name in (column, *also)]
+    sources = [f"_{given.index(name.lower())}" for name in (column, *also)]
     inputs = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
     inputs = inputs.withColumn(sources[0], F.col(sources[0]).cast("string"))
     schema = StructType([inputs.schema[place] for place in kept] + added.fields)

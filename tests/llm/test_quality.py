@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starledger.llm import queries
-from starledger.llm.additive_model import fit_additive_model
+from starledger.llm.additive_model import AdditiveModel, fit_additive_model
 from starledger.llm.corpus import labelled_features
 from starledger.llm.decision_list import fit_decision_list
 from starledger.llm.quality_classifier import (
@@ -132,6 +132,13 @@ def test_examples_are_bounded_and_take_the_lowest_of_repeated_labels(spark, awkw
     assert len(labelled_features(awkward, labels, "quality", 1)[1]) == 1
 
 
+def test_column_names_match_in_any_case(spark):
+    documents = frame(spark, [("some words", "old")], "Text string, SCORE string")
+    scored = score_quality(documents, AdditiveModel(0.0, ()), output="Score")
+    assert scored.columns == ["Text", "Score"]
+    assert_rows(scored, [("some words", 0.5)])
+
+
 def test_odd_rows_and_clashing_columns(spark, awkward, no_documents):
     labels = frame(spark, [(key, key % 2) for key in range(12)], LABELS)
     scored = score_quality(awkward, fit_quality_classifier(awkward, labels)).collect()
