@@ -2,16 +2,20 @@
 
 The value is segmented into words, dates, repeats, keyboard walks and stretches left to brute
 force. Costs are in bits, so those of the segments add up, and dynamic programming finds the
-cheapest segmentation in time linear in the length.
+cheapest segmentation in one pass. Patterns are used as they are found and then forgotten, so that
+a value of many megabytes, such as an encoded file, takes only a few numbers per character.
 """
 
 import re
-from collections import defaultdict
+from array import array
 from collections.abc import Iterable, Iterator
+from heapq import merge
 from math import comb, log2
+from operator import attrgetter
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 
 # Widely used passwords, and the placeholders of documentation and sample configuration.
 COMMON_WORDS = """
@@ -63,6 +67,8 @@ _ALPHABETS = [
 # The attacker must also guess where each segment ends and what kind comes next.
 _JOINT_BITS = 3.0
 _MIN_WALK = 3
+# A shorter match that is no repeat is cheaper to find again than to remember.
+_MIN_REMEMBERED = 8
 
 
 class Segment(NamedTuple):
@@ -86,10 +92,9 @@ def _variation_bits(changed: int, total: int) -> float:
     return 1 + log2(comb(total, changed)) if changed else 0.0
 
 
-def _dates(value: str) -> Iterator[Segment]:
-    for pattern, choices in _DATES:
-        for match in pattern.finditer(value):
-            yield Segment("date", *match.span(1), log2(choices) + 2 * (not match[1].isdigit()))
+def _dates(value: str, form: re.Pattern, choices: int) -> Iterator[Segment]:
+    for match in form.finditer(value):
+        yield Segment("date", *match.span(1), log2(choices) + 2 * (not match[1].isdigit()))
 
 
 def _keyboard_walks(value: str) -> Iterator[Segment]:
@@ -112,24 +117,36 @@ def _keyboard_walks(value: str) -> Iterator[Segment]:
         heading, previous = step, key
 
 
+def _last_seen(codes: np.ndarray, width: int) -> np.ndarray:
+    """For each place, the nearest earlier one at which the same ``width`` codes start, or -1."""
+    columns = [codes[shift : len(codes) - width + shift + 1] for shift in range(width)]
+    order = np.lexsort(columns)
+    is_new = np.logical_or.reduce([np.diff(column[order]) != 0 for column in columns])
+    earlier = np.full(len(order), -1)
+    earlier[order[1:]] = np.where(is_new, -1, order[:-1])
+    return earlier
+
+
 def _repeated_units(value: str) -> Iterator[tuple[int, int, int]]:
-    """The start, unit length and count of stretches that say one unit several times.
+    """The end, start and unit length of stretches that say one unit several times.
 
     A unit is as long as the way to where its first one, two or four characters come again.
     """
+    codes = np.fromiter(map(ord, value), np.int32, len(value))
     for width in (1, 2, 4):
-        last_seen, checked_until = {}, {}
-        for place in range(len(value) - width + 1):
-            opening = value[place : place + width]
-            start, last_seen[opening] = last_seen.get(opening), place
-            if start is None or checked_until.get(unit := place - start, 0) > place:
+        if len(value) <= width:
+            return
+        checked_until = {}
+        for place, start in enumerate(memoryview(_last_seen(codes, width))):
+            if start < 0 or checked_until.get(unit := place - start, 0) > place:
                 continue
             end = place
             while end < len(value) and value[end] == value[end - unit]:
                 end += 1
-            checked_until[unit] = end
+            if end - place >= min(unit, _MIN_REMEMBERED):
+                checked_until[unit] = end
             if (count := (end - start) // unit) > 1:
-                yield start, unit, count
+                yield start + unit * count, start, unit
 
 
 class GuessModel:
@@ -143,50 +160,62 @@ class GuessModel:
                 self._dictionary.add_word(word, min(entry, self._dictionary.get(word, entry)))
         self._dictionary.make_automaton()
 
-    def _words(self, value: str) -> Iterator[Segment]:
-        lowered = "".join(character.lower()[0] for character in value)
-        for spelling in dict.fromkeys([lowered, lowered.translate(_LOOKALIKES)]):
-            for last, (bits, word) in self._dictionary.iter(spelling):
-                start, end = last + 1 - len(word), last + 1
-                typed = value[start:end]
-                capitals = _variation_bits(sum(map(str.isupper, typed)), len(word))
-                swapped = sum(a != b for a, b in zip(word, lowered[start:end]))
-                bits += min(capitals, 1) if typed.istitle() else capitals
-                if len(word) > 1:
-                    yield Segment("word", start, end, bits + _variation_bits(swapped, len(word)))
+    def _words(self, value: str, lowered: str, spelling: str) -> Iterator[Segment]:
+        for last, (bits, word) in self._dictionary.iter(spelling):
+            if len(word) == 1:
+                continue
+            start, end = last + 1 - len(word), last + 1
+            typed = value[start:end]
+            capitals = _variation_bits(sum(map(str.isupper, typed)), len(word))
+            swapped = sum(a != b for a, b in zip(word, lowered[start:end]))
+            bits += min(capitals, 1) if typed.istitle() else capitals
+            yield Segment("word", start, end, bits + _variation_bits(swapped, len(word)))
 
     def _repeats(self, value: str) -> Iterator[Segment]:
         unit_bits: dict[str, float] = {}
-        for start, length, count in dict.fromkeys(_repeated_units(value)):
+        for repeat in np.unique(np.fromiter(_repeated_units(value), "i4, i4, i4")):
+            end, start, length = repeat.item()
             unit = value[start : start + length]
             if unit not in unit_bits:
                 unit_bits[unit] = self.estimate(unit).bits
-            yield Segment("repeat", start, start + length * count, unit_bits[unit] + log2(count))
-
-    def candidates(self, value: str) -> list[Segment]:
-        """Every stretch of the value that fits a pattern."""
-        return [*self._words(value), *_dates(value), *self._repeats(value), *_keyboard_walks(value)]
+            yield Segment("repeat", start, end, unit_bits[unit] + log2((end - start) // length))
+
+    def candidates(self, value: str) -> Iterator[Segment]:
+        """Every stretch of the value that fits a pattern, in the order of their ends."""
+        # The dotted capital I is the one letter that would become two and shift all places.
+        lowered = value.replace("İ", "i").lower()
+        spellings = dict.fromkeys([lowered, lowered.translate(_LOOKALIKES)])
+        words = (self._words(value, lowered, spelling) for spelling in spellings)
+        dates = (_dates(value, form, choices) for form, choices in _DATES)
+        streams = *words, *dates, self._repeats(value), _keyboard_walks(value)
+        return merge(*streams, key=attrgetter("end"))
 
     def estimate(self, value: str) -> Estimate:
         """The segmentation of the whole value with the fewest bits; none for an empty one."""
-        ending_at = defaultdict(list)
-        for segment in self.candidates(value):
-            ending_at[segment.end].append(segment)
         per_character = log2(sum(size for kind, size in _ALPHABETS if kind.search(value)) or 1)
+        patterns = self.candidates(value)
+        pattern = next(patterns, None)
 
-        # cost[i] is the least for value[:i]. Of all brute-force stretches that end at a place,
-        # only the best can lead to the best one at the next, so its start is carried along.
-        cost, last_segment, brute_start = [-_JOINT_BITS], [None], 0
+        # cost[i] is the least for value[:i], whose last segment has starts[i] and kinds[i]. Of all
+        # brute-force stretches that end at a place, only the best can lead to the best one at the
+        # next, so its start is carried along.
+        cost, starts, kinds, brute_start = array("d", [-_JOINT_BITS]), array("i", [0]), [""], 0
         for end in range(1, len(value) + 1):
             if cost[end - 1] < cost[brute_start] + (end - 1 - brute_start) * per_character:
                 brute_start = end - 1
-            brute = Segment("brute force", brute_start, end, (end - brute_start) * per_character)
-            best = min([brute, *ending_at.get(end, ())], key=lambda s: cost[s.start] + s.bits)
-            cost.append(cost[best.start] + best.bits + _JOINT_BITS)
-            last_segment.append(best)
+            start, kind = brute_start, "brute force"
+            least = cost[start] + (end - start) * per_character
+            while pattern and pattern.end == end:
+                if (total := cost[pattern.start] + pattern.bits) < least:
+                    least, start, kind = total, pattern.start, pattern.kind
+                pattern = next(patterns, None)
+            cost.append(least + _JOINT_BITS)
+            starts.append(start)
+            kinds.append(kind)
 
         segments, end = [], len(value)
         while end:
-            segments.append(last_segment[end])
-            end = segments[-1].start
+            start = starts[end]
+            segments.append(Segment(kinds[end], start, end, cost[end] - cost[start] - _JOINT_BITS))
+            end = start
         return Estimate(max(cost[-1], 0.0), segments[::-1])

@@ -1,6 +1,8 @@
 """Secret scans. Every credential here is made up for the tests."""
 
 import random
+import tracemalloc
+from base64 import b64encode
 from functools import cache
 from hashlib import sha256
 from math import log2
@@ -54,6 +56,29 @@ def test_segmentation_is_the_cheapest_of_all():
         assert MODEL.estimate(value).bits == pytest.approx(cheapest(0))
 
 
+def test_patterns_come_in_the_order_of_their_ends():
+    chance = random.Random(1)
+    parts = ["house", "H0use", "İ", "12", "-", "2012", "asdf", "aa", "k9k9", "x"]
+    for _ in range(300):
+        ends = [found.end for found in MODEL.candidates("".join(chance.choices(parts, k=12)))]
+        assert ends == sorted(ends)
+
+
+@pytest.mark.parametrize(
+    "value",
+    [b64encode(random.Random(2).randbytes(15_000)).decode(), "as" * 10_000],
+    ids=["encoded file", "keyboard walk"],
+)
+def test_a_long_value_is_priced_whole_in_little_memory(value):
+    MODEL.estimate(value[:100])
+    tracemalloc.start()
+    segments = MODEL.estimate(value).segments
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(segment.end - segment.start for segment in segments) == len(value)
+    assert peak < 64 * len(value)
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
