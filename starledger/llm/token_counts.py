@@ -7,6 +7,8 @@ for the characters after its longest known prefix, and its count is that of its
 
 import os
 from array import array
+from collections import deque
+from collections.abc import Sequence
 from math import log
 
 import numpy as np
@@ -22,6 +24,8 @@ from starledger.llm.tasks import per_worker, with_text_columns
 # How far below the rarest piece SentencePiece scores a character that no piece covers.
 _UNKNOWN_PENALTY = 10.0
 _CODE_POINT_BITS = 21
+# Longer prefixes are hardly ever shared, so their nodes are not kept.
+_MAX_DEPTH = 64
 
 
 def unigram_scores(vocabulary: PieceVocabulary) -> dict[str, float]:
@@ -42,12 +46,14 @@ class ForwardTrie:
     """Forward scores, shared between the pre-tokens that begin alike.
 
     Of equally likely segmentations, the one with the longer last piece wins. A character without
-    a piece counts one token per UTF-8 byte. The trie starts afresh beyond ``max_nodes``.
+    a piece counts one token per UTF-8 byte. The trie starts afresh beyond ``max_nodes``. A very
+    long pre-token is scored to its end, but leaves only its beginning in the trie.
     """
 
     def __init__(self, scores: dict[str, float], max_nodes: int = 400_000):
         self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._max_nodes = max_nodes
+        self._longest_piece = max(map(len, scores), default=1)
         # For every beginning of a piece: itself, and the pieces that end it, longest first.
         beginnings = {piece[:end] for piece in scores for end in range(len(piece) + 1)} | {""}
         self._states = {}
@@ -65,7 +71,7 @@ class ForwardTrie:
     def __len__(self) -> int:
         return len(self._tails)
 
-    def _add_node(self, path: list[int], character: str) -> int:
+    def _add_node(self, path: Sequence[int], character: str) -> int:
         """One step of the dynamic programme, below the nodes of ``path``."""
         scores, counts, states = self._scores, self._counts, self._states
         tail = self._tails[path[-1]] + character
@@ -84,16 +90,27 @@ class ForwardTrie:
         self._tails.append(tail)
         return len(counts) - 1
 
+    def _run_on(self, path: Sequence[int], rest: str) -> tuple[int, float]:
+        """The count and score after ``rest`` follows ``path``, through nodes that then go again."""
+        size, recent = len(self), deque(path, self._longest_piece)
+        for character in rest:
+            recent.append(self._add_node(recent, character))
+        terminal = self._counts[-1], self._scores[-1]
+        del self._scores[size:], self._counts[size:], self._tails[size:]
+        return terminal
+
     def insert(self, pretoken: str) -> tuple[int, float]:
         """The token count and log-probability of the pre-token's likeliest segmentation."""
         if len(self._tails) > self._max_nodes:
             self._clear()
         children, node, path = self._children, 0, [0]
-        for character in pretoken:
+        for character in pretoken[:_MAX_DEPTH]:
             edge = node << _CODE_POINT_BITS | ord(character)
             if (node := children.get(edge)) is None:
                 node = children[edge] = self._add_node(path, character)
             path.append(node)
+        if len(pretoken) > _MAX_DEPTH:
+            return self._run_on(path, pretoken[_MAX_DEPTH:])
         return self._counts[node], self._scores[node]
 
 

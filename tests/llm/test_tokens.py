@@ -123,6 +123,15 @@ def test_a_shared_prefix_is_scored_once():
     assert len(trie) == 5
 
 
+def test_a_long_pretoken_is_scored_whole_without_growing_the_trie():
+    scores = {"a": -1.0, "b": -1.25, "ab": -1.5, "bb": -0.25, "abbab": -0.5, "a" * 70: -0.125}
+    trie, text = ForwardTrie(scores), "".join(random.Random(3).choices("aabbbé", k=5000))
+    for length in (len(text), 63, 64, 65, 66, 200):
+        assert trie.insert(text[:length]) == likeliest(text[:length], scores)
+    assert len(trie) == 65
+    assert trie.insert("a" * 71) == (2, -1.125)
+
+
 def test_counts_are_close_to_the_merge_models_own(spark, library):
     rows = queries.token_counts(spark, sample_folder("sf0.001")).collect()
     exact = sum(map(len, library.encode(sample_texts())))
