@@ -6,6 +6,7 @@ piece finds its place from its number among the pieces of its length.
 """
 
 import os
+import re
 from collections import Counter
 from itertools import accumulate, groupby
 
@@ -28,6 +29,11 @@ CAPACITY = 1024
 
 _SLOT_COLUMNS = ("length", "first", "end", "copies", "sequence", "offset")
 
+# A longer pre-token, such as an encoded file or a line of Chinese, is tokenised in parts.
+_PART_CHARS = 8192
+# A part ends where a run of letters or digits does, as the byte-level splitter cuts there itself.
+_PART_END = re.compile(r"[A-Za-zぁ-ん一-龥](?=[0-9+,./:;、。，])|[0-9](?=[A-Za-z+,./:;])")
+
 
 class ColumnTokenizer:
     """The ids that a ``tokenizers`` file gives to whole Arrow columns, without added marks."""
@@ -45,8 +51,23 @@ class ColumnTokenizer:
             and not any(token.rstrip or len(token.content.split()) != 1 for token in added)
         )
         self._memo = PretokenMemo(self._encode_pretokens) if stays_within_pretokens else None
+        self._stays_within_parts = not any(
+            token.single_word or _PART_END.search(token.content) for token in added
+        )
+
+    def _encode_in_parts(self, pretoken: str) -> np.ndarray:
+        parts, start = [], 0
+        while start < len(pretoken):
+            last = _PART_END.search(pretoken, start + _PART_CHARS)
+            end = last.end() if last else len(pretoken)
+            encoding = self._tokenizer.encode(pretoken[start:end], add_special_tokens=False)
+            parts.append(np.array(encoding.ids, np.int32))
+            start = end
+        return np.concatenate(parts)
 
     def _encode_pretokens(self, pretokens: list[str]) -> pa.ListArray:
+        if max(map(len, pretokens), default=0) > _PART_CHARS and self._stays_within_parts:
+            return pa.array(list(map(self._encode_in_parts, pretokens)), pa.list_(pa.int32()))
         encoding = self._tokenizer.encode(pretokens, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(pretokens) + 1))
         return as_lists(np.array(encoding.ids, np.int32), bounds)

@@ -7,13 +7,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
+from starledger.llm.arrays import runs
 from starledger.llm.words import as_binary, text_bytes
 
 # A pre-token begins at each of these characters that follows anything but white space.
 BREAKS = " \n"
 
-# A tokenizer's own objects take about a kilobyte per pre-token.
-_NEW_AT_ONCE = 2048
+# A tokenizer's own objects take several hundred times the bytes that it is given.
+_NEW_BYTES_AT_ONCE = 16 << 10
 
 
 def tokenizer_file(path: str | os.PathLike) -> bytes:
@@ -53,7 +54,8 @@ class PretokenMemo:
         remembered = len(self._known)
         encoded = pa.concat_arrays([self._known, pretokens]).dictionary_encode()
         new = encoded.dictionary[remembered:].cast(pa.large_string())
-        parts = (new.slice(first, _NEW_AT_ONCE) for first in range(0, len(new), _NEW_AT_ONCE))
+        _, new_bounds = text_bytes(new)
+        parts = (new[first:end] for first, end in zip(*runs(new_bounds[1:] // _NEW_BYTES_AT_ONCE)))
         computed = [self._compute(part.to_numpy(zero_copy_only=False).tolist()) for part in parts]
         self._known, self._values = encoded.dictionary, pa.concat_arrays([self._values, *computed])
         results = self._values.take(encoded.indices[remembered:])

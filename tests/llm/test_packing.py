@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from starledger.llm import queries
+from starledger.llm import packing, queries
 from starledger.llm.packing import (
     DEFAULT_TOKENIZER,
     ColumnTokenizer,
@@ -51,6 +51,19 @@ def test_ids_equal_those_of_whole_texts(name):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
+@pytest.mark.parametrize("part_chars", [1, 7, 500])
+@pytest.mark.parametrize("added", [[], ["a1", "b/"]])
+def test_ids_of_unbroken_texts_do_not_depend_on_their_parts(monkeypatch, part_chars, added):
+    monkeypatch.setattr(packing, "_PART_CHARS", part_chars)
+    plain, chance = Tokenizer.from_buffer(tokenizer_file(DEFAULT_TOKENIZER)), random.Random(1)
+    plain.add_tokens(added)
+    signs = [*"abZ019+,./:;='é字の、。，🎸\t", "'s", "'ll", "the", "2019", "<|endoftext|>"]
+    texts = [" " + "".join(chance.choices(signs, k=size)) for size in [*range(200), 20_000]]
+    ids, bounds = ColumnTokenizer(plain.to_str().encode()).encode(pa.array(texts))
+    expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_knapsack_finds_the_most_valuable_pattern():
     patterns, value = best_patterns(np.array([3, 4, 7]), np.array([0.31, 0.4, 0.7]), 10)
     assert value == pytest.approx(1.02)
