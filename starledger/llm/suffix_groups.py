@@ -33,6 +33,8 @@ SUFFIX = np.dtype(
     + [("windows", "i4"), ("lead", "i4"), ("size", "i4")]
 )
 
+_PROBES = "order long, variant long, start int, weight double, words double, prefixes array<long>"
+
 # A prefix is crowded from this share of an average group on.
 _CROWDED_SHARE = 1 / 8
 # Sizes are estimated from so many windows per full group. They decide the balance, not the result.
@@ -40,7 +42,8 @@ _PROBES_PER_GROUP = 1024
 _MIN_PROBES = 4
 # The plan names the most crowded prefixes only, in 28 MB at most. Any others just stay whole.
 _MAX_CROWDED = 1 << 20
-# Text with longer words than this, as in scripts without spaces, is weighed by its bytes.
+# Text with longer words than this, as in scripts without spaces, is weighed by its bytes. Its
+# windows are drawn that much more often, since a few copies of one can fill a group.
 _WORD_BYTES = 12
 # Dealing holds a few dozen numbers per word, so it takes less text at a time than other tasks.
 _SLICE_BYTES = 1 << 19
@@ -83,6 +86,11 @@ class _Windows:
         last_words = self.starts[lasts] + self.window - 1
         return self.words.starts[self.starts[firsts]], self.words.ends[last_words]
 
+    def bulks(self) -> np.ndarray:
+        """How many ordinary windows each one weighs."""
+        sizes = self.words.ends[self.starts + self.window - 1] - self.words.starts[self.starts]
+        return np.maximum(1, sizes / (self.window * _WORD_BYTES))
+
     def locations(self, chosen: np.ndarray) -> dict[str, np.ndarray]:
         """The documents of the chosen windows, and their first words there."""
         rows = self.rows[chosen]
@@ -152,7 +160,7 @@ class PrefixPlan:
 
 
 def plan_prefixes(texts: DataFrame, window: int, group_words: int) -> PrefixPlan:
-    """Choose the groups and prefix lengths, from evenly drawn windows of all ``texts``."""
+    """Choose the groups and prefix lengths, from windows drawn by weight from all ``texts``."""
     lengths = prefix_lengths(window)
     stride = max(1, group_words // _PROBES_PER_GROUP)
 
@@ -160,28 +168,29 @@ def plan_prefixes(texts: DataFrame, window: int, group_words: int) -> PrefixPlan
         for batch in text_slices(batches, size=_SLICE_BYTES):
             windows = _Windows(batch, window)
             order, variant, start = windows.locations(np.arange(len(windows.starts))).values()
-            drawn = np.flatnonzero(mix(mix(order ^ variant).view(np.int64) + start) % stride == 0)
+            lots, bulks = mix(mix(order ^ variant).view(np.int64) + start) % stride, windows.bulks()
+            chances = np.minimum(bulks, stride).astype(np.uint64)
+            drawn = np.flatnonzero(lots < chances)
+            weights = bulks[drawn] / chances[drawn]
             anchors, own = windows.anchors, windows.anchors[drawn]
             sharing = anchors.searchsorted(own + 1) - anchors.searchsorted(own)
-            first_bytes, last_bytes = windows.byte_ranges(drawn, drawn)
-            bulk = np.maximum(1, (last_bytes - first_bytes) / (window * _WORD_BYTES))
             prefixes = np.column_stack([windows.prefixes(drawn, length) for length in lengths])
             bounds = np.arange(len(drawn) + 1) * len(lengths)
             yield pa.record_batch(
                 windows.locations(drawn)
-                | {"words": bulk * (1 + (window - 1) / sharing)}
+                | {"weight": weights, "words": weights * (1 + (window - 1) / sharing)}
                 | {"prefixes": as_lists(prefixes.ravel(), bounds)}
             )
 
-    schema = "order long, variant long, start int, words double, prefixes array<long>"
-    probes = materialize(map_batches(texts, probe, schema))
-    count, words = probes.agg(F.count("*"), F.coalesce(F.sum("words"), F.lit(0.0))).first()
+    probes = materialize(map_batches(texts, probe, _PROBES))
+    weight, words = (total or 0.0 for total in probes.agg(F.sum("weight"), F.sum("words")).first())
     spark = texts.sparkSession
-    limit = _CROWDED_SHARE * count / group_count(spark, words * stride, group_words)
+    limit = _CROWDED_SHARE * weight / group_count(spark, words * stride, group_words)
+    earliest = F.min(F.struct("order", "variant", "start"))
     crowded = (
         probes.select("*", F.posexplode("prefixes").alias("level", "prefix"))
         .groupBy("level", "prefix")
-        .agg(F.count("*").alias("probes"), F.min(F.struct("order", "variant", "start")).alias("at"))
+        .agg(F.sum("weight").alias("probes"), earliest.alias("at"))
         .where(F.col("probes") >= max(limit, _MIN_PROBES))
         .orderBy(F.desc("probes"), "level", "prefix")
         .limit(_MAX_CROWDED)

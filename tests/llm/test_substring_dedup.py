@@ -122,3 +122,17 @@ def test_records_reach_their_group_over_several_hops(spark):
 
 def test_sample_corpus_matches_sql(spark):
     assert_matches_sql(spark, queries.repeated_passages)
+
+
+def test_copies_of_a_few_very_long_words_do_not_meet_in_one_group(spark):
+    chance = random.Random(7)
+    bulky = " ".join(chance.randbytes(1000).hex() for _ in range(22))
+    texts = [" ".join(prose(chance, 1000)) for _ in range(200)] + [bulky] * 100
+    table = pa.table({"order": range(300), "variant": [0] * 300, "text": texts})
+    plan = plan_prefixes(spark.createDataFrame(table), 20, 100_000)
+    dealt = np.concatenate([records.fields for records in plan.deal(table.to_batches())])
+    assert np.bincount(dealt["group"], dealt["size"]).max() < 1_200_000
+
+    documents = spark.createDataFrame(table).withColumnRenamed("order", "doc_id")
+    removed = remove_repeated_passages(documents, 20, 100_000).select("doc_id", "n_removed")
+    assert_rows(removed, [(key, 22 * (key > 200)) for key in range(300)])
