@@ -5,6 +5,10 @@ Hilbert key (Liao, Lopez and Leutenegger, 2001). Vectors that are near each othe
 in at least one such order. A query is scored exactly against the window around its own key on
 every curve, and the windows' best are merged.
 
+Vectors of very different norms lie in different *bands*, each with its own scale and its own
+stretch of every curve (Yan and others, 2018). On one scale, a single very long vector would press
+all others into one key.
+
 How many curves that takes depends on the data. So the recall is measured against brute force for a
 bounded number of queries, and rounds of new curves with wider windows follow until it is enough.
 """
@@ -14,6 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count as counter
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -54,10 +59,10 @@ class Search(NamedTuple):
 
 @dataclass(frozen=True)
 class _Space:
-    """What all tasks must agree on: the length of the vectors and their largest norm."""
+    """What all tasks must agree on: the length of the vectors and each band's largest norm."""
 
     dimensions: int
-    max_norm: float
+    ceilings: tuple[float, ...]
 
     def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         values, bounds = flat_lists(vectors)
@@ -67,10 +72,14 @@ class _Space:
         padded[owners(bounds), ranges(0, np.diff(bounds))] = values
         return padded
 
+    def bands(self, vectors: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.ceilings[:-1], np.linalg.norm(vectors, axis=1))
+
     def on_sphere(self, vectors: np.ndarray, as_queries: bool) -> np.ndarray:
         """Unit vectors, one coordinate longer, whose nearest have the largest inner product."""
         norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-        scale = np.maximum(norms if as_queries else self.max_norm, np.finfo(float).tiny)
+        ceilings = np.take(self.ceilings, self.bands(vectors))[:, None]
+        scale = np.maximum(norms if as_queries else ceilings, np.finfo(float).tiny)
         rest = np.sqrt(np.maximum(0, 1 - (norms / scale) ** 2))
         return np.nan_to_num(np.hstack([vectors / scale, rest]))
 
@@ -84,6 +93,23 @@ class _Space:
         return hilbert_keys(np.minimum(spread * side, side - 1), _CURVE_BITS)
 
 
+def _measure(points: DataFrame, window: int) -> tuple[int, _Space]:
+    """The number of points, and their space.
+
+    A band is one doubling of the norm, or several that together fit into a window.
+    """
+    square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
+    shapes = points.select(F.size("vector").alias("length"), F.sqrt(square).alias("norm"))
+    size, length, top = shapes.agg(F.count("*"), F.max("length"), F.max("norm")).first()
+    halvings = F.floor(F.log2(F.lit(top or 1.0)) - F.log2("norm")).alias("halvings")
+    ceilings, members = [], 0
+    for steps, count in sorted(shapes.groupBy(halvings).count().dropna().collect()):
+        members += count
+        if not ceilings or members > window:
+            ceilings, members = [top * 0.5**steps, *ceilings], count
+    return size, _Space(length or 1, tuple(ceilings or [1.0]))
+
+
 def _best(
     queries: np.ndarray, points: np.ndarray, ids: np.ndarray, keep: int, allowed: np.ndarray | bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,16 +150,21 @@ def _brute_force(points: DataFrame, probes: pa.Table, space: _Space, keep: int)
 
 
 def _positions(points: DataFrame, space: _Space, curves: Sequence[int]) -> DataFrame:
-    """For each point and query on each curve, the number of points up to its key."""
+    """For each point and query on each curve, the number of points up to its key.
+
+    Each band's stretch of a curve is numbered as a curve of its own. A query is on all of them.
+    """
+    bands = len(space.ceilings)
 
     def locate(batches: Batches) -> Batches:
         for batch in batches:
             for asks, rows in ((False, batch), (True, batch.filter(batch["is_query"]))):
-                units = space.on_sphere(space.matrix(rows["vector"]), asks)
-                for curve in curves:
+                matrix = space.matrix(rows["vector"])
+                units = space.on_sphere(matrix, asks)
+                for curve, band in product(curves, range(bands) if asks else [space.bands(matrix)]):
                     yield pa.record_batch(
                         {
-                            "curve": np.full(len(rows), curve, np.int32),
+                            "curve": np.full(len(rows), curve * bands + band, np.int32),
                             "key": space.keys(units, curve),
                             "point": rows["point"],
                             "asks": np.full(len(rows), asks),
@@ -253,9 +284,7 @@ def nearest_neighbours(
     # One more than asked for, because the query's own row is among the points.
     spark, keep = embeddings.sparkSession, count + 1
     points, queries = _distinct_points(embeddings, is_query, keep)
-    square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    size, length, norm = points.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
-    space = _Space(length or 1, (norm or 1.0) ** 0.5)
+    size, space = _measure(points, window)
     drawn = points.where("is_query").orderBy(F.xxhash64("point"), "point").limit(max_probes)
     probes = drawn.select("point", "vector").toArrow()
     truth = materialize(_brute_force(points, probes, space, keep))
