@@ -102,11 +102,12 @@ def _measure(points: DataFrame, window: int) -> tuple[int, _Space]:
     shapes = points.select(F.size("vector").alias("length"), F.sqrt(square).alias("norm"))
     size, length, top = shapes.agg(F.count("*"), F.max("length"), F.max("norm")).first()
     halvings = F.floor(F.log2(F.lit(top or 1.0)) - F.log2("norm")).alias("halvings")
+    classes = shapes.groupBy(halvings).agg(F.max("norm"), F.count("*")).dropna()
     ceilings, members = [], 0
-    for steps, count in sorted(shapes.groupBy(halvings).count().dropna().collect()):
+    for _, norm, count in sorted(classes.collect()):
         members += count
         if not ceilings or members > window:
-            ceilings, members = [top * 0.5**steps, *ceilings], count
+            ceilings, members = [norm * (1 + _ROUNDING), *ceilings], count
     return size, _Space(length or 1, tuple(ceilings or [1.0]))
 
 

@@ -54,6 +54,23 @@ def test_narrow_windows_widen_until_the_recall_holds_for_unequal_norms(spark):
     assert recall(rows_of(search.neighbours), brute_force(vectors, range(0, 3000, 10), 5)) >= 0.9
 
 
+def test_a_few_very_long_vectors_are_found_and_do_not_widen_the_search(spark):
+    chance = np.random.default_rng(2)
+    vectors = chance.normal(size=(60, 16))[chance.integers(60, size=3000)]
+    vectors += 0.2 * chance.normal(size=vectors.shape)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def search():
+        rows = frame(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+        return nearest_neighbours(rows, F.col("vec_id") % 10 == 0, 10, 8, 64)
+
+    usual = search()
+    vectors[[7, 10, 13, 20]] *= [[1e3], [1e6], [1e9], [1e-9]]
+    uneven = search()
+    assert uneven.curves <= usual.curves
+    assert recall(rows_of(uneven.neighbours), brute_force(vectors, range(0, 3000, 10), 10)) >= 0.95
+
+
 def test_ties_and_a_hot_vector_go_to_the_smaller_ids_across_cells(spark, monkeypatch):
     monkeypatch.setattr(search_module, "_CELL_POINTS", 8)
     vectors = np.random.default_rng(1).integers(1, 5, (600, 3)).astype(float)
