@@ -15,7 +15,7 @@ from starledger.llm.packing import cut_into_pieces, pack_pieces
 from starledger.llm.piece_encoding import encode_pieces
 from starledger.llm.quality_classifier import PASS_MARK, fit_quality_classifier, score_quality
 from starledger.llm.quality_rules import apply_quality_rules, fit_quality_rules
-from starledger.llm.secret_scan import BASE_KINDS, common_words, scan_secrets
+from starledger.llm.secret_scan import BASE_KINDS, KINDS, common_words, scan_secrets
 from starledger.llm.substring_dedup import remove_repeated_passages
 from starledger.llm.text_statistics import COUNTS
 from starledger.llm.token_counts import count_tokens
@@ -46,13 +46,22 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts of the three fixed shapes."""
+    """Every document's secrets as ``kind:start:end``, with counts of the three fixed shapes.
+
+    An assignment is reported whole, from its name to the end of its value.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
+    def reported(secret: Column) -> Column:
+        start = F.coalesce(secret.name_start, secret.start).alias("start")
+        place = F.array_position(F.lit(list(KINDS)), secret.kind).alias("place")
+        return F.struct(start, place, secret.end.alias("end"), secret.kind.alias("kind"))
+
     def listed(secrets: Column | str) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        in_order = F.sort_array(F.transform(secrets, reported))
+        spans = F.transform(in_order, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
         return F.array_join(spans, ",")
 
     documents = _texts(spark, folder)

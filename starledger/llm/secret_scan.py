@@ -62,12 +62,16 @@ _MAX_WORD_BYTES = 24
 
 
 class Secret(NamedTuple):
-    """A span in code points, end exclusive. One in a credential's context has its guess cost."""
+    """A span in code points, end exclusive. One in a credential's context has its guess cost.
+
+    An assignment's span is its value; the whole assignment begins at ``name_start``.
+    """
 
     kind: str
     start: int
     end: int
     guess_bits: float | None = None
+    name_start: int | None = None
 
 
 def common_words(documents: DataFrame, rarity: int = 200_000, text: str = "text") -> list[str]:
@@ -97,7 +101,7 @@ def common_words(documents: DataFrame, rarity: int = 200_000, text: str = "text"
 def _base_spans(text: str, model: GuessModel) -> Iterator[Secret]:
     for match in _ASSIGNMENT.finditer(text):
         if len(match[2]) >= _MIN_ASSIGNED:
-            yield Secret("assign", *match.span(2), model.estimate(match[2]).bits)
+            yield Secret("assign", *match.span(2), model.estimate(match[2]).bits, match.start())
     for kind, pattern in (("access", _ACCESS_KEY), ("hex", _HEX)):
         yield from (Secret(kind, *match.span()) for match in pattern.finditer(text))
 
@@ -135,8 +139,8 @@ def scan_secrets(
             found[row] = secrets_in(texts[row].as_py(), model, min_bits)
         return [found]
 
-    field = "secrets array<struct<kind string, start long, end long, guess_bits double>>"
-    return with_text_columns(documents, text, scan, field)
+    secret = "kind string, start long, end long, guess_bits double, name_start long"
+    return with_text_columns(documents, text, scan, f"secrets array<struct<{secret}>>")
 
 
 def _redacted(text: str, secrets: list[Secret], marker: str) -> str:

@@ -104,12 +104,20 @@ def test_what_counts_as_a_secret(text, expected):
 def test_report_lists_spans_in_code_points(spark, tmp_path):
     texts = [f"🎸é token={HEX} pwd=Zq8!vLx2", None, "plain words"]
     documents_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
-    base, nothing = "assign:9:41,hex:9:41", sha256(b"").hexdigest()
+    base, nothing = "assign:3:41,hex:9:41", sha256(b"").hexdigest()
     expected = [(0, 1, 0, 1, sha256(base.encode()).hexdigest(), f"{base},credential:46:54")]
     expected += [(key, 0, 0, 0, nothing, "") for key in (1, 2)]
     assert_rows(queries.secret_spans(spark, tmp_path), expected)
 
 
+def test_report_orders_an_assignment_by_the_start_of_its_name(spark, tmp_path):
+    texts = [f"{ACCESS}TOKEN' : '{HEX}'"]
+    documents_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    base = "access:0:21,assign:16:58,hex:26:58"
+    expected = [(0, 1, 1, 1, sha256(base.encode()).hexdigest(), base)]
+    assert_rows(queries.secret_spans(spark, tmp_path), expected)
+
+
 def test_redaction_merges_overlaps_and_leaves_nothing_to_find(spark):
     filler = "word " * 100_000
     text = f'{filler}token = "x{HEX}", Bearer jX4pq9Zt0aB and {ACCESS}'
