@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.sources.scratch import checkpoint
+from starledger.sources.scratch import checkpoint, materialize
 
 
 def highest_first(measure: str, *ties: str) -> list[Column]:
@@ -35,6 +35,12 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return numbered.select(position.alias("position"), *rows.columns)
 
 
+def numbered_values(rows: DataFrame, column: str, number: str) -> DataFrame:
+    """The distinct values of ``column``, stored with a 32-bit ``number`` to stand in for them."""
+    values = with_position(rows.select(column).distinct(), [column])
+    return materialize(values.select(column, F.col("position").cast("int").alias(number)))
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int
 ) -> DataFrame:

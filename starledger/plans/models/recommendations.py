@@ -5,19 +5,24 @@ the customer buys, and how often others discovered it together with one of the c
 artists. For the first two, each artist stands on two shelves in order of popularity, the store's
 and its main genre's. A customer's best unbought artists are either near the front of a shelf or
 related to one they own, so the exact top list needs no scoring of everyone against every artist.
+
+Artists and genres travel as numbers. A customer's purchases meet in one task, each with its list of
+related artists, and the candidates are scored and cut there without being shuffled. Only the few
+customers who own more than a page of artists have their candidates spread over tasks, row by row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.measures import is_purchase
 from starledger.functions.periods import Day, as_date
 from starledger.operators.joins import stack
-from starledger.operators.ranking import highest_first, top_per_group
+from starledger.operators.ranking import highest_first, numbered_values, top_per_group
+from starledger.operators.sizing import bounded_tasks
 from starledger.operators.windows import SlicedWindow, group_sum, running_sum
 from starledger.plans.models.results import store_with_quality
 from starledger.sources.scratch import Target, materialize, output_folder
-from starledger.sources.warehouse import Source, open_warehouse
+from starledger.sources.warehouse import Source, Warehouse, open_warehouse
 
 # The weights of the signals, where each bought artist gives its genre a weight of 1.
 _STORE_WEIGHT = 20
@@ -27,41 +32,73 @@ _SILENT_BUYERS = 10
 # Votes and shares are whole millionths, so that their sums do not depend on row order.
 _MILLION = 1_000_000
 
-_STORE = "store"
+# Genre shelves are numbered from 1.
+_STORE, _NO_GENRE = -1, 0
 # A long stretch of a shelf is cut into pages, so that a heavy buyer's candidates span tasks.
 _PAGE_SIZE = 1000
+_ENTRY = ("artist", "shelf", "buyers", "share")
 
 
-def _shelve(purchases: DataFrame) -> DataFrame:
-    """Per artist: its rank in the store (``artist``) and on its genre ``shelf``, with shares."""
-    main_genres = (
-        purchases.groupBy("artist_name", "genre_name")
-        .agg((-F.count("genre_name")).alias("descending"))
-        .groupBy("artist_name")
-        .agg(F.min(F.struct("descending", "genre_name"))["genre_name"].alias("genre"))
+def _discoveries(warehouse: Warehouse, names: DataFrame, known: Column) -> DataFrame:
+    """Per customer and artist ``item``: the first ``date``, and the ``genres`` known bought."""
+    genres = numbered_values(warehouse.dim_track.dropna(subset="genre_name"), "genre_name", "genre")
+    tracks = warehouse.dim_track.join(genres, "genre_name", "left").join(names, "artist_name")
+    return (
+        warehouse.dated_lines()
+        .where(is_purchase())
+        .join(materialize(tracks.select("track_key", "item", "genre").distinct()), "track_key")
+        .groupBy("customer_key", "item")
+        .agg(
+            F.min("date").alias("date"),
+            F.collect_set(F.when(known, F.col("genre"))).alias("genres"),
+        )
     )
-    shelves = F.array(F.lit(_STORE), F.concat_ws(":", F.lit("genre"), "genre"))
+
+
+def _shelve(bought: DataFrame) -> DataFrame:
+    """Per artist: its rank in the store (``artist``) and on its genre ``shelf``, with buyers."""
+    is_first = F.zeroifnull("place") == 0
+    shelves = F.array(F.lit(_STORE), F.coalesce("genre", F.lit(_NO_GENRE)))
     entries = (
-        purchases.groupBy("artist_name")
-        .agg(F.count_distinct("customer_key").alias("buyers"))
-        .join(main_genres, "artist_name")
-        .select("artist_name", "buyers", F.explode(shelves).alias("shelf"))
+        bought.select("item", F.posexplode_outer("genres").alias("place", "genre"))
+        .groupBy("item", "genre")
+        .agg((-F.count("genre")).alias("descending"), F.count_if(is_first).alias("buyers"))
+        .groupBy("item")
+        .agg(
+            F.min(F.struct("descending", "genre"))["genre"].alias("genre"),
+            F.sum("buyers").alias("buyers"),
+        )
+        .select("item", "buyers", F.explode(shelves).alias("shelf"))
         .withColumn("descending", -F.col("buyers"))
     )
-    window = SlicedWindow(["shelf"], ["descending", "artist_name"])
+    # Items are numbered in the order of their names.
+    window = SlicedWindow(["shelf"], ["descending", "item"])
     ranked = window.apply(
         window.slice(entries), rank=running_sum(F.lit(1)), shelf_buyers=group_sum("buyers")
     )
-    in_store, share = F.col("shelf") == _STORE, F.col("buyers") / F.col("shelf_buyers")
-    return ranked.groupBy("artist_name", "buyers").agg(
-        F.max(F.when(in_store, F.col("rank"))).alias("artist"),
-        F.max(F.when(in_store, share)).alias("store_share"),
+    in_store = F.col("shelf") == _STORE
+    return ranked.groupBy("item", "buyers").agg(
+        F.max(F.when(in_store, F.col("rank"))).cast("int").alias("artist"),
+        F.max(F.when(in_store, F.col("shelf_buyers"))).alias("store_buyers"),
         F.max(F.when(~in_store, F.col("shelf"))).alias("shelf"),
         F.max(F.when(~in_store, F.col("rank"))).alias("rank"),
-        F.max(F.when(~in_store, share)).alias("genre_share"),
+        F.max(F.when(~in_store, F.col("shelf_buyers"))).alias("shelf_buyers"),
     )
 
 
+def _store_score() -> Column:
+    return _STORE_WEIGHT * (F.col("buyers") / F.col("store_buyers"))
+
+
+def _shelf_score() -> Column:
+    """An artist's score on both its shelves, for a customer with ``owned`` artists in its genre."""
+    return _store_score() + F.zeroifnull(F.col("owned") * (F.col("buyers") / F.col("shelf_buyers")))
+
+
+def _related_score(shares: Column) -> Column:
+    return _RELATED_WEIGHT * (F.zeroifnull(shares) / _MILLION)
+
+
 def _front_of_shelf(owned: DataFrame, rank: str, size: int) -> DataFrame:
     """The first ``owned + size`` ranks, among which are at least ``size`` unbought artists."""
     depth = F.col("owned") + size
@@ -74,7 +111,7 @@ def _front_of_shelf(owned: DataFrame, rank: str, size: int) -> DataFrame:
 
 
 def _related_artists(bought: DataFrame, artists: DataFrame, min_share: float) -> DataFrame:
-    """Per ``artist``, the ``share`` of its company that each ``related`` one has.
+    """Per artist ``item``, the ``share`` of its company that each ``related`` one has.
 
     A basket is all artists that a customer discovered on one day. Each of them has one vote there,
     which the others split evenly. A pair that only meets in baskets whose votes are each below
@@ -82,53 +119,133 @@ def _related_artists(bought: DataFrame, artists: DataFrame, min_share: float) ->
     looked up for the pairs that the others have brought together.
     """
     basket, least = ["customer_key", "date"], round(min_share * _MILLION)
-    sizes = bought.groupBy(basket).count().where(F.col("count") > 1)
-    votes = materialize(sizes.select(*basket, F.expr(f"{_MILLION} div (count - 1)").alias("vote")))
-    members = materialize(bought.select(*basket, "artist").join(votes, basket))
-    small, large = members.where(F.col("vote") >= least), members.where(F.col("vote") < least)
+    vote = F.expr(f"{_MILLION} div nullif(count - 1, 0)").alias("vote")
+    votes = bought.groupBy(basket).count().select(*basket, vote)
+    weak_votes = materialize(votes.where(F.col("vote") < least))
+    large = materialize(bought.select(*basket, "item").join(weak_votes, basket))
+    small = (
+        bought.join(weak_votes, basket, "anti")
+        .groupBy(basket)
+        .agg(F.collect_list("item").alias("company"))
+        .withColumn("count", F.size("company"))
+        .where(F.col("count") > 1)
+        .select(F.explode("company").alias("item"), "company")
+    )
+    spare_votes = large.groupBy("item").agg(F.sum("vote").alias("spare"))
+    voters = materialize(
+        artists.join(spare_votes, "item", "left").select(
+            "item",
+            (F.col("buyers") + _SILENT_BUYERS).alias("voters"),
+            F.zeroifnull("spare").alias("spare"),
+        )
+    )
+    # Fewer than 1 / min_share of an artist's company can reach the share, even with all its votes
+    # in large baskets. The join leaves each artist's baskets in one task, where they are paired.
+    pairs = materialize(
+        small.join(voters.hint("shuffle_hash"), "item")
+        .withColumn("count", F.size("company"))
+        .select("item", "voters", "spare", vote, F.explode("company").alias("related"))
+        .where("item != related")
+        .groupBy("item", "related", "voters", "spare")
+        .agg(F.sum("vote").alias("vote"))
+        .where(F.col("vote") + F.col("spare") >= least * F.col("voters"))
+    )
+    company = large.select(*basket, F.col("item").alias("related"))
+    in_large = pairs.drop("vote").join(large, "item").join(company, [*basket, "related"])
+    return (
+        stack([pairs, in_large])
+        .groupBy("item", "related", "voters")
+        .agg(F.sum("vote").alias("vote"))
+        .select("item", "related", F.expr("vote div voters").cast("int").alias("share"))
+        .where(F.col("share") >= least)
+    )
 
-    def company(rows: DataFrame) -> DataFrame:
-        return rows.select(*basket, F.col("artist").alias("related"))
 
-    def added_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("artist", "related").agg(F.sum("vote").alias("vote"))
+def _with_related(artists: DataFrame, related: DataFrame) -> DataFrame:
+    """Each artist with its ``related`` ones, as one array per field, which shuffles smallest."""
+    described = artists.select(F.col("item").alias("related"), "artist", "shelf", "buyers")
+    fields = (F.col("entries")[name].alias(name) for name in _ENTRY)
+    lists = (
+        related.join(described, "related")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("share", *_ENTRY[:-1]))).alias("entries"))
+        .select("item", F.struct(*fields).alias("related"))
+    )
+    return artists.select("item", "artist", "shelf").join(lists, "item", "left")
 
-    pairs = materialize(added_up(small.join(company(small), basket).where("artist != related")))
-    in_large = pairs.drop("vote").join(large, "artist").join(company(large), [*basket, "related"])
-    share = F.expr(f"vote div (buyers + {_SILENT_BUYERS})").alias("share")
-    return (
-        added_up(stack([pairs, in_large]))
-        .join(artists, "artist")
-        .select("artist", "related", share)
-        .where(F.col("share") >= least)
+
+def _related_entries() -> Column:
+    return F.arrays_zip(*(F.col(f"related.{name}").alias(name) for name in _ENTRY))
+
+
+def _best_in_one_task(owned: DataFrame, artists: DataFrame, size: int) -> DataFrame:
+    """The top candidates of customers with at most a page of artists, in a single shuffle."""
+    entry = F.struct(*_ENTRY[:-1], F.lit(0).alias("share")).alias("entry")
+
+    def first_pages(rank: str, *keys: str) -> DataFrame:
+        page = F.sort_array(F.collect_list(F.struct(rank, entry)))["entry"].alias("page")
+        return materialize(artists.where(F.col(rank) <= _PAGE_SIZE + size).groupBy(*keys).agg(page))
+
+    def gathered(lists: Column | str) -> Column:
+        return F.flatten(F.collect_list(lists))
+
+    related = gathered(_related_entries())
+    with_front = F.concat("entries", F.slice("page", 1, F.size("bought") + size))
+    taste = F.struct("shelf", F.struct(F.size("bought").alias("owned"), "shelf_buyers"))
+    own_taste = F.try_element_at("tastes", F.col("shelf"))
+    scored = (
+        owned.select("customer_key", "artist", "shelf", "related")
+        .repartition("customer_key")
+        .groupBy("customer_key", "shelf")
+        .agg(F.collect_list("artist").alias("bought"), related.alias("entries"))
+        .join(first_pages("rank", "shelf", "shelf_buyers"), "shelf")
+        .select("customer_key", "bought", with_front.alias("entries"), taste.alias("taste"))
+        .groupBy("customer_key")
+        .agg(
+            *(gathered(name).alias(name) for name in ("bought", "entries")),
+            F.map_from_entries(F.collect_list("taste")).alias("tastes"),
+        )
+        .crossJoin(F.broadcast(first_pages("artist", "store_buyers")))
+        .select("customer_key", "bought", "tastes", "store_buyers", F.inline(with_front))
+        .where(~F.array_contains("bought", F.col("artist")))
+        .withColumns({name: own_taste[name] for name in ("owned", "shelf_buyers")})
+        .groupBy("customer_key", "artist")
+        .agg((F.max(_shelf_score()) + _related_score(F.sum("share"))).alias("score"))
     )
+    return top_per_group(scored, ["customer_key"], highest_first("score", "artist"), size)
 
 
 def _best_sellers(customers: DataFrame, artists: DataFrame, size: int) -> DataFrame:
     """The front of the store's shelf for each customer, scored by popularity alone."""
-    score = (_STORE_WEIGHT * F.col("store_share")).alias("score")
-    front = _front_of_shelf(customers, "artist", size)
-    return front.join(artists, "artist").select("customer_key", "artist", score)
+    front = _front_of_shelf(customers, "artist", size).join(artists, "artist")
+    return front.select("customer_key", "artist", _store_score().alias("score"))
 
 
-def _personal_candidates(
-    bought: DataFrame, artists: DataFrame, size: int, min_related_share: float
+def _unbought_best_sellers(
+    customers: DataFrame, bought: DataFrame, artists: DataFrame, size: int
 ) -> DataFrame:
+    """The plain best-seller list of each of ``customers``, who own at most a page of artists."""
+    page = materialize(artists.where(F.col("artist") <= _PAGE_SIZE + size).select("item", "artist"))
+    on_page = bought.join(page, "item")
+    own = on_page.groupBy("customer_key").agg(F.collect_list("artist").alias("own"))
+    front = F.sequence(F.lit(1), F.col("owned").cast("int") + size)
+    unbought = F.slice(F.coalesce(F.array_except(front, "own"), front), 1, size)
+    listed = customers.join(own, "customer_key", "left")
+    return listed.select("customer_key", F.explode(unbought).alias("artist"))
+
+
+def _personal_candidates(owned: DataFrame, artists: DataFrame, size: int) -> DataFrame:
     """The fronts of each customer's genre shelves, and the artists related to their own."""
-    shelves = materialize(bought.groupBy("customer_key", "shelf").agg(F.count("*").alias("owned")))
+    shelves = materialize(owned.groupBy("customer_key", "shelf").agg(F.count("*").alias("owned")))
     from_genres = _front_of_shelf(shelves, "rank", size).join(artists, ["shelf", "rank"])
     related = (
-        bought.join(materialize(_related_artists(bought, artists, min_related_share)), "artist")
-        .groupBy("customer_key", F.col("related").alias("artist"))
-        .agg((F.sum("share") / _MILLION).alias("related_share"))
+        owned.select("customer_key", F.inline(_related_entries()))
+        .groupBy("customer_key", "artist")
+        .agg(F.sum("share").alias("shares"))
         .join(artists, "artist")
         .join(shelves, ["customer_key", "shelf"], "left")
     )
-    score = (
-        _STORE_WEIGHT * F.col("store_share")
-        + F.zeroifnull("owned") * F.col("genre_share")
-        + _RELATED_WEIGHT * F.zeroifnull("related_share")
-    )
+    score = _shelf_score() + _related_score(F.col("shares"))
     return stack([from_genres, related]).select("customer_key", "artist", score.alias("score"))
 
 
@@ -157,6 +274,48 @@ def _hit_shares(new_purchases: DataFrame, **lists: DataFrame) -> DataFrame:
     )
 
 
+def _recommend(
+    warehouse: Warehouse, known: Column, size: int, min_related_share: float, folder: str
+) -> DataFrame:
+    names = numbered_values(warehouse.dim_track.dropna(subset="artist_name"), "artist_name", "item")
+    discoveries = materialize(_discoveries(warehouse, names, known))
+    bought = discoveries.where(known)
+    artists = materialize(_shelve(bought))
+    related = _related_artists(bought, artists, min_related_share)
+    catalogue = materialize(_with_related(artists, related))
+
+    customers = materialize(bought.groupBy("customer_key").agg(F.count("*").alias("owned")))
+    is_heavy = F.col("owned") > _PAGE_SIZE
+    heavy = materialize(customers.where(is_heavy))
+    # Merging puts the copies of an artist's list side by side, where they compress.
+    light_owned = bought.join(heavy, "customer_key", "anti").join(catalogue.hint("merge"), "item")
+    heavy_owned = materialize(bought.join(heavy, "customer_key", "semi")).join(catalogue, "item")
+    best_sellers = _best_sellers(heavy, artists, size)
+    candidates = stack([best_sellers, _personal_candidates(heavy_owned, artists, size)])
+    suggestions = stack(
+        [
+            _best_in_one_task(light_owned, artists, size),
+            _best_unbought(candidates, heavy_owned, size),
+        ]
+    )
+    ranks = materialize(artists.join(names, "item").select("item", "artist", "artist_name"))
+
+    def assess(stored: DataFrame) -> DataFrame:
+        popular = [
+            _unbought_best_sellers(customers.where(~is_heavy), bought, artists, size),
+            _best_unbought(best_sellers, heavy_owned, size),
+        ]
+        return _hit_shares(
+            discoveries.where(~known).join(ranks, "item").join(customers, "customer_key", "semi"),
+            model_hit_share=stored.join(ranks, "artist_name"),
+            popularity_hit_share=stack(popular),
+        )
+
+    named = suggestions.join(ranks, "artist")
+    predictions = named.select("customer_key", "position", "artist_name", "score")
+    return store_with_quality(predictions, assess, folder)
+
+
 def recommend_artists(
     spark: SparkSession,
     source: Source,
@@ -175,36 +334,6 @@ def recommend_artists(
     """
     warehouse = open_warehouse(spark, source)
     known = F.col("date") < as_date(cutoff)
-    first_date = F.min("date").alias("date")
-    purchases = materialize(
-        warehouse.dated_lines()
-        .where(is_purchase())
-        .join(warehouse.dim_track.dropna(subset="artist_name").distinct(), "track_key")
-        .groupBy("customer_key", "artist_name", "genre_name")
-        .agg(first_date)
-    )
-    artists = materialize(_shelve(purchases.where(known)))
-    discoveries = materialize(
-        purchases.groupBy("customer_key", "artist_name")
-        .agg(first_date)
-        .join(artists.select("artist_name", "artist", "shelf"), "artist_name")
-    )
-    bought = discoveries.where(known)
-    customers = materialize(bought.groupBy("customer_key").agg(F.count("*").alias("owned")))
-    best_sellers = _best_sellers(customers, artists, size)
-    personal = _personal_candidates(bought, artists, size, min_related_share)
-    suggestions = _best_unbought(stack([best_sellers, personal]), bought, size)
-
-    def assess(stored: DataFrame) -> DataFrame:
-        return _hit_shares(
-            discoveries.where(~known).join(customers, "customer_key", "semi"),
-            model_hit_share=stored.join(artists, "artist_name"),
-            popularity_hit_share=_best_unbought(best_sellers, bought, size),
-        )
-
-    named = suggestions.join(artists, "artist")
-    return store_with_quality(
-        named.select("customer_key", "position", "artist_name", "score"),
-        assess,
-        output_folder(spark, target, "recommendations"),
-    )
+    folder = output_folder(spark, target, "recommendations")
+    with bounded_tasks(warehouse.fact_sales):
+        return _recommend(warehouse, known, size, min_related_share, folder)

@@ -6,6 +6,7 @@ All names are made up for the tests.
 import datetime
 import hashlib
 import itertools
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from starledger import open_warehouse
 from starledger.plans import models
+from starledger.plans.models import recommendations
+from starledger.sources.scratch import materialize
 from starledger.sources.tables import StoredTable
 from tests.support import (
     assert_rows,
@@ -104,6 +107,26 @@ def test_recommendations_equal_scoring_every_artist(spark, messy_folder, monkeyp
     assert_rows(models.recommend_artists(spark, messy_folder), expected)
 
 
+def test_artists_that_cannot_be_related_are_never_stored_as_pairs(spark, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(recommendations, "materialize", recording)
+    chance = random.Random(0)
+    lines = [line(key, key, track) for key in range(40) for track in chance.sample(range(600), 60)]
+    warehouse = warehouse_of(
+        spark,
+        fact_sales=lines,
+        dim_track=[(track, "Rock", f"Artist {track}") for track in range(600)],
+        dim_date=calendar("2010-06-15", "2010-06-15"),
+    )
+    assert models.recommend_artists(spark, warehouse).count() == 400
+    assert max(rows.count() for rows in stored) <= len(lines)
+
+
 def test_renaming_artists_changes_no_score(spark, messy_folder):
     warehouse = open_warehouse(spark, messy_folder)
     renamed = warehouse.dim_track.withColumn("artist_name", F.md5("artist_name"))
