@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.operators import overlap
+from starledger.operators.company import company_of
 from starledger.operators.components import connected_components
 from starledger.operators.overlap import neighbor_counts, overlapping_pairs
 from starledger.operators.pagerank import shared_group_pagerank
@@ -200,6 +201,20 @@ def test_salted_pagerank_equals_pagerank_over_pairs(spark, memberships):
     assert_rows(scores, brute_force_pagerank(memberships, 2).items())
 
 
+def test_listed_company_is_exact_for_hot_items_and_joins_no_groups(spark, memberships, monkeypatch):
+    monkeypatch.setattr("starledger.operators.company._MAX_LIST_LENGTH", 40)
+    monkeypatch.delattr("starledger.operators.overlap._tiled_join")
+    monkeypatch.delattr("starledger.operators.pagerank._SaltedLinks")
+    members = frame(spark, memberships, MEMBERS)
+    company = company_of(members)
+    assert company.lists.agg(F.max(F.size("others"))).first()[0] <= 40
+    weights = pair_weights(memberships)
+    expected = [(item, sum(map(bool, row.values()))) for item, row in weights.items()]
+    assert_rows(neighbor_counts(members, company=company), expected)
+    scores = shared_group_pagerank(members, 2, 0.85, company=company)
+    assert_rows(scores, brute_force_pagerank(memberships, 2).items())
+
+
 def test_artist_centrality_equals_brute_force(spark, messy_folder):
     baskets = query(
         messy_folder,
