@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.periods import DEFAULT_FIRST_KEY, DEFAULT_LAST_KEY, key_between
 from starledger.operators.joins import stack
+from starledger.operators.sizing import bounded_tasks
 from starledger.operators.totals import roll_up, totals_by, weighted_join
 from starledger.plans.reports.definitions import (
     ARTIST,
@@ -96,19 +97,21 @@ class DailySummary:
         if not self._folder.resume().exists():
             first_key = last_key = None
         is_whole = (first_key, last_key) == (None, None)
-        rows = daily_totals(warehouse.between(first_key, last_key))
+        period = warehouse.between(first_key, last_key)
+        rows = daily_totals(period)
         if not is_whole:
             other_days = self._months(first_key, last_key).where(~key_between(first_key, last_key))
             rows = stack([rows, other_days])
         first_month, last_month = map(_month_of, _closed(first_key, last_key))
         periods = [*self._periods_built_from(basis), [first_key, last_key]]
-        self._folder.write(
-            rows.withColumn("month", _month())
-            .hint("rebalance", "month", "report")
-            .sortWithinPartitions("month", "report", "date_key"),
-            replaces=lambda month: is_whole or month in range(first_month, last_month + 1),
-            notes={"basis": basis, "periods": periods},
-        )
+        with bounded_tasks(period.fact_sales):
+            self._folder.write(
+                rows.withColumn("month", _month())
+                .hint("rebalance", "month", "report")
+                .sortWithinPartitions("month", "report", "date_key"),
+                replaces=lambda month: is_whole or month in range(first_month, last_month + 1),
+                notes={"basis": basis, "periods": periods},
+            )
 
 
 def _basis(warehouse: Warehouse) -> str:
