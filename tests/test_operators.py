@@ -189,6 +189,24 @@ def test_similarity_is_exact_when_the_smaller_item_sets_more_aside(spark, member
     assert_rows(pairs, expected)
 
 
+def test_similarity_is_exact_when_hot_items_span_lanes(spark, memberships, monkeypatch):
+    monkeypatch.setattr(overlap, "_GROUPS_PER_LANE", 3)
+    pairs = overlapping_pairs(
+        frame(spark, memberships, MEMBERS),
+        min_groups=1,
+        least_shared=lambda groups: F.ceil(groups / 5),
+        qualifies=lambda shared, groups_a, groups_b: 6 * shared >= groups_a + groups_b,
+        tile_size=5,
+    )
+    groups = groups_of(memberships)
+    expected = [
+        (a, b, len(groups[a]), len(groups[b]), len(groups[a] & groups[b]))
+        for a, b in itertools.combinations(sorted(groups), 2)
+        if 5 * len(groups[a] & groups[b]) >= len(groups[a] | groups[b])
+    ]
+    assert_rows(pairs, expected)
+
+
 def test_neighbor_counts_are_exact_when_large_groups_are_set_aside(spark, memberships):
     expected = [
         (item, sum(map(bool, row.values()))) for item, row in pair_weights(memberships).items()

@@ -3,7 +3,7 @@
 import pytest
 
 from starledger import open_warehouse
-from starledger.plans import loading
+from starledger.plans import baskets, loading
 from tests.support import assert_matches_sql
 
 TASKS = 100
@@ -34,3 +34,8 @@ def in_small_tasks(spark, messy_folder, configure, monkeypatch, request):
 def test_daily_summary_runs_in_tasks_sized_by_rows(in_small_tasks, messy_folder):
     job = loading.build_daily_summary
     assert_matches_sql(job, in_small_tasks(job), messy_folder)
+
+
+def test_artist_similarity_runs_in_tasks_sized_by_rows(in_small_tasks, messy_folder):
+    job = baskets.similar_artists
+    assert_matches_sql(job, in_small_tasks(job), messy_folder)
