@@ -3,8 +3,8 @@
 import pytest
 
 from starledger import open_warehouse
-from starledger.plans import baskets, loading
-from tests.support import assert_matches_sql
+from starledger.plans import baskets, loading, models
+from tests.support import assert_matches_sql, assert_rows, query
 
 TASKS = 100
 
@@ -39,3 +39,16 @@ def test_daily_summary_runs_in_tasks_sized_by_rows(in_small_tasks, messy_folder)
 def test_artist_similarity_runs_in_tasks_sized_by_rows(in_small_tasks, messy_folder):
     job = baskets.similar_artists
     assert_matches_sql(job, in_small_tasks(job), messy_folder)
+
+
+def test_taste_profiles_are_built_in_tasks_sized_by_rows(in_small_tasks, messy_folder):
+    expected = query(
+        messy_folder,
+        """
+        SELECT customer_key, count(*) FROM fact_sales JOIN dim_track USING (track_key)
+        WHERE quantity > 0 AND customer_key IS NOT NULL AND genre_name IS NOT NULL
+        GROUP BY customer_key
+        """,
+    )
+    result = in_small_tasks(models.customer_taste_segments)
+    assert_rows(result.select("customer_key", "lines"), expected)
