@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starledger.functions import measures
 from starledger.functions.measures import EXACT_MONEY, is_purchase, or_zero, ratio
 from starledger.operators.quantiles import exact_quantiles
+from starledger.operators.sizing import bounded_tasks
 from starledger.plans.reports.definitions import GENRE
 from starledger.sources.scratch import materialize
 from starledger.sources.warehouse import Source, open_warehouse
@@ -67,7 +68,7 @@ def customer_favorite_genre(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     purchases = warehouse.fact_sales.where(is_purchase())
     units = -F.col("best.descending")
-    return (
+    favorites = (
         GENRE.fine_totals(warehouse, purchases, "customer_key")
         .where(F.col("genre_name").isNotNull())
         .groupBy("customer_key")
@@ -84,3 +85,5 @@ def customer_favorite_genre(spark: SparkSession, source: Source) -> DataFrame:
             ratio(units, "all_units").alias("share"),
         )
     )
+    with bounded_tasks(warehouse.fact_sales):
+        return materialize(favorites)
