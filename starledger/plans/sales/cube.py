@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.measures import exact_sum
+from starledger.operators.sizing import bounded_tasks
 from starledger.operators.totals import totals_by
 from starledger.plans.reports.definitions import BILLING_COUNTRY, GENRE
+from starledger.sources.scratch import materialize
 from starledger.sources.warehouse import Source, open_warehouse
 
 # Each axis, and the flag that marks the rows summed over it.
@@ -49,6 +51,8 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in (*credits, "units")]
     sums.append(exact_sum("amount").alias("amount"))
     cells = totals_by(lines, "invoice_id", *_AXES).withColumns(credits).groupBy(*_AXES).agg(*sums)
+    with bounded_tasks(warehouse.fact_sales):
+        cells = materialize(cells)
     subtotals = cells.cube(*_AXES).agg(
         *sums,
         *((F.grouping(axis) == 1).alias(flag) for axis, flag in _AXES.items()),

@@ -3,7 +3,7 @@
 import pytest
 
 from starledger import open_warehouse
-from starledger.plans import baskets, customers, loading, models
+from starledger.plans import baskets, customers, loading, models, sales
 from tests.support import assert_matches_sql, assert_rows, query
 
 TASKS = 100
@@ -57,3 +57,8 @@ def test_taste_profiles_are_built_in_tasks_sized_by_rows(in_small_tasks, messy_f
 def test_favorite_genre_runs_in_tasks_sized_by_rows(in_small_tasks, messy_folder):
     job = customers.customer_favorite_genre
     assert_matches_sql(job, in_small_tasks(job), messy_folder)
+
+
+def test_sales_cube_runs_in_tasks_sized_by_rows(in_small_tasks, messy_folder):
+    job = sales.sales_cube
+    assert_matches_sql(job, in_small_tasks(job), messy_folder)
