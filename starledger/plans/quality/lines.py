@@ -9,6 +9,7 @@ from starledger.functions import measures
 from starledger.functions.measures import EXACT_MONEY, has_several_values, sole_value
 from starledger.operators.joins import as_of_join
 from starledger.operators.quantiles import exact_quantiles
+from starledger.operators.sizing import bounded_tasks
 from starledger.sources.schema import FACT_COLUMNS
 from starledger.sources.scratch import materialize
 from starledger.sources.warehouse import Source, open_warehouse
@@ -22,13 +23,11 @@ def duplicate_fact_lines(spark: SparkSession, source: Source) -> DataFrame:
     The fact has no line id, so a repeat can be a real sale: nothing is removed.
     """
     excess = F.col("line_total") * (F.col("copies") - 1)
-    return (
-        open_warehouse(spark, source)
-        .fact_sales.groupBy(*FACT_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .withColumn("excess_amount", excess.cast(EXACT_MONEY))
-    )
+    lines = open_warehouse(spark, source).fact_sales
+    counted = lines.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
+    with bounded_tasks(lines):
+        repeated = materialize(counted.where(F.col("copies") > 1))
+    return repeated.withColumn("excess_amount", excess.cast(EXACT_MONEY))
 
 
 def invoice_totals(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from starledger import open_warehouse
-from starledger.plans import baskets, customers, loading, models, sales
+from starledger.plans import baskets, customers, loading, models, quality, sales
 from tests.support import assert_matches_sql, assert_rows, query
 
 TASKS = 100
@@ -62,3 +62,8 @@ def test_favorite_genre_runs_in_tasks_sized_by_rows(in_small_tasks, messy_folder
 def test_sales_cube_runs_in_tasks_sized_by_rows(in_small_tasks, messy_folder):
     job = sales.sales_cube
     assert_matches_sql(job, in_small_tasks(job), messy_folder)
+
+
+def test_duplicate_search_runs_in_tasks_sized_by_rows(in_small_tasks, messy_folder):
+    job = quality.duplicate_fact_lines
+    assert_matches_sql(job, in_small_tasks(job), messy_folder)
