@@ -9,8 +9,10 @@ from starledger.functions.measures import exact_sum, ratio
 from starledger.operators.joins import as_of_join
 from starledger.operators.quantiles import exact_quantiles
 from starledger.operators.ranking import highest_first, top_per_group
+from starledger.operators.sizing import bounded_tasks
 from starledger.operators.totals import roll_up, totals_by, weighted_join
 from starledger.plans.reports.definitions import ARTIST, BILLING_COUNTRY, CUSTOMER_COUNTRY
+from starledger.sources.scratch import materialize
 from starledger.sources.warehouse import Source, open_warehouse
 
 _INVOICE_QUANTILES = {
@@ -89,7 +91,12 @@ def top_artists_by_country_year(spark: SparkSession, source: Source, size: int =
     warehouse = open_warehouse(spark, source)
     lines = BILLING_COUNTRY.attach(warehouse, warehouse.dated_lines())
     totals = ARTIST.fine_totals(warehouse, lines, "country", "year").dropna(subset="artist_name")
-    best = top_per_group(totals, ["country", "year"], highest_first("amount", "artist_name"), size)
+    market, order = ["country", "year"], highest_first("amount", "artist_name")
+    # A market's best artists are among the best of each task, so only those are stored.
+    per_task = totals.withColumn("task", F.spark_partition_id())
+    with bounded_tasks(warehouse.fact_sales):
+        leaders = materialize(top_per_group(per_task, [*market, "task"], order, size))
+    best = top_per_group(leaders, market, order, size)
     return best.select("country", "year", "position", "artist_name", "units", "amount")
 
 
