@@ -72,3 +72,8 @@ def test_duplicate_search_runs_in_tasks_sized_by_rows(in_small_tasks, messy_fold
 def test_market_top_list_runs_in_tasks_sized_by_rows(in_small_tasks, messy_folder):
     job = sales.top_artists_by_country_year
     assert_matches_sql(job, in_small_tasks(job), messy_folder)
+
+
+def test_rebuild_for_a_period_runs_in_tasks_sized_by_rows(in_small_tasks, messy_folder):
+    job = loading.period_reports_from_summary
+    assert_matches_sql(job, in_small_tasks(job), messy_folder)
