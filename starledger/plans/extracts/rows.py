@@ -12,8 +12,9 @@ from starledger.functions.periods import (
     in_range,
     in_year,
 )
+from starledger.operators.joins import lookup_table
+from starledger.operators.sizing import bounded_tasks
 from starledger.plans.reports.definitions import BILLING_COUNTRY, CUSTOMER_COUNTRY
-from starledger.sources.scratch import materialize
 from starledger.sources.warehouse import Source, open_warehouse
 
 
@@ -85,7 +86,8 @@ def lines_with_countries(spark: SparkSession, source: Source) -> DataFrame:
     lines = warehouse.fact_sales
     for report in (CUSTOMER_COUNTRY, BILLING_COUNTRY):
         by_key = report.members(warehouse).groupBy(report.key)
-        countries = materialize(by_key.agg(measures.sole_value("country").alias(report.name)))
+        with bounded_tasks(report.members(warehouse)):
+            countries = lookup_table(by_key.agg(measures.sole_value("country").alias(report.name)))
         lines = lines.join(countries, report.key, "left")
     amount = F.col("line_total").alias("amount")
     return lines.select("invoice_id", CUSTOMER_COUNTRY.name, BILLING_COUNTRY.name, amount)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger import Warehouse
-from starledger.plans import baskets, customers, loading, quality, reports, sales
+from starledger.plans import baskets, customers, extracts, loading, quality, reports, sales
 from starledger.plans.quality.keys import orphan_keys
 from tests.support import assert_matches_sql, calendar, corrupt, frame, line
 
@@ -138,6 +138,13 @@ def test_result_survives_the_loss_of_all_that_executors_hold(spark, messy_folder
     assert_matches_sql(job, result, messy_folder)
 
 
+def test_lines_meet_large_country_tables_unsorted(spark, messy_folder, monkeypatch, plan_of):
+    monkeypatch.setattr("starledger.operators.joins._MAX_BROADCAST_ROWS", 1)
+    result = extracts.lines_with_countries(spark, messy_folder)
+    assert not re.search("Sort|Broadcast", plan_of(result, "simple"))
+    assert_matches_sql(extracts.lines_with_countries, result, messy_folder)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, messy_folder, plan_of):
     plan = plan_of(sales.top_artists_by_country_year(spark, messy_folder), "simple")
     assert re.search(r"WindowGroupLimit .* Partial", plan)
