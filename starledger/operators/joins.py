@@ -34,16 +34,20 @@ def key_set(rows: DataFrame, *keys: str) -> DataFrame:
     return materialize(rows.select(*keys).distinct())
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store ``rows``, one per key, as the right side of a join that streams a much larger left.
+def lookup_side(stored: DataFrame) -> DataFrame:
+    """Mark a stored table as the right side of a join that streams a much larger left.
 
     A small table is left for Spark to broadcast. A large one is hashed a partition at a time, so
     that a task holds neither all of it nor a sorted copy of its left rows.
     """
-    stored = materialize(rows)
     return stored.hint("shuffle_hash") if stored.count() > _MAX_BROADCAST_ROWS else stored
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store ``rows``, one per key, as a :func:`lookup_side`."""
+    return lookup_side(materialize(rows))
+
+
 def within_range(rows: DataFrame, key: str) -> Column:
     """A filter that all keys of ``rows`` pass, in constants by which a scan can skip row groups."""
     lowest, highest, has_null = rows.agg(F.min(key), F.max(key), F.max(F.isnull(key))).first()

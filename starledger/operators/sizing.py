@@ -23,12 +23,13 @@ _SHUFFLE_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 @contextmanager
-def bounded_tasks(table: DataFrame) -> Iterator[None]:
-    """Run what the block stores in tasks of about ``ROWS_PER_TASK`` rows of ``table``.
+def bounded_tasks(*tables: DataFrame) -> Iterator[None]:
+    """Run what the block stores in tasks of about ``ROWS_PER_TASK`` rows of the largest table.
 
-    The table is counted, so it should be a stored one. A Parquet row group is never divided.
+    The tables are counted, so they should be stored ones. A Parquet row group is never divided.
     """
-    spark, tasks = table.sparkSession, ceil(table.count() / ROWS_PER_TASK)
+    spark = tables[0].sparkSession
+    tasks = ceil(max(table.count() for table in tables) / ROWS_PER_TASK)
     cores = spark.sparkContext.defaultParallelism
     defaults = {_SCAN_TASKS: cores, _SHUFFLE_TASKS: spark.conf.get("spark.sql.shuffle.partitions")}
     counts = {

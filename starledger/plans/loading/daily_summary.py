@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.periods import DEFAULT_FIRST_KEY, DEFAULT_LAST_KEY, key_between
-from starledger.operators.joins import stack
+from starledger.operators.joins import lookup_side, stack
 from starledger.operators.sizing import bounded_tasks
 from starledger.operators.totals import roll_up, totals_by, weighted_join
 from starledger.plans.reports.definitions import (
@@ -18,20 +18,24 @@ from starledger.plans.reports.definitions import (
     stack_reports,
 )
 from starledger.sources.folders import PartitionedFolder
-from starledger.sources.scratch import Target, output_folder
+from starledger.sources.scratch import Target, materialize, output_folder
 from starledger.sources.stamps import stamp
 from starledger.sources.warehouse import Source, Warehouse, open_warehouse
 
 # The customer report is absent because its invoice counts do not add up across days.
 SUMMARIZED_REPORTS = (GENRE, ARTIST, CUSTOMER_COUNTRY, BILLING_COUNTRY)
 
-_SOURCES = ("fact_sales", "dim_track", "dim_customer", "dim_billing_location")
+_DIMENSIONS = ("dim_track", "dim_customer", "dim_billing_location")
+_SOURCES = ("fact_sales", *_DIMENSIONS)
 # Keys beyond these share the first or the last month's folder, so junk cannot multiply folders.
 _FIRST_KEY, _LAST_KEY = 19000000, 22000000
 
 
 def daily_totals(warehouse: Warehouse) -> DataFrame:
     """Unrounded totals per report, label and date key, whether or not that is a real day."""
+    # Spark goes by compressed bytes, and would broadcast a dimension of millions of rows.
+    dimensions = {name: lookup_side(warehouse.table(name)) for name in _DIMENSIONS}
+    warehouse = warehouse.replace(**dimensions)
     lines = warehouse.fact_sales
     labels = (
         F.struct(F.lit(report.name).alias("report"), F.col(report.label).alias("label"))
@@ -97,14 +101,14 @@ class DailySummary:
         if not self._folder.resume().exists():
             first_key = last_key = None
         is_whole = (first_key, last_key) == (None, None)
-        period = warehouse.between(first_key, last_key)
-        rows = daily_totals(period)
+        rows = daily_totals(warehouse.between(first_key, last_key))
         if not is_whole:
             other_days = self._months(first_key, last_key).where(~key_between(first_key, last_key))
             rows = stack([rows, other_days])
         first_month, last_month = map(_month_of, _closed(first_key, last_key))
         periods = [*self._periods_built_from(basis), [first_key, last_key]]
-        with bounded_tasks(period.fact_sales):
+        # A period's lines may lie side by side in the files, so the whole fact sizes the tasks.
+        with bounded_tasks(*map(warehouse.table, _SOURCES)):
             self._folder.write(
                 rows.withColumn("month", _month())
                 .hint("rebalance", "month", "report")
@@ -164,4 +168,6 @@ def period_reports_from_summary(
         if not summary.is_current(basis := _basis(warehouse), first_key, last_key):
             summary.rebuild(warehouse, basis, first_key, last_key)
     days = summary.read(first_key, last_key)
-    return stack_reports({own.name: report_from_summary(days, own) for own in SUMMARIZED_REPORTS})
+    answers = {own.name: report_from_summary(days, own) for own in SUMMARIZED_REPORTS}
+    with bounded_tasks(days):
+        return materialize(stack_reports(answers))

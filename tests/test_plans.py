@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starledger import Warehouse
 from starledger.plans import baskets, customers, extracts, loading, quality, reports, sales
+from starledger.plans.loading.daily_summary import daily_totals
 from starledger.plans.quality.keys import orphan_keys
 from tests.support import assert_matches_sql, calendar, corrupt, frame, line
 
@@ -145,6 +146,16 @@ def test_lines_meet_large_country_tables_unsorted(spark, messy_folder, monkeypat
     assert_matches_sql(extracts.lines_with_countries, result, messy_folder)
 
 
+def test_summary_neither_broadcasts_large_dimensions_nor_sorts_for_them(
+    spark, messy_folder, monkeypatch, plan_of
+):
+    monkeypatch.setattr("starledger.operators.joins._MAX_BROADCAST_ROWS", 1)
+    plan = plan_of(daily_totals(Warehouse.from_folder(spark, messy_folder)), "simple")
+    assert not re.search("Sort|Broadcast", plan)
+    for job in (loading.build_daily_summary, loading.period_reports_from_summary):
+        assert assert_matches_sql(job, job(spark, messy_folder), messy_folder) > 0
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, messy_folder, plan_of):
     plan = plan_of(sales.top_artists_by_country_year(spark, messy_folder), "simple")
     assert re.search(r"WindowGroupLimit .* Partial", plan)

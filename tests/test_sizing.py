@@ -1,10 +1,15 @@
 """Jobs that sort or finely aggregate the fact get more tasks, not larger ones, as it grows."""
 
+from functools import partial
+
 import pytest
 
 from starledger import open_warehouse
+from starledger.operators.sizing import ROWS_PER_TASK, bounded_tasks
 from starledger.plans import baskets, customers, loading, models, quality, sales
-from tests.support import assert_matches_sql, assert_rows, query
+from starledger.plans.loading.daily_summary import SUMMARIZED_REPORTS
+from starledger.plans.reports.definitions import stack_reports
+from tests.support import assert_matches_sql, assert_rows, query, rows_of
 
 TASKS = 100
 
@@ -77,3 +82,28 @@ def test_market_top_list_runs_in_tasks_sized_by_rows(in_small_tasks, messy_folde
 def test_rebuild_for_a_period_runs_in_tasks_sized_by_rows(in_small_tasks, messy_folder):
     job = loading.period_reports_from_summary
     assert_matches_sql(job, in_small_tasks(job), messy_folder)
+
+
+def test_stored_summary_is_rolled_up_in_tasks_sized_by_rows(
+    spark, in_small_tasks, messy_folder, tmp_path
+):
+    all_time = partial(loading.period_reports_from_summary, first_key=None, last_key=None)
+    warehouse = open_warehouse(spark, messy_folder)
+    loading.build_daily_summary(spark, warehouse, target=tmp_path)
+    result = in_small_tasks(partial(all_time, target=tmp_path, as_stored=True))
+    from_lines = stack_reports({own.name: own.run(warehouse) for own in SUMMARIZED_REPORTS})
+    assert_rows(result, rows_of(from_lines))
+
+
+def test_rebuild_of_one_day_cuts_the_fact_as_finely_as_a_whole_one(
+    spark, in_small_tasks, messy_folder, tmp_path
+):
+    job = loading.build_daily_summary
+    job(spark, messy_folder, target=tmp_path)
+    result = in_small_tasks(partial(job, first_key=20100615, last_key=20100615, target=tmp_path))
+    assert_matches_sql(job, result, messy_folder)
+
+
+def test_largest_table_sizes_the_tasks(spark):
+    with bounded_tasks(spark.range(1), spark.range(TASKS * ROWS_PER_TASK)):
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == str(TASKS)
