@@ -9,7 +9,7 @@ from starledger import Warehouse
 from starledger.plans import baskets, customers, extracts, loading, quality, reports, sales
 from starledger.plans.loading.daily_summary import daily_totals
 from starledger.plans.quality.keys import orphan_keys
-from tests.support import assert_matches_sql, calendar, corrupt, frame, line
+from tests.support import assert_matches_sql, calendar, corrupt, deliver, frame, line
 
 
 @pytest.fixture
@@ -22,6 +22,26 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_run_by(spark, configure, monkeypatch, plan_of):
+    """Run a job, and give the final plans of all that it writes and of its result."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    frames, plans = type(spark.range(0)), []
+    writer = frames.write.fget
+
+    def recorded(rows):
+        rows.collect()
+        plans.append(plan_of(rows, "simple").split("\n+- == Initial Plan ==")[0])
+        return rows
+
+    def run(job, source):
+        monkeypatch.setattr(frames, "write", property(lambda rows: writer(recorded(rows))))
+        recorded(job(spark, source))
+        return "\n".join(plans)
+
+    return run
+
+
 @pytest.fixture(scope="module")
 def hot_warehouse(spark, messy_folder):
     """A third of the lines share one customer, track, day and address, spread over all tasks."""
@@ -156,6 +176,18 @@ def test_summary_neither_broadcasts_large_dimensions_nor_sorts_for_them(
         assert assert_matches_sql(job, job(spark, messy_folder), messy_folder) > 0
 
 
+def test_baskets_are_read_three_times_to_find_their_pairs(spark, tmp_path, plans_run_by):
+    lines = [line(invoice, track=(invoice + n) % 10) for invoice in range(2000) for n in range(3)]
+    lines += [line(-1, track=key) for key in range(100)]
+    tracks = [(key, None, f"Artist {key}") for key in range(100)]
+    folder = deliver(tmp_path, fact_sales=lines, dim_track=tracks)
+    plans = plans_run_by(baskets.artists_bought_together, folder)
+    scanned = re.findall(r"Location: [^\[]*\[([^\]]*)\]", plans)
+    rows_read = sum(spark.read.parquet(path).count() for path in scanned)
+    # The fact is read once more, to fill the baskets.
+    assert rows_read // len(lines) == 3 + 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, messy_folder, plan_of):
     plan = plan_of(sales.top_artists_by_country_year(spark, messy_folder), "simple")
     assert re.search(r"WindowGroupLimit .* Partial", plan)

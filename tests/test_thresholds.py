@@ -43,6 +43,19 @@ def test_genre_set_at_exactly_the_least_support_is_frequent(spark):
     assert_rows(sets, [(["Jazz"], 100), (["Pop"], 7), (["Jazz", "Pop"], 7)])
 
 
+def test_odd_lines_do_not_lift_a_pair_to_the_least_number_of_baskets(spark):
+    others = [(key, None, f"Artist {key}") for key in range(10, 110)]
+    tracks = [*TRACKS, *others, TRACKS[0], (4, "Pop", None)]
+    lines = [line(invoice, track=key) for invoice in range(3) for key in (1, 2, 3, 3, 4, None)]
+    lines += [line(3, track=1), line(3, track=2), line(3, track=3, quantity=-1)]
+    lines += [line(None, track=1), line(None, track=3), line(4, track=4), line(5, track=999)]
+    # The fifth basket is so large that it is counted apart.
+    lines += [line(6, track=key) for key, _, _ in tracks]
+    for sold, expected in ((lines, [("Alfa", "Beta", 5, 5, 5, 1.0)]), ([], [])):
+        warehouse = warehouse_of(spark, fact_sales=sold, dim_track=tracks)
+        assert_rows(baskets.artists_bought_together(spark, warehouse), expected)
+
+
 def test_artists_at_exactly_the_least_similarity_are_similar(spark):
     audiences = {1: range(13), 2: range(7, 20), 3: range(15, 28)}
     lines = [line(customer=key, track=track) for track, keys in audiences.items() for key in keys]
