@@ -1,13 +1,13 @@
 """Daily totals that answer the genre, artist and country reports without reading the fact."""
 
-from math import inf
+from math import ceil, inf
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.periods import DEFAULT_FIRST_KEY, DEFAULT_LAST_KEY, key_between
-from starledger.operators.joins import lookup_side, stack
-from starledger.operators.sizing import bounded_tasks
+from starledger.operators.joins import lookup_side, null_safe_join, stack
+from starledger.operators.sizing import ROWS_PER_TASK, bounded_tasks
 from starledger.operators.totals import roll_up, totals_by, weighted_join
 from starledger.plans.reports.definitions import (
     ARTIST,
@@ -25,30 +25,29 @@ from starledger.sources.warehouse import Source, Warehouse, open_warehouse
 # The customer report is absent because its invoice counts do not add up across days.
 SUMMARIZED_REPORTS = (GENRE, ARTIST, CUSTOMER_COUNTRY, BILLING_COUNTRY)
 
-_DIMENSIONS = ("dim_track", "dim_customer", "dim_billing_location")
-_SOURCES = ("fact_sales", *_DIMENSIONS)
+_COUNTRIES = (CUSTOMER_COUNTRY, BILLING_COUNTRY)
+_SOURCES = ("fact_sales", "dim_track", "dim_customer", "dim_billing_location")
 # Keys beyond these share the first or the last month's folder, so junk cannot multiply folders.
 _FIRST_KEY, _LAST_KEY = 19000000, 22000000
+# A task that adds up artists' lines also sorts and writes their totals, so it takes fewer.
+_LINES_PER_WRITER = ROWS_PER_TASK // 3
 
 
-def daily_totals(warehouse: Warehouse) -> DataFrame:
-    """Unrounded totals per report, label and date key, whether or not that is a real day."""
+def daily_totals(warehouse: Warehouse, artists: DataFrame | None = None) -> DataFrame:
+    """Unrounded totals per report, label and date key, whether or not that is a real day.
+
+    ``artists`` narrows the artist report to some of its members.
+    """
     # Spark goes by compressed bytes, and would broadcast a dimension of millions of rows.
-    dimensions = {name: lookup_side(warehouse.table(name)) for name in _DIMENSIONS}
+    dimensions = {own.dimension: lookup_side(warehouse.table(own.dimension)) for own in _COUNTRIES}
     warehouse = warehouse.replace(**dimensions)
     lines = warehouse.fact_sales
-    labels = (
-        F.struct(F.lit(report.name).alias("report"), F.col(report.label).alias("label"))
-        for report in (GENRE, ARTIST)
-    )
+    artists = ARTIST.members(warehouse) if artists is None else artists
+    labels = stack_reports({GENRE.name: GENRE.members(warehouse), ARTIST.name: artists})
     # An invoice's lines share customer, address and day, but not the track. So adding up by track
-    # and day first would gain nothing, and the lines meet the catalogue as they are, once.
-    tracked = weighted_join(lines, warehouse.dim_track, "track_key")
-    labelled = tracked.select("*", F.inline(F.array(*labels)))
-    countries = {
-        report.name: report.totals(warehouse, lines, "date_key")
-        for report in (CUSTOMER_COUNTRY, BILLING_COUNTRY)
-    }
+    # and day first would gain nothing, and the lines meet the catalogue as they are.
+    labelled = weighted_join(lines, lookup_side(labels), "track_key")
+    countries = {report.name: report.totals(warehouse, lines, "date_key") for report in _COUNTRIES}
     return stack([totals_by(labelled, "report", "label", "date_key"), stack_reports(countries)])
 
 
@@ -62,6 +61,69 @@ def _month() -> Column:
     return (held / 100).cast("int")
 
 
+def _month_sizes(lines: DataFrame) -> DataFrame:
+    """Per ``month``: its lines, those of all ``earlier`` months and those of its busiest day."""
+    days = lines.groupBy("date_key").count()
+    months = days.groupBy(_month().alias("month")).agg(
+        F.sum("count").alias("size"), F.max("count").alias("busiest_day")
+    )
+    so_far = F.sum("size").over(Window.orderBy("month"))
+    return materialize(months.withColumn("earlier", so_far - F.col("size")))
+
+
+def _split_artists(warehouse: Warehouse, busiest_day: int) -> tuple[DataFrame, DataFrame]:
+    """The tracks of artists whose lines of one day might overfill a task, and all other tracks."""
+    tracks = ARTIST.members(warehouse)
+    if busiest_day <= _LINES_PER_WRITER:
+        return tracks.limit(0), tracks
+    warehouse = warehouse.replace(dim_track=lookup_side(warehouse.dim_track))
+    totals = ARTIST.totals(warehouse, warehouse.fact_sales)
+    names = materialize(totals.where(F.col("lines") > _LINES_PER_WRITER).select(ARTIST.label))
+    hot, others = (null_safe_join(tracks, names, [ARTIST.label], how) for how in ("semi", "anti"))
+    return hot, others
+
+
+def _artist_totals_by_writer(
+    lines: DataFrame, tracks: DataFrame, months: DataFrame, all_lines: int
+) -> DataFrame:
+    """Daily totals of those tracks' artists, added up in the tasks that will write them.
+
+    The months are laid end to end and cut into tasks of equally many lines. An artist's day has
+    one place within its month, so its lines meet in one task.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    writers = max(ceil(all_lines / _LINES_PER_WRITER), cores)
+    place = F.col("earlier") + F.pmod(F.xxhash64("date_key", "label"), F.col("size"))
+    writer = F.floor(place / (all_lines // writers + 1)).cast("int")
+    labels = lookup_side(tracks.withColumnRenamed(ARTIST.label, "label"))
+    # The first and the last key bound the number of months.
+    placed = null_safe_join(
+        weighted_join(lines, labels, "track_key").withColumn("month", _month()),
+        F.broadcast(months),
+        ["month"],
+    )
+    dealt = placed.withColumn("writer", writer).repartitionById(writers, "writer")
+    # With a text among the aggregates, Spark sorts once instead of holding two hash tables.
+    report = F.max(F.lit(ARTIST.name)).alias("report")
+    return totals_by(dealt, "date_key", "label", "writer", also=[report]).drop("writer")
+
+
+def _rows_to_store(warehouse: Warehouse, *kept: DataFrame) -> DataFrame:
+    """The daily totals and any ``kept`` rows, with a ``month`` and few months to a task.
+
+    Most artists sell a line or two a day. Their totals are nearly as many as their lines, so the
+    lines are shuffled once, to the writers. Genres, countries and best sellers shrink a lot, and
+    are added up first. Both read the same shuffle of the lines by track.
+    """
+    lines = warehouse.fact_sales
+    months = _month_sizes(lines)
+    all_lines, busiest_day = months.agg(F.sum("size"), F.max("busiest_day")).fillna(0).first()
+    hot, others = _split_artists(warehouse, busiest_day)
+    few = stack([daily_totals(warehouse, hot), *kept]).withColumn("month", _month())
+    many = _artist_totals_by_writer(lines, others, months, all_lines).withColumn("month", _month())
+    return stack([few.hint("rebalance", "month", "report"), many])
+
+
 def _closed(first_key: int | None, last_key: int | None) -> tuple[float, float]:
     return -inf if first_key is None else first_key, inf if last_key is None else last_key
 
@@ -101,18 +163,16 @@ class DailySummary:
         if not self._folder.resume().exists():
             first_key = last_key = None
         is_whole = (first_key, last_key) == (None, None)
-        rows = daily_totals(warehouse.between(first_key, last_key))
+        kept = []
         if not is_whole:
-            other_days = self._months(first_key, last_key).where(~key_between(first_key, last_key))
-            rows = stack([rows, other_days])
+            kept.append(self._months(first_key, last_key).where(~key_between(first_key, last_key)))
         first_month, last_month = map(_month_of, _closed(first_key, last_key))
         periods = [*self._periods_built_from(basis), [first_key, last_key]]
         # A period's lines may lie side by side in the files, so the whole fact sizes the tasks.
         with bounded_tasks(*map(warehouse.table, _SOURCES)):
+            rows = _rows_to_store(warehouse.between(first_key, last_key), *kept)
             self._folder.write(
-                rows.withColumn("month", _month())
-                .hint("rebalance", "month", "report")
-                .sortWithinPartitions("month", "report", "date_key"),
+                rows.sortWithinPartitions("month", "report", "date_key"),
                 replaces=lambda month: is_whole or month in range(first_month, last_month + 1),
                 notes={"basis": basis, "periods": periods},
             )

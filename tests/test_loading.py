@@ -8,6 +8,7 @@ import datetime
 import pytest
 
 from starledger.plans import loading
+from starledger.plans.loading import daily_summary
 from starledger.plans.loading.customer_edits import KeyConflictError
 from starledger.plans.reports.definitions import CUSTOMER
 from starledger.sources.tables import KeyedTable, StoredTable
@@ -158,6 +159,39 @@ def test_rebuilding_days_of_the_summary_leaves_the_others(spark, tmp_path):
     assert_rows(answers, [("genre", "Rock", 2, 10), ("artist", "Alfa", 2, 10)])
 
 
+@pytest.mark.parametrize("lines_per_writer", [4, 1000])
+def test_summary_has_one_row_per_artist_and_day_however_hot_or_odd(
+    spark, tmp_path, monkeypatch, lines_per_writer
+):
+    monkeypatch.setattr(daily_summary, "_LINES_PER_WRITER", lines_per_writer)
+    lines = [line(), line(track=2, day=None, total=None)] * 5 + [line(track=None), line(track=9)]
+    lines += [line(track=3, day=key) for key in (20100616, 20100615, 20100615, -1)]
+    tracks = [(1, "Rock", "Alfa"), (1, "Jazz", "Alfa"), (2, None, None), (3, "Rock", "alfa")]
+    warehouse = warehouse_of(
+        spark, fact_sales=lines, dim_track=tracks, dim_customer=[], dim_billing_location=[]
+    )
+    expected = [
+        ("artist", "Alfa", 20100615, 10, 10, 10),
+        ("artist", None, None, 5, 5, None),
+        ("artist", "alfa", -1, 1, 1, 1),
+        ("artist", "alfa", 20100615, 2, 2, 2),
+        ("artist", "alfa", 20100616, 1, 1, 1),
+        ("genre", "Jazz", 20100615, 5, 5, 5),
+        ("genre", None, None, 5, 5, None),
+        ("genre", "Rock", -1, 1, 1, 1),
+        ("genre", "Rock", 20100615, 7, 7, 7),
+        ("genre", "Rock", 20100616, 1, 1, 1),
+    ]
+    assert_rows(loading.build_daily_summary(spark, warehouse, target=tmp_path), expected)
+    hot, _ = daily_summary._split_artists(warehouse, busiest_day=8)
+    assert {row.track_key for row in hot.collect()} == ({1, 2} if lines_per_writer == 4 else set())
+
+
+def test_summary_of_no_lines_is_empty(spark):
+    tables = dict(fact_sales=[], dim_track=[], dim_customer=[], dim_billing_location=[])
+    assert_rows(loading.build_daily_summary(spark, warehouse_of(spark, **tables)), [])
+
+
 def test_export_counts_only_once_finished_and_replaces_the_last(spark, tmp_path):
     def export(*sales):
         warehouse = warehouse_of(

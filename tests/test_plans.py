@@ -176,6 +176,18 @@ def test_summary_neither_broadcasts_large_dimensions_nor_sorts_for_them(
         assert assert_matches_sql(job, job(spark, messy_folder), messy_folder) > 0
 
 
+def test_artists_lines_are_shuffled_once_between_catalogue_and_files(
+    messy_folder, monkeypatch, plans_run_by
+):
+    monkeypatch.setattr("starledger.operators.joins._MAX_BROADCAST_ROWS", 1)
+    plans = plans_run_by(loading.build_daily_summary, messy_folder)
+    # Between the final aggregate and the join with the catalogue.
+    artists = re.search(r"functions=\[max\(artist\).*?ShuffledHashJoin", plans, re.DOTALL)
+    assert artists and artists[0].count(" Exchange ") == 1
+    assert len(re.findall(r"FileScan parquet \[track_key#\w+,date_key", plans)) == 1
+    assert not re.search(r"SortMergeJoin|BroadcastHashJoin \[\w+_key", plans)
+
+
 def test_baskets_are_read_three_times_to_find_their_pairs(spark, tmp_path, plans_run_by):
     lines = [line(invoice, track=(invoice + n) % 10) for invoice in range(2000) for n in range(3)]
     lines += [line(-1, track=key) for key in range(100)]
