@@ -1,17 +1,47 @@
 """Sales by year, genre and billing country, with every subtotal."""
 
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.measures import exact_sum
+from starledger.operators.joins import lookup_table
+from starledger.operators.pairs import with_ids
 from starledger.operators.sizing import bounded_tasks
 from starledger.operators.totals import totals_by
-from starledger.plans.reports.definitions import BILLING_COUNTRY, GENRE
+from starledger.plans.reports.definitions import BILLING_COUNTRY, GENRE, Report
+from starledger.session import configured
 from starledger.sources.scratch import materialize
-from starledger.sources.warehouse import Source, open_warehouse
+from starledger.sources.warehouse import Source, Warehouse, open_warehouse
 
 # Each axis, and the flag that marks the rows summed over it.
 _AXES = {"year": "all_years", "genre_name": "all_genres", "country": "all_countries"}
+# Spark merges partitions by their bytes, which would give a task too many narrow rows to sort.
+_NARROW_ROWS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "5m"}
+
+
+@dataclass(frozen=True, kw_only=True)
+class _NumberedReport(Report):
+    """A report whose labels come as their ``item`` in ``numbers``. Null stays null."""
+
+    numbers: DataFrame
+
+    def members(self, warehouse: Warehouse) -> DataFrame:
+        numbered = super().members(warehouse).join(self.numbers, self.label, "left")
+        return lookup_table(numbered.select(self.key, F.col("item").alias(self.label)))
+
+
+def _sums_apart(lines: DataFrame) -> DataFrame:
+    """Each line twice: with its measures but no invoice, and with its invoice but no measures."""
+    is_summed = F.col("is_summed")
+    return lines.withColumn("is_summed", F.explode(F.lit([True, False]))).withColumns(
+        {
+            "invoice_id": F.when(~is_summed, F.col("invoice_id")),
+            "quantity": F.when(is_summed, F.col("quantity")),
+            "line_total": F.when(is_summed, F.col("line_total")),
+        }
+    )
 
 
 def _first_cell_flags() -> dict[int, Column]:
@@ -22,7 +52,7 @@ def _first_cell_flags() -> dict[int, Column]:
     axes, flags = list(_AXES), {}
     for start in range(len(axes)):
         order = axes[start:] + axes[:start]
-        cells = Window.partitionBy("invoice_id").orderBy(*order)
+        cells = Window.partitionBy("invoice_id", "lane").orderBy(*order)
         level, is_first = 2 ** len(axes) - 1, F.row_number().over(cells) == 1
         flags.setdefault(level, is_first)
         for axis in order:
@@ -39,20 +69,36 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     from subtotals. A distinct count under ``cube`` would shuffle every line eight times. Instead,
     each invoice is credited to one of its cells per group, which makes the counts additive, and
     only the small table of cell totals is cubed.
+
+    Finding that cell takes only an invoice's id and its axes. So genres and countries travel as
+    numbers, and the measures are added up per cell before the invoices are shuffled.
     """
     warehouse = open_warehouse(spark, source)
     lines = warehouse.fact_sales.join(warehouse.dim_date, "date_key", "left")
-    for report in (BILLING_COUNTRY, GENRE):
-        lines = report.attach(warehouse, lines, "left")
+    # Columns of few values compress better side by side.
+    lines = lines.select(
+        "track_key", "billing_location_key", "invoice_id", "year", "quantity", "line_total"
+    )
     credits = {
         f"invoices_{level}": (is_first & F.col("invoice_id").isNotNull()).cast("long")
         for level, is_first in _first_cell_flags().items()
     }
     sums = [F.sum(name).alias(name) for name in (*credits, "units")]
     sums.append(exact_sum("amount").alias("amount"))
-    cells = totals_by(lines, "invoice_id", *_AXES).withColumns(credits).groupBy(*_AXES).agg(*sums)
-    with bounded_tasks(warehouse.fact_sales):
-        cells = materialize(cells)
+    labels = {}
+    with bounded_tasks(warehouse.fact_sales), configured(spark, _NARROW_ROWS):
+        # The address comes last: an invoice's lines share it, so they meet again and merge early.
+        for report in (GENRE, BILLING_COUNTRY):
+            numbers = with_ids(report.members(warehouse).select(report.label).distinct())
+            numbered = _NumberedReport(**asdict(report), numbers=numbers)
+            lines = numbered.attach(warehouse, lines, "left")
+            labels[report.label] = numbers
+        cells = totals_by(_sums_apart(lines), "invoice_id", "year", "country", "genre_name")
+        # Rows without an invoice earn no credit, and need not meet in one task.
+        cells = cells.withColumn("lane", F.when(F.isnull("invoice_id"), F.hash(*_AXES)))
+        cells = materialize(cells.withColumns(credits).groupBy(*_AXES).agg(*sums))
+    for axis, numbers in labels.items():
+        cells = cells.withColumnRenamed(axis, "item").join(numbers, "item", "left").drop("item")
     subtotals = cells.cube(*_AXES).agg(
         *sums,
         *((F.grouping(axis) == 1).alias(flag) for axis, flag in _AXES.items()),
